@@ -47,8 +47,8 @@ ORIGIN_DEPENDENT_ACD_IDS = (21, 26, 132, 10)
 # The campaign of contacts that a script made, not a person.
 SCRIPT_CAMPAIGN = "SP_RunScript"
 
-_PROSPECT_SIDE = ["id_prospect", "opportunity_number", "dh_prospect_creation"]
-_MATCH_COLUMNS = [*_PROSPECT_SIDE, *(name for name in LEAD_COLUMNS if name != "id_prospect")]
+PROSPECT_SIDE = ["id_prospect", "opportunity_number", "dh_prospect_creation"]
+_MATCH_COLUMNS = [*PROSPECT_SIDE, *(name for name in LEAD_COLUMNS if name != "id_prospect")]
 
 
 def _under_marketing_acd(prospects: DataFrame, acds: DataFrame, how: str) -> DataFrame:
@@ -120,7 +120,7 @@ def match_by_code(prospect_acds: DataFrame, leads: DataFrame) -> DataFrame:
     prospects = _with_numeric_code(prospect_acds.where(none_of("acd_code", UNMATCHED_ACD_CODES)))
     pairs = join_skewed(
         code_candidates(leads).drop("id_prospect"),
-        prospects.select(*_PROSPECT_SIDE, "id_easy_code"),
+        prospects.select(*PROSPECT_SIDE, "id_easy_code"),
         ["id_easy_code"],
     )
     return pairs.where(F.col("dh_campaign_entry") >= earliest_lead_time()).select(*_MATCH_COLUMNS)
@@ -128,29 +128,33 @@ def match_by_code(prospect_acds: DataFrame, leads: DataFrame) -> DataFrame:
 
 def match_by_prospect(prospect_acds: DataFrame, leads: DataFrame) -> DataFrame:
     """All pairs of criterion 2, at any distance in time."""
-    prospects = prospect_acds.select(*_PROSPECT_SIDE)
+    prospects = prospect_acds.select(*PROSPECT_SIDE)
     pairs = join_skewed(prospect_candidates(leads), prospects, ["id_prospect"])
     return pairs.select(*_MATCH_COLUMNS)
 
 
+def keyed_candidates(leads: DataFrame) -> DataFrame:
+    """Each lead once per `criterion` that accepts it; `match_key` is its code or prospect id."""
+    return (
+        code_candidates(leads)
+        .withColumn("id_prospect", F.when(_names_its_prospect(), F.col("id_prospect")))
+        .selectExpr("*", "stack(2, 1, id_easy_code, 2, id_prospect) AS (criterion, match_key)")
+        .where("match_key IS NOT NULL AND (criterion = 2 OR dh_campaign_entry IS NOT NULL)")
+    )
+
+
 def contending_leads(leads: DataFrame) -> DataFrame:
     """The eligible leads that could win for some prospect, whichever prospects there are.
 
-    For `criterion` 1 that is the best lead of each contact code at each `entered` time; for 2,
-    the best lead of each prospect id. `match_key` is that code or id.
+    For criterion 1 that is the best `lead` of each contact code at each `entered` time; for
+    criterion 2, the best of each prospect id.
     """
-    by_code = F.expr(
-        "CASE WHEN dh_campaign_entry IS NOT NULL THEN "
-        "struct(1 AS criterion, id_easy_code AS match_key, dh_campaign_entry AS entered) END"
-    )
-    by_prospect = F.when(
-        _names_its_prospect(),
-        F.expr("struct(2 AS criterion, id_prospect AS match_key, NULL AS entered)"),
-    )
     slot = ["criterion", "match_key", "entered"]
-    entries = code_candidates(leads).select(F.inline(F.array(by_code, by_prospect)), *LEAD_RANKING)
+    entered = F.expr("if(criterion = 1, dh_campaign_entry, NULL)")
     best = first_per_key(
-        entries.where("criterion IS NOT NULL"), slot, [F.asc_nulls_last(c) for c in LEAD_RANKING]
+        keyed_candidates(leads).withColumn("entered", entered),
+        slot,
+        [F.asc_nulls_last(column) for column in LEAD_RANKING],
     )
     return best.select(*slot, F.struct(*LEAD_RANKING).alias("lead"))
 
@@ -162,7 +166,7 @@ def attribute_leads(prospects: DataFrame, acds: DataFrame, contenders: DataFrame
     is an as-of join. `prospects` and `contenders` are read several times and should be stored.
     """
     probes = open_to_code_match(prospects, acds).select(
-        *_PROSPECT_SIDE,
+        *PROSPECT_SIDE,
         F.col("id_easy_code").alias("match_key"),
         earliest_lead_time().alias("entered"),
     )
@@ -171,7 +175,7 @@ def attribute_leads(prospects: DataFrame, acds: DataFrame, contenders: DataFrame
         contenders.where("criterion = 2").selectExpr("match_key AS id_prospect", "lead"),
         "id_prospect",
     )
-    candidates = by_code.selectExpr(*_PROSPECT_SIDE, "lead.*", "'CRITERIA 1' AS criteria").union(
-        by_prospect.selectExpr(*_PROSPECT_SIDE, "lead.*", "'CRITERIA 2' AS criteria")
+    candidates = by_code.selectExpr(*PROSPECT_SIDE, "lead.*", "'CRITERIA 1' AS criteria").union(
+        by_prospect.selectExpr(*PROSPECT_SIDE, "lead.*", "'CRITERIA 2' AS criteria")
     )
     return first_per_key(candidates, ["id_prospect"], ["criteria"]).selectExpr(*ATTRIBUTION_COLUMNS)

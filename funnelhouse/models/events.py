@@ -70,11 +70,12 @@ _TYPED_COLUMNS = (
 )
 
 
-def parse_events(raw_events: DataFrame) -> DataFrame:
+def parse_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw events row by row, in a batch or a stream. No row is dropped.
 
     The appointment and the lead time become local times. Every other time stays in UTC, even
-    the opportunity's creation time where it stands in for a missing lead time.
+    the opportunity's creation time where it stands in for a missing lead time. `keep` names
+    further input columns to pass through.
     """
     parsed = {
         f"{document}_fields": parse_json_object(document, fields)
@@ -89,7 +90,7 @@ def parse_events(raw_events: DataFrame) -> DataFrame:
         bad_json=F.greatest(*map(is_malformed_json, _JSON_FIELDS)),
         loaded_at=parse_load_stamp("proctime"),
     )
-    return raw_events.withColumns(parsed).selectExpr(*_TYPED_COLUMNS)
+    return raw_events.withColumns(parsed).selectExpr(*_TYPED_COLUMNS, *keep)
 
 
 def loaded_before(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -76,6 +76,9 @@ class CallCenter:
         """The leads that could win an attribution; stored on first use."""
         return materialize(attribution.contending_leads(self.eligible_leads))
 
+    def prepare(self) -> DataFrame:
+        return self.contending_leads
+
     @cached_property
     def recorded_campaigns(self) -> DataFrame:
         """The creating campaigns that profiles and the hand-kept list record."""
