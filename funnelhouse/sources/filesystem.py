@@ -1,5 +1,7 @@
 """The few file operations the library needs, on whatever file system Spark itself can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the Spark application ends."""
-    filesystem, path = _locate(spark, folder)
-    if filesystem.exists(path):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+class TemporaryFolder:
+    """A newly made, uniquely named folder, removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/funnelhouse-{uuid.uuid4().hex}"
+        self._filesystem, self._path = _locate(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything written into it."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

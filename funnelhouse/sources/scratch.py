@@ -1,14 +1,18 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.sources.filesystem import create_temporary_folder
+from funnelhouse.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a local session may do without the setting."""
@@ -23,16 +27,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the Spark application."""
-    folder = f"{checkpoint_root(spark)}/funnelhouse-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    """A new shared folder that lasts as long as the `scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    _scoped_folders.get([]).append(folder)
+    return folder.location
 
 
-def write_and_read(rows: DataFrame, location: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as a long stream must."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,4 +52,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used instead of `checkpoint()` so that later steps read only the columns
     they need, and Spark knows the true size when it chooses how to join.
     """
-    return write_and_read(rows, f"{scratch_dir(rows.sparkSession)}/rows")
+    location = f"{scratch_dir(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

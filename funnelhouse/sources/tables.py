@@ -34,6 +34,10 @@ class Commit(NamedTuple):
         """The name of the write's folder and of its marker."""
         return "-".join(self)
 
+    def is_of(self, batch_id: int | None) -> bool:
+        """Whether the given stream batch made this write."""
+        return batch_id is not None and self.batch == str(batch_id)
+
 
 class _Table:
     """The folders and markers that both kinds of table are made of."""
@@ -54,7 +58,7 @@ class _Table:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch has been written, so that a replay must not write it again."""
-        return batch_id is not None and any(c.batch == str(batch_id) for c in self.commits())
+        return any(commit.is_of(batch_id) for commit in self.commits())
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.location}/data/{commit.name}"
@@ -91,17 +95,18 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add the rows, once per `batch_id`, and return them as stored."""
         for commit in self.commits():
-            if batch_id is not None and commit.batch == str(batch_id):
+            if commit.is_of(batch_id):
                 return self._rows_of(commit)
         commit = self._stage(rows, _APPENDED, batch_id)
         self._publish(commit)
         return self._rows_of(commit)
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
+    def read(self, without_batch: int | None = None) -> DataFrame:
+        """All rows appended so far, optionally except those of one stream batch."""
         commits = self._existing_commits()
-        reader = self.spark.read.schema(self._rows_of(commits[-1]).schema)
-        return reader.parquet(*map(self._folder, commits))
+        newest = self._rows_of(commits[-1])
+        folders = [self._folder(commit) for commit in commits if not commit.is_of(without_batch)]
+        return self.spark.read.schema(newest.schema).parquet(*folders) if folders else newest.limit(0)
 
 
 class KeyedTable(_Table):
