@@ -22,6 +22,11 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def has_specification(name: str) -> bool:
+    """Whether a statement of that name exists."""
+    return name in _statements()
+
+
 def specification(name: str) -> str:
     """The named statement made self-contained, so that it reads raw source tables only."""
     return _assemble(name, _statements())
