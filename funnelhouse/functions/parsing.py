@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName, as_column
-from funnelhouse.functions.text import not_blank
 
 # Spark's casts accept more than the sources allow (tabs, zones, bare years), so the shape is
 # checked first. That also spares the cast an exception for every bad value.
@@ -16,8 +15,6 @@ _ISO_TIME = r"^ *\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
 # Start and length of year, month, day, hour, minute and second in yyyyMMddHHmmss.
 _LOAD_STAMP_FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_id(text: ColumnOrName) -> Column:
     """Read a decimal number as a 64-bit id, rounding half away from zero.
@@ -53,17 +50,23 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
-def parse_json_object(text: ColumnOrName, fields: str) -> Column:
-    """Read the given fields (in DDL form) of a JSON object; null if the document is malformed.
+def parse_document(text: ColumnOrName) -> Column:
+    """Parse JSON once, for any number of `json_text` calls; null if it is malformed.
 
-    The document is read as the only element of an array, because Spark would otherwise stop at
-    the closing brace and overlook anything after it.
+    The text is read inside an envelope, because Spark would otherwise stop at the end of the
+    first value and overlook anything after it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON), 0)
+    return F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
+
 
+def json_text(text: str, document: str, path: str) -> Column:
+    """The value at a dotted, case-sensitive path as text; null for JSON null or a missing path.
 
-def is_malformed_json(text: ColumnOrName) -> Column:
-    """Whether the text is neither blank nor a valid JSON value."""
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return not_blank(text) & F.try_parse_json(wrapped).isNull()
+    `document` names the column that `parse_document` made from the column `text`. It would drop
+    a fraction's zeros and reorder an object's keys, so those rare values are read from the text.
+    """
+    value = f"try_variant_get({document}, '$[0].body.{path}')"
+    return F.expr(
+        f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BIGINT', 'VOID') "
+        f"THEN get_json_object({text}, '$.{path}') ELSE CAST({value} AS string) END"
+    )

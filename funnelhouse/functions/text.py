@@ -15,13 +15,12 @@ def normalized(text: ColumnOrName) -> Column:
 
 def not_blank(text: ColumnOrName) -> Column:
     """Whether the text holds more than spaces. False, never null, for a null."""
-    return F.isnotnull(text) & (F.trim(text) != "")
+    return F.coalesce(F.trim(text) != "", F.lit(False))
 
 
 def none_of(value: ColumnOrName, denied: Iterable[str | int]) -> Column:
     """A deny-list test that a null passes."""
-    value = as_column(value)
-    return value.isNull() | ~value.isin(*denied)
+    return F.coalesce(~as_column(value).isin(*denied), F.lit(True))
 
 
 def lacks(text: ColumnOrName, fragments: Iterable[str]) -> Column:

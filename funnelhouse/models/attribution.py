@@ -47,8 +47,10 @@ ORIGIN_DEPENDENT_ACD_IDS = (21, 26, 132, 10)
 # The campaign of contacts that a script made, not a person.
 SCRIPT_CAMPAIGN = "SP_RunScript"
 
+# What a matched pair takes from the prospect, and from the lead.
 PROSPECT_SIDE = ["id_prospect", "opportunity_number", "dh_prospect_creation"]
-_MATCH_COLUMNS = [*PROSPECT_SIDE, *(name for name in LEAD_COLUMNS if name != "id_prospect")]
+LEAD_SIDE = [name for name in LEAD_COLUMNS if name != "id_prospect"]
+_MATCH_COLUMNS = [*PROSPECT_SIDE, *LEAD_SIDE]
 
 
 def _under_marketing_acd(prospects: DataFrame, acds: DataFrame, how: str) -> DataFrame:
@@ -159,6 +161,12 @@ def contending_leads(leads: DataFrame) -> DataFrame:
     return best.select(*slot, F.struct(*LEAD_RANKING).alias("lead"))
 
 
+def contenders_for(prospects: DataFrame, contenders: DataFrame) -> DataFrame:
+    """The contenders that bear the code or the id of one of a few prospects."""
+    keys = F.explode(F.array(parse_id("id_easy_code"), "id_prospect")).alias("match_key")
+    return join_skewed(contenders, prospects.select(keys), ["match_key"], "semi")
+
+
 def attribute_leads(prospects: DataFrame, acds: DataFrame, contenders: DataFrame) -> DataFrame:
     """Each prospect's first qualifying lead; criterion 1 beats criterion 2.
 

@@ -35,7 +35,7 @@ CONSOLIDATED_COLUMNS = [
 
 
 def consolidate(prospects: DataFrame, attribution: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Widen the state, which already has `campaign_creation`, by attribution and snapshot.
+    """Widen the prospects by their attributed lead and their snapshot row.
 
     Every side has at most one row per prospect, so none is lost or repeated, and the wide side
     is partitioned once for all joins.
@@ -43,4 +43,4 @@ def consolidate(prospects: DataFrame, attribution: DataFrame, snapshot: DataFram
     for side, columns in ((attribution, _FROM_ATTRIBUTION), (snapshot, _FROM_SNAPSHOT)):
         renamed = (f"{source} AS {name}" for name, source in columns.items())
         prospects = prospects.join(side.selectExpr("id_prospect", *renamed), "id_prospect", "left")
-    return prospects.selectExpr(*CONSOLIDATED_COLUMNS)
+    return prospects

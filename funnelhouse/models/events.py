@@ -6,12 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.parsing import (
-    is_malformed_json,
-    parse_id,
-    parse_json_object,
-    parse_load_stamp,
-)
+from funnelhouse.functions.parsing import json_text, parse_document, parse_id, parse_load_stamp
 from funnelhouse.functions.times import clock_time, to_local_time
 from funnelhouse.operators.ranking import latest_per_key
 
@@ -29,10 +24,14 @@ STATUS_OF_FEED = {
     "installed": "INSTALLED",
 }
 
+_DOCUMENTS = ("ownership", "integrations", "property_data")
+
+# Typed columns that come from JSON: the document and the path in it.
 _JSON_FIELDS = {
-    "ownership": "ownerUserId: string, costCenter: string",
-    "integrations": "altitudeContactProfile: struct<id: string>",
-    "property_data": "existingAlarm: struct<currentAlarmSystem: string>",
+    "owner_user": ("ownership", "ownerUserId"),
+    "cost_center": ("ownership", "costCenter"),
+    "id_easy_code": ("integrations", "altitudeContactProfile.id"),
+    "current_alarm_system": ("property_data", "existingAlarm.currentAlarmSystem"),
 }
 
 _TYPED_COLUMNS = (
@@ -43,10 +42,7 @@ _TYPED_COLUMNS = (
     "id_prospect",
     "event_datetime",
     "event_datetime IS NULL AS undated",
-    "ownership_fields.ownerUserId AS owner_user",
-    "ownership_fields.costCenter AS cost_center",
-    "integrations_fields.altitudeContactProfile.id AS id_easy_code",
-    "property_data_fields.existingAlarm.currentAlarmSystem AS current_alarm_system",
+    *_JSON_FIELDS,
     "opportunity_id AS id_opportunity",
     "unique_intender_id AS id_unique_intender",
     "status_name",
@@ -77,20 +73,18 @@ def parse_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     the opportunity's creation time where it stands in for a missing lead time. `keep` names
     further input columns to pass through.
     """
-    parsed = {
-        f"{document}_fields": parse_json_object(document, fields)
-        for document, fields in _JSON_FIELDS.items()
+    documents = {f"parsed_{name}": parse_document(name) for name in _DOCUMENTS}
+    malformed = " OR ".join(f"parsed_{name} IS NULL AND trim({name}) <> ''" for name in _DOCUMENTS)
+    created = F.coalesce(to_local_time("lead_generation_datetime"), "creation_datetime")
+    typed = {
+        **{n: json_text(doc, f"parsed_{doc}", path) for n, (doc, path) in _JSON_FIELDS.items()},
+        "bad_json": F.expr(f"({malformed}) IS TRUE"),
+        "id_prospect": parse_id("number_integration_id"),
+        "dh_prospect_creation": created,
+        "dh_visit_appointment": to_local_time("visit_appointment_date"),
+        "loaded_at": parse_load_stamp("proctime"),
     }
-    parsed.update(
-        id_prospect=parse_id("number_integration_id"),
-        dh_prospect_creation=F.coalesce(
-            to_local_time("lead_generation_datetime"), "creation_datetime"
-        ),
-        dh_visit_appointment=to_local_time("visit_appointment_date"),
-        bad_json=F.greatest(*map(is_malformed_json, _JSON_FIELDS)),
-        loaded_at=parse_load_stamp("proctime"),
-    )
-    return raw_events.withColumns(parsed).selectExpr(*_TYPED_COLUMNS, *keep)
+    return raw_events.withColumns(documents).withColumns(typed).selectExpr(*_TYPED_COLUMNS, *keep)
 
 
 def loaded_before(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from funnelhouse.models.closures import IS_OPPORTUNITY_LINK
 from funnelhouse.operators.joins import join_skewed
 
 
-def _on_same_opportunities(events: DataFrame, chosen: DataFrame) -> DataFrame:
+def on_same_opportunities(events: DataFrame, chosen: DataFrame) -> DataFrame:
     """The creations and closures of the opportunities that `chosen` events create or close."""
     opportunities = chosen.where(IS_OPPORTUNITY_LINK).select("opportunity_number").distinct()
     links = events.where(IS_OPPORTUNITY_LINK)
@@ -20,15 +20,10 @@ def affected_prospects(events: DataFrame, arrived: DataFrame) -> DataFrame:
     in turn brings the closures of its opportunity into effect, whichever prospect they name.
     """
     named = arrived.select("id_prospect")
-    reached = _on_same_opportunities(events, arrived).select("id_prospect")
+    reached = on_same_opportunities(events, arrived).select("id_prospect")
     return named.union(reached).where("id_prospect IS NOT NULL").distinct()
 
 
-def history_of(events: DataFrame, prospects: DataFrame) -> DataFrame:
-    """The events that decide the state of the given prospects; some of them come twice.
-
-    Other prospects on the same opportunities appear with only a part of their history.
-    """
-    events = events.drop("bad_json")
-    own = join_skewed(events, prospects, ["id_prospect"], "semi")
-    return own.unionByName(_on_same_opportunities(events, own))
+def events_of(events: DataFrame, prospects: DataFrame) -> DataFrame:
+    """The events that name one of the given prospects."""
+    return join_skewed(events, prospects, ["id_prospect"], "semi")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import lacks, none_of, not_blank
+from funnelhouse.functions.times import day_of
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
 from funnelhouse.models.masters import VALIDITY
 from funnelhouse.operators.joins import effective_lookup, is_valid_at, lookup
@@ -17,14 +18,15 @@ LEAD_COLUMNS = """
 # The value by which an ACD leaves an attribute to the lead's origin.
 ASK_THE_ORIGIN = "SEGUN ORIGEN"
 
-# Each marketing attribute, with the ACD column in which that value is looked for.
-_DEFERRED_BY = {
-    "source_esp": "source_esp",
-    "source_cdm": "source_esp",
-    "source_subcategory": "source_esp",
-    "channel_cdm": "channel",
-    "company_name": "source_esp",
-    "ds_campaign_type": "source_esp",
+# The marketing attributes. An ACD defers its channel and its source, with all that describes the
+# source, separately.
+_ATTRIBUTES = {
+    "source_esp": "defers_source",
+    "source_cdm": "defers_source",
+    "source_subcategory": "defers_source",
+    "channel_cdm": "defers_channel",
+    "company_name": "defers_source",
+    "ds_campaign_type": "defers_source",
 }
 
 # Dialer campaigns count if they belong to this business line and aren't the assignment queue.
@@ -48,25 +50,18 @@ def enrich_contacts(
     The same four lookups serve every layout, and none shuffles the contacts. A contact is
     repeated for each combination of list and master rows that match it.
     """
-    routed = _with_routing(_in_listed_campaigns(contacts, campaign_lists), acds, origins)
+    dated = contacts.withColumn("day", day_of("dh_campaign_entry"))
+    routed = _with_routing(_in_listed_campaigns(dated, campaign_lists), acds, origins)
     # An inbound call is routed by its own ACD id even if no period matches, and then has no
     # attributes. The other layouts fall back to their origin.
     unrouted = "coalesce(if(source_table = 'I', id_num_acd, acd.id_acd), 0) = 0"
-    attributes = {
-        name: F.expr(
-            f"coalesce(dialled.{name}, "
-            f"if({unrouted} OR acd.{deferred_by} = '{ASK_THE_ORIGIN}', origin.{name}, acd.{name}))"
-        )
-        for name, deferred_by in _DEFERRED_BY.items()
+    chosen = {
+        name: f"coalesce(dialled.{name}, if({unrouted} OR acd.{defers}, origin.{name}, acd.{name}))"
+        for name, defers in _ATTRIBUTES.items()
     }
-    leads = routed.withColumns(
-        {
-            **{name: F.upper(value) for name, value in attributes.items()},
-            "id_num_acd": F.expr("coalesce(id_num_acd, acd.id_acd)"),
-            "ds_business_model": F.expr("CAST(NULL AS string)"),
-        }
-    )
-    return leads.drop("acd", "origin", "dialled")
+    chosen.update(id_num_acd="coalesce(id_num_acd, acd.id_acd)", ds_business_model="string(NULL)")
+    kept = (name for name in contacts.columns if name not in chosen)
+    return routed.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in chosen.items()))
 
 
 def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> DataFrame:
@@ -76,7 +71,7 @@ def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> Data
     ).selectExpr("list_name", "campana", *VALIDITY)
     listed = F.expr("list_name = listing.list_name AND list_key = listing.campana")
     # Only the dialer's list is effective-dated.
-    in_force = F.expr("list_name = 'calls'") | is_valid_at("listing", "dh_campaign_entry")
+    in_force = F.expr("list_name = 'calls'") | is_valid_at("listing", "day")
     return (
         lookup(contacts, marketing_campaigns, "listing", listed & in_force)
         .where("list_name IS NULL OR listing IS NOT NULL")
@@ -86,21 +81,23 @@ def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> Data
 
 def _with_routing(contacts: DataFrame, acds: DataFrame, origins: DataFrame) -> DataFrame:
     """Attach the valid master rows as the structs `acd`, `origin` and `dialled`."""
+    offered = ("dt_start", "dt_end", *(f"upper({name}) AS {name}" for name in _ATTRIBUTES))
     acds_by_id_or_name = acds.selectExpr(
-        "*", "explode(array('id ' || id_acd, 'name ' || name)) AS known_as"
+        "explode(array('id ' || id_acd, 'name ' || name)) AS key",
+        "id_acd",
+        f"source_esp = '{ASK_THE_ORIGIN}' AS defers_source",
+        f"channel = '{ASK_THE_ORIGIN}' AS defers_channel",
+        *offered,
     )
     # 'X' marks an ACD without a service number, and codes from 6 are not dialled directly.
     service_lines = acds.where("phone_number <> 'X' AND NOT startswith(acd_code, '6')")
     lookups = {
-        "acd": (
-            acds_by_id_or_name,
-            "acd.known_as = coalesce('id ' || id_num_acd, 'name ' || acd_name)",
-        ),
-        "origin": (origins, "origin.name = origin_key"),
-        "dialled": (service_lines, "dialled.phone_number = dialled_number"),
+        "acd": (acds_by_id_or_name, "coalesce('id ' || id_num_acd, 'name ' || acd_name)"),
+        "origin": (origins.selectExpr("name AS key", *offered), "origin_key"),
+        "dialled": (service_lines.selectExpr("phone_number AS key", *offered), "dialled_number"),
     }
-    for name, (master, on) in lookups.items():
-        contacts = effective_lookup(contacts, master, name, F.expr(on), "dh_campaign_entry")
+    for name, (master, key) in lookups.items():
+        contacts = effective_lookup(contacts, master, name, F.expr(f"{name}.key = {key}"), "day")
     return contacts
 
 
@@ -114,6 +111,6 @@ def marketing_leads(leads: DataFrame) -> DataFrame:
     )
 
 
-def eligible_leads(leads: DataFrame) -> DataFrame:
-    """The distinct marketing leads of known persons, which attribution may draw on."""
-    return marketing_leads(leads).where(HAS_CONTACT_CODE).select(*LEAD_COLUMNS).distinct()
+def attributable_leads(leads: DataFrame) -> DataFrame:
+    """The marketing leads of known persons, which attribution may draw on. Repeats stay."""
+    return marketing_leads(leads).where(HAS_CONTACT_CODE).selectExpr(*LEAD_COLUMNS)

@@ -8,7 +8,7 @@ from funnelhouse.functions.text import digits_only
 from funnelhouse.functions.times import day_of
 from funnelhouse.models import attribution
 from funnelhouse.models.contacts import HAS_CONTACT_CODE, PHONE_COLUMNS
-from funnelhouse.models.leads import LEAD_COLUMNS, marketing_leads
+from funnelhouse.models.leads import marketing_leads
 from funnelhouse.models.staging import CallCenter, Staging
 from funnelhouse.operators.graphs import connected_components
 from funnelhouse.operators.joins import join_skewed
@@ -22,6 +22,8 @@ MAX_HOUSEHOLD_CODES = 10
 # The displayed, first and second phone are attribution criteria 3, 4 and 5.
 _FIRST_PHONE_CRITERION = 3
 
+_MATCHED_LEAD_COLUMNS = [*attribution.LEAD_SIDE, "third_criteria"]
+
 
 def phone_mentions(contacts: DataFrame) -> DataFrame:
     """One row per phone of a contact: its digits as `phone`, its place in `PHONE_COLUMNS`."""
@@ -68,43 +70,60 @@ def contact_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def lead_match_by_phone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prospects paired with the leads that only a phone number ties to them.
+def _period_of(time: str) -> Column:
+    """Time cut into periods as long as the attribution window."""
+    return F.floor(F.unix_date(day_of(time)) / attribution.ATTRIBUTION_DAYS)
 
-    Lifecycle events carry no phone, so a prospect's phones are the private numbers seen with its
-    contact code. A lead matches if it came under another code, or under none, shows one of these
-    numbers, and was first contacted in the 100 days up to the prospect's creation. Each pair
-    appears once, under the best of criteria 3 (displayed), 4 (first) and 5 (second phone).
-    """
-    staging = Staging.over(spark, source_dir)
-    call_center = staging.call_center
-    contacts = call_center.contacts()
 
-    # Pairs are formed only within a period and the next, not across a number's whole history.
-    def period_of(time: str) -> Column:
-        return F.floor(F.unix_date(day_of(time)) / attribution.ATTRIBUTION_DAYS)
+def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
+    """Pair prospects with leads of other codes, once per phone that ties them together.
 
-    created_in = period_of("dh_prospect_creation")
-    prospects = attribution.open_to_prospect_match(
-        staging.state(*attribution.PROSPECT_COLUMNS), call_center.acds
-    ).select(*attribution.PROSPECT_SIDE, parse_id("id_easy_code").alias("own_code"))
+    Joining on the period as well keeps a number's whole history from being paired up.
+    """
+    contacts = call_center.contacts()
+    owners = attribution.open_to_prospect_match(prospects, call_center.acds).select(
+        *attribution.PROSPECT_SIDE, parse_id("id_easy_code").alias("own_code")
+    )
     phones = household_phones(contacts).selectExpr("phone", "explode(codes) AS own_code")
-    probes = join_skewed(prospects, phones, ["own_code"]).withColumn(
+    created_in = _period_of("dh_prospect_creation")
+    probes = join_skewed(owners, phones, ["own_code"]).withColumn(
         "period", F.explode(F.array(created_in, created_in - 1))
     )
 
-    lead_columns = [name for name in LEAD_COLUMNS if name != "id_prospect"] + ["third_criteria"]
     leads = attribution.code_candidates(marketing_leads(call_center.enrich(contacts)))
     mentions = phone_mentions(leads).select(
-        *lead_columns, "phone", "phone_place", period_of("third_criteria").alias("period")
+        *_MATCHED_LEAD_COLUMNS,
+        "phone",
+        F.expr(f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria"),
+        _period_of("third_criteria").alias("period"),
     )
     in_window = F.col("third_criteria").between(
         attribution.earliest_lead_time(), F.col("dh_prospect_creation")
     )
-    pairs = join_skewed(mentions, probes, ["phone", "period"]).where(
-        in_window & F.expr("id_easy_code IS DISTINCT FROM own_code")
-    )
-    pair_columns = [*attribution.PROSPECT_SIDE, *lead_columns]
-    return first_per_key(pairs, pair_columns, ["phone_place", "phone"]).selectExpr(
-        *pair_columns, "phone", f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria"
+    return (
+        join_skewed(mentions, probes, ["phone", "period"])
+        .where(in_window & F.expr("id_easy_code IS DISTINCT FROM own_code"))
+        .select(*attribution.PROSPECT_SIDE, *_MATCHED_LEAD_COLUMNS, "phone", "criteria")
     )
+
+
+def lead_match_by_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prospects paired with the leads that a phone number, and not their code, ties to them.
+
+    Lifecycle events carry no phone, so a prospect's phones are the private numbers seen with its
+    contact code. A lead matches if it came under another code, or under none, shows one of these
+    numbers, and was first contacted in the 100 days up to the prospect's creation. Each pair
+    appears once, under the best of criteria 3 (displayed), 4 (first) and 5 (second phone).
+    """
+    staging = Staging.over(spark, source_dir)
+    pairs = match_by_phone(staging.state(*attribution.PROSPECT_COLUMNS), staging.call_center)
+    return first_per_key(pairs, ["id_prospect", *_MATCHED_LEAD_COLUMNS], ["criteria", "phone"])
+
+
+def lead_attribution_with_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-touch attribution by all five criteria: phones explain what code and id leave open."""
+    staging = Staging.over(spark, source_dir)
+    state, attributed = staging.state_and_attribution()
+    by_phone = match_by_phone(state, staging.call_center).select(*attributed.columns)
+    order = map(F.asc_nulls_last, ["criteria", *attribution.LEAD_RANKING])
+    return first_per_key(attributed.union(by_phone), ["id_prospect"], list(order))

@@ -143,9 +143,8 @@ def agent_default_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_creation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The campaign that created each prospect, by the first of six criteria that names one."""
-    staging = Staging.over(spark, source_dir)
-    prospects = staging.state("opportunity_number", "id_prospect", "booker_user")
-    return staging.call_center.with_creating_campaign(prospects).select(
+    prospects = Staging.over(spark, source_dir).with_creating_campaign("opportunity_number")
+    return prospects.select(
         "opportunity_number", "id_prospect", "campaign_creation", "dh_visit_crea"
     )
 
@@ -180,6 +179,6 @@ def prospect_consolidated(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The record is also registered as the view `prospect_consolidated`, for SQL and DESCRIBE.
     """
-    record = Staging.over(spark, source_dir).consolidated()
+    record = Staging.over(spark, source_dir).record()
     record.createOrReplaceTempView("prospect_consolidated")
     return record

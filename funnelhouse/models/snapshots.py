@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import all_of
 from funnelhouse.functions.text import lacks, none_of, normalized
 from funnelhouse.functions.times import known_time, month_of
 from funnelhouse.operators.joins import effective_lookup
@@ -67,44 +68,38 @@ def _installed_in_later_month() -> Column:
     return _is_installed() & (month_of("dh_last_modification") > month_of("dh_prospect_creation"))
 
 
-def _comes_from_own_marketing() -> Column:
-    """A null origin or owner fails."""
-    origin, owner = F.upper("ds_origin"), F.upper("assigned_user")
-    return (
-        lacks(origin, EXCLUDED_ORIGIN_FRAGMENTS)
-        & (origin != EXCLUDED_ORIGIN)
-        & lacks(owner, EXCLUDED_OWNER_FRAGMENTS)
-        & (owner != EXCLUDED_OWNER)
-    )
-
+def prospect_rules() -> dict[str, Column]:
+    """The tests that a prospect's own columns must pass, by name. An unknown outcome fails.
 
-def _has_reported_center() -> Column:
-    """An unknown centre is treated like those that count only for tele-sales."""
-    by_telesales = F.expr("is_tlvanu_flg = 1") | F.upper("assigned_user").isin(*TELESALES_USERS)
-    counts_for_anyone = ~F.col("cost_center").isin(*TELESALES_ONLY_CENTERS)
-    return none_of("cost_center", EXCLUDED_CENTERS) & (counts_for_anyone | by_telesales)
-
-
-def _is_real_visit() -> Column:
+    So a null origin or owner never counts, and a null cost centre only for tele-sales.
+    """
+    origin, owner = F.upper("ds_origin"), F.upper("assigned_user")
+    by_telesales = F.expr("is_tlvanu_flg = 1") | owner.isin(*TELESALES_USERS)
+    open_center = ~F.col("cost_center").isin(*TELESALES_ONLY_CENTERS)
     won = _is_installed() | (F.col("closing_reason") == INSTALLED_REASON)
-    return won | (~_is_community() & none_of("closing_reason", VOIDING_REASONS))
+    return {
+        "origin": lacks(origin, EXCLUDED_ORIGIN_FRAGMENTS) & (origin != EXCLUDED_ORIGIN),
+        "owner": lacks(owner, EXCLUDED_OWNER_FRAGMENTS) & (owner != EXCLUDED_OWNER),
+        "cost_center": none_of("cost_center", EXCLUDED_CENTERS) & (open_center | by_telesales),
+        "premises": won | ~_is_community(),
+        "closure": won | none_of("closing_reason", VOIDING_REASONS),
+    }
 
 
-def reportable_prospects(prospects: DataFrame, acds: DataFrame) -> DataFrame:
-    """The prospects that count in visit reporting, each once however many ACD periods match."""
+def under_reported_acd(prospects: DataFrame, acds: DataFrame, how: str = "semi") -> DataFrame:
+    """The prospects created under an ACD that counts; with `how` 'anti', the others."""
     reported_acds = acds.withColumn("name", normalized("name")).where(
         F.col("name").contains(REPORTED_ACD_FRAGMENT)
         & lacks("name", [EXCLUDED_ACD_FRAGMENT])
         & none_of("acd_code", EXCLUDED_ACD_CODES)
     )
-    return effective_lookup(
-        prospects.where(_comes_from_own_marketing() & _has_reported_center() & _is_real_visit()),
-        reported_acds,
-        "acd",
-        on=F.expr("ds_acd = acd.name"),
-        at="dh_prospect_creation",
-        how="semi",
-    )
+    same_name = F.expr("ds_acd = acd.name")
+    return effective_lookup(prospects, reported_acds, "acd", same_name, "dh_prospect_creation", how)
+
+
+def reportable_prospects(prospects: DataFrame, acds: DataFrame) -> DataFrame:
+    """The prospects that count in visit reporting, each once however many ACD periods match."""
+    return under_reported_acd(prospects.where(all_of(prospect_rules().values())), acds)
 
 
 def snapshot_rows(reportable: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """The staging models of one run, wired together so that shared work is done once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.models import attribution, campaigns, contacts, leads, masters, snapshots
-from funnelhouse.models.consolidation import consolidate
+from funnelhouse.models.consolidation import CONSOLIDATED_COLUMNS, consolidate
 from funnelhouse.models.events import loaded_before, parse_events
-from funnelhouse.models.impact import affected_prospects, history_of
+from funnelhouse.models.impact import affected_prospects
 from funnelhouse.models.state import ALL_STATE_COLUMNS, prospect_state
 from funnelhouse.operators.merging import union_all
 from funnelhouse.session import run_together
@@ -67,19 +67,21 @@ class CallCenter:
         return leads.enrich_contacts(contact_rows, self.acds, self.origins, lists)
 
     @cached_property
+    def attributable_leads(self) -> DataFrame:
+        """The leads usable for attribution with their repeats, for steps that reduce them anyway."""
+        return leads.attributable_leads(self.enrich(self.contacts()))
+
+    @property
     def eligible_leads(self) -> DataFrame:
         """The distinct leads usable for attribution."""
-        return leads.eligible_leads(self.enrich(self.contacts()))
+        return self.attributable_leads.distinct()
 
     @cached_property
     def contending_leads(self) -> DataFrame:
         """The leads that could win an attribution; stored on first use."""
-        return materialize(attribution.contending_leads(self.eligible_leads))
-
-    def prepare(self) -> DataFrame:
-        return self.contending_leads
+        return materialize(attribution.contending_leads(self.attributable_leads))
 
-    @cached_property
+    @property
     def recorded_campaigns(self) -> DataFrame:
         """The creating campaigns that profiles and the hand-kept list record."""
         return campaigns.recorded_campaigns(
@@ -87,15 +89,22 @@ class CallCenter:
         )
 
     @cached_property
+    def stored_campaigns(self) -> tuple[DataFrame, DataFrame]:
+        """The recorded campaigns and the agents' default ones; stored on first use."""
+        return materialize(self.recorded_campaigns), materialize(self.agent_campaigns)
+
+    @property
     def agent_campaigns(self) -> DataFrame:
         """The default campaign of every agent."""
         return campaigns.agent_campaigns(self.source("call_agents"), self.source("campaign_lists"))
 
-    def with_creating_campaign(self, prospects: DataFrame) -> DataFrame:
-        """Add the creating campaign to prospects that have a `booker_user` column."""
-        return campaigns.creating_campaigns(
-            prospects, self.recorded_campaigns, self.agent_campaigns
-        )
+    def preparations(self, columns: Collection[str]) -> list[Callable[[], object]]:
+        """Jobs that store what these columns of the wide record need besides the events."""
+        if set(columns) <= set(ALL_STATE_COLUMNS):
+            return []
+        if "campaign_creation" not in columns:
+            return [lambda: self.contending_leads]
+        return [lambda: self.contending_leads, lambda: self.stored_campaigns]
 
 
 class Staging:
@@ -124,7 +133,7 @@ class Staging:
         shuffled and joined.
         """
         scope = materialize(affected_prospects(self.events, arrived))
-        return Staging(materialize(history_of(self.events, scope)), self.call_center, scope)
+        return Staging(self.events, self.call_center, scope)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """Narrow rows with one `id_prospect` each to the prospects that the models cover."""
@@ -133,33 +142,52 @@ class Staging:
     def state(self, *columns: str) -> DataFrame:
         """The named state columns of every prospect, by default all of them."""
         names = list(dict.fromkeys(columns)) or ALL_STATE_COLUMNS
-        state = prospect_state(self.events, list(dict.fromkeys([*names, "id_prospect"])))
-        return self.in_scope(state).selectExpr(*names)
+        return prospect_state(self.events, names, self._scope)
 
     def snapshot(self) -> DataFrame:
         """The prospects that count in visit reporting, with their flags and dates."""
         return self._snapshot_of(self.state(*snapshots.PROSPECT_COLUMNS))
 
-    def state_and_attribution(self, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """The stored state with at least `columns`, and the lead attribution drawn from it."""
-        state, contenders = run_together(
-            self.spark,
-            lambda: materialize(self.state(*columns, *attribution.PROSPECT_COLUMNS)),
-            lambda: self.call_center.contending_leads,
+    def state_and_attribution(self) -> tuple[DataFrame, DataFrame]:
+        """The stored state columns that attribution reads, and each prospect's attributed lead."""
+        state = self._stored_state(attribution.PROSPECT_COLUMNS, ["channel_cdm"])
+        return state, self._attribution_of(state)
+
+    def record(self, columns: Sequence[str] = CONSOLIDATED_COLUMNS) -> DataFrame:
+        """Columns of the wide record of every prospect. Models that none of them needs don't run."""
+        from_state = [column for column in columns if column in ALL_STATE_COLUMNS]
+        if len(from_state) == len(columns):
+            return self.state(*columns)
+        model_inputs = [*attribution.PROSPECT_COLUMNS, *snapshots.PROSPECT_COLUMNS, "booker_user"]
+        state = prospects = self._stored_state([*from_state, *model_inputs], columns)
+        if "campaign_creation" in columns:
+            recorded, agents = self.call_center.stored_campaigns
+            prospects = campaigns.creating_campaigns(state, self.in_scope(recorded), agents)
+        wide = consolidate(prospects, self._attribution_of(state), self._snapshot_of(state))
+        return wide.selectExpr(*columns)
+
+    def with_creating_campaign(self, *columns: str) -> DataFrame:
+        """The named state columns of every prospect, with the campaign that created it."""
+        return campaigns.creating_campaigns(
+            self.state(*columns, "id_prospect", "booker_user"),
+            self.in_scope(self.call_center.recorded_campaigns),
+            self.call_center.agent_campaigns,
         )
-        return state, attribution.attribute_leads(state, self.call_center.acds, contenders)
 
-    def consolidated(self) -> DataFrame:
-        """The wide record of every prospect."""
-        state, attributed = self.state_and_attribution(ALL_STATE_COLUMNS)
-        with_campaign = self.call_center.with_creating_campaign(state)
-        return consolidate(with_campaign, attributed, self._snapshot_of(state))
+    def _stored_state(self, state_columns: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+        """Store the state, and meanwhile whatever else the `wanted` record columns need."""
+        state, *_ = run_together(
+            self.spark,
+            lambda: materialize(self.state(*state_columns)),
+            *self.call_center.preparations(wanted),
+        )
+        return state
 
-    def record(self, columns: Sequence[str]) -> DataFrame:
-        """Some columns of the wide record, derived from the events alone where that is enough."""
-        if set(columns) <= set(ALL_STATE_COLUMNS):
-            return self.state(*columns)
-        return self.consolidated().selectExpr(*columns)
+    def _attribution_of(self, state: DataFrame) -> DataFrame:
+        contenders = self.call_center.contending_leads
+        if self._scope is not None:
+            contenders = attribution.contenders_for(state, contenders)
+        return attribution.attribute_leads(state, self.call_center.acds, contenders)
 
     def _snapshot_of(self, state: DataFrame) -> DataFrame:
         return snapshots.snapshot_rows(snapshots.reportable_prospects(state, self.call_center.acds))

@@ -5,7 +5,8 @@ and a hot prospect shrinks to one row per input partition before that. Closures
 reduced on narrow rows of their own and arrive already partitioned by prospect.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from funnelhouse.models.cost_centers import (
     responsible_center,
 )
 from funnelhouse.models.events import STATUS_OF_FEED, event_where
+from funnelhouse.models.impact import events_of, on_same_opportunities
 
 LIFECYCLE_COLUMNS = """
     id_prospect opportunity_number prospect_status status_name dh_status closing_reason dh_closing
@@ -94,32 +96,41 @@ _FIRST_OF = {
 _BUILDS_ON = {"cost_center": "actual_cost_center", "grupo_ln": "ds_acd"}
 
 
-def prospect_state(events: DataFrame, columns: Sequence[str] = ALL_STATE_COLUMNS) -> DataFrame:
+def prospect_state(
+    events: DataFrame, columns: Sequence[str] = ALL_STATE_COLUMNS, scope: DataFrame | None = None
+) -> DataFrame:
     """One row per prospect with a created event, holding the chosen `ALL_STATE_COLUMNS`.
 
     Only the latest event of each feed counts; older ones never fill its nulls. Spark cannot prune
     fields inside an aggregated struct, so asking for fewer columns here makes the job cheaper in
-    a way that selecting them afterwards would not.
+    a way that selecting them afterwards would not. Likewise a `scope` of prospect ids keeps the
+    events of all other prospects from being parsed and shuffled.
     """
     needed = dict.fromkeys(_BUILDS_ON.get(column, column) for column in columns)
     copied = {column: _FIRST_OF[column] for column in needed if column in _FIRST_OF}
     computed = {column: _COMPUTED[column]() for column in columns if column in _COMPUTED}
     return (
-        _latest_of_each_feed(events, [source for sources in copied.values() for source in sources])
+        _latest_of_each_feed(events, chain(*copied.values()), scope)
         .selectExpr("*", *(f"coalesce({', '.join(of)}) AS {name}" for name, of in copied.items()))
         .withColumns(computed)
         .selectExpr(*columns)
     )
 
 
-def _latest_of_each_feed(events: DataFrame, sources: Sequence[str]) -> DataFrame:
+def _latest_of_each_feed(
+    events: DataFrame, sources: Iterable[str], scope: DataFrame | None
+) -> DataFrame:
     """Created prospects with one struct per feed, holding the `sources` of its latest event."""
     fields: dict[str, list[str]] = {feed: [] for feed in STATUS_OF_FEED}
     for source in sources:
         feed, field = source.split(".")
         fields[feed].append(field)
 
-    closures = prospect_closures(events, fields.pop("closed"))
+    links = events
+    if scope is not None:
+        events = events_of(events, scope)
+        links = on_same_opportunities(links, events)
+    closures = prospect_closures(links, fields.pop("closed"))
     # Cost centres need more than the latest update; without them updates are a feed like any.
     needs_update_history = bool(fields["updated"])
     if needs_update_history:

@@ -1,10 +1,12 @@
 """What changed in the prospect state between an earlier load and now."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import ratio
 from funnelhouse.functions.times import clock_time
 from funnelhouse.models.staging import Staging
 from funnelhouse.models.state import CURRENT_STATE_COLUMNS
@@ -25,6 +27,16 @@ def _state_changes(staging: Staging, cutoff: datetime) -> DataFrame:
     )
 
 
+def _changes_with_watermark(staging: Staging, cutoff: datetime) -> DataFrame:
+    """`_state_changes` with the `watermark` that the load at `cutoff` left behind."""
+    changes, watermark = run_together(
+        staging.spark,
+        lambda: _state_changes(staging, cutoff),
+        lambda: watermark_of(staging.as_loaded_before(cutoff).state(CHANGE_TIME)),
+    )
+    return changes.withColumn("watermark", clock_time(watermark))
+
+
 def fact_change_feed(
     spark: SparkSession, source_dir: str, cutoff: datetime = OCTOBER_RUN
 ) -> DataFrame:
@@ -52,14 +64,8 @@ def watermark_missed_changes(
     spark: SparkSession, source_dir: str, cutoff: datetime = OCTOBER_RUN
 ) -> DataFrame:
     """The changes since a load at `cutoff` that the next load loses below its watermark."""
-    staging = Staging.over(spark, source_dir)
-    changes, watermark = run_together(
-        spark,
-        lambda: _state_changes(staging, cutoff),
-        lambda: watermark_of(staging.as_loaded_before(cutoff).state(CHANGE_TIME)),
-    )
     return (
-        changes.withColumn("watermark", clock_time(watermark))
+        _changes_with_watermark(Staging.over(spark, source_dir), cutoff)
         .where("(new.dh_last_modification > watermark) IS NOT TRUE")
         .selectExpr(
             "id_prospect",
@@ -71,3 +77,21 @@ def watermark_missed_changes(
             "new.dh_last_modification AS true_modification",
         )
     )
+
+
+def lookback_coverage(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: datetime = OCTOBER_RUN,
+    lookbacks: Sequence[int] = (0, 1, 7, 30, 90, 365),
+) -> DataFrame:
+    """For each lookback in days, how many of the changes since `cutoff` the next load catches."""
+    days = F.col("lookback_days")
+    caught = F.col(f"new.{CHANGE_TIME}") > F.col("watermark") - F.make_dt_interval(days)
+    return (
+        _changes_with_watermark(Staging.over(spark, source_dir), cutoff)
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .groupBy("lookback_days")
+        .agg(F.count("*").alias("changes"), F.count_if(caught).alias("caught"))
+        .withColumn("caught_share", ratio("caught", "changes"))
+    )

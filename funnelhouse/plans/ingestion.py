@@ -32,10 +32,15 @@ def events_ingest(
     table.replace(typed.distinct(), partition_by="feed")
     # A folder name cannot tell an empty text from a null, and no feed is null.
     stored = table.read().fillna({"feed": ""})
-    KeyedTable(spark, f"{output_dir}/ingest_report", ["feed"]).replace(_bad_values(stored))
+    ingest_report(spark, output_dir).replace(_bad_values(stored))
     return stored.select(*INGESTED_COLUMNS)
 
 
+def ingest_report(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table in which `events_ingest` counts each feed's events and bad values."""
+    return KeyedTable(spark, f"{output_dir}/ingest_report", ["feed"])
+
+
 def _bad_values(stored: DataFrame) -> DataFrame:
     return stored.groupBy("feed").agg(
         F.count("*").alias("events"),

@@ -41,12 +41,10 @@ def channel_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each creating campaign's installations by quarter, with its share and its change."""
-    staging = Staging.over(spark, source_dir)
-    prospects = staging.state(
-        "id_prospect", "booker_user", "prospect_status", "dh_prospect_creation"
-    ).where("dh_prospect_creation IS NOT NULL")
     quarters = (
-        staging.call_center.with_creating_campaign(prospects)
+        Staging.over(spark, source_dir)
+        .with_creating_campaign("prospect_status", "dh_prospect_creation")
+        .where("dh_prospect_creation IS NOT NULL")
         .groupBy(quarter_of("dh_prospect_creation").alias("quarter"), "campaign_creation")
         .agg(F.count("*").alias("prospects"), installed_count())
     )

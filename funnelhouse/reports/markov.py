@@ -25,7 +25,7 @@ def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFram
     """
     staging = Staging.over(spark, source_dir)
     touches = materialize(
-        staging.call_center.eligible_leads.where("dh_campaign_entry IS NOT NULL")
+        staging.call_center.attributable_leads.where("dh_campaign_entry IS NOT NULL")
         .select("id_easy_code", "dh_campaign_entry", "channel_cdm")
         .distinct()
     )

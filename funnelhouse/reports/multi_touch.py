@@ -27,7 +27,7 @@ def multi_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: materialize(
             staging.state(*attribution.PROSPECT_COLUMNS, "prospect_status").where(IS_INSTALLED)
         ),
-        lambda: materialize(_dated_touches(staging.call_center.eligible_leads)),
+        lambda: materialize(_dated_touches(staging.call_center.attributable_leads)),
     )
     code_touches = leads.where("criterion = 1").selectExpr(
         "match_key AS id_easy_code", "touch.dh_campaign_entry AS time", "touch"

@@ -16,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows down wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Successive loads run the same stages, and can then reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a stage that needs one is faster left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never drop late rows, so their state has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

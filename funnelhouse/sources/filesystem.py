@@ -24,6 +24,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def move_into(spark: SparkSession, location: str, folder: str) -> None:
+    """Move a file or folder into another folder, which is created if need be."""
+    filesystem, source = _locate(spark, location)
+    _, target = _locate(spark, folder)
+    if not (filesystem.mkdirs(target) and filesystem.rename(source, target)):
+        raise OSError(f"could not move {location} into {folder}")
+
+
 class TemporaryFolder:
     """A newly made, uniquely named folder, removed on request or when the application ends."""
 

@@ -11,8 +11,9 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """Read the files that arrive in the folder `<landing_dir>/<name>.parquet` as a stream."""
-    return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(source_path(landing_dir, name))
+    """Read the files that arrive anywhere under `<landing_dir>/<name>.parquet` as a stream."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(source_path(landing_dir, name), recursiveFileLookup=True)
 
 
 def source_path(source_dir: str, name: str) -> str:

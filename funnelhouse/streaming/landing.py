@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelhouse.functions.times import interval, truncated
 from funnelhouse.models.events import parse_events
 from funnelhouse.operators.merging import union_all
+from funnelhouse.plans.ingestion import INGESTED_COLUMNS
 from funnelhouse.sources.scratch import materialize
 from funnelhouse.sources.tables import AppendTable, KeyedTable
-from funnelhouse.streaming.replay import replay
+from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import for_each_batch, publish_updates
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
@@ -31,7 +32,7 @@ def land_events(raw_events: DataFrame, output_dir: str) -> DataStreamWriter:
     quarantine = landed_table(raw_events.sparkSession, output_dir, QUARANTINE)
     events = (
         parse_events(raw_events.withColumn("raw", F.struct("*")), keep=["raw"])
-        .withColumn("raw", F.expr(f"if({_HAS_USABLE_KEY}, NULL, raw)"))
+        .selectExpr(*INGESTED_COLUMNS, f"if({_HAS_USABLE_KEY}, NULL, raw) AS raw")
         .dropDuplicates(["event_id"])
     )
 
@@ -45,7 +46,7 @@ def land_events(raw_events: DataFrame, output_dir: str) -> DataStreamWriter:
 
 def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the events through `land_events`, and return where each one was landed."""
-    output_dir = replay(spark, source_dir, ["opportunity_events"], land_events)
+    output_dir = replay(spark, source_dir, ["opportunity_events"], land_events, ONE_RESTART)
     shown = ("event_id", "feed", "id_prospect", "opportunity_number", "event_datetime", "loaded_at")
     return union_all(
         landed_table(spark, output_dir, name).read().selectExpr(*shown, f"'{name}' AS destination")

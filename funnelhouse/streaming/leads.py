@@ -14,7 +14,7 @@ from funnelhouse.models.leads import LEAD_COLUMNS
 from funnelhouse.models.staging import CallCenter
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.sources.tables import AppendTable
-from funnelhouse.streaming.replay import replay
+from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import for_each_batch, resumable_writer
 
 LEADS_TABLE = "inbound_leads"
@@ -31,7 +31,8 @@ def enrich_inbound(calls: DataFrame, output_dir: str, call_center: CallCenter) -
 def stream_lead_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the inbound calls through `enrich_inbound`, and return the stored leads."""
     job = partial(enrich_inbound, call_center=CallCenter(spark, source_dir))
-    return spark.read.parquet(f"{replay(spark, source_dir, ['inbound_calls'], job)}/{LEADS_TABLE}")
+    output_dir = replay(spark, source_dir, ["inbound_calls"], job, ONE_RESTART)
+    return spark.read.parquet(f"{output_dir}/{LEADS_TABLE}")
 
 
 def match_calls(raw_events: DataFrame, calls: DataFrame, output_dir: str) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from funnelhouse.models.staging import CallCenter, Staging
 from funnelhouse.plans.facts import FACT_KEY, VISIT_CRITERIA_FACT, Fact, with_load_metadata
 from funnelhouse.sources.scratch import materialize
 from funnelhouse.sources.tables import AppendTable, KeyedTable
-from funnelhouse.streaming.replay import RESTARTS, replay
+from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import for_each_batch, publish_updates
 
 STATUS_TABLE = "lifecycle_status"
@@ -100,7 +100,8 @@ def maintain_fact(
     spark = raw_events.sparkSession
     history = AppendTable(spark, f"{output_dir}/event_history")
     table = prospect_table(spark, output_dir, fact.name)
-    call_center.prepare()
+    for prepare in call_center.preparations(fact.columns):
+        prepare()
 
     def rebuild_affected(batch: DataFrame, batch_id: int) -> None:
         arrived = history.append(batch, batch_id)
@@ -115,6 +116,6 @@ def maintain_fact(
 def stream_visit_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the events through `maintain_fact`, and return the visit-criteria fact."""
     job = partial(maintain_fact, call_center=CallCenter(spark, source_dir))
-    output_dir = replay(spark, source_dir, ["opportunity_events"], job, RESTARTS[-1:])
+    output_dir = replay(spark, source_dir, ["opportunity_events"], job, ONE_RESTART)
     stored = prospect_table(spark, output_dir, VISIT_CRITERIA_FACT.name).read()
     return stored.selectExpr(*VISIT_CRITERIA_FACT.columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.functions.parsing import parse_load_stamp
 from funnelhouse.functions.times import clock_time
+from funnelhouse.session import run_together
+from funnelhouse.sources.filesystem import move_into
 from funnelhouse.sources.readers import read_source, source_path, stream_source
 from funnelhouse.sources.scratch import scratch_dir
 
 # Default load times at which a replay stops its job and starts it again.
-RESTARTS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
+ONE_RESTART = (datetime(2024, 10, 1),)
+TWO_RESTARTS = (datetime(2024, 1, 1), *ONE_RESTART)
 
 
 def replay(
@@ -21,7 +25,7 @@ def replay(
     source_dir: str,
     names: Sequence[str],
     job: Callable[..., DataStreamWriter],
-    restarts: Sequence[datetime] = RESTARTS,
+    restarts: Sequence[datetime] = TWO_RESTARTS,
 ) -> str:
     """Stream the named sources whole through `job(*streams, output_dir)`; return that folder.
 
@@ -35,10 +39,16 @@ def replay(
         *(F.when(loaded_at < clock_time(restart), n) for n, restart in enumerate(restarts)),
         F.lit(len(restarts)),
     )
-    for delivery in range(len(restarts) + 1):
+    deliveries = range(len(restarts) + 1)
+
+    def pack(name: str, delivery: int) -> None:
+        rows = read_source(spark, source_dir, name).where(delivery_of_row == delivery)
+        rows.write.parquet(f"{workspace}/{name}/{delivery}")
+
+    run_together(spark, *(partial(pack, name, n) for name in names for n in deliveries))
+    for delivery in deliveries:
         for name in names:
-            rows = read_source(spark, source_dir, name).where(delivery_of_row == delivery)
-            rows.write.parquet(source_path(landing_dir, name), mode="append")
+            move_into(spark, f"{workspace}/{name}/{delivery}", source_path(landing_dir, name))
         streams = (stream_source(spark, landing_dir, name) for name in names)
         job(*streams, output_dir).trigger(availableNow=True).start().awaitTermination()
     return output_dir

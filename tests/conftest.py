@@ -7,6 +7,7 @@ import pytest
 from funnelhouse.operators.sequences import MIN_SLICE_ROWS_SETTING
 from funnelhouse.session import build_session
 from tests.builders import session_settings, write_sources
+from tests.tangled import tangled_sources
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,11 @@ def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("tangled"), tangled_sources())
+
+
 @pytest.fixture
 def sources(tmp_path_factory):
     """Write a new folder of sources from lists of rows; sources not named are empty."""
