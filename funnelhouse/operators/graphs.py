@@ -77,7 +77,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their `component`, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     relabelled = join_skewed(rows, renamed, [column], "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def ancestors(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from funnelhouse.models.staging import CallCenter
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.sources.tables import AppendTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay
-from funnelhouse.streaming.sinks import for_each_batch, resumable_writer
+from funnelhouse.streaming.sinks import append_batch, for_each_batch, resumable_writer
 
 LEADS_TABLE = "inbound_leads"
 MATCHES_TABLE = "lead_matches"
@@ -55,7 +55,7 @@ def match_calls(raw_events: DataFrame, calls: DataFrame, output_dir: str) -> Dat
     matches = AppendTable(spark, f"{output_dir}/{MATCHES_TABLE}")
 
     def match_news(batch: DataFrame, batch_id: int) -> None:
-        news = history.append(batch, batch_id)
+        news = append_batch(history, batch, batch_id)
         earlier = history.read(without_batch=batch_id)
         matches.append(_pairs(news, history.read()).union(_pairs(earlier, news)), batch_id)
 

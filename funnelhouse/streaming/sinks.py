@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.sources.scratch import scratch_scope
-from funnelhouse.sources.tables import KeyedTable
+from funnelhouse.sources.tables import AppendTable, KeyedTable
 
 
 def resumable_writer(stream: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -26,6 +26,16 @@ def for_each_batch(
     return resumable_writer(stream, output_dir).foreachBatch(handle_and_tidy_up)
 
 
+def append_batch(table: AppendTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Append the batch of a stateful stream once, and return its rows as stored.
+
+    A replayed batch isn't written again, but must still be computed to restore the state.
+    """
+    if table.has_batch(batch_id):
+        batch.write.format("noop").mode("append").save()
+    return table.append(batch, batch_id)
+
+
 def publish_updates(aggregate: DataFrame, output_dir: str, table: KeyedTable) -> DataStreamWriter:
     """After every batch, merge the changed groups of a streaming aggregate into a table."""
 

@@ -3,12 +3,16 @@
 import itertools
 import json
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from funnelhouse.sources.filesystem import create_marker
 from funnelhouse.sources.readers import source_path
 from funnelhouse.sources.schemas import SOURCE_SCHEMAS
 
@@ -49,6 +53,13 @@ def write_sources(folder, tables):
     return str(folder)
 
 
+def deliver(folder, name, rows):
+    """Add one more file to a source that is read as a stream."""
+    source = Path(source_path(str(folder), name))
+    source.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), source / f"{uuid.uuid4()}.parquet")
+
+
 def event(feed, prospect, time, center=None, owner=None, loaded="20240101000000", **columns):
     """A raw event with a new id. By default a prospect has an opportunity of its own."""
     ownership = {"ownerUserId": owner, "costCenter": center}
@@ -121,3 +132,28 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(BaseException):
+    """Stands for a killed process: no error handler of the library gets to run."""
+
+
+def _stopping(table_name, error, commits):
+    def commit_or_stop(spark, location):
+        stops = Path(location).parents[1].name.startswith(table_name)
+        if commits or not stops:
+            create_marker(spark, location)
+        if stops:
+            raise error
+
+    return patch("funnelhouse.sources.tables.create_marker", commit_or_stop)
+
+
+def stopping_before_commit(table_name, error=Stop):
+    """Let writes to a table fail with their data written, but not yet in effect."""
+    return _stopping(table_name, error, commits=False)
+
+
+def stopping_after_commit(table_name, error=Stop):
+    """Let writes to a table fail just after they have taken effect."""
+    return _stopping(table_name, error, commits=True)
