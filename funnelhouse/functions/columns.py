@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -33,3 +33,16 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """`withColumns` for costly expressions that a later filter tests.
+
+    Spark pushes a filter below a projection by copying in every expression that it mentions, so
+    a value may be parsed many times over. A filter is never pushed below a generator.
+    """
+    if not columns:
+        return rows
+    computed = {f"_{name}": value for name, value in columns.items()}
+    generated = f"inline(array(struct({', '.join(computed)}))) AS ({', '.join(columns)})"
+    return rows.withColumns(computed).drop(*columns).selectExpr("*", generated).drop(*computed)

@@ -16,8 +16,6 @@ LOCAL_ZONE = "Europe/Madrid"
 # The source systems write dates in 1970 and 1980 for "unknown".
 LAST_PLACEHOLDER_YEAR = 1980
 
-_UNIT_SECONDS = {"hour": 3600, "minute": 60, "second": 1}
-
 
 def clock_time(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
@@ -54,10 +52,9 @@ def quarter_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "quarter")
 
 
-def truncated(time: ColumnOrName, unit: str) -> Column:
-    """The time cut to the whole 'hour', 'minute' or 'second'."""
-    into_day = seconds_between(day_of(time).cast("timestamp_ntz"), time)
-    return as_column(time) - F.make_dt_interval(secs=into_day % _UNIT_SECONDS[unit])
+def hour_of(time: ColumnOrName) -> Column:
+    """The start of the clock hour."""
+    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

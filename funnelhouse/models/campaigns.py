@@ -78,21 +78,17 @@ def profile_campaigns(contact_profiles: DataFrame) -> DataFrame:
         "second": bid(is_own & ~_is_referral("original"), earliest, F.col("original")),
         "fourth": bid(is_own & F.isnotnull("handling"), latest, F.col("handling")),
     }
-    lowest_bids = (F.min(criterion).alias(criterion) for criterion in bids)
+    lowest_bids = (F.min(name).dropFields("rank", "unnamed").alias(name) for name in bids)
     return roles.withColumns(bids).groupBy("id_prospect").agg(*lowest_bids)
 
 
 def criteria_rows(profile_choices: DataFrame) -> DataFrame:
     """`profile_campaigns` with one row per prospect and criterion that found a campaign."""
-    choices = (
-        F.when(
-            F.isnotnull(name),
-            F.struct(F.lit(name).alias("criterion"), f"{name}.campaign", f"{name}.dh_visit_crea"),
-        )
-        for name in PROFILE_CRITERIA
+    return (
+        profile_choices.unpivot("id_prospect", PROFILE_CRITERIA, "criterion", "choice")
+        .where("choice IS NOT NULL")
+        .select("id_prospect", "criterion", "choice.*")
     )
-    rows = profile_choices.select("id_prospect", F.inline(F.array(*choices)))
-    return rows.where("criterion IS NOT NULL")
 
 
 def recorded_campaigns(contact_profiles: DataFrame, prospect_campaigns: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.models.events import EVENT_ORDER
+from funnelhouse.models.events import EVENT_ORDER, event_where
 from funnelhouse.operators.ranking import top_per_key
 from funnelhouse.operators.sequences import previous_value, scan
 from funnelhouse.sources.scratch import materialize
@@ -49,15 +49,16 @@ def last_updates(updates: DataFrame) -> DataFrame:
         [F.desc(column) for column in EVENT_ORDER],
         places=2,
     )
-    update = F.struct(*EVENT_ORDER, "cost_center", "is_real")
+    fields = ["cost_center", "is_real"]
     return (
         finalists.groupBy("id_prospect")
-        .agg(F.sort_array(F.collect_list(update), asc=False).alias("newest_first"))
-        .selectExpr(
-            "id_prospect",
-            "newest_first[0] AS updated",
-            "get(filter(newest_first, (earlier, at) -> at > 0 AND earlier.is_real), 0) AS prior",
+        .agg(
+            F.max(event_where("place = 1", fields)).alias("updated"),
+            F.max(event_where("is_real AND place = 1", fields)).alias("last_real"),
+            F.max(event_where("is_real AND place = 2", fields)).alias("real_before"),
         )
+        .withColumn("prior", F.expr("if(updated.is_real, real_before, last_real)"))
+        .select("id_prospect", "updated", "prior")
     )
 
 

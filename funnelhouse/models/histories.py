@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnOrName, as_column
+from funnelhouse.functions.columns import ColumnOrName, as_column, with_columns_once
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.events import STATUS_OF_FEED
 from funnelhouse.models.staging import Staging
@@ -13,7 +13,7 @@ from funnelhouse.operators.sequences import max_before, next_value, previous_val
 from funnelhouse.sources.scratch import materialize
 
 IS_PLACED = "id_prospect IS NOT NULL AND event_datetime IS NOT NULL"
-_STATES_CENTER = "feed IN ('created', 'assigned', 'updated') AND cost_center IS NOT NULL"
+_STATES_CENTER = "feed IN ('created', 'assigned', 'updated')"
 
 
 def status_rank(feed: ColumnOrName) -> Column:
@@ -67,11 +67,12 @@ def status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_center_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each prospect's cost centres as numbered periods without gaps; `valid_to` is exclusive."""
+    events = Staging.over(spark, source_dir).events.where(f"{IS_PLACED} AND {_STATES_CENTER}")
     statements = first_per_key(
-        Staging.over(spark, source_dir).events.where(IS_PLACED).where(_STATES_CENTER),
+        with_columns_once(events, center=F.col("cost_center")).where("center IS NOT NULL"),
         ["id_prospect", "event_datetime"],
         [F.desc("event_id")],
-    ).selectExpr("id_prospect", "event_datetime AS valid_from", "cost_center")
+    ).selectExpr("id_prospect", "event_datetime AS valid_from", "center AS cost_center")
     in_time_order = (["id_prospect"], ["valid_from"])
 
     compared = scan(materialize(statements), *in_time_order, before=previous_value("cost_center"))

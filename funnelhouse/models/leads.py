@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import with_columns_once
 from funnelhouse.functions.text import lacks, none_of, not_blank
 from funnelhouse.functions.times import day_of
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
@@ -60,8 +61,8 @@ def enrich_contacts(
         for name, defers in _ATTRIBUTES.items()
     }
     chosen.update(id_num_acd="coalesce(id_num_acd, acd.id_acd)", ds_business_model="string(NULL)")
-    kept = (name for name in contacts.columns if name not in chosen)
-    return routed.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in chosen.items()))
+    leads = with_columns_once(routed, **{name: F.expr(sql) for name, sql in chosen.items()})
+    return leads.drop("day", "acd", "origin", "dialled")
 
 
 def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> DataFrame:

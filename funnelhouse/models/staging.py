@@ -68,7 +68,7 @@ class CallCenter:
 
     @cached_property
     def attributable_leads(self) -> DataFrame:
-        """The leads usable for attribution with their repeats, for steps that reduce them anyway."""
+        """The leads usable for attribution with their repeats, for steps that drop them."""
         return leads.attributable_leads(self.enrich(self.contacts()))
 
     @property
@@ -154,7 +154,7 @@ class Staging:
         return state, self._attribution_of(state)
 
     def record(self, columns: Sequence[str] = CONSOLIDATED_COLUMNS) -> DataFrame:
-        """Columns of the wide record of every prospect. Models that none of them needs don't run."""
+        """Columns of every prospect's wide record, from the events alone if that is enough."""
         from_state = [column for column in columns if column in ALL_STATE_COLUMNS]
         if len(from_state) == len(columns):
             return self.state(*columns)

@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import as_flag
+from funnelhouse.functions.columns import as_flag, with_columns_once
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.closures import prospect_closures
 from funnelhouse.models.cost_centers import (
@@ -109,12 +109,10 @@ def prospect_state(
     needed = dict.fromkeys(_BUILDS_ON.get(column, column) for column in columns)
     copied = {column: _FIRST_OF[column] for column in needed if column in _FIRST_OF}
     computed = {column: _COMPUTED[column]() for column in columns if column in _COMPUTED}
-    return (
-        _latest_of_each_feed(events, chain(*copied.values()), scope)
-        .selectExpr("*", *(f"coalesce({', '.join(of)}) AS {name}" for name, of in copied.items()))
-        .withColumns(computed)
-        .selectExpr(*columns)
+    state = _latest_of_each_feed(events, chain(*copied.values()), scope).selectExpr(
+        "*", *(f"coalesce({', '.join(sources)}) AS {name}" for name, sources in copied.items())
     )
+    return with_columns_once(state, **computed).selectExpr(*columns)
 
 
 def _latest_of_each_feed(

@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked node of an undirected graph (`a`, `b`) with its component's smallest node.
 
     Returns `node` and `component`; the smallest node of a component has no row. In each pass
-    every node hooks itself to its smallest smaller neighbour and the resulting trees contract to
+    every node hooks itself to its smallest smaller neighbour and the resulting trees shrink to
     their roots. That at least halves the number of linked nodes every second pass.
     """
     edges = _between_distinct_nodes(edges)

@@ -69,7 +69,7 @@ def first_contact_features(call_center: CallCenter) -> DataFrame:
     """Per contact code, the time and the predictors of its first dialer contact."""
     contacts = (
         call_center.source("dialer_contacts")
-        .withColumnsRenamed({"perfildirectorio": "id_easy_code", "fentradacampana": "first_contact"})
+        .selectExpr("*", "perfildirectorio AS id_easy_code", "fentradacampana AS first_contact")
         .where("id_easy_code <> 0 AND first_contact IS NOT NULL")
     )
     described = _with_masters(

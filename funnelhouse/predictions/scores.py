@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import as_flag
+from funnelhouse.functions.columns import as_flag, with_columns_once
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.times import clock_time, seconds_between
 from funnelhouse.models.attribution import FIRST_ATTRIBUTED_YEAR
@@ -87,9 +87,10 @@ def lead_conversion_score(
 ) -> DataFrame:
     """For persons first dialled from `split` on, the chance of becoming a prospect."""
     staging = Staging.over(spark, source_dir)
+    creations = staging.events.where("feed = 'created'")
     prospect_codes = (
-        staging.events.where("feed = 'created'")
-        .select(parse_id("id_easy_code").alias("id_easy_code"), F.lit(1).alias("converted"))
+        with_columns_once(creations, id_easy_code=parse_id("id_easy_code"))
+        .selectExpr("id_easy_code", "1 AS converted")
         .distinct()
     )
     examples = (

@@ -61,9 +61,9 @@ def merge_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         "due_to_opp": _overlap_closure_pairs(staging.events),
     }
     return union_all(
-        counts.where("count > 1").selectExpr("id_prospect", f"'{cause}' AS cause", "count AS matches")
+        counts.selectExpr("id_prospect", f"'{cause}' AS cause", "count AS matches")
         for cause, counts in causes.items()
-    )
+    ).where("matches > 1")
 
 
 def _overlap_closure_pairs(events: DataFrame) -> DataFrame:

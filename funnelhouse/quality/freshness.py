@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import parse_load_stamp
-from funnelhouse.functions.times import clock_time, seconds_between, truncated
+from funnelhouse.functions.times import clock_time, seconds_between
 from funnelhouse.operators.merging import union_all
 from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.schemas import CAMPAIGN_LISTS, FEEDS, SOURCE_SCHEMAS
@@ -18,7 +18,7 @@ DEFAULT_CHECK_TIME = datetime(2025, 1, 1, 6)
 _PARTS = {"opportunity_events": ("feed", FEEDS), "campaign_lists": ("list_name", CAMPAIGN_LISTS)}
 
 # The quantile sketch is off by at most 1 / accuracy in rank.
-_LAG_ACCURACY = 10_000
+_LAG_ACCURACY = 2_000
 
 
 def source_freshness(
@@ -60,7 +60,8 @@ def approx_arrival_lag(
     spark: SparkSession, source_dir: str, percentiles: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Percentiles of the seconds from an event to its load, to choose a fact's lookback by."""
-    lag = seconds_between(truncated("event_datetime", "second"), parse_load_stamp("proctime"))
+    # Load stamps are whole seconds, so this equals cutting the event time to its second.
+    lag = F.ceil(seconds_between("event_datetime", parse_load_stamp("proctime")))
     fractions = [percentile / 100 for percentile in percentiles]
     return (
         read_source(spark, source_dir, "opportunity_events")

@@ -5,7 +5,8 @@ WITH periods AS (
 ), stretches AS (
     SELECT *, lead(first_day) OVER (PARTITION BY kind, master_key ORDER BY first_day) - 1
         AS last_day
-    FROM (SELECT DISTINCT kind, master_key, unnest([dt_start, dt_end + 1]) AS first_day FROM periods)
+    FROM (SELECT DISTINCT kind, master_key, unnest([dt_start, dt_end + 1]) AS first_day
+        FROM periods)
     QUALIFY last_day IS NOT NULL
 ), judged AS (
     SELECT *, (SELECT CASE count(*) WHEN 0 THEN 'gap' WHEN 1 THEN 'fine' ELSE 'overlap' END

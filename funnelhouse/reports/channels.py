@@ -49,8 +49,8 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("prospects"), installed_count())
     )
     quarter_number = F.year("quarter") * 4 + F.quarter("quarter")
-    just_before = Window.partitionBy("campaign_creation").orderBy(quarter_number).rangeBetween(-1, -1)
-    installed_before = F.coalesce(F.sum("installed").over(just_before), F.lit(0))
+    by_quarter = Window.partitionBy("campaign_creation").orderBy(quarter_number)
+    installed_before = F.zeroifnull(F.sum("installed").over(by_quarter.rangeBetween(-1, -1)))
     installed_in_quarter = F.sum("installed").over(Window.partitionBy("quarter"))
     return quarters.withColumns(
         {

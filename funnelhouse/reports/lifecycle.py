@@ -26,7 +26,7 @@ STAGE_STEPS = (
 
 
 def month_end_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every month (UTC) and status: who entered it, who left it, and who was in it at the end."""
+    """For every month (UTC) and status: the prospects that entered, left and ended up in it."""
     flows = (
         status_periods(Staging.over(spark, source_dir).events)
         .selectExpr("prospect_status", "stack(2, valid_from, 1, valid_to, 0) AS (time, entering)")

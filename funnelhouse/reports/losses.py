@@ -74,7 +74,7 @@ def closing_reason_grouping(
 
     def theme_in(words: Column) -> Column:
         signals = {theme: rf"\b(?:{'|'.join(starts)})" for theme, starts in themes.items()}
-        return F.coalesce(*(F.when(words.rlike(signal), theme) for theme, signal in signals.items()))
+        return F.coalesce(*(F.when(words.rlike(sign), theme) for theme, sign in signals.items()))
 
     whole_text = _plain_words("change_reason")
     wording = F.coalesce(

@@ -38,12 +38,15 @@ def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFram
     channels = _steps_by_channel(touches, winners).take(MAX_CHANNELS + 1)
     if len(channels) > MAX_CHANNELS:
         raise ValueError(f"more than {MAX_CHANNELS} channels; check the masters")
-    journeys = touches.groupBy("channel_cdm").agg(F.count_distinct("id_easy_code").alias("journeys"))
-    return journeys.join(spark.createDataFrame(_removal_effects(channels)), "channel_cdm")
+    return (
+        touches.groupBy("channel_cdm")
+        .agg(F.count_distinct("id_easy_code").alias("journeys"))
+        .join(spark.createDataFrame(_removal_effects(channels)), "channel_cdm")
+    )
 
 
 def _steps_by_channel(touches: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per channel its `visits`, the journeys that it `starts` and `wins`, and its `onward` steps."""
+    """Per channel its `visits`, the journeys it `starts` and `wins`, and its `onward` steps."""
     steps = scan(
         touches,
         ["id_easy_code"],
@@ -62,7 +65,7 @@ def _steps_by_channel(touches: DataFrame, winners: DataFrame) -> DataFrame:
         .groupBy("channel_cdm")
         .agg(
             *(F.sum(count).alias(count) for count in ("visits", "starts", "wins")),
-            F.collect_list(F.when(F.isnotnull("after"), F.struct("after", "visits"))).alias("onward"),
+            F.expr("collect_list(if(after IS NULL, NULL, struct(after, visits))) AS onward"),
         )
     )
 

@@ -47,18 +47,19 @@ def multi_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
     journeys = materialize(_journeys(spans, code_touches, further_touches))
     credits = ["touches", "linear_credit"]
+    weighted_spans = spans.join(journeys, "id_prospect")
     shares = [
-        sum_covering_spans(spans.join(journeys, "id_prospect"), code_touches, "id_easy_code", credits),
+        sum_covering_spans(weighted_spans, code_touches, "id_easy_code", credits),
         join_skewed(further_touches, journeys, ["id_prospect"]).select("touch", *credits),
-        journeys.selectExpr("stack(2, first, 1, 0, last, 0, 1) AS (touch, first_touch, last_touch)"),
+        journeys.selectExpr("stack(2, 'first', first, 'last', last) AS (role, touch)"),
     ]
     return (
         union_all(shares)
         .groupBy("touch.channel_cdm")
         .agg(
             F.sum("touches").alias("touches"),
-            F.expr("count_if(first_touch = 1) AS first_touch"),
-            F.expr("count_if(last_touch = 1) AS last_touch"),
+            F.expr("count_if(role = 'first') AS first_touch"),
+            F.expr("count_if(role = 'last') AS last_touch"),
             F.sum("linear_credit").cast("double").alias("linear_credit"),
         )
         .where("touches > 0")

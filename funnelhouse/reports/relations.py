@@ -47,7 +47,7 @@ def referral_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     referrers = materialize(
         read_source(spark, source_dir, "contact_profiles")
-        .select(parse_id("sidprospecto").alias("own"), parse_id("srelacionadaprospectid").alias("by"))
+        .withColumns({"own": parse_id("sidprospecto"), "by": parse_id("srelacionadaprospectid")})
         .selectExpr("stack(2, own, nullif(by, own), by, NULL) AS (node, parent)")
         .where("node IS NOT NULL")
         .groupBy("node")

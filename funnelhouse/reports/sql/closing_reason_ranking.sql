@@ -6,7 +6,8 @@ WITH reasons AS (
     GROUP BY ALL
 )
 SELECT cost_center,
-    (row_number() OVER (PARTITION BY cost_center ORDER BY prospects DESC, reason))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY cost_center ORDER BY prospects DESC, reason))::INTEGER
+        AS place,
     reason, prospects, prospects / sum(prospects) OVER (PARTITION BY cost_center) AS share
 FROM reasons
 QUALIFY place <= 5

@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT *, EXISTS (FROM prospect_codes p WHERE p.code = l.id_easy_code
-        AND dh_prospect_creation BETWEEN dh_campaign_entry AND dh_campaign_entry + INTERVAL 100 DAYS)
-        AS converts
+        AND dh_prospect_creation
+            BETWEEN dh_campaign_entry AND dh_campaign_entry + INTERVAL 100 DAYS) AS converts
     FROM eligible_leads l
     WHERE dh_campaign_entry IS NOT NULL
 )

@@ -106,7 +106,9 @@ class AppendTable(_Table):
         commits = self._existing_commits()
         newest = self._rows_of(commits[-1])
         folders = [self._folder(commit) for commit in commits if not commit.is_of(without_batch)]
-        return self.spark.read.schema(newest.schema).parquet(*folders) if folders else newest.limit(0)
+        if not folders:
+            return newest.limit(0)
+        return self.spark.read.schema(newest.schema).parquet(*folders)
 
 
 class KeyedTable(_Table):

@@ -50,8 +50,8 @@ def watch_assignments(raw_events: DataFrame, output_dir: str) -> DataStreamWrite
         alerts.merge(visits.withColumn(REMOVED, withdrawn).drop("due"), batch_id, check_keys=False)
         waiting.replace(visits.where(f"NOT due AND {_NOT_ASSIGNED_IN_TIME}").drop("due"))
 
-    placed = parse_events(raw_events).where(IS_PLACED)
-    return for_each_batch(placed.select("id_prospect", "feed", "event_datetime"), output_dir, reassess)
+    times = parse_events(raw_events).select("id_prospect", "feed", "event_datetime")
+    return for_each_batch(times.where(IS_PLACED), output_dir, reassess)
 
 
 def _bookings_and_assignments(events: DataFrame) -> DataFrame:

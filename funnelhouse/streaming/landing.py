@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.functions.times import interval, truncated
+from funnelhouse.functions.times import hour_of, interval
 from funnelhouse.models.events import parse_events
 from funnelhouse.operators.merging import union_all
 from funnelhouse.plans.ingestion import INGESTED_COLUMNS
@@ -67,7 +67,7 @@ def count_hourly(raw_events: DataFrame, output_dir: str) -> DataStreamWriter:
         .where("event_datetime IS NOT NULL")
         .select("event_id", "feed", "event_datetime", "id_prospect", "loaded_at")
         .dropDuplicates(["event_id"])
-        .groupBy("feed", truncated("event_datetime", "hour").alias("hour_start"))
+        .groupBy("feed", hour_of("event_datetime").alias("hour_start"))
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_late).alias("late_events"),

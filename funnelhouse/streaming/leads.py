@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from funnelhouse.functions.columns import with_columns_once
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.attribution import earliest_lead_time
 from funnelhouse.models.contacts import HAS_CONTACT_CODE, inbound_contacts
@@ -20,6 +21,8 @@ from funnelhouse.streaming.sinks import append_batch, for_each_batch, resumable_
 LEADS_TABLE = "inbound_leads"
 MATCHES_TABLE = "lead_matches"
 
+_MATCH_COLUMNS = "event_id dh_campaign_entry id_prospect id_easy_code dh_prospect_creation".split()
+
 
 def enrich_inbound(calls: DataFrame, output_dir: str, call_center: CallCenter) -> DataStreamWriter:
     """Append inbound calls as leads, by the master rows valid on the day of each call."""
@@ -43,12 +46,9 @@ def match_calls(raw_events: DataFrame, calls: DataFrame, output_dir: str) -> Dat
     table instead, and each batch's news is joined with it by a join that can split hot codes.
     """
     spark = raw_events.sparkSession
-    creations = (
-        parse_events(raw_events)
-        .where("feed = 'created'")
-        .select("event_id", "id_prospect", "dh_prospect_creation", "id_easy_code")
-        .withColumn("id_easy_code", parse_id("id_easy_code"))
-    )
+    creations = with_columns_once(
+        parse_events(raw_events).where("feed = 'created'"), id_easy_code=parse_id("id_easy_code")
+    ).select("event_id", "id_prospect", "dh_prospect_creation", "id_easy_code")
     call_times = inbound_contacts(calls).select("id_easy_code", "dh_campaign_entry")
     both_sides = creations.dropna().unionByName(call_times.dropna(), allowMissingColumns=True)
     history = AppendTable(spark, f"{output_dir}/match_history")
@@ -68,7 +68,7 @@ def _pairs(creations_from: DataFrame, calls_from: DataFrame) -> DataFrame:
     return (
         join_skewed(calls, creations, ["id_easy_code"])
         .where(F.col("dh_campaign_entry") >= earliest_lead_time())
-        .select("event_id", "dh_campaign_entry", "id_prospect", "id_easy_code", "dh_prospect_creation")
+        .select(*_MATCH_COLUMNS)
     )
 
 

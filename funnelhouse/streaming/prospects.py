@@ -12,7 +12,6 @@ from funnelhouse.models.events import STATUS_OF_FEED, parse_events
 from funnelhouse.models.histories import first_times, status_of_rank, status_rank
 from funnelhouse.models.staging import CallCenter, Staging
 from funnelhouse.plans.facts import FACT_KEY, VISIT_CRITERIA_FACT, Fact, with_load_metadata
-from funnelhouse.sources.scratch import materialize
 from funnelhouse.sources.tables import AppendTable, KeyedTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import for_each_batch, publish_updates

@@ -200,7 +200,8 @@ def tangled_sources(seed=1):
         }
 
     def listing(_):
-        return {"id_prospecto": draw.maybe(draw.hot(130)), "campana_crea_real": draw.choice(_CAMPAIGNS)}
+        prospect = draw.maybe(draw.hot(130))
+        return {"id_prospecto": prospect, "campana_crea_real": draw.choice(_CAMPAIGNS)}
 
     def agent(_):
         desk, line = draw.choice(["north", "south", "east", None]), draw.choice(["1", "1", "866"])

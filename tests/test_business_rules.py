@@ -51,7 +51,8 @@ def test_placeholder_centers_give_way_to_the_last_real_one(spark, sources):
         history = enumerate(["100", "200", "89", "300"], start=2)
         events += [event("updated", number, f"2024-01-0{day}", center) for day, center in history]
     events.append(event("offer_sent", 3, "2024-01-02", owner="tlvanu"))
-    events.append(event("closed", "N/D", None, opportunity_number="OP-4", change_reason="Due to Opp"))
+    overlap = {"opportunity_number": "OP-4", "change_reason": "Merged Due to Opp"}
+    events.append(event("closed", "N/D", None, **overlap))
     result = queries.prospect_cost_center(spark, sources(opportunity_events=events * 2))
     expected = {1: "200", 2: "892", 3: "200", 4: "200", 5: "300", 6: "89"}
     assert by_key(result, "id_prospect", "cost_center") == expected
@@ -70,7 +71,10 @@ def test_each_layout_chooses_between_acd_and_origin_in_its_own_way(spark, source
         origin_master=[origin("web", "search")],
         campaign_lists=CAMPAIGN_LISTS,
         inbound_calls=[call(10 + n, day, n, origeninternet="WEB") for n in (0, 1, 2, 3)],
-        outbound_calls=[(20, "Spring", day, "WEB", "restd 3"), (21, "Spring", day, "WEB", "restd 1")],
+        outbound_calls=[
+            (20, "Spring", day, "WEB", "restd 3"),
+            (21, "Spring", day, "WEB", "restd 1"),
+        ],
         dialer_contacts=[
             {**dialled, "perfildirectorio": 30, "idnumacd": 3},
             {**dialled, "perfildirectorio": 31, "tr_num_900": "900"},
@@ -78,8 +82,8 @@ def test_each_layout_chooses_between_acd_and_origin_in_its_own_way(spark, source
         ],
         web_forms=[(Decimal(40 * 10**13), "unlisted", day, " web ")],
     )
-    leads = by_key(queries.eligible_leads(spark, folder), "id_easy_code", "source_cdm", "channel_cdm")
-    assert leads == {
+    leads = queries.eligible_leads(spark, folder)
+    assert by_key(leads, "id_easy_code", "source_cdm", "channel_cdm") == {
         **dict.fromkeys([10, 20, 30, 40], ("SEARCH", "SEARCH")),
         **dict.fromkeys([11, 21, 31], ("TV", "TV")),
         12: ("MAIL", "SEARCH"),
@@ -134,7 +138,10 @@ def test_the_campaign_cascade_falls_through_in_order(spark, sources):
         return (str(own), related, creating, original, None, current, day)
 
     folder = sources(
-        opportunity_events=[*map(prospect, range(1, 8)), event("booked", 6, None, booker_user="Bo")],
+        opportunity_events=[
+            *map(prospect, range(1, 8)),
+            event("booked", 6, None, booker_user="Bo"),
+        ],
         contact_profiles=[
             profile(1, creating="own"),
             profile(2, creating=" related ", related="1.0"),
@@ -149,8 +156,8 @@ def test_the_campaign_cascade_falls_through_in_order(spark, sources):
         campaign_lists=[{"list_name": "desks", "campana": "north", "campana_altitude": "default"}],
     )
     result = by_key(queries.campaign_creation(spark, folder), "id_prospect", "campaign_creation")
-    expected = ["related", "related", "original", "listed a", "undated", "default", "No Identificado"]
-    assert result == dict(enumerate(expected, start=1))
+    expected = ["related", "related", "original", "listed a", "undated", "default"]
+    assert result == {**dict(enumerate(expected, start=1)), 7: "No Identificado"}
 
 
 def test_snapshot_dates_and_the_reasons_for_exclusion(spark, sources):

@@ -101,12 +101,13 @@ def test_removal_effects_equal_iterating_the_chain_without_each_channel(spark, t
         chance = defaultdict(float, won=1.0)
         for _ in range(2000):
             for here in steps.keys() - {removed}:
-                onward = steps[here]
-                chance[here] = sum(n * chance[there] for there, n in onward.items()) / onward.total()
+                onward = sum(count * chance[there] for there, count in steps[here].items())
+                chance[here] = onward / steps[here].total()
         return chance["start"]
 
+    base = chance_without(None)
     expected = [
-        (name, sum(name in path for _, path in journeys), chance_without(None), chance_without(name))
+        (name, sum(name in path for _, path in journeys), base, chance_without(name))
         for name in steps.keys() - {"start"}
     ]
     assert_same_rows(tuples(markov_channel_attribution(spark, tangled_dir)), expected)

@@ -1,5 +1,6 @@
 """Dirty text, JSON and zone-less times are read as documented."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -85,13 +86,13 @@ def test_local_time_follows_both_clock_changes(spark):
 def test_time_arithmetic_ignores_the_clock_change_of_the_session_zone(spark):
     skipped_there = times.clock_time(at("2024-03-10 02:30:15.5"))
     result = spark.range(1).select(
-        times.truncated(skipped_there, "hour"),
-        times.truncated(skipped_there, "second"),
+        times.hour_of(skipped_there),
+        times.quarter_of(skipped_there),
         times.seconds_between(times.clock_time(at("2024-03-10")), skipped_there),
         skipped_there + times.interval(days=1),
     )
     assert tuples(result) == [
-        (at("2024-03-10 02:00"), at("2024-03-10 02:30:15"), 9015.5, at("2024-03-11 02:30:15.5"))
+        (at("2024-03-10 02:00"), date(2024, 1, 1), 9015.5, at("2024-03-11 02:30:15.5"))
     ]
 
 

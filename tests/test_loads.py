@@ -7,6 +7,7 @@ from funnelhouse.models.staging import Staging
 from funnelhouse.plans.control import INTERRUPTED_MESSAGE, LoadControl
 from funnelhouse.plans.facts import Fact
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
+from funnelhouse.plans.nightly import CHECK_TABLES
 from funnelhouse.plans.repair import STATE_TABLE, refresh_state
 from funnelhouse.plans.replays import load_failure_audit
 from funnelhouse.plans.warehouse import Warehouse
@@ -16,6 +17,11 @@ from tests.comparison import tuples
 STATUS_FACT = Fact("statuses", ("id_prospect", "prospect_status", "dh_last_modification"))
 
 
+@pytest.fixture
+def staged(spark, sources):
+    return lambda events: Staging.over(spark, sources(opportunity_events=events))
+
+
 def control_rows(control):
     return {row.table_name: row for row in control.read().collect()}
 
@@ -52,14 +58,14 @@ def test_control_rows_finish_once_and_only_from_pending(spark, tmp_path):
     assert (again.status, again.error_message, again.dh_finished_at) == ("PENDING", None, None)
 
 
-def test_the_watermark_is_strict_and_a_stopped_load_is_made_up_for(spark, sources, tmp_path):
+def test_the_watermark_is_strict_and_a_stopped_load_is_made_up_for(spark, staged, tmp_path):
     known = [event("created", n, "2024-01-01") for n in (1, 2, 3)] + [event("created", 4, None)]
     later = [
         event("booked", 1, "2024-01-01 00:00:01"),
         event("booked", 2, "2024-01-01"),
         event("created", 5, None),
     ]
-    first, second = (Staging.over(spark, sources(opportunity_events=known + e)) for e in ([], later))
+    first, second = staged(known), staged(known + later)
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load_facts(first, [STATUS_FACT])
 
@@ -72,8 +78,8 @@ def test_the_watermark_is_strict_and_a_stopped_load_is_made_up_for(spark, source
     assert statuses(warehouse) == {1: "BOOKED", 2: "CREATED", 3: "CREATED", 4: "CREATED"}
 
 
-def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, sources, tmp_path):
-    staging = Staging.over(spark, sources(opportunity_events=[event("created", 1, "2024-01-01")]))
+def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, staged, tmp_path):
+    staging = staged([event("created", 1, "2024-01-01")])
     warehouse = Warehouse(spark, str(tmp_path))
     with stopping_before_commit("unwritable", OSError("disk full")), pytest.raises(OSError):
         warehouse.load_facts(staging, [Fact("unwritable", STATUS_FACT.columns), STATUS_FACT])
@@ -82,10 +88,10 @@ def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, sources, tm
     assert (rows["unwritable"].status, rows["statuses"].status) == ("KO", "OK")
 
 
-def test_a_repair_stopped_before_its_ledger_is_repeated_harmlessly(spark, sources, tmp_path):
+def test_a_repair_stopped_before_its_ledger_is_repeated_harmlessly(spark, staged, tmp_path):
     known = [event("created", n, "2024-06-01", opportunity_number="OP-1") for n in (1, 2)]
     late = [event("closed", 2, "2020-01-01", opportunity_number="OP-1")]
-    first, second = (Staging.over(spark, sources(opportunity_events=known + e)) for e in ([], late))
+    first, second = staged(known), staged(known + late)
     warehouse = Warehouse(spark, str(tmp_path))
     refresh_state(warehouse, first)
     with stopping_before_commit("received_events"), pytest.raises(Stop):
@@ -130,6 +136,6 @@ def test_a_second_complete_run_changes_nothing(spark, tangled_dir, tmp_path, cap
     outcomes = warehouse.control.read().select("status", "total_rows", "target_name")
     assert tuples(outcomes) == [("OK", len(contents[0]), "prod")] * 2
 
-    counts = (f"(SELECT count(*) FROM {t})" for t in ("source_tests", "source_freshness", "model_tests"))
+    counts = (f"(SELECT count(*) FROM {table})" for table in CHECK_TABLES)
     main(["sql", f"SELECT array({', '.join(counts)}) AS checks", "--warehouse", str(tmp_path)])
     assert "[15, 20, 10]" in capsys.readouterr().out

@@ -87,7 +87,8 @@ def test_sweeps_equal_pairing_spans_with_points(spark, draw, tiny_slices):
         summaries.append((weight, key, len(inside), *(inside[:1] + inside[-1:] or [None, None])))
         covered.update(dict.fromkeys(inside, weight))
 
-    assert_same_rows(tuples(spans.summarize_points(span_rows, point_rows, "key", "name")), summaries)
+    summarized = spans.summarize_points(span_rows, point_rows, "key", "name")
+    assert_same_rows(tuples(summarized), summaries)
     assert_same_rows(
         tuples(spans.sum_covering_spans(span_rows, point_rows, "key", ["weight"])),
         [(*dot, covered[dot[2]]) for dot in dots],
@@ -111,9 +112,8 @@ def test_followed_within_includes_both_ends(spark, draw):
     rows = [(skewed_key(draw), moment()) for _ in range(300)]
     followers = [(skewed_key(draw), moment()) for _ in range(25)]
     ddl = "key int, time timestamp_ntz"
-    result = flag_followed_within(
-        frame(spark, ddl, [*rows, (0, None)]), frame(spark, ddl, followers), "key", "time", 10, "hit"
-    )
+    sides = frame(spark, ddl, [*rows, (0, None)]), frame(spark, ddl, followers)
+    result = flag_followed_within(*sides, "key", "time", 10, "hit")
     expected = [
         (key, time, any(k == key and time <= t <= time + timedelta(days=10) for k, t in followers))
         for key, time in rows
@@ -135,7 +135,8 @@ def test_percentiles_are_exact(spark, draw, tiny_slices):
 
 def test_a_null_time_is_the_latest_and_the_highest_tie_wins(spark):
     rows = [(1, 9, 5), (1, None, 1), (1, None, 2), (2, 3, 1), (2, 3, 2), (2, 1, 9)]
-    latest = latest_per_key(frame(spark, "key int, time int, tie int", rows), ["key"], "time", "tie")
+    versions = frame(spark, "key int, time int, tie int", rows)
+    latest = latest_per_key(versions, ["key"], "time", "tie")
     assert sorted(tuples(latest)) == [(1, None, 2), (2, 3, 2)]
 
 

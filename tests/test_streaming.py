@@ -120,8 +120,8 @@ def test_calls_and_prospects_match_once_whichever_comes_first(spark, advance, ou
 
 def test_events_that_precede_their_creation_reach_the_fact(spark, advance, output_dir, sources):
     job = partial(prospects.maintain_fact, call_center=CallCenter(spark, sources()))
-    early = [event("booked", 1, None), event("closed", None, "2020-01-01", opportunity_number="OP-1")]
-    advance(job, opportunity_events=early)
+    closure = event("closed", None, "2020-01-01", opportunity_number="OP-1")
+    advance(job, opportunity_events=[event("booked", 1, None), closure])
     crash = stopping_before_commit("visit_criteria_fact", OSError())
     advance(job, crash, opportunity_events=[event("created", 1, "2024-01-01")])
 
