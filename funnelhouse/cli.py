@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.catalog import QUERIES, register_views
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.call_center import CallCenter
+from funnelhouse.models.staging import Staging
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
 from funnelhouse.plans.nightly import warehouse_run
 from funnelhouse.plans.repair import refresh_state
@@ -71,6 +72,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelhouse")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the queries")
 
@@ -112,7 +116,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    result = options.action(spark, options)
     if options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -13,7 +13,7 @@ from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.text import lacks, none_of, normalized, not_blank
 from funnelhouse.functions.times import interval
 from funnelhouse.models.leads import CALLBACK_CHANNEL, HAS_ORIGIN, LEAD_COLUMNS
-from funnelhouse.operators.joins import effective_lookup, join_skewed
+from funnelhouse.operators.joins import effective_lookup, join_skewed, thin_out
 from funnelhouse.operators.ranking import first_per_key
 from funnelhouse.operators.sequences import join_next
 
@@ -162,9 +162,9 @@ def contending_leads(leads: DataFrame) -> DataFrame:
 
 
 def contenders_for(prospects: DataFrame, contenders: DataFrame) -> DataFrame:
-    """The contenders that bear the code or the id of one of a few prospects."""
+    """At least the contenders that bear the code or the id of one of the stored prospects."""
     keys = F.explode(F.array(parse_id("id_easy_code"), "id_prospect")).alias("match_key")
-    return join_skewed(contenders, prospects.select(keys), ["match_key"], "semi")
+    return thin_out(contenders, prospects.select(keys))
 
 
 def attribute_leads(prospects: DataFrame, acds: DataFrame, contenders: DataFrame) -> DataFrame:

@@ -1,29 +1,49 @@
 """Which prospects some events can change, and which events it takes to rebuild those prospects."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from funnelhouse.models.closures import IS_OPPORTUNITY_LINK
-from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.joins import is_small, join_skewed, thin_out
+from funnelhouse.sources.scratch import materialize
 
 
-def on_same_opportunities(events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The creations and closures of the opportunities that `chosen` events create or close."""
-    opportunities = chosen.where(IS_OPPORTUNITY_LINK).select("opportunity_number").distinct()
-    links = events.where(IS_OPPORTUNITY_LINK)
-    return join_skewed(links, opportunities, ["opportunity_number"], "semi")
+@dataclass(frozen=True)
+class Scope:
+    """The stored ids of some prospects and, if they are few, the numbers of their opportunities."""
+
+    prospects: DataFrame
+    opportunities: DataFrame | None
+
+    def own_events(self, events: DataFrame) -> DataFrame:
+        """At least the events that name one of the prospects."""
+        return thin_out(events, self.prospects)
 
+    def linked_events(self, events: DataFrame) -> DataFrame:
+        """At least the events of the opportunities through which closures reach the prospects."""
+        return events if self.opportunities is None else thin_out(events, self.opportunities)
 
-def affected_prospects(events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ids of the prospects whose state may depend on `arrived`, a part of `events`.
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Of rows with one `id_prospect` each, exactly those of the prospects."""
+        # Spark would push a semi-join below a grouping by prospect, and shuffle the raw events.
+        return rows.join(self.prospects, "id_prospect")
+
+
+def affected_scope(events: DataFrame, arrived: DataFrame) -> Scope:
+    """The prospects whose state may depend on `arrived`, a part of `events`.
 
     Besides the prospect it names, a closure reaches those created on its opportunity. A creation
     in turn brings the closures of its opportunity into effect, whichever prospect they name.
     """
-    named = arrived.select("id_prospect")
-    reached = on_same_opportunities(events, arrived).select("id_prospect")
-    return named.union(reached).where("id_prospect IS NOT NULL").distinct()
+    links = events.where(IS_OPPORTUNITY_LINK)
+    reached = join_skewed(links, _opportunities_of(arrived), ["opportunity_number"], "semi")
+    ids = arrived.select("id_prospect").union(reached.select("id_prospect"))
+    prospects = materialize(ids.where("id_prospect IS NOT NULL").distinct())
+    if not is_small(prospects):
+        return Scope(prospects, None)
+    return Scope(prospects, materialize(_opportunities_of(thin_out(events, prospects))))
 
 
-def events_of(events: DataFrame, prospects: DataFrame) -> DataFrame:
-    """The events that name one of the given prospects."""
-    return join_skewed(events, prospects, ["id_prospect"], "semi")
+def _opportunities_of(events: DataFrame) -> DataFrame:
+    return events.where(IS_OPPORTUNITY_LINK).select("opportunity_number").distinct()

@@ -7,9 +7,10 @@ from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.text import digits_only
 from funnelhouse.functions.times import day_of
 from funnelhouse.models import attribution
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE, PHONE_COLUMNS
 from funnelhouse.models.leads import marketing_leads
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.staging import Staging
 from funnelhouse.operators.graphs import connected_components
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.ranking import first_per_key, top_per_key

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.models import attribution, campaigns, cost_centers, masters, snapshots
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.closures import last_closure_times
 from funnelhouse.models.contacts import CONTACT_COLUMNS
 from funnelhouse.models.events import latest_events
 from funnelhouse.models.leads import LEAD_COLUMNS
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.staging import Staging
 from funnelhouse.models.state import COST_CENTER_COLUMNS, CURRENT_STATE_COLUMNS, LIFECYCLE_COLUMNS
 
 

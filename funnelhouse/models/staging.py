@@ -1,116 +1,24 @@
 """The staging models of one run, wired together so that shared work is done once."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.models import attribution, campaigns, contacts, leads, masters, snapshots
+from funnelhouse.models import attribution, campaigns, snapshots
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.consolidation import CONSOLIDATED_COLUMNS, consolidate
 from funnelhouse.models.events import loaded_before, parse_events
-from funnelhouse.models.impact import affected_prospects
+from funnelhouse.models.impact import Scope, affected_scope
 from funnelhouse.models.state import ALL_STATE_COLUMNS, prospect_state
-from funnelhouse.operators.merging import union_all
 from funnelhouse.session import run_together
-from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.scratch import materialize
 
-_CONTACT_LAYOUTS = {
-    "inbound_calls": contacts.inbound_contacts,
-    "outbound_calls": contacts.outbound_contacts,
-    "dialer_contacts": contacts.dialer_contacts,
-    "web_forms": contacts.form_contacts,
-}
-
-
-class CallCenter:
-    """The models that don't depend on lifecycle events: masters, leads and campaign records.
-
-    `overrides` supplies raw sources that aren't to be read from `source_dir`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        overrides: Mapping[str, DataFrame] | None = None,
-    ):
-        self.spark = spark
-        self._source_dir = source_dir
-        self._sources = dict(overrides or {})
-
-    def source(self, name: str) -> DataFrame:
-        """A raw source. Its files are listed once, so all models of a run see the same rows."""
-        if name not in self._sources:
-            self._sources.setdefault(name, read_source(self.spark, self._source_dir, name))
-        return self._sources[name]
-
-    @cached_property
-    def acds(self) -> DataFrame:
-        """The periods of the phone routing lines."""
-        return masters.acd_periods(self.source("acd_master"))
-
-    @cached_property
-    def origins(self) -> DataFrame:
-        """The periods of the web origins."""
-        return masters.origin_periods(self.source("origin_master"))
-
-    def contacts(self, *layouts: str) -> DataFrame:
-        """The contacts of the named lead sources, by default of all four."""
-        names = layouts or _CONTACT_LAYOUTS
-        return union_all(_CONTACT_LAYOUTS[name](self.source(name)) for name in names)
-
-    def enrich(self, contact_rows: DataFrame) -> DataFrame:
-        """Turn contacts, stored or streamed, into leads."""
-        lists = self.source("campaign_lists")
-        return leads.enrich_contacts(contact_rows, self.acds, self.origins, lists)
-
-    @cached_property
-    def attributable_leads(self) -> DataFrame:
-        """The leads usable for attribution with their repeats, for steps that drop them."""
-        return leads.attributable_leads(self.enrich(self.contacts()))
-
-    @property
-    def eligible_leads(self) -> DataFrame:
-        """The distinct leads usable for attribution."""
-        return self.attributable_leads.distinct()
-
-    @cached_property
-    def contending_leads(self) -> DataFrame:
-        """The leads that could win an attribution; stored on first use."""
-        return materialize(attribution.contending_leads(self.attributable_leads))
-
-    @property
-    def recorded_campaigns(self) -> DataFrame:
-        """The creating campaigns that profiles and the hand-kept list record."""
-        return campaigns.recorded_campaigns(
-            self.source("contact_profiles"), self.source("prospect_campaigns")
-        )
-
-    @cached_property
-    def stored_campaigns(self) -> tuple[DataFrame, DataFrame]:
-        """The recorded campaigns and the agents' default ones; stored on first use."""
-        return materialize(self.recorded_campaigns), materialize(self.agent_campaigns)
-
-    @property
-    def agent_campaigns(self) -> DataFrame:
-        """The default campaign of every agent."""
-        return campaigns.agent_campaigns(self.source("call_agents"), self.source("campaign_lists"))
-
-    def preparations(self, columns: Collection[str]) -> list[Callable[[], object]]:
-        """Jobs that store what these columns of the wide record need besides the events."""
-        if set(columns) <= set(ALL_STATE_COLUMNS):
-            return []
-        if "campaign_creation" not in columns:
-            return [lambda: self.contending_leads]
-        return [lambda: self.contending_leads, lambda: self.stored_campaigns]
-
 
 class Staging:
     """The prospect models over one set of typed events, for all prospects or those in `scope`."""
 
-    def __init__(self, events: DataFrame, call_center: CallCenter, scope: DataFrame | None = None):
+    def __init__(self, events: DataFrame, call_center: CallCenter, scope: Scope | None = None):
         self.spark = call_center.spark
         self.events = events
         self.call_center = call_center
@@ -129,15 +37,14 @@ class Staging:
     def affected_by(self, arrived: DataFrame) -> "Staging":
         """The models for just the prospects whose state depends on some of the events.
 
-        The whole history is still searched, but only these prospects' share of it is parsed,
-        shuffled and joined.
+        The whole history is still searched. If the prospects are few enough to broadcast, only
+        their share of it is parsed and shuffled; else the state is folded whole and then narrowed.
         """
-        scope = materialize(affected_prospects(self.events, arrived))
-        return Staging(self.events, self.call_center, scope)
+        return Staging(self.events, self.call_center, affected_scope(self.events, arrived))
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """Narrow rows with one `id_prospect` each to the prospects that the models cover."""
-        return rows if self._scope is None else rows.join(self._scope, "id_prospect", "semi")
+        return self._scope.restrict(rows) if self._scope else rows
 
     def state(self, *columns: str) -> DataFrame:
         """The named state columns of every prospect, by default all of them."""
@@ -150,7 +57,7 @@ class Staging:
 
     def state_and_attribution(self) -> tuple[DataFrame, DataFrame]:
         """The stored state columns that attribution reads, and each prospect's attributed lead."""
-        state = self._stored_state(attribution.PROSPECT_COLUMNS, ["channel_cdm"])
+        state = self._stored_state(attribution.PROSPECT_COLUMNS, attribution.ATTRIBUTION_COLUMNS)
         return state, self._attribution_of(state)
 
     def record(self, columns: Sequence[str] = CONSOLIDATED_COLUMNS) -> DataFrame:
@@ -175,7 +82,7 @@ class Staging:
         )
 
     def _stored_state(self, state_columns: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-        """Store the state, and meanwhile whatever else the `wanted` record columns need."""
+        """Store the state, and meanwhile whatever else the `wanted` columns need."""
         state, *_ = run_together(
             self.spark,
             lambda: materialize(self.state(*state_columns)),
@@ -185,7 +92,7 @@ class Staging:
 
     def _attribution_of(self, state: DataFrame) -> DataFrame:
         contenders = self.call_center.contending_leads
-        if self._scope is not None:
+        if self._scope:
             contenders = attribution.contenders_for(state, contenders)
         return attribution.attribute_leads(state, self.call_center.acds, contenders)
 

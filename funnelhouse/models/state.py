@@ -21,7 +21,7 @@ from funnelhouse.models.cost_centers import (
     responsible_center,
 )
 from funnelhouse.models.events import STATUS_OF_FEED, event_where
-from funnelhouse.models.impact import events_of, on_same_opportunities
+from funnelhouse.models.impact import Scope
 
 LIFECYCLE_COLUMNS = """
     id_prospect opportunity_number prospect_status status_name dh_status closing_reason dh_closing
@@ -97,37 +97,33 @@ _BUILDS_ON = {"cost_center": "actual_cost_center", "grupo_ln": "ds_acd"}
 
 
 def prospect_state(
-    events: DataFrame, columns: Sequence[str] = ALL_STATE_COLUMNS, scope: DataFrame | None = None
+    events: DataFrame, columns: Sequence[str] = ALL_STATE_COLUMNS, scope: Scope | None = None
 ) -> DataFrame:
     """One row per prospect with a created event, holding the chosen `ALL_STATE_COLUMNS`.
 
     Only the latest event of each feed counts; older ones never fill its nulls. Spark cannot prune
     fields inside an aggregated struct, so asking for fewer columns here makes the job cheaper in
-    a way that selecting them afterwards would not. Likewise a `scope` of prospect ids keeps the
-    events of all other prospects from being parsed and shuffled.
+    a way that selecting them afterwards would not. Likewise a small `scope` keeps the events
+    of all other prospects from being parsed and shuffled.
     """
     needed = dict.fromkeys(_BUILDS_ON.get(column, column) for column in columns)
     copied = {column: _FIRST_OF[column] for column in needed if column in _FIRST_OF}
     computed = {column: _COMPUTED[column]() for column in columns if column in _COMPUTED}
-    state = _latest_of_each_feed(events, chain(*copied.values()), scope).selectExpr(
+    own, linked = (scope.own_events(events), scope.linked_events(events)) if scope else [events] * 2
+    state = _latest_of_each_feed(own, linked, chain(*copied.values())).selectExpr(
         "*", *(f"coalesce({', '.join(sources)}) AS {name}" for name, sources in copied.items())
     )
-    return with_columns_once(state, **computed).selectExpr(*columns)
+    state = with_columns_once(state, **computed)
+    return (scope.restrict(state) if scope else state).selectExpr(*columns)
 
 
-def _latest_of_each_feed(
-    events: DataFrame, sources: Iterable[str], scope: DataFrame | None
-) -> DataFrame:
+def _latest_of_each_feed(events: DataFrame, links: DataFrame, sources: Iterable[str]) -> DataFrame:
     """Created prospects with one struct per feed, holding the `sources` of its latest event."""
     fields: dict[str, list[str]] = {feed: [] for feed in STATUS_OF_FEED}
     for source in sources:
         feed, field = source.split(".")
         fields[feed].append(field)
 
-    links = events
-    if scope is not None:
-        events = events_of(events, scope)
-        links = on_same_opportunities(links, events)
     closures = prospect_closures(links, fields.pop("closed"))
     # Cost centres need more than the latest update; without them updates are a feed like any.
     needs_update_history = bool(fields["updated"])

@@ -8,16 +8,28 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.functions.times import day_of, interval
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# Session setting: the most bytes of stored data that may be sent to every executor.
+MAX_BROADCAST_BYTES_SETTING = "spark.funnelhouse.maxBroadcastBytes"
+_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark the frame for broadcast if it is small by the size of the files behind it.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the frame may be broadcast, going by the size of the files behind it."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= int(limit)
 
-    A larger frame is returned as it is, and is shuffled unless it turns out small at run time.
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a small frame for broadcast, and leave a larger one to be shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of `keys`, provided that this takes no shuffle.
+
+    With too many keys to broadcast all rows stay, so use it only to save work.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if is_small(keys) else rows
 
 
 def join_skewed(

@@ -10,7 +10,7 @@ from funnelhouse.plans.warehouse import DEFAULT_TARGET, Warehouse
 from funnelhouse.quality.freshness import DEFAULT_CHECK_TIME, source_freshness
 from funnelhouse.quality.key_checks import check_models, source_tests
 from funnelhouse.session import run_together
-from funnelhouse.sources.scratch import scratch_dir
+from funnelhouse.sources.scratch import materialize, scratch_dir, scratch_scope
 
 # The tables that hold the results of the latest run's checks, with their keys.
 CHECK_TABLES = {
@@ -38,13 +38,14 @@ def warehouse_run(
     def store(name: str, findings: DataFrame) -> None:
         warehouse.table(name, CHECK_TABLES[name]).replace(findings)
 
-    def check_sources() -> None:
-        store("source_tests", source_tests(spark, source_dir))
-        store("source_freshness", source_freshness(spark, source_dir, as_of))
-
     try:
-        run_together(spark, lambda: warehouse.load_facts(staging), check_sources)
-        store("model_tests", _check_stored_models(warehouse, staging))
+        with scratch_scope():
+            run_together(
+                spark,
+                lambda: store("source_tests", source_tests(spark, source_dir)),
+                lambda: store("source_freshness", source_freshness(spark, source_dir, as_of)),
+                lambda: store("model_tests", _load_and_test(warehouse, staging)),
+            )
     finally:
         warehouse.control.close_pending()
     return warehouse.fact_report().select(
@@ -61,11 +62,15 @@ def warehouse_run(
 
 def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load both facts into a scratch folder, then test their keys and the staging models'."""
-    warehouse, staging = Warehouse(spark, scratch_dir(spark)), Staging.over(spark, source_dir)
-    warehouse.load_facts(staging)
-    return _check_stored_models(warehouse, staging)
+    return _load_and_test(Warehouse(spark, scratch_dir(spark)), Staging.over(spark, source_dir))
 
 
-def _check_stored_models(warehouse: Warehouse, staging: Staging) -> DataFrame:
+def _load_and_test(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """Load both facts, and return the results of the key tests on them and on the state."""
+    _, state_keys = run_together(
+        warehouse.spark,
+        lambda: warehouse.load_facts(staging),
+        lambda: materialize(staging.state("id_prospect", "opportunity_number")),
+    )
     facts = {fact.name: warehouse.table(fact.name).read() for fact in FACTS}
-    return check_models(staging.state("id_prospect", "opportunity_number"), facts)
+    return check_models(state_keys, facts)

@@ -16,7 +16,7 @@ from funnelhouse.operators.merging import DuplicateKeyError, union_all
 from funnelhouse.plans.facts import VISIT_CRITERIA_FACT, VISIT_FACT, Fact
 from funnelhouse.plans.repair import STATE_TABLE, refresh_state
 from funnelhouse.plans.warehouse import Warehouse
-from funnelhouse.sources.scratch import scratch_dir
+from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # Default times of the replayed earlier runs.
 JULY_RUN = datetime(2024, 7, 1)
@@ -39,10 +39,11 @@ def _replay(runs: Sequence[Staging], *versions: Fact) -> DataFrame:
     """
     spark = runs[0].spark
     location = scratch_dir(spark)
-    for number, staging in enumerate(runs, start=1):
-        fact = versions[min(number, len(versions)) - 1]
-        warehouse = Warehouse(spark, location)
-        warehouse.load_facts(staging, [fact], {LOAD_RUN: F.lit(number)})
+    with scratch_scope():
+        for number, staging in enumerate(runs, start=1):
+            fact = versions[min(number, len(versions)) - 1]
+            warehouse = Warehouse(spark, location)
+            warehouse.load_facts(staging, [fact], {LOAD_RUN: F.lit(number)})
     return warehouse.table(fact.name).read().selectExpr(*fact.columns, LOAD_RUN)
 
 
@@ -95,7 +96,8 @@ def fact_late_arrival_repair(
     location = scratch_dir(spark)
     for number, staging in enumerate(_runs(spark, source_dir, cutoffs), start=1):
         warehouse = Warehouse(spark, location)
-        refresh_state(warehouse, staging, {LOAD_RUN: F.lit(number)})
+        with scratch_scope():
+            refresh_state(warehouse, staging, {LOAD_RUN: F.lit(number)})
     return warehouse.table(STATE_TABLE).read().selectExpr(*CURRENT_STATE_COLUMNS, LOAD_RUN)
 
 
@@ -121,10 +123,11 @@ def warehouse_run_restart(
         "restarted": lambda warehouse: warehouse.load_facts(whole),
     }
     reports = []
-    for phase, act in phases.items():
-        warehouse = Warehouse(spark, location)
-        act(warehouse)
-        reports.append(warehouse.fact_report().withColumn("phase", F.lit(phase)))
+    with scratch_scope():
+        for phase, act in phases.items():
+            warehouse = Warehouse(spark, location)
+            act(warehouse)
+            reports.append(warehouse.fact_report().withColumn("phase", F.lit(phase)))
     return union_all(reports).select(
         "phase", "table_name", "status", "total_rows", "error_message", "stored_rows", "watermark"
     )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import normalized
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.events import EVENT_ORDER
 from funnelhouse.models.leads import ASK_THE_ORIGIN
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import effective_lookup
 from funnelhouse.operators.ranking import first_per_key
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.times import day_of
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import SOURCE_TABLES
-from funnelhouse.models.staging import CallCenter
 
 _LEVEL_DAYS = 28
 

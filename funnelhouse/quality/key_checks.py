@@ -8,7 +8,6 @@ from funnelhouse.operators.checks import NOT_NULL, UNIQUE, Check, run_checks
 from funnelhouse.operators.merging import union_all
 from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.schemas import FEEDS
-from funnelhouse.sources.scratch import materialize
 
 
 def _feed_check(feed: str, column: str, test: str) -> Check:
@@ -54,8 +53,8 @@ def source_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_models(state: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Test the keys of the prospect state and of the named fact tables."""
-    results = [run_checks(materialize(state), STATE_CHECKS)]
+    """Test the keys of the stored prospect state and of the named fact tables."""
+    results = [run_checks(state, STATE_CHECKS)]
     for name, rows in facts.items():
         results.append(run_checks(rows, [Check(name, c, NOT_NULL) for c in REQUIRED_FACT_COLUMNS]))
     return union_all(results).withColumnRenamed("subject", "model")

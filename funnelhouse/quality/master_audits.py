@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.columns import ratio
 from funnelhouse.functions.times import day_of, month_of
 from funnelhouse.models.attribution import attribute_leads
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.masters import routing_periods, with_open_ends
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import effective_lookup, is_valid_at, lookup
 from funnelhouse.operators.merging import compare_by_key, union_all
 from funnelhouse.session import run_together

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.staging import Staging
-from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.sequences import next_value, previous_value, scan
 from funnelhouse.reports.measures import IS_INSTALLED
 from funnelhouse.sources.scratch import materialize
@@ -54,13 +53,17 @@ def _steps_by_channel(touches: DataFrame, winners: DataFrame) -> DataFrame:
         before=previous_value("channel_cdm"),
         after=next_value("channel_cdm"),
     )
+    # Only a journey's last step needs its outcome, so the others lose their code before the join.
+    ending_code = F.expr("if(after IS NULL, id_easy_code, NULL) AS id_easy_code")
     return (
-        join_skewed(steps, winners, ["id_easy_code"], "left")
+        steps.groupBy("channel_cdm", "after", ending_code)
+        .agg(F.count("*").alias("visits"), F.expr("count_if(before IS NULL) AS starts"))
+        .join(winners, "id_easy_code", "left")
         .groupBy("channel_cdm", "after")
         .agg(
-            F.count("*").alias("visits"),
-            F.expr("count_if(before IS NULL) AS starts"),
-            F.expr("count_if(after IS NULL AND won) AS wins"),
+            F.sum("visits").alias("visits"),
+            F.sum("starts").alias("starts"),
+            F.count("won").alias("wins"),
         )
         .groupBy("channel_cdm")
         .agg(

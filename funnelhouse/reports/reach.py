@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import normalized, not_blank
 from funnelhouse.functions.times import month_of
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
 from funnelhouse.models.phones import phone_mentions
-from funnelhouse.models.staging import CallCenter
 from funnelhouse.operators.joins import broadcast_if_small
 from funnelhouse.sources.scratch import materialize
 

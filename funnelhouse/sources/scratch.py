@@ -35,7 +35,10 @@ def scratch_dir(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, as a long stream must."""
+    """Remove the scratch folders made inside the block at its end, as a long session must.
+
+    Frames that were stored inside the block cannot be used after it.
+    """
     folders: list[TemporaryFolder] = []
     outer = _scoped_folders.set(folders)
     try:

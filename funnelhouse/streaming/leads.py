@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelhouse.functions.columns import with_columns_once
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.attribution import earliest_lead_time
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE, inbound_contacts
 from funnelhouse.models.events import parse_events
 from funnelhouse.models.leads import LEAD_COLUMNS
-from funnelhouse.models.staging import CallCenter
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.sources.tables import AppendTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay

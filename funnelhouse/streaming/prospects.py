@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.functions.times import to_local_time
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.cost_centers import last_updates, ownership_updates
 from funnelhouse.models.events import STATUS_OF_FEED, parse_events
 from funnelhouse.models.histories import first_times, status_of_rank, status_rank
-from funnelhouse.models.staging import CallCenter, Staging
+from funnelhouse.models.staging import Staging
 from funnelhouse.plans.facts import FACT_KEY, VISIT_CRITERIA_FACT, Fact, with_load_metadata
 from funnelhouse.sources.tables import AppendTable, KeyedTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay
@@ -64,7 +65,7 @@ def track_cost_center(raw_events: DataFrame, output_dir: str) -> DataStreamWrite
     def fold_in(batch: DataFrame, batch_id: int) -> None:
         updates = batch
         if table.exists():
-            touched = table.read().join(batch, "id_prospect", "semi")
+            touched = table.read().join(batch.select("id_prospect").distinct(), "id_prospect")
             kept = touched.selectExpr("id_prospect", "inline(array_compact(array(updated, prior)))")
             updates = kept.select(*batch.columns).unionByName(batch)
         table.merge(last_updates(updates), batch_id, check_keys=False)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from funnelhouse.functions.times import clock_time
 from funnelhouse.session import run_together
 from funnelhouse.sources.filesystem import move_into
 from funnelhouse.sources.readers import read_source, source_path, stream_source
-from funnelhouse.sources.scratch import scratch_dir
+from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # Default load times at which a replay stops its job and starts it again.
 ONE_RESTART = (datetime(2024, 10, 1),)
@@ -32,23 +32,26 @@ def replay(
     The rows are delivered unchanged to a landing folder, one delivery before each restart and a
     last one with all the rest. The job works off each delivery and then stops.
     """
-    workspace = scratch_dir(spark)
-    landing_dir, output_dir = f"{workspace}/landing", f"{workspace}/output"
-    loaded_at = parse_load_stamp("proctime")
-    delivery_of_row = F.coalesce(
-        *(F.when(loaded_at < clock_time(restart), n) for n, restart in enumerate(restarts)),
-        F.lit(len(restarts)),
-    )
+    output_dir = scratch_dir(spark)
     deliveries = range(len(restarts) + 1)
+    with scratch_scope():
+        packed_dir, landing_dir = scratch_dir(spark), scratch_dir(spark)
+
+        def pack(name: str, delivery: int) -> None:
+            rows = read_source(spark, source_dir, name).where(_delivery_of(restarts) == delivery)
+            rows.write.parquet(f"{packed_dir}/{name}/{delivery}")
+
+        run_together(spark, *(partial(pack, name, n) for name in names for n in deliveries))
+        for delivery in deliveries:
+            for name in names:
+                move_into(spark, f"{packed_dir}/{name}/{delivery}", source_path(landing_dir, name))
+            streams = (stream_source(spark, landing_dir, name) for name in names)
+            job(*streams, output_dir).trigger(availableNow=True).start().awaitTermination()
+    return output_dir
 
-    def pack(name: str, delivery: int) -> None:
-        rows = read_source(spark, source_dir, name).where(delivery_of_row == delivery)
-        rows.write.parquet(f"{workspace}/{name}/{delivery}")
 
-    run_together(spark, *(partial(pack, name, n) for name in names for n in deliveries))
-    for delivery in deliveries:
-        for name in names:
-            move_into(spark, f"{workspace}/{name}/{delivery}", source_path(landing_dir, name))
-        streams = (stream_source(spark, landing_dir, name) for name in names)
-        job(*streams, output_dir).trigger(availableNow=True).start().awaitTermination()
-    return output_dir
+def _delivery_of(restarts: Sequence[datetime]) -> Column:
+    """The number of a row's delivery. Rows without a load time come with the last one."""
+    loaded_at = parse_load_stamp("proctime")
+    before = (F.when(loaded_at < clock_time(restart), n) for n, restart in enumerate(restarts))
+    return F.coalesce(*before, F.lit(len(restarts)))

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from funnelhouse.models.staging import CallCenter
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.sources.readers import stream_source
 from funnelhouse.sources.tables import AppendTable
 from funnelhouse.streaming import alerts, landing, leads, prospects, sessions
