@@ -1,9 +1,10 @@
 """The command line."""
 
 import argparse
+import inspect
 import re
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,30 @@ _STREAM_JOBS = {
 }
 _JOBS_WITH_STATIC_SOURCES = (prospects.maintain_fact, leads.enrich_inbound)
 
+# How a query parameter is read from text, by the type of its default. Durations are in days.
+_PARAMETER_READERS = {
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda text: timedelta(days=float(text)),
+}
+
 _SHOWN_ROWS = 60
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ASSIGNMENTS = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     as_of = options.as_of or datetime.now(UTC).replace(tzinfo=None)
-    return warehouse_run(spark, options.sources, options.warehouse, options.target, as_of)
+    return warehouse_run(
+        spark, options.sources, options.warehouse, options.target, as_of, options.full_refresh
+    )
 
 
 def _refresh_state(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -61,7 +80,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return QUERIES[options.name](spark, options.sources)
+    query = QUERIES[options.name]
+    defaults = {name: given.default for name, given in inspect.signature(query).parameters.items()}
+    arguments = {}
+    for name, text in options.set:
+        read = _PARAMETER_READERS.get(type(defaults.get(name)))
+        if read is None:
+            raise SystemExit(f"{options.name} has no parameter '{name}' that can be set here")
+        arguments[name] = read(text)
+    return query(spark, options.sources, **arguments)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -72,9 +99,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelhouse")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    parser.add_argument("--conf", help="a Spark setting", **_ASSIGNMENTS)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the queries")
 
@@ -87,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = writing_command("run", _run, "check the sources and bring both facts up to date")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to judge freshness at")
+    run.add_argument("--full-refresh", action="store_true", help="rebuild the facts from scratch")
     refresh = writing_command("refresh-state", _refresh_state, "apply new events, however old")
     for command in (run, refresh):
         command.add_argument("--target", default=DEFAULT_TARGET, help="name for the control table")
@@ -98,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--sources", required=True, help="folder of the raw sources")
+    query.add_argument("--set", help="a parameter of the query, such as as_of", **_ASSIGNMENTS)
     query.set_defaults(action=_query)
     sql = commands.add_parser("sql", help="run SQL on queries and stored tables")
     sql.add_argument("statement")
@@ -116,8 +143,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     result = options.action(spark, options)
     if options.output:
         result.write.parquet(options.output)

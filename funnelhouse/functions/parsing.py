@@ -23,9 +23,12 @@ def parse_id(text: ColumnOrName) -> Column:
     '012', '12.0' and '1.2E1' are one id.
     """
     text = as_column(text)
-    return F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint")).when(
-        text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint")
-    )
+    plain = F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint"))
+    return plain.when(text.rlike(_DECIMAL_NUMBER), _nearest_id(text))
+
+
+def _nearest_id(decimal_text: Column) -> Column:
+    return decimal_text.try_cast("decimal(19,0)").try_cast("bigint")
 
 
 def drop_id_suffix(number: ColumnOrName, digits: int) -> Column:
@@ -34,7 +37,7 @@ def drop_id_suffix(number: ColumnOrName, digits: int) -> Column:
     Moving the decimal point in text is exact. Dividing a 38-digit decimal would keep only six
     fraction digits and so turn ...4999999 into a half.
     """
-    return parse_id(F.concat(as_column(number).cast("string"), F.lit(f"E-{digits}")))
+    return _nearest_id(F.concat(as_column(number).cast("string"), F.lit(f"E-{digits}")))
 
 
 def parse_load_stamp(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ and a hot prospect shrinks to one row per input partition before that. Closures
 reduced on narrow rows of their own and arrive already partitioned by prospect.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -92,8 +92,41 @@ _FIRST_OF = {
     "previous_cost_center": ["updated.cost_center"],
 }
 
-# Computed columns that build on one of the columns above.
-_BUILDS_ON = {"cost_center": "actual_cost_center", "grupo_ln": "ds_acd"}
+
+def _prospect_status() -> Column:
+    """The highest status reached. A closure that names no prospect doesn't make one CLOSED."""
+    evidence = {feed: feed for feed in STATUS_OF_FEED} | {"closed": "closed.id_prospect"}
+    highest_first = reversed(STATUS_OF_FEED.items())
+    return F.coalesce(*(F.when(F.isnotnull(evidence[feed]), name) for feed, name in highest_first))
+
+
+def _last_modification() -> Column:
+    times = [f"{feed}.event_datetime" for feed in STATUS_OF_FEED]
+    return to_local_time(F.greatest(*times, "dh_closed_event"))
+
+
+def _cost_center() -> Column:
+    return responsible_center(
+        actual=F.coalesce(*_FIRST_OF["actual_cost_center"]),
+        prior=F.col("prior.cost_center"),
+        moved_by_process=F.expr("by_telesales OR due_to_opp"),
+    )
+
+
+def _partner_line_flag() -> Column:
+    return as_flag(F.col("created.ds_acd").isin(*PARTNER_LINE_ACDS))
+
+
+# The other state columns: how each is computed, and the feeds or fields that this takes.
+_COMPUTED: dict[str, tuple[Callable[[], Column], Iterable[str]]] = {
+    "prospect_status": (_prospect_status, STATUS_OF_FEED),
+    "dh_last_modification": (_last_modification, STATUS_OF_FEED),
+    "cost_center": (_cost_center, [*_FIRST_OF["actual_cost_center"], "offer_sent"]),
+    "grupo_ln": (_partner_line_flag, ["created.ds_acd"]),
+    "is_tlvanu_flg": (lambda: as_flag(F.col("by_telesales")), ["offer_sent"]),
+    "is_due_to_opp_flg": (lambda: as_flag(F.col("due_to_opp")), ["closed"]),
+    "is_installed": (lambda: F.isnotnull("installed"), ["installed"]),
+}
 
 
 def prospect_state(
@@ -101,32 +134,38 @@ def prospect_state(
 ) -> DataFrame:
     """One row per prospect with a created event, holding the chosen `ALL_STATE_COLUMNS`.
 
-    Only the latest event of each feed counts; older ones never fill its nulls. Spark cannot prune
-    fields inside an aggregated struct, so asking for fewer columns here makes the job cheaper in
-    a way that selecting them afterwards would not. Likewise a small `scope` keeps the events
-    of all other prospects from being parsed and shuffled.
+    Only the latest event of each feed counts; older ones never fill its nulls. The boolean
+    `is_installed` may be chosen as well, and costs much less than the whole status.
+
+    Only the feeds and fields behind the chosen columns are read, which Spark could not work out
+    if they were selected afterwards. Likewise a small `scope` keeps the events of all other
+    prospects from being parsed and shuffled.
     """
-    needed = dict.fromkeys(_BUILDS_ON.get(column, column) for column in columns)
-    copied = {column: _FIRST_OF[column] for column in needed if column in _FIRST_OF}
-    computed = {column: _COMPUTED[column]() for column in columns if column in _COMPUTED}
+    copied = {name: _FIRST_OF[name] for name in columns if name in _FIRST_OF}
+    computed = {name: _COMPUTED[name] for name in columns if name in _COMPUTED}
+    sources = chain(["created"], *copied.values(), *(needs for _, needs in computed.values()))
+
     own, linked = (scope.own_events(events), scope.linked_events(events)) if scope else [events] * 2
-    state = _latest_of_each_feed(own, linked, chain(*copied.values())).selectExpr(
-        "*", *(f"coalesce({', '.join(sources)}) AS {name}" for name, sources in copied.items())
+    state = _latest_of_each_feed(own, linked, sources).selectExpr(
+        "*", *(f"coalesce({', '.join(fields)}) AS {name}" for name, fields in copied.items())
     )
-    state = with_columns_once(state, **computed)
+    state = with_columns_once(state, **{name: build() for name, (build, _) in computed.items()})
     return (scope.restrict(state) if scope else state).selectExpr(*columns)
 
 
 def _latest_of_each_feed(events: DataFrame, links: DataFrame, sources: Iterable[str]) -> DataFrame:
-    """Created prospects with one struct per feed, holding the `sources` of its latest event."""
-    fields: dict[str, list[str]] = {feed: [] for feed in STATUS_OF_FEED}
+    """Created prospects with a struct for each feed in `sources`, holding its latest event.
+
+    Closures are taken from `links`, which must hold all events of these prospects' opportunities.
+    """
+    fields: dict[str, list[str]] = {}
     for source in sources:
-        feed, field = source.split(".")
-        fields[feed].append(field)
+        feed, *field = source.split(".")
+        fields.setdefault(feed, []).extend(field)
 
-    closures = prospect_closures(links, fields.pop("closed"))
+    closures = prospect_closures(links, fields.pop("closed", []))
     # Cost centres need more than the latest update; without them updates are a feed like any.
-    needs_update_history = bool(fields["updated"])
+    needs_update_history = bool(fields.get("updated"))
     if needs_update_history:
         del fields["updated"]
 
@@ -143,36 +182,7 @@ def _latest_of_each_feed(events: DataFrame, links: DataFrame, sources: Iterable[
     )
     if needs_update_history:
         latest = latest.join(last_updates(ownership_updates(events)), "id_prospect", "left")
-    # A closure attaches through the opportunity of the latest created event only.
+    # A closure attaches through the opportunity of the latest created event only. Spark drops
+    # this join if none of its columns is used.
     closed = F.expr("CASE WHEN creation.event_id = created.event_id THEN creation.closed END")
     return latest.join(closures, "id_prospect", "left").withColumn("closed", closed)
-
-
-def _prospect_status() -> Column:
-    """The highest status reached. A closure that names no prospect doesn't make one CLOSED."""
-    evidence = {feed: feed for feed in STATUS_OF_FEED} | {"closed": "closed.id_prospect"}
-    highest_first = reversed(STATUS_OF_FEED.items())
-    return F.coalesce(*(F.when(F.isnotnull(evidence[feed]), name) for feed, name in highest_first))
-
-
-def _last_modification() -> Column:
-    times = [f"{feed}.event_datetime" for feed in STATUS_OF_FEED]
-    return to_local_time(F.greatest(*times, "dh_closed_event"))
-
-
-def _cost_center() -> Column:
-    return responsible_center(
-        actual=F.col("actual_cost_center"),
-        prior=F.col("prior.cost_center"),
-        moved_by_process=F.expr("by_telesales OR due_to_opp"),
-    )
-
-
-_COMPUTED = {
-    "prospect_status": _prospect_status,
-    "dh_last_modification": _last_modification,
-    "cost_center": _cost_center,
-    "grupo_ln": lambda: as_flag(F.col("ds_acd").isin(*PARTNER_LINE_ACDS)),
-    "is_tlvanu_flg": lambda: as_flag(F.col("by_telesales")),
-    "is_due_to_opp_flg": lambda: as_flag(F.col("due_to_opp")),
-}

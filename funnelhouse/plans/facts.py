@@ -1,9 +1,10 @@
 """The fact tables, and the rule that picks the rows of an incremental load."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.times import clock_time
@@ -61,9 +62,9 @@ def changed_after(rows: DataFrame, limit: datetime | None) -> DataFrame:
     return rows if limit is None else rows.where(F.col(CHANGE_TIME) > clock_time(limit))
 
 
-def with_load_metadata(rows: DataFrame) -> DataFrame:
-    """Stamp rows with the time and the user of the load that writes them."""
-    return rows.selectExpr(
+def with_load_metadata(rows: DataFrame, labels: Mapping[str, Column] | None = None) -> DataFrame:
+    """Stamp rows with the time and the user of the load that writes them, and with its labels."""
+    return rows.withColumns(dict(labels or {})).selectExpr(
         "*",
         "current_timestamp() AS int_cre_ts",
         "current_timestamp() AS int_tec_chg_from_ts",

@@ -26,11 +26,13 @@ def warehouse_run(
     output_dir: str | None = None,
     target_name: str = DEFAULT_TARGET,
     as_of: datetime = DEFAULT_CHECK_TIME,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Bring the warehouse in `output_dir` up to date, and return one summary row per fact.
 
     Failed tests and sources that are stale at `as_of` are stored as findings and don't stop the
-    load. Without an `output_dir` the run is a trial into a new scratch folder.
+    load. A `full_refresh` rebuilds the facts whatever their watermarks. Without an `output_dir`
+    the run is a trial into a new scratch folder.
     """
     warehouse = Warehouse(spark, output_dir or scratch_dir(spark), target_name)
     staging = Staging.over(spark, source_dir)
@@ -44,7 +46,7 @@ def warehouse_run(
                 spark,
                 lambda: store("source_tests", source_tests(spark, source_dir)),
                 lambda: store("source_freshness", source_freshness(spark, source_dir, as_of)),
-                lambda: store("model_tests", _load_and_test(warehouse, staging)),
+                lambda: store("model_tests", _load_and_test(warehouse, staging, full_refresh)),
             )
     finally:
         warehouse.control.close_pending()
@@ -65,11 +67,11 @@ def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_and_test(Warehouse(spark, scratch_dir(spark)), Staging.over(spark, source_dir))
 
 
-def _load_and_test(warehouse: Warehouse, staging: Staging) -> DataFrame:
+def _load_and_test(warehouse: Warehouse, staging: Staging, full_refresh: bool = False) -> DataFrame:
     """Load both facts, and return the results of the key tests on them and on the state."""
     _, state_keys = run_together(
         warehouse.spark,
-        lambda: warehouse.load_facts(staging),
+        lambda: warehouse.load_facts(staging, full_refresh=full_refresh),
         lambda: materialize(staging.state("id_prospect", "opportunity_number")),
     )
     facts = {fact.name: warehouse.table(fact.name).read() for fact in FACTS}

@@ -37,5 +37,5 @@ def refresh_state(
         if table.exists():
             differences = compare_by_key(staging.in_scope(table.read()), rows, FACT_KEY)
             rows = differences.where("new IS NOT NULL").select("new.*")
-        table.merge(with_load_metadata(rows.withColumns(dict(labels or {}))))
+        table.merge(with_load_metadata(rows, labels))
         ledger.append(arrived.select("event_id"))

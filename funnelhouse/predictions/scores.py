@@ -69,9 +69,9 @@ def install_propensity(
     """For prospects created from `split` on, the chance at creation of ending installed."""
     staging = Staging.over(spark, source_dir)
     examples = (
-        staging.state("id_prospect", "dh_prospect_creation", "prospect_status")
+        staging.state("id_prospect", "dh_prospect_creation", "is_installed")
         .where("dh_prospect_creation IS NOT NULL")
-        .withColumn("installed", as_flag(F.col("prospect_status") == "INSTALLED"))
+        .withColumn("installed", as_flag(F.col("is_installed")))
         .join(creation_features(staging), "id_prospect")
     )
     predictors = (*PREMISES_FEATURES, *ROUTING_FEATURES)

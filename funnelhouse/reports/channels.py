@@ -9,7 +9,7 @@ from funnelhouse.functions.times import month_of, quarter_of
 from funnelhouse.models.attribution import ATTRIBUTION_DAYS
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import flag_followed_within
-from funnelhouse.reports.measures import installed_count
+from funnelhouse.reports.measures import outcome_counts
 
 # Each funnel stage with the feed that shows it was reached.
 FUNNEL_STAGES = {
@@ -43,10 +43,10 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each creating campaign's installations by quarter, with its share and its change."""
     quarters = (
         Staging.over(spark, source_dir)
-        .with_creating_campaign("prospect_status", "dh_prospect_creation")
+        .with_creating_campaign("is_installed", "dh_prospect_creation")
         .where("dh_prospect_creation IS NOT NULL")
         .groupBy(quarter_of("dh_prospect_creation").alias("quarter"), "campaign_creation")
-        .agg(F.count("*").alias("prospects"), installed_count())
+        .agg(*outcome_counts())
     )
     quarter_number = F.year("quarter") * 4 + F.quarter("quarter")
     by_quarter = Window.partitionBy("campaign_creation").orderBy(quarter_number)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.sequences import next_value, previous_value, scan
-from funnelhouse.reports.measures import IS_INSTALLED
 from funnelhouse.sources.scratch import materialize
 
 # Channels come from the masters, so their number doesn't grow with the leads. The chain is solved
@@ -29,8 +28,8 @@ def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFram
         .distinct()
     )
     winners = (
-        staging.state("id_easy_code", "prospect_status")
-        .where(IS_INSTALLED)
+        staging.state("id_easy_code", "is_installed")
+        .where("is_installed")
         .select(parse_id("id_easy_code").alias("id_easy_code"), F.lit(True).alias("won"))
         .distinct()
     )

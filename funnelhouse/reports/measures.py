@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IS_INSTALLED = "prospect_status = 'INSTALLED'"
 
-
-def installed_count() -> Column:
-    """The number of installed prospects in a group, named `installed`."""
-    return F.expr(f"count_if({IS_INSTALLED}) AS installed")
+def outcome_counts(name: str = "prospects") -> tuple[Column, Column]:
+    """A group's number of prospects under `name`, and how many of them are `installed`."""
+    return F.count("*").alias(name), F.count_if("is_installed").alias("installed")

@@ -8,7 +8,6 @@ from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.merging import union_all
 from funnelhouse.operators.spans import sum_covering_spans, summarize_points
-from funnelhouse.reports.measures import IS_INSTALLED
 from funnelhouse.session import run_together
 from funnelhouse.sources.scratch import materialize
 
@@ -25,7 +24,7 @@ def multi_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     installed, leads = run_together(
         spark,
         lambda: materialize(
-            staging.state(*attribution.PROSPECT_COLUMNS, "prospect_status").where(IS_INSTALLED)
+            staging.state(*attribution.PROSPECT_COLUMNS, "is_installed").where("is_installed")
         ),
         lambda: materialize(_dated_touches(staging.call_center.attributable_leads)),
     )

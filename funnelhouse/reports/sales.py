@@ -10,7 +10,7 @@ from funnelhouse.models.staging import Staging
 from funnelhouse.operators.graphs import ancestors
 from funnelhouse.operators.merging import union_all
 from funnelhouse.operators.ranking import top_per_key
-from funnelhouse.reports.measures import installed_count
+from funnelhouse.reports.measures import outcome_counts
 
 # What a row of the visit totals stands for, by its grouping id.
 _TOTAL_LEVELS = ["month_center", "month", "center", "total"]
@@ -22,11 +22,11 @@ def snapshot_visit_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         Staging.over(spark, source_dir)
         .snapshot()
         .withColumn("month", month_of("dh_foto"))
+        .withColumn("is_installed", F.col("prospect_status") == "INSTALLED")
         .cube("month", "cost_center")
         .agg(
             F.get(F.lit(_TOTAL_LEVELS), F.grouping_id().cast("int")).alias("level"),
-            F.count("*").alias("visits"),
-            installed_count(),
+            *outcome_counts("visits"),
             F.count_distinct("id_unique_intender").alias("persons"),
         )
     )
@@ -44,11 +44,11 @@ def booker_leaderboard(spark: SparkSession, source_dir: str, places: int = 10) -
     """Each month's best booking agents: most installations first, from the fewest visits."""
     bookers = (
         Staging.over(spark, source_dir)
-        .state("booker_user", "dh_visit_appointment", "prospect_status")
+        .state("booker_user", "dh_visit_appointment", "is_installed")
         .withColumn("month", month_of(known_time("dh_visit_appointment")))
         .where(not_blank("booker_user") & F.isnotnull("month"))
         .groupBy("month", normalized("booker_user").alias("booker"))
-        .agg(F.count("*").alias("visits"), installed_count())
+        .agg(*outcome_counts("visits"))
     )
     return (
         top_per_key(bookers, ["month"], [F.desc("installed"), "visits", "booker"], places)
@@ -70,9 +70,9 @@ def staff_install_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     users = links.selectExpr("explode(array(node, parent)) AS node").dropna().distinct()
     members = ancestors(links).unionByName(users.selectExpr("*", "node AS ancestor", "0 AS steps"))
     own_results = (
-        staging.state("assigned_user", "prospect_status")
+        staging.state("assigned_user", "is_installed")
         .groupBy(normalized("assigned_user").alias("node"))
-        .agg(F.count("*").alias("prospects"), installed_count())
+        .agg(*outcome_counts())
     )
     return (
         members.join(own_results, "node", "left")

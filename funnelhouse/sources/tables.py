@@ -143,20 +143,24 @@ class KeyedTable(_Table):
         self._publish(self._stage(rows, _FULL, None, partition_by))
 
     def merge(
-        self, rows: DataFrame, batch_id: int | None = None, check_keys: bool = True
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        check_keys: bool = True,
+        start_over: bool = False,
     ) -> None:
         """Replace the stored row of each key in every column, or insert it.
 
-        The table is created if absent, and follows the columns of `rows`: new ones are null in
-        untouched rows and missing ones disappear. A row whose optional `REMOVED` column is true
-        deletes its key. A null key matches nothing, so such rows are always inserted.
+        The table counts as empty if it is absent, or with `start_over`. It follows the columns of
+        `rows`: new ones are null in untouched rows and missing ones disappear. A row whose optional
+        `REMOVED` column is true deletes its key. Rows with a null key are always inserted.
 
         Raises `DuplicateKeyError`, before anything enters the table, if a key is repeated.
         Callers whose rows come straight from a grouping by the key may skip that check.
         """
         if self.has_batch(batch_id):
             return
-        if not self.exists():
+        if start_over or not self.exists():
             commit = self._stage(_without_removals(rows), _FULL, batch_id)
             staged = self._rows_of(commit)
         elif self._accepts_change_set(rows):

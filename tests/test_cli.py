@@ -15,8 +15,9 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 
 def test_a_query_can_be_stored_and_described(spark, small_dir, tmp_path, capsys):
-    main(["query", "source_tests", "--sources", small_dir, "--output", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 15
+    options = ["--sources", small_dir, "--set", "as_of=2030-01-01", "--output", f"{tmp_path}/out"]
+    main(["query", "source_freshness", *options])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out").select("status")) == [("warn",)] * 20
     main(["sql", "DESCRIBE prospect_cost_center", "--sources", small_dir])
     assert "is_due_to_opp_flg" in capsys.readouterr().out
 

@@ -77,6 +77,9 @@ def test_the_watermark_is_strict_and_a_stopped_load_is_made_up_for(spark, staged
     Warehouse(spark, str(tmp_path)).load_facts(second, [STATUS_FACT])
     assert statuses(warehouse) == {1: "BOOKED", 2: "CREATED", 3: "CREATED", 4: "CREATED"}
 
+    warehouse.load_facts(staged(known[1:] + later), [STATUS_FACT], full_refresh=True)
+    assert statuses(warehouse) == {2: "BOOKED", 3: "CREATED", 4: "CREATED", 5: "CREATED"}
+
 
 def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, staged, tmp_path):
     staging = staged([event("created", 1, "2024-01-01")])

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,9 @@ from funnelhouse.models import queries
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 from funnelhouse.operators.sequences import previous_value, scan
+from funnelhouse.sources.scratch import materialize
 from tests.builders import session_settings
+from tests.comparison import assert_same_rows, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,3 +74,16 @@ def test_leads_are_enriched_without_being_shuffled(spark, small_dir):
         plan = plan_of(queries.dialer_leads(spark, small_dir))
     assert "Exchange" not in plan[: plan.index("FileScan")]
     assert plan.count("BroadcastHashJoin") == 4
+
+
+def test_each_state_column_is_the_same_when_asked_for_alone(spark, tangled_dir):
+    staging = Staging.over(spark, tangled_dir)
+    whole = materialize(staging.state())
+    whole = whole.withColumn("is_installed", F.col("prospect_status") == "INSTALLED")
+
+    def compare(column):
+        alone = staging.state("id_prospect", column)
+        assert_same_rows(tuples(alone), tuples(whole.select(*alone.columns)))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, whole.columns))
