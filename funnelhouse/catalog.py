@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.models import histories, phones, queries
 from funnelhouse.plans import changes, ingestion, nightly, replays
-from funnelhouse.plans.facts import FACTS
-from funnelhouse.plans.repair import STATE_TABLE
+from funnelhouse.plans.facts import FACTS, STATE_FACT
 from funnelhouse.plans.warehouse import CONTROL_TABLE, Warehouse
 from funnelhouse.predictions import forecast, scores
 from funnelhouse.quality import event_audits, exclusions, freshness, key_checks, master_audits
@@ -43,7 +42,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
 }
 
-STORED_TABLES = (*(fact.name for fact in FACTS), STATE_TABLE, CONTROL_TABLE, *nightly.CHECK_TABLES)
+NAMED_FACTS = {fact.name: fact for fact in (*FACTS, STATE_FACT)}
+STORED_TABLES = (*NAMED_FACTS, CONTROL_TABLE, *nightly.CHECK_TABLES)
 
 
 def register_views(

@@ -8,12 +8,12 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.catalog import QUERIES, register_views
+from funnelhouse.catalog import NAMED_FACTS, QUERIES, register_views
 from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.staging import Staging
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
 from funnelhouse.plans.nightly import warehouse_run
-from funnelhouse.plans.repair import refresh_state
+from funnelhouse.plans.repair import apply_new_events
 from funnelhouse.plans.warehouse import DEFAULT_TARGET, Warehouse
 from funnelhouse.session import build_session
 from funnelhouse.sources.readers import stream_source
@@ -59,9 +59,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
-def _refresh_state(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.target)
-    refresh_state(warehouse, Staging.over(spark, options.sources))
+    apply_new_events(warehouse, Staging.over(spark, options.sources), NAMED_FACTS[options.fact])
     return warehouse.control.read()
 
 
@@ -113,8 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     run = writing_command("run", _run, "check the sources and bring both facts up to date")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to judge freshness at")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the facts from scratch")
-    refresh = writing_command("refresh-state", _refresh_state, "apply new events, however old")
-    for command in (run, refresh):
+    repair = writing_command("repair", _repair, "apply new events to one fact, however old")
+    repair.add_argument("fact", choices=NAMED_FACTS)
+    for command in (run, repair):
         command.add_argument("--target", default=DEFAULT_TARGET, help="name for the control table")
     writing_command("ingest", _ingest, "store the lifecycle feeds as typed events")
     stream = writing_command("stream", _stream, "run a streaming job on arriving source files")

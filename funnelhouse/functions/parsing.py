@@ -1,5 +1,7 @@
 """Lenient readers for values that arrive as text. A bad value gives null and never fails a job."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from funnelhouse.functions.columns import ColumnOrName, as_column
 _PLAIN_ID = r"^\d{1,18}\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
 _LOAD_STAMP = r"^\d{12}[0-5]\d"
+_STAMP_UP_TO_DAY_28 = r"^\d{4}(0[1-9]|1[0-2])(0[1-9]|1\d|2[0-8])([01]\d|2[0-3])[0-5]\d[0-5]\d"
 _ISO_TIME = r"^ *\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
 
 # Start and length of year, month, day, hour, minute and second in yyyyMMddHHmmss.
@@ -47,6 +50,17 @@ def parse_load_stamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_LOAD_STAMP), F.try_make_timestamp_ntz(*fields))
 
 
+def is_stamped_before(text: ColumnOrName, cutoff: datetime) -> Column:
+    """Whether the load stamp is readable and lies before the whole second `cutoff`.
+
+    Stamps sort as text, so a scan can skip later files, and only those from a month's last days
+    have to be parsed to see whether they are real.
+    """
+    text = as_column(text)
+    readable = text.rlike(_STAMP_UP_TO_DAY_28) | parse_load_stamp(text).isNotNull()
+    return (text < f"{cutoff:%Y%m%d%H%M%S}") & readable
+
+
 def parse_iso_time(text: ColumnOrName) -> Column:
     """Read an ISO date with an optional time after a space or 'T'."""
     text = as_column(text)

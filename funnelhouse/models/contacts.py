@@ -5,10 +5,10 @@ Besides the contact itself, each layout states the keys by which it is looked up
 - `list_name`, `list_key`: the campaign list that must hold its campaign, if any;
 - `acd_name`: the name of its ACD, where it has no `id_num_acd`;
 - `origin_key`: the name of its origin;
-- `dialled_number`: a service number whose ACD overrides its own.
+- `dialled_number`, only for the dialer: a service number whose ACD overrides its own.
 
-The layouts deliberately differ in which keys they trim and upper-case: that is how each call
-system's values are known to line up with the masters.
+The layouts differ in which keys they trim and upper-case. Aligning them would change which leads
+find a master row, and so restate attributions that have already been reported.
 """
 
 from pyspark.sql import DataFrame
@@ -48,7 +48,6 @@ _OPTIONAL_COLUMNS = {
     "list_name": "string",
     "list_key": "string",
     "acd_name": "string",
-    "dialled_number": "string",
 }
 
 

@@ -6,8 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.parsing import json_text, parse_document, parse_id, parse_load_stamp
-from funnelhouse.functions.times import clock_time, to_local_time
+from funnelhouse.functions.parsing import (
+    is_stamped_before,
+    json_text,
+    parse_document,
+    parse_id,
+    parse_load_stamp,
+)
+from funnelhouse.functions.times import to_local_time
 from funnelhouse.operators.ranking import latest_per_key
 
 # Sorting by these columns puts events in order: by time, undated ones last, then by delivery id.
@@ -62,6 +68,7 @@ _TYPED_COLUMNS = (
     "installation_date AS dh_installation",
     "change_reason",
     "bad_json",
+    "proctime",
     "loaded_at",
 )
 
@@ -89,7 +96,7 @@ def parse_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def loaded_before(events: DataFrame, cutoff: datetime) -> DataFrame:
     """The events that a run at `cutoff` would have seen; those without a load time come later."""
-    return events.where(F.col("loaded_at") < clock_time(cutoff))
+    return events.where(is_stamped_before("proctime", cutoff))
 
 
 def event_where(condition: str, fields: Sequence[str] = ()) -> Column:

@@ -30,6 +30,9 @@ _ATTRIBUTES = {
     "ds_campaign_type": "defers_source",
 }
 
+# What a master period offers to a lead. Upper-casing it here spares doing so for every lead.
+_OFFERED = ("dt_start", "dt_end", *(f"upper({name}) AS {name}" for name in _ATTRIBUTES))
+
 # Dialer campaigns count if they belong to this business line and aren't the assignment queue.
 DIALER_BUSINESS_LINE = "Contact Center"
 ASSIGNMENT_CAMPAIGN = "SP_AsignMkt"
@@ -48,21 +51,14 @@ def enrich_contacts(
 ) -> DataFrame:
     """Keep the contacts of marketing campaigns and add their attributes, in a batch or a stream.
 
-    The same four lookups serve every layout, and none shuffles the contacts. A contact is
-    repeated for each combination of list and master rows that match it.
+    The same lookups serve every layout, and none shuffles the contacts. A contact is repeated
+    for each combination of list and master rows that match it.
     """
     dated = contacts.withColumn("day", day_of("dh_campaign_entry"))
-    routed = _with_routing(_in_listed_campaigns(dated, campaign_lists), acds, origins)
-    # An inbound call is routed by its own ACD id even if no period matches, and then has no
-    # attributes. The other layouts fall back to their origin.
-    unrouted = "coalesce(if(source_table = 'I', id_num_acd, acd.id_acd), 0) = 0"
-    chosen = {
-        name: f"coalesce(dialled.{name}, if({unrouted} OR acd.{defers}, origin.{name}, acd.{name}))"
-        for name, defers in _ATTRIBUTES.items()
-    }
-    chosen.update(id_num_acd="coalesce(id_num_acd, acd.id_acd)", ds_business_model="string(NULL)")
-    leads = with_columns_once(routed, **{name: F.expr(sql) for name, sql in chosen.items()})
-    return leads.drop("day", "acd", "origin", "dialled")
+    leads = _with_attributes(_in_listed_campaigns(dated, campaign_lists), acds, origins)
+    if "dialled_number" in contacts.columns:
+        leads = _overridden_by_dialled_line(leads, acds)
+    return with_columns_once(leads.drop("day"), **{name: F.col(name) for name in _ATTRIBUTES})
 
 
 def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> DataFrame:
@@ -80,26 +76,43 @@ def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> Data
     )
 
 
-def _with_routing(contacts: DataFrame, acds: DataFrame, origins: DataFrame) -> DataFrame:
-    """Attach the valid master rows as the structs `acd`, `origin` and `dialled`."""
-    offered = ("dt_start", "dt_end", *(f"upper({name}) AS {name}" for name in _ATTRIBUTES))
+def _with_attributes(contacts: DataFrame, acds: DataFrame, origins: DataFrame) -> DataFrame:
+    """Take each attribute from the contact's ACD, or from its origin where the ACD defers."""
     acds_by_id_or_name = acds.selectExpr(
-        "explode(array('id ' || id_acd, 'name ' || name)) AS key",
+        "explode(array('id ' || id_acd, 'name ' || name)) AS known_as",
         "id_acd",
         f"source_esp = '{ASK_THE_ORIGIN}' AS defers_source",
         f"channel = '{ASK_THE_ORIGIN}' AS defers_channel",
-        *offered,
+        *_OFFERED,
     )
-    # 'X' marks an ACD without a service number, and codes from 6 are not dialled directly.
-    service_lines = acds.where("phone_number <> 'X' AND NOT startswith(acd_code, '6')")
-    lookups = {
-        "acd": (acds_by_id_or_name, "coalesce('id ' || id_num_acd, 'name ' || acd_name)"),
-        "origin": (origins.selectExpr("name AS key", *offered), "origin_key"),
-        "dialled": (service_lines.selectExpr("phone_number AS key", *offered), "dialled_number"),
+    same_acd = F.expr("acd.known_as = coalesce('id ' || id_num_acd, 'name ' || acd_name)")
+    routed = effective_lookup(contacts, acds_by_id_or_name, "acd", same_acd, "day")
+    origins, same_origin = origins.selectExpr("name", *_OFFERED), F.expr("origin.name = origin_key")
+    routed = effective_lookup(routed, origins, "origin", same_origin, "day")
+
+    # An inbound call is routed by its own ACD id even if no period matches, and then has no
+    # attributes. The other layouts fall back to their origin.
+    unrouted = "coalesce(if(source_table = 'I', id_num_acd, acd.id_acd), 0) = 0"
+    chosen = {
+        name: F.expr(f"if({unrouted} OR acd.{defers}, origin.{name}, acd.{name})")
+        for name, defers in _ATTRIBUTES.items()
     }
-    for name, (master, key) in lookups.items():
-        contacts = effective_lookup(contacts, master, name, F.expr(f"{name}.key = {key}"), "day")
-    return contacts
+    chosen["id_num_acd"] = F.expr("coalesce(id_num_acd, acd.id_acd)")
+    # No master records a business model yet.
+    chosen["ds_business_model"] = F.expr("CAST(NULL AS string)")
+    return routed.withColumns(chosen).drop("acd", "origin")
+
+
+def _overridden_by_dialled_line(leads: DataFrame, acds: DataFrame) -> DataFrame:
+    """Prefer the attributes of the ACD whose service number was dialled, where it has them."""
+    # 'X' marks an ACD without a service number. ACDs whose code starts with 6 never override.
+    lines = acds.where("phone_number <> 'X' AND NOT startswith(acd_code, '6')")
+    lines = lines.selectExpr("phone_number", *_OFFERED)
+    return (
+        effective_lookup(leads, lines, "line", F.expr("line.phone_number = dialled_number"), "day")
+        .withColumns({name: F.expr(f"coalesce(line.{name}, {name})") for name in _ATTRIBUTES})
+        .drop("line")
+    )
 
 
 def marketing_leads(leads: DataFrame) -> DataFrame:

@@ -79,31 +79,34 @@ def _period_of(time: str) -> Column:
 def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
     """Pair prospects with leads of other codes, once per phone that ties them together.
 
-    Joining on the period as well keeps a number's whole history from being paired up.
+    A lead first finds the few other codes that use its numbers. Those are joined with prospects
+    by period as well, so that a code's whole history is never paired up.
     """
     contacts = call_center.contacts()
-    owners = attribution.open_to_prospect_match(prospects, call_center.acds).select(
-        *attribution.PROSPECT_SIDE, parse_id("id_easy_code").alias("own_code")
+    leads = attribution.code_candidates(marketing_leads(call_center.enrich(contacts)))
+    mentions = (
+        join_skewed(phone_mentions(leads), household_phones(contacts), ["phone"])
+        .selectExpr(
+            *_MATCHED_LEAD_COLUMNS,
+            "phone",
+            f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria",
+            "explode(codes) AS own_code",
+        )
+        .where("id_easy_code IS DISTINCT FROM own_code")
+        .withColumn("period", _period_of("third_criteria"))
     )
-    phones = household_phones(contacts).selectExpr("phone", "explode(codes) AS own_code")
     created_in = _period_of("dh_prospect_creation")
-    probes = join_skewed(owners, phones, ["own_code"]).withColumn(
-        "period", F.explode(F.array(created_in, created_in - 1))
-    )
-
-    leads = attribution.code_candidates(marketing_leads(call_center.enrich(contacts)))
-    mentions = phone_mentions(leads).select(
-        *_MATCHED_LEAD_COLUMNS,
-        "phone",
-        F.expr(f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria"),
-        _period_of("third_criteria").alias("period"),
+    owners = attribution.open_to_prospect_match(prospects, call_center.acds).select(
+        *attribution.PROSPECT_SIDE,
+        parse_id("id_easy_code").alias("own_code"),
+        F.explode(F.array(created_in, created_in - 1)).alias("period"),
     )
     in_window = F.col("third_criteria").between(
         attribution.earliest_lead_time(), F.col("dh_prospect_creation")
     )
     return (
-        join_skewed(mentions, probes, ["phone", "period"])
-        .where(in_window & F.expr("id_easy_code IS DISTINCT FROM own_code"))
+        join_skewed(mentions, owners, ["own_code", "period"])
+        .where(in_window)
         .select(*attribution.PROSPECT_SIDE, *_MATCHED_LEAD_COLUMNS, "phone", "criteria")
     )
 

@@ -89,37 +89,34 @@ def scan(
     Rows that tie in `order` must not contribute different values. The input is read more than
     once, so pass a stored frame or a cheap projection of one.
     """
-    position = F.struct(*order)
+    # The hash lets a cut fall among rows that tie.
+    position = F.struct(*order, F.xxhash64(*rows.columns).alias("_tie"))
     cuts, most_cuts = _cut_points(rows, keys, position)
     if not most_cuts:
-        return rows.withColumns(
-            {
-                name: measure.combine(measure.over(measure.value, keys, order), F.lit(None))
-                for name, measure in measures.items()
-            }
-        )
+        whole = {name: m.over(m.value, keys, order) for name, m in measures.items()}
+        return rows.withColumns({n: m.combine(whole[n], F.lit(None)) for n, m in measures.items()})
 
     slice_keys = [*keys, "_slice"]
-    hot_rows = _with_slice(rows.join(cuts, list(keys)), position, most_cuts)
-    summaries = hot_rows.groupBy(*slice_keys).agg(
-        *(m.summarize(m.value, position).alias(name) for name, m in measures.items())
-    )
-    carried = (m.over(F.col(name), keys, ["_slice"]).alias(name) for name, m in measures.items())
-    carries = summaries.select(*slice_keys, F.struct(*carried).alias("_carried"))
-
-    within_slices = _with_slice(rows.join(cuts, list(keys), "left"), position, most_cuts)
-    within_slices = within_slices.withColumns(
-        {name: m.over(m.value, slice_keys, order) for name, m in measures.items()}
-    )
+    sliced = _with_slice(rows.join(cuts, list(keys), "left"), position, most_cuts)
+    carries = materialize(_carried_in(sliced.where("_cuts IS NOT NULL"), keys, measures))
     return (
-        within_slices.join(broadcast_if_small(materialize(carries)), slice_keys, "left")
-        .withColumns(
-            {n: m.combine(F.col(n), F.col(f"_carried.{n}")) for n, m in measures.items()}
-        )
+        sliced.select(*rows.columns, "_slice")
+        .withColumns({n: m.over(m.value, slice_keys, order) for n, m in measures.items()})
+        .join(broadcast_if_small(carries), slice_keys, "left")
+        .withColumns({n: m.combine(F.col(n), F.col(f"_carried.{n}")) for n, m in measures.items()})
         .select(*rows.columns, *measures)
     )
 
 
+def _carried_in(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    """Per slice, the struct `_carried` with each measure folded over the slices that precede it."""
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(m.summarize(m.value, F.col("_position")).alias(name) for name, m in measures.items())
+    )
+    carried = (m.over(F.col(name), keys, ["_slice"]).alias(name) for name, m in measures.items())
+    return summaries.select(*keys, "_slice", F.struct(*carried).alias("_carried"))
+
+
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], position: Column
 ) -> tuple[DataFrame | None, int]:
@@ -140,8 +137,8 @@ def _cut_points(
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = materialize(
-        rows.select(*keys, position.alias("_cut"))
-        .sample(samples_per_slice / slice_rows, seed=1)
+        rows.sample(samples_per_slice / slice_rows, seed=1)
+        .select(*keys, position.alias("_cut"))
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_nth") % samples_per_slice == 0)
         .groupBy(*keys)
@@ -152,18 +149,16 @@ def _cut_points(
 
 
 def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Replace `_cuts` by `_slice`, the number of cuts at or before the row, by binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
+    """Add `_slice`, the number of `_cuts` at or before the row's `_position`, by binary search."""
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**power
-        reached = F.try_element_at("_cuts", further) <= position
+        reached = F.try_element_at("_cuts", further) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+    return rows
 
 
-def join_next(
-    probes: DataFrame, entries: DataFrame, key: str, time: str, value: str
-) -> DataFrame:
+def join_next(probes: DataFrame, entries: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """A forward as-of join: give each probe the `value` of the first entry at or after its time.
 
     Both frames have the columns `key` and `time`, and entries are unique in them. Probes without

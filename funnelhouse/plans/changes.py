@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ratio
+from funnelhouse.functions.parsing import is_stamped_before
 from funnelhouse.functions.times import clock_time
 from funnelhouse.models.staging import Staging
 from funnelhouse.models.state import CURRENT_STATE_COLUMNS
@@ -18,7 +19,7 @@ from funnelhouse.session import run_together
 
 def _state_changes(staging: Staging, cutoff: datetime) -> DataFrame:
     """The `old` and `new` state of every prospect that events loaded since `cutoff` changed."""
-    since_cutoff = F.isnull("loaded_at") | (F.col("loaded_at") >= clock_time(cutoff))
+    since_cutoff = F.isnull("proctime") | ~is_stamped_before("proctime", cutoff)
     touched = staging.affected_by(staging.events.where(since_cutoff))
     return compare_by_key(
         touched.as_loaded_before(cutoff).state(*CURRENT_STATE_COLUMNS),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.times import clock_time
+from funnelhouse.models.consolidation import CONSOLIDATED_COLUMNS
 from funnelhouse.models.state import CURRENT_STATE_COLUMNS
 
 FACT_KEY = "id_prospect"
@@ -29,6 +30,12 @@ class Fact:
     columns: tuple[str, ...]
     lookback: timedelta = timedelta(0)
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.columns) - set(CONSOLIDATED_COLUMNS):
+            raise ValueError(f"fact '{self.name}' has unknown columns: {sorted(unknown)}")
+        if not {FACT_KEY, CHANGE_TIME} <= set(self.columns):
+            raise ValueError(f"fact '{self.name}' needs the columns {FACT_KEY} and {CHANGE_TIME}")
+
 
 _SNAPSHOT_COLUMNS = """
     is_foto_criteria dh_foto_criteria is_foto_criteria_online dh_foto_criteria_online
@@ -51,6 +58,9 @@ VISIT_FACT = Fact("visit_fact", (*CURRENT_STATE_COLUMNS, *_MARKETING_COLUMNS, *_
 VISIT_CRITERIA_FACT = Fact("visit_criteria_fact", (*_CRITERIA_COLUMNS, *_SNAPSHOT_COLUMNS))
 FACTS = (VISIT_FACT, VISIT_CRITERIA_FACT)
 
+# The state alone, which needs nothing but the events.
+STATE_FACT = Fact("prospect_state", tuple(CURRENT_STATE_COLUMNS))
+
 
 def watermark_of(rows: DataFrame) -> datetime:
     """The greatest change time among the rows."""

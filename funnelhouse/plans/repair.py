@@ -1,41 +1,40 @@
-"""Keeping the stored prospect state exact, however late its events arrive."""
+"""Keeping a stored fact exact, however late its events arrive."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 
 from funnelhouse.models.staging import Staging
-from funnelhouse.models.state import CURRENT_STATE_COLUMNS
 from funnelhouse.operators.joins import join_skewed
-from funnelhouse.operators.merging import compare_by_key
-from funnelhouse.plans.facts import FACT_KEY, with_load_metadata
+from funnelhouse.operators.merging import compare_by_key, sync_schema
+from funnelhouse.plans.facts import FACT_KEY, STATE_FACT, Fact, with_load_metadata
 from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.sources.scratch import materialize
 from funnelhouse.sources.tables import AppendTable
 
-STATE_TABLE = "prospect_state"
-RECEIVED_TABLE = "received_events"
 
-
-def refresh_state(
-    warehouse: Warehouse, staging: Staging, labels: Mapping[str, Column] | None = None
+def apply_new_events(
+    warehouse: Warehouse,
+    staging: Staging,
+    fact: Fact = STATE_FACT,
+    labels: Mapping[str, Column] | None = None,
 ) -> None:
-    """Make the stored state equal a full rebuild, by rebuilding what new events have touched.
+    """Rebuild the prospects that new events have touched, without regard to any watermark.
 
     New events are told by a ledger of received ids instead of by their time. Only rows that
     really differ are written, with `labels` as further columns. The ledger is updated last, so
     after a stop the next run takes up the same events again and finds nothing left to change.
     """
-    table = warehouse.table(STATE_TABLE)
-    ledger = AppendTable(warehouse.spark, f"{warehouse.location}/{RECEIVED_TABLE}")
-    with warehouse.control.audited(STATE_TABLE, table):
+    table = warehouse.table(fact.name)
+    ledger = AppendTable(warehouse.spark, f"{warehouse.location}/received_for_{fact.name}")
+    with warehouse.control.audited(fact.name, table):
         arrived = staging.events.select("event_id", "feed", "id_prospect", "opportunity_number")
         if ledger.exists():
             arrived = materialize(join_skewed(arrived, ledger.read(), ["event_id"], "anti"))
             staging = staging.affected_by(arrived)
-        rows = staging.state(*CURRENT_STATE_COLUMNS)
+        rows = staging.record(fact.columns)
         if table.exists():
-            differences = compare_by_key(staging.in_scope(table.read()), rows, FACT_KEY)
-            rows = differences.where("new IS NOT NULL").select("new.*")
+            stored = sync_schema(staging.in_scope(table.read()), rows.schema)
+            rows = compare_by_key(stored, rows, FACT_KEY).where("new IS NOT NULL").select("new.*")
         table.merge(with_load_metadata(rows, labels))
-        ledger.append(arrived.select("event_id"))
+        ledger.append(arrived.select("event_id").distinct())

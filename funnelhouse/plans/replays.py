@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.models.staging import Staging
-from funnelhouse.models.state import COST_CENTER_COLUMNS, CURRENT_STATE_COLUMNS, LIFECYCLE_COLUMNS
+from funnelhouse.models.state import COST_CENTER_COLUMNS, LIFECYCLE_COLUMNS
 from funnelhouse.operators.merging import DuplicateKeyError, union_all
-from funnelhouse.plans.facts import VISIT_CRITERIA_FACT, VISIT_FACT, Fact
-from funnelhouse.plans.repair import STATE_TABLE, refresh_state
+from funnelhouse.plans.facts import STATE_FACT, VISIT_CRITERIA_FACT, VISIT_FACT, Fact
+from funnelhouse.plans.repair import apply_new_events
 from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
@@ -97,8 +97,8 @@ def fact_late_arrival_repair(
     for number, staging in enumerate(_runs(spark, source_dir, cutoffs), start=1):
         warehouse = Warehouse(spark, location)
         with scratch_scope():
-            refresh_state(warehouse, staging, {LOAD_RUN: F.lit(number)})
-    return warehouse.table(STATE_TABLE).read().selectExpr(*CURRENT_STATE_COLUMNS, LOAD_RUN)
+            apply_new_events(warehouse, staging, STATE_FACT, {LOAD_RUN: F.lit(number)})
+    return warehouse.table(STATE_FACT.name).read().selectExpr(*STATE_FACT.columns, LOAD_RUN)
 
 
 def warehouse_run_restart(

@@ -7,8 +7,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelhouse.sources.scratch import scratch_dir
+from funnelhouse.sources.scratch import materialize, scratch_dir
 
 # Categories are hashed, so the model's size is fixed and unseen values need no special case.
 _HASHED_FEATURES = 2**13
@@ -20,8 +21,18 @@ _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
 
 
+def tally_classes(training: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
+    """Examples for a classifier: each combination of predictors and label with its `count`."""
+    return training.groupBy(*predictors, label).count()
+
+
+def tally_means(training: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
+    """Examples for least squares: each combination of predictors, its mean label and `count`."""
+    return training.groupBy(*predictors).agg(F.avg(label).alias(label), F.count("*").alias("count"))
+
+
 def fit_and_store(
-    training: DataFrame,
+    tallies: DataFrame,
     predictors: Sequence[str],
     learner: LogisticRegression | LinearRegression,
     model_dir: str | None = None,
@@ -29,16 +40,22 @@ def fit_and_store(
 ) -> PipelineModel | None:
     """Fit the learner, save it to the new folder `model_dir`, and return the saved copy.
 
-    Returns None if there are no training rows. Without a folder a scratch one is used.
+    Learning from weighted tallies makes an iteration's cost follow the number of distinct
+    combinations, not of rows. Returns None if there are none. The default folder is a scratch one.
     """
-    rows = training.count()
+    training = materialize(tallies)
+    rows = training.agg(F.sum("count")).first()[0]
     if not rows:
         return None
     hasher = FeatureHasher(
         inputCols=list(predictors), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     learner.setParams(
-        regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+        weightCol="count",
+        regParam=_PRIOR_ROWS / rows,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
     model_dir = model_dir or f"{scratch_dir(training.sparkSession)}/model"
     Pipeline(stages=[*preparation, hasher, learner]).fit(training).save(model_dir)

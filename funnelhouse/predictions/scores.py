@@ -26,7 +26,7 @@ from funnelhouse.predictions.features import (
     creation_features,
     first_contact_features,
 )
-from funnelhouse.predictions.learning import fit_and_store
+from funnelhouse.predictions.learning import fit_and_store, tally_classes, tally_means
 from funnelhouse.sources.scratch import materialize
 
 DEFAULT_SPLIT = datetime(2024, 7, 1)
@@ -54,7 +54,8 @@ def _with_probability(
     """The rows not learnt from, with the `probability` of label 1; a half if nothing was learnt."""
     training, scored = _divide(examples, is_training)
     learner = LogisticRegression(labelCol=label, probabilityCol="chances", family="binomial")
-    model = fit_and_store(training, predictors, learner, model_dir)
+    tallies = tally_classes(training, predictors, label)
+    model = fit_and_store(tallies, predictors, learner, model_dir)
     if model is None:
         return scored.withColumn("probability", F.lit(0.5))
     return model.transform(scored).withColumn("probability", vector_to_array("chances")[1])
@@ -125,7 +126,8 @@ def days_to_install_estimate(
     )
     training, scored = _divide(examples, _created_before(split))
     learner = LinearRegression(labelCol="log_days", solver="l-bfgs")
-    model = fit_and_store(training, PREMISES_FEATURES, learner, model_dir)
+    tallies = tally_means(training, PREMISES_FEATURES, "log_days")
+    model = fit_and_store(tallies, PREMISES_FEATURES, learner, model_dir)
     scored = model.transform(scored) if model else scored.withColumn("prediction", F.lit(0.0))
     return scored.selectExpr(
         "id_prospect", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days"
@@ -150,7 +152,8 @@ def missing_channel_estimate(
     training, scored = _divide(examples, F.isnotnull("known_channel") & _created_before(split))
     indexer = StringIndexer(inputCol="known_channel", outputCol="label", handleInvalid="keep")
     learner = LogisticRegression(probabilityCol="chances", family="multinomial")
-    model = fit_and_store(training, ROUTING_FEATURES, learner, model_dir, [indexer])
+    tallies = tally_classes(training, ROUTING_FEATURES, "known_channel")
+    model = fit_and_store(tallies, ROUTING_FEATURES, learner, model_dir, [indexer])
 
     channel, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if model:

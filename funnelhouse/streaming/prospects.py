@@ -110,7 +110,8 @@ def maintain_fact(
             staging = staging.affected_by(arrived)
         table.merge(with_load_metadata(staging.record(fact.columns)), batch_id)
 
-    return for_each_batch(parse_events(raw_events).drop("bad_json"), output_dir, rebuild_affected)
+    events = parse_events(raw_events).drop("bad_json", "proctime", "loaded_at")
+    return for_each_batch(events, output_dir, rebuild_affected)
 
 
 def stream_visit_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:

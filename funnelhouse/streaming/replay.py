@@ -8,8 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.functions.parsing import parse_load_stamp
-from funnelhouse.functions.times import clock_time
+from funnelhouse.functions.parsing import is_stamped_before
 from funnelhouse.session import run_together
 from funnelhouse.sources.filesystem import move_into
 from funnelhouse.sources.readers import read_source, source_path, stream_source
@@ -52,6 +51,5 @@ def replay(
 
 def _delivery_of(restarts: Sequence[datetime]) -> Column:
     """The number of a row's delivery. Rows without a load time come with the last one."""
-    loaded_at = parse_load_stamp("proctime")
-    before = (F.when(loaded_at < clock_time(restart), n) for n, restart in enumerate(restarts))
+    before = (F.when(is_stamped_before("proctime", time), n) for n, time in enumerate(restarts))
     return F.coalesce(*before, F.lit(len(restarts)))

@@ -43,6 +43,14 @@ def test_load_stamps_must_be_real_times(spark):
     assert_maps(spark, parsing.parse_load_stamp, "string", expected)
 
 
+def test_only_real_stamps_lie_before_a_cutoff(spark):
+    before = ["20240930235959999", "20240229000000", "20240101000000"]
+    others = ["20241001000000", "20230229000000", "20240431000000", "20240101240000", "0", ""]
+    expected = dict.fromkeys(before, True) | dict.fromkeys(others, False)
+    cutoff = at("2024-10-01")
+    assert_maps(spark, lambda value: parsing.is_stamped_before(value, cutoff), "string", expected)
+
+
 def test_iso_times_may_lack_the_time_of_day(spark):
     readable = ["2024-03-10", "2024-03-10T02:30:00", "2024-03-10 02:30:00.250"]
     unreadable = ["2024", "2024-02-30 10:00:00", "10/03/2024", "now", "", None]

@@ -5,10 +5,10 @@ import pytest
 from funnelhouse.cli import main
 from funnelhouse.models.staging import Staging
 from funnelhouse.plans.control import INTERRUPTED_MESSAGE, LoadControl
-from funnelhouse.plans.facts import Fact
+from funnelhouse.plans.facts import STATE_FACT, Fact
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
 from funnelhouse.plans.nightly import CHECK_TABLES
-from funnelhouse.plans.repair import STATE_TABLE, refresh_state
+from funnelhouse.plans.repair import apply_new_events
 from funnelhouse.plans.replays import load_failure_audit
 from funnelhouse.plans.warehouse import Warehouse
 from tests.builders import Stop, event, stopping_before_commit
@@ -81,6 +81,12 @@ def test_the_watermark_is_strict_and_a_stopped_load_is_made_up_for(spark, staged
     assert statuses(warehouse) == {2: "BOOKED", 3: "CREATED", 4: "CREATED", 5: "CREATED"}
 
 
+@pytest.mark.parametrize("columns", [("id_prospect",), (*STATUS_FACT.columns, "misspelt")])
+def test_a_fact_that_could_not_be_loaded_is_refused_when_defined(columns):
+    with pytest.raises(ValueError, match="columns"):
+        Fact("unusable", columns)
+
+
 def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, staged, tmp_path):
     staging = staged([event("created", 1, "2024-01-01")])
     warehouse = Warehouse(spark, str(tmp_path))
@@ -96,14 +102,14 @@ def test_a_repair_stopped_before_its_ledger_is_repeated_harmlessly(spark, staged
     late = [event("closed", 2, "2020-01-01", opportunity_number="OP-1")]
     first, second = staged(known), staged(known + late)
     warehouse = Warehouse(spark, str(tmp_path))
-    refresh_state(warehouse, first)
-    with stopping_before_commit("received_events"), pytest.raises(Stop):
-        refresh_state(warehouse, second)
-    repaired = sorted(tuples(warehouse.table(STATE_TABLE).read()))
-
-    refresh_state(warehouse, second)
-    assert statuses(warehouse, STATE_TABLE) == {1: "CLOSED", 2: "CLOSED"}
-    assert sorted(tuples(warehouse.table(STATE_TABLE).read())) == repaired
+    apply_new_events(warehouse, first)
+    with stopping_before_commit("received_for"), pytest.raises(Stop):
+        apply_new_events(warehouse, second)
+    repaired = sorted(tuples(warehouse.table(STATE_FACT.name).read()))
+
+    apply_new_events(warehouse, second)
+    assert statuses(warehouse, STATE_FACT.name) == {1: "CLOSED", 2: "CLOSED"}
+    assert sorted(tuples(warehouse.table(STATE_FACT.name).read())) == repaired
 
 
 def test_merges_with_repeated_keys_are_refused_and_recorded(spark, sources):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelhouse.models import queries
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
-from funnelhouse.operators.sequences import previous_value, scan
+from funnelhouse.operators.sequences import join_next, previous_value, scan
 from funnelhouse.sources.scratch import materialize
 from tests.builders import session_settings
 from tests.comparison import assert_same_rows, tuples
@@ -87,3 +87,13 @@ def test_each_state_column_is_the_same_when_asked_for_alone(spark, tangled_dir):
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(compare, whole.columns))
+
+
+def test_an_as_of_join_spreads_probes_that_share_key_and_time(spark, tiny_slices):
+    probes = spark.range(20_000).selectExpr("1 AS key", "5 AS time", "id")
+    entries = spark.range(3).selectExpr("1 AS key", "int(id * 4) AS time", "id AS found")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_next(probes, entries, "key", "time", "found").where("found = 2")
+        rows_per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 20_000
+    assert max(rows_per_task) < 20_000 / 4
