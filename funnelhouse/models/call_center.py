@@ -84,14 +84,14 @@ class CallCenter:
         )
 
     @cached_property
-    def stored_campaigns(self) -> tuple[DataFrame, DataFrame]:
-        """The recorded campaigns and the agents' default ones; stored on first use."""
-        return materialize(self.recorded_campaigns), materialize(self.agent_campaigns)
+    def stored_campaigns(self) -> DataFrame:
+        """The recorded campaigns; stored on first use."""
+        return materialize(self.recorded_campaigns)
 
-    @property
-    def agent_campaigns(self) -> DataFrame:
-        """The default campaign of every agent."""
-        return campaigns.agent_campaigns(self.source("call_agents"), self.source("campaign_lists"))
+    def with_agent_campaign(self, bookings: DataFrame) -> DataFrame:
+        """Add the default campaign of the agent in `booker_user`."""
+        lists = self.source("campaign_lists")
+        return campaigns.with_agent_campaign(bookings, self.source("call_agents"), lists)
 
     def preparations(self, columns: Collection[str]) -> list[Callable[[], object]]:
         """Jobs that store what these columns of the wide record need besides the events."""

@@ -111,36 +111,35 @@ def recorded_campaigns(contact_profiles: DataFrame, prospect_campaigns: DataFram
     )
 
 
-def agent_campaigns(call_agents: DataFrame, campaign_lists: DataFrame) -> DataFrame:
-    """Per upper-cased agent `id_user` their first `desk`, and the `campaign` it stands for."""
+def with_agent_campaign(
+    bookings: DataFrame, call_agents: DataFrame, campaign_lists: DataFrame
+) -> DataFrame:
+    """Add `id_user` (the upper-cased `booker_user`), that agent's `desk` and its `campaign`."""
+    desks = (
+        call_agents.where(f"campania_actual IS NOT NULL AND ln <> '{EXCLUDED_AGENT_LINE}'")
+        .groupBy(F.upper("matricula").alias("id_user"))
+        .agg(F.min("campania_actual").alias("desk"))
+    )
     desk_campaigns = (
         campaign_lists.where("list_name = 'desks'")
         .groupBy(F.col("campana").alias("desk"))
         .agg(F.min("campana_altitude").alias("campaign"))
     )
     return (
-        call_agents.where(f"campania_actual IS NOT NULL AND ln <> '{EXCLUDED_AGENT_LINE}'")
-        .groupBy(F.upper("matricula").alias("id_user"))
-        .agg(F.min("campania_actual").alias("desk"))
-        .join(desk_campaigns, "desk", "left")
+        bookings.withColumn("id_user", F.upper("booker_user"))
+        .join(broadcast_if_small(desks), "id_user", "left")
+        .join(broadcast_if_small(desk_campaigns), "desk", "left")
     )
 
 
-def with_agent_campaign(bookings: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add `id_user`, `desk` and `campaign` of the agent in `booker_user`."""
-    booked_by = bookings.withColumn("id_user", F.upper("booker_user"))
-    return booked_by.join(broadcast_if_small(agents), "id_user", "left")
-
-
-def creating_campaigns(prospects: DataFrame, recorded: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add `campaign_creation` and `dh_visit_crea` to prospects that have a `booker_user` column.
+def creating_campaigns(prospects: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Add `campaign_creation` and `dh_visit_crea` to prospects that have their agent's campaign.
 
     A recorded campaign comes first, then the default campaign of the agent who booked the visit.
     """
     campaign = F.coalesce("recorded_campaign", "campaign", F.lit(UNIDENTIFIED_CAMPAIGN))
     return (
-        with_agent_campaign(prospects, agents)
-        .join(recorded, "id_prospect", "left")
+        prospects.join(recorded, "id_prospect", "left")
         .withColumn("campaign_creation", campaign)
         .drop("id_user", "desk", "campaign", "recorded_campaign")
     )

@@ -138,7 +138,7 @@ def agent_default_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every booked prospect with the default campaign of the agent who last booked it."""
     staging = Staging.over(spark, source_dir)
     bookings = latest_events(staging.events.where("feed = 'booked'"))
-    with_campaign = campaigns.with_agent_campaign(bookings, staging.call_center.agent_campaigns)
+    with_campaign = staging.call_center.with_agent_campaign(bookings)
     return with_campaign.select("id_prospect", "id_user", "desk", "campaign")
 
 

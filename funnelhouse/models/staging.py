@@ -68,18 +68,18 @@ class Staging:
         model_inputs = [*attribution.PROSPECT_COLUMNS, *snapshots.PROSPECT_COLUMNS, "booker_user"]
         state = prospects = self._stored_state([*from_state, *model_inputs], columns)
         if "campaign_creation" in columns:
-            recorded, agents = self.call_center.stored_campaigns
-            prospects = campaigns.creating_campaigns(state, self.in_scope(recorded), agents)
+            prospects = self._with_campaign(state, self.call_center.stored_campaigns)
         wide = consolidate(prospects, self._attribution_of(state), self._snapshot_of(state))
         return wide.selectExpr(*columns)
 
     def with_creating_campaign(self, *columns: str) -> DataFrame:
         """The named state columns of every prospect, with the campaign that created it."""
-        return campaigns.creating_campaigns(
-            self.state(*columns, "id_prospect", "booker_user"),
-            self.in_scope(self.call_center.recorded_campaigns),
-            self.call_center.agent_campaigns,
-        )
+        state = self.state(*columns, "id_prospect", "booker_user")
+        return self._with_campaign(state, self.call_center.recorded_campaigns)
+
+    def _with_campaign(self, state: DataFrame, recorded: DataFrame) -> DataFrame:
+        with_default = self.call_center.with_agent_campaign(state)
+        return campaigns.creating_campaigns(with_default, self.in_scope(recorded))
 
     def _stored_state(self, state_columns: Sequence[str], wanted: Sequence[str]) -> DataFrame:
         """Store the state, and meanwhile whatever else the `wanted` columns need."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ratio
-from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 from funnelhouse.operators.sequences import scan, sum_before
 from funnelhouse.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def describe_distribution(
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        join_skewed(ranked, totals, keys)
+        join_skewed(ranked, broadcast_if_small(materialize(totals)), keys)
         .groupBy(*keys, "count", "mean")
         .agg(*(interpolated(fraction).alias(name) for name, fraction in percentiles.items()))
     )

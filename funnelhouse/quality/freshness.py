@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.parsing import parse_load_stamp
 from funnelhouse.functions.times import clock_time, seconds_between
 from funnelhouse.operators.merging import union_all
+from funnelhouse.operators.sketches import for_sketching
 from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.schemas import CAMPAIGN_LISTS, FEEDS, SOURCE_SCHEMAS
 
@@ -64,7 +65,7 @@ def approx_arrival_lag(
     lag = F.ceil(seconds_between("event_datetime", parse_load_stamp("proctime")))
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        read_source(spark, source_dir, "opportunity_events")
+        for_sketching(read_source(spark, source_dir, "opportunity_events"))
         .select("feed", lag.cast("bigint").alias("lag"))
         .groupBy("feed")
         .agg(

@@ -9,6 +9,7 @@ from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
 from funnelhouse.models.phones import phone_mentions
 from funnelhouse.operators.joins import broadcast_if_small
+from funnelhouse.operators.sketches import for_sketching
 from funnelhouse.sources.scratch import materialize
 
 # Sketches hold 2**14 entries, for a standard error below 1%.
@@ -18,14 +19,17 @@ _SKETCH_BITS = 14
 _CAMPAIGN_BLOCKS = 8
 
 
+def _contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return for_sketching(CallCenter(spark, source_dir).contacts())
+
+
 def approx_contact_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contacts and estimated distinct people per lead source and month, with 'ALL' for totals.
 
     The totals merge the months' sketches, so the contacts are read and grouped only once.
     """
     return (
-        CallCenter(spark, source_dir)
-        .contacts()
+        _contacts(spark, source_dir)
         .where(f"{HAS_CONTACT_CODE} AND dh_campaign_entry IS NOT NULL")
         .groupBy("source_table", month_of("dh_campaign_entry").alias("month"))
         .agg(
@@ -42,15 +46,13 @@ def approx_contact_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_phones(
-    spark: SparkSession, source_dir: str, one_in: int = 1_000
-) -> DataFrame:
+def approx_frequent_phones(spark: SparkSession, source_dir: str, one_in: int = 1_000) -> DataFrame:
     """The numbers that make up at least one in `one_in` of all phone mentions.
 
     A frequent-items summary names candidates, among them every such number. A second pass counts
     just these, so the many rare numbers are never shuffled.
     """
-    phones = phone_mentions(CallCenter(spark, source_dir).contacts()).select("phone")
+    phones = phone_mentions(_contacts(spark, source_dir)).select("phone")
     summary = phones.freqItems(["phone"], support=1 / (one_in + 1))
     candidates = materialize(summary.select(F.explode("phone_freqItems").alias("candidate")))
     counts = materialize(
@@ -72,8 +74,7 @@ def approx_campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     Contacts are reduced to one sketch per campaign first; only the sketches are paired.
     """
     audiences = materialize(
-        CallCenter(spark, source_dir)
-        .contacts()
+        _contacts(spark, source_dir)
         .where(F.expr(HAS_CONTACT_CODE) & not_blank("campaign_name"))
         .groupBy(normalized("campaign_name").alias("campaign"))
         .agg(F.theta_sketch_agg("id_easy_code", _SKETCH_BITS).alias("audience"))

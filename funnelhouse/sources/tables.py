@@ -172,12 +172,16 @@ class KeyedTable(_Table):
             require_unique(staged, self.keys)
         self._publish(commit or self._stage_full_copy(staged, batch_id))
 
+    def compact(self) -> None:
+        """Write a new full copy now, which spares later readers the join with the change sets."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, for a retention job to clear.
 
         Call it while no load is running: a write under way looks like an abandoned one.
         """
-        live = {commit.name for commit in self._live_commits()}
+        live = {commit.name for commit in self._live_commits()} if self.exists() else set()
         names = list_names(self.spark, f"{self.location}/data")
         return [f"{self.location}/data/{name}" for name in names if name not in live]
 

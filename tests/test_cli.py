@@ -1,5 +1,7 @@
 """The command line reaches queries, views and streams."""
 
+from pathlib import Path
+
 from funnelhouse.catalog import QUERIES
 from funnelhouse.cli import main
 from funnelhouse.streaming.prospects import STATUS_TABLE, prospect_table
@@ -12,6 +14,8 @@ def test_every_query_is_listed_with_a_description(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in documented] == []
 
 
 def test_a_query_can_be_stored_and_described(spark, small_dir, tmp_path, capsys):

@@ -32,6 +32,7 @@ def statuses(warehouse, name=STATUS_FACT.name):
 
 def test_control_rows_finish_once_and_only_from_pending(spark, tmp_path):
     control = LoadControl(spark, str(tmp_path), "night's run")
+    control.succeed("before any start", 1)
     for name in ("good", "bad", "abandoned"):
         control.start(name)
     control.succeed("good", 7)

@@ -42,6 +42,11 @@ def test_merges_replace_insert_and_remove_across_a_compaction(spark, table):
     assert len(table.unused_folders()) == 3
     assert_same_rows(tuples(earlier_view), [(1, "a"), (2, "b"), (None, "c")])
 
+    table.merge(frame(spark, DDL, [(2, "h")]))
+    table.compact()
+    assert_same_rows(stored(table), [*expected, (2, "h")])
+    assert len(table.unused_folders()) == 5
+
 
 def test_the_table_follows_added_and_dropped_columns(spark, table):
     table.merge(frame(spark, "key int, amount bigint", [(2, 5)]))
