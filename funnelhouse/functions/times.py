@@ -52,6 +52,11 @@ def quarter_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "quarter")
 
 
+def period_of(time: ColumnOrName, days: int) -> Column:
+    """The number of the time's period, when the calendar is cut into periods of `days`."""
+    return F.floor(F.unix_date(day_of(time)) / days)
+
+
 def hour_of(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnOrName, as_column, with_columns_once
+from funnelhouse.functions.columns import ColumnOrName, as_column
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.events import STATUS_OF_FEED
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.merging import union_all
+from funnelhouse.operators.projections import with_columns_once
 from funnelhouse.operators.ranking import first_per_key
 from funnelhouse.operators.sequences import max_before, next_value, previous_value, scan, sum_before
 from funnelhouse.sources.scratch import materialize

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import with_columns_once
 from funnelhouse.functions.text import lacks, none_of, not_blank
 from funnelhouse.functions.times import day_of
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
 from funnelhouse.models.masters import VALIDITY
 from funnelhouse.operators.joins import effective_lookup, is_valid_at, lookup
+from funnelhouse.operators.projections import with_columns_once
 
 LEAD_COLUMNS = """
     id_prospect source_table id_num_acd id_easy_code campaign_name dh_campaign_entry ds_origin

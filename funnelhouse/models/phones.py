@@ -1,11 +1,11 @@
 """Phone numbers as evidence of who is who: households, and leads matched by phone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.text import digits_only
-from funnelhouse.functions.times import day_of
+from funnelhouse.functions.times import period_of
 from funnelhouse.models import attribution
 from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE, PHONE_COLUMNS
@@ -71,11 +71,6 @@ def contact_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def _period_of(time: str) -> Column:
-    """Time cut into periods as long as the attribution window."""
-    return F.floor(F.unix_date(day_of(time)) / attribution.ATTRIBUTION_DAYS)
-
-
 def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
     """Pair prospects with leads of other codes, once per phone that ties them together.
 
@@ -93,9 +88,9 @@ def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
             "explode(codes) AS own_code",
         )
         .where("id_easy_code IS DISTINCT FROM own_code")
-        .withColumn("period", _period_of("third_criteria"))
+        .withColumn("period", period_of("third_criteria", attribution.ATTRIBUTION_DAYS))
     )
-    created_in = _period_of("dh_prospect_creation")
+    created_in = period_of("dh_prospect_creation", attribution.ATTRIBUTION_DAYS)
     owners = attribution.open_to_prospect_match(prospects, call_center.acds).select(
         *attribution.PROSPECT_SIDE,
         parse_id("id_easy_code").alias("own_code"),

@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import as_flag, with_columns_once
+from funnelhouse.functions.columns import as_flag
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.closures import prospect_closures
 from funnelhouse.models.cost_centers import (
@@ -22,6 +22,7 @@ from funnelhouse.models.cost_centers import (
 )
 from funnelhouse.models.events import STATUS_OF_FEED, event_where
 from funnelhouse.models.impact import Scope
+from funnelhouse.operators.projections import with_columns_once
 
 LIFECYCLE_COLUMNS = """
     id_prospect opportunity_number prospect_status status_name dh_status closing_reason dh_closing

@@ -57,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = forest_roots(hooks).selectExpr("node", "root AS component")
         contractions.append(roots)
-        edges = _between_distinct_nodes(_relabel(_relabel(edges, "a", roots), "b", roots))
+        edges = _relabel(edges, "a", roots).where("a <> b")
+        edges = _between_distinct_nodes(_relabel(edges, "b", roots))
 
     if not contractions:
         return edges.selectExpr("a AS node", "b AS component")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
-from funnelhouse.functions.times import day_of, interval
+from funnelhouse.functions.times import day_of, interval, period_of
 
 # Session setting: the most bytes of stored data that may be sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.funnelhouse.maxBroadcastBytes"
@@ -85,7 +85,7 @@ def flag_followed_within(
     span covers the end of its own period and the start of the next. The last follower of the one
     and the first of the other settle the question, and no row is paired with every follower.
     """
-    period = F.floor(F.unix_date(day_of(time)) / days)
+    period = period_of(time, days)
     own, following = F.col("_offset") == 0, F.col("_offset") == 1
     bounds = (
         followers.dropna(subset=[key, time])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName, as_column
-from funnelhouse.operators.joins import broadcast_if_small
+from funnelhouse.operators.joins import broadcast_if_small, thin_out
 from funnelhouse.sources.scratch import materialize
 
 # Session setting: keys with fewer rows than this are never worth slicing.
@@ -24,6 +24,7 @@ _MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 32
+_CUTS_PER_STEP = 20
 
 
 @dataclass(frozen=True)
@@ -90,17 +91,17 @@ def scan(
     once, so pass a stored frame or a cheap projection of one.
     """
     # The hash lets a cut fall among rows that tie.
-    position = F.struct(*order, F.xxhash64(*rows.columns).alias("_tie"))
-    cuts, most_cuts = _cut_points(rows, keys, position)
+    placed = rows.withColumn("_position", F.struct(*order, F.xxhash64(*rows.columns).alias("_tie")))
+    cuts, most_cuts = _cut_points(placed, keys)
     if not most_cuts:
         whole = {name: m.over(m.value, keys, order) for name, m in measures.items()}
         return rows.withColumns({n: m.combine(whole[n], F.lit(None)) for n, m in measures.items()})
 
+    hot_rows = thin_out(placed, cuts.where("_nth = 1").select(*keys))
+    carries = materialize(_carried_in(_with_slice(hot_rows, keys, cuts, most_cuts), keys, measures))
     slice_keys = [*keys, "_slice"]
-    sliced = _with_slice(rows.join(cuts, list(keys), "left"), position, most_cuts)
-    carries = materialize(_carried_in(sliced.where("_cuts IS NOT NULL"), keys, measures))
     return (
-        sliced.select(*rows.columns, "_slice")
+        _with_slice(placed, keys, cuts, most_cuts)
         .withColumns({n: m.over(m.value, slice_keys, order) for n, m in measures.items()})
         .join(broadcast_if_small(carries), slice_keys, "left")
         .withColumns({n: m.combine(F.col(n), F.col(f"_carried.{n}")) for n, m in measures.items()})
@@ -117,10 +118,8 @@ def _carried_in(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Runn
     return summaries.select(*keys, "_slice", F.struct(*carried).alias("_carried"))
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], position: Column
-) -> tuple[DataFrame | None, int]:
-    """The sorted positions `_cuts` at which each large key is cut, and the longest list's length.
+def _cut_points(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """Each large key's `_cut` positions, numbered as `_nth`, and the most cuts that a key has.
 
     The sample and the cuts are bounded by `_MAX_SLICES`, not by the size of the input. The cuts
     are stored so that a retried task slices its rows exactly as the first attempt did.
@@ -136,25 +135,37 @@ def _cut_points(
         return None, 0
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
     cuts = materialize(
         rows.sample(samples_per_slice / slice_rows, seed=1)
-        .select(*keys, position.alias("_cut"))
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_nth") % samples_per_slice == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .withColumn("_place", place)
+        .where(f"_place % {samples_per_slice} = 0")
+        .selectExpr(*keys, "_position AS _cut", f"_place DIV {samples_per_slice} AS _nth")
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    return broadcast_if_small(cuts), most_cuts or 0
+    return cuts, cuts.agg(F.max("_nth")).first()[0] or 0
 
 
-def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Add `_slice`, the number of `_cuts` at or before the row's `_position`, by binary search."""
-    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**power
-        reached = F.try_element_at("_cuts", further) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+def _with_slice(rows: DataFrame, keys: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_slice`, the number of the key's cuts at or before the row's `_position`.
+
+    A key can have too many cuts to attach them all to each row. So the search goes from coarse to
+    fine: at each step a row meets a few evenly spaced cuts of the range that it is known to be in.
+    """
+    strides = [1]
+    while strides[-1] * _CUTS_PER_STEP <= most_cuts:
+        strides.append(strides[-1] * _CUTS_PER_STEP)
+
+    rows = rows.withColumn("_slice", F.lit(0).cast("bigint"))
+    passed = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_position"))))
+    for stride in reversed(strides):
+        into_range = F.col("_nth") % (stride * _CUTS_PER_STEP)
+        ranges = (
+            cuts.where((into_range > 0) & (into_range % stride == 0))
+            .groupBy(*keys, (F.col("_nth") - into_range).alias("_slice"))
+            .agg(F.collect_list("_cut").alias("_cuts"))
+        )
+        rows = rows.join(broadcast_if_small(ranges), [*keys, "_slice"], "left")
+        rows = rows.withColumn("_slice", F.col("_slice") + stride * passed).drop("_cuts")
     return rows
 
 

@@ -14,11 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import as_flag, with_columns_once
+from funnelhouse.functions.columns import as_flag
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.times import clock_time, seconds_between
 from funnelhouse.models.attribution import FIRST_ATTRIBUTED_YEAR
 from funnelhouse.models.staging import Staging
+from funnelhouse.operators.projections import with_columns_once
 from funnelhouse.predictions.features import (
     FIRST_CONTACT_FEATURES,
     PREMISES_FEATURES,

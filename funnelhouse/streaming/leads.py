@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.functions.columns import with_columns_once
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.attribution import earliest_lead_time
 from funnelhouse.models.call_center import CallCenter
@@ -14,6 +13,7 @@ from funnelhouse.models.contacts import HAS_CONTACT_CODE, inbound_contacts
 from funnelhouse.models.events import parse_events
 from funnelhouse.models.leads import LEAD_COLUMNS
 from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.projections import with_columns_once
 from funnelhouse.sources.tables import AppendTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import append_batch, for_each_batch, resumable_writer

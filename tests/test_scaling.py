@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.models import queries
 from funnelhouse.models.staging import Staging
+from funnelhouse.operators import sequences
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 from funnelhouse.operators.sequences import join_next, previous_value, scan
 from funnelhouse.sources.scratch import materialize
@@ -97,3 +98,10 @@ def test_an_as_of_join_spreads_probes_that_share_key_and_time(spark, tiny_slices
         rows_per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 20_000
     assert max(rows_per_task) < 20_000 / 4
+
+
+def test_a_scan_copes_with_as_many_slices_as_a_large_cluster_needs(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(sequences, "_SLICES_PER_PARTITION", 5_000)
+    rows = spark.range(160_000).selectExpr("1 AS key", "id")
+    scanned = scan(rows, ["key"], ["id"], earlier=sequences.sum_before(F.lit(1)))
+    assert scanned.where("earlier = id").count() == 160_000
