@@ -58,7 +58,7 @@ class _Table:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch has been written, so that a replay must not write it again."""
-        return any(commit.is_of(batch_id) for commit in self.commits())
+        return batch_id is not None and any(commit.is_of(batch_id) for commit in self.commits())
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.location}/data/{commit.name}"

@@ -89,3 +89,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert checkpoint_root(named) == "hdfs:///shared"
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert checkpoint_root(session) == checkpoint_root(session) == folders[1]
