@@ -26,6 +26,16 @@ def test_a_query_can_be_stored_and_described(spark, small_dir, tmp_path, capsys)
     assert "is_due_to_opp_flg" in capsys.readouterr().out
 
 
+def test_ingestion_and_repair_report_what_they_stored(spark, sources, tmp_path, capsys):
+    folder = sources(opportunity_events=[event("created", 1, "2024-01-01")])
+    options = ["--sources", folder, "--warehouse", str(tmp_path)]
+    main(["ingest", *options])
+    main(["repair", "visit_criteria_fact", *options])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|created|1|0|0|0|" in shown
+    assert "|visit_criteria_fact|OK|1|" in shown
+
+
 def test_a_stream_stops_when_it_has_caught_up(spark, tmp_path):
     deliver(tmp_path, "opportunity_events", [event("booked", 1, None)])
     main(["stream", "track-status", "--sources", str(tmp_path), "--warehouse", f"{tmp_path}/out"])
