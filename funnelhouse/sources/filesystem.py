@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same to every process and library."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
     filesystem, path = _locate(spark, folder)
