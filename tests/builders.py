@@ -4,7 +4,6 @@ import itertools
 import json
 import re
 import uuid
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -118,22 +117,6 @@ CAMPAIGN_LISTS = [
 ]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(BaseException):
     """Stands for a killed process: no error handler of the library gets to run."""
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from funnelhouse.operators.sequences import MIN_SLICE_ROWS_SETTING
-from funnelhouse.session import build_session
-from tests.builders import session_settings, write_sources
+from funnelhouse.session import build_session, session_settings
+from tests.builders import write_sources
 from tests.tangled import tangled_sources
 
 

@@ -11,7 +11,7 @@ from funnelhouse.operators import sequences
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 from funnelhouse.operators.sequences import join_next, previous_value, scan
 from funnelhouse.sources.scratch import materialize
-from tests.builders import session_settings
+from funnelhouse.session import session_settings
 from tests.comparison import assert_same_rows, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
