@@ -94,9 +94,8 @@ def audit_trees(trees: DataFrame) -> DataFrame:
     """
     roots = trees.where(F.col("level") == ROOT_LEVEL)
     replicas = [row.replica for row in roots.select("replica").distinct().collect()]
-    files = stored(
-        roots.groupBy("file").agg(F.collect_set("replica").alias("holders"), _agree().alias("agree"))
-    )
+    holders = F.collect_set("replica").alias("holders")
+    files = stored(roots.groupBy("file").agg(holders, _agree().alias("agree")))
     absent = F.array_except(F.lit(replicas).cast("array<string>"), "holders")
     missing_files = files.select("file", F.explode(absent).alias("replica"))
 
@@ -127,10 +126,11 @@ def _agree() -> Column:
 
 
 def _judge_records(records: DataFrame) -> DataFrame:
-    """Compare the replicas' versions of each record; the sound one that most hold is the good one."""
+    """Compare the replicas' versions of each record; the sound one that most hold is good."""
     identity = F.coalesce("record_id", F.hex("digest"))
     repeat = F.expr("row_number() OVER (PARTITION BY file, identity, replica ORDER BY offset)")
-    version = F.struct("is_sound", "digest", "offset", "replica", "length", "record_id", "target_uri")
+    details = ("length", "record_id", "target_uri")
+    version = F.struct("is_sound", "digest", "offset", "replica", *details)
 
     def votes(of: Column, *fields: str) -> Column:
         def alike(other: Column) -> Column:
@@ -156,6 +156,7 @@ def _judge_records(records: DataFrame) -> DataFrame:
         .when(own["digest"] != best["digest"], "altered")
         .when(own["offset"] != best["offset"], "moved")
     )
+    held = F.filter("versions", lambda of: of["replica"] == F.col("replica"))
     good = F.when(best["is_sound"] & ~is_tied, best)
     return (
         records.withColumn("identity", identity)
@@ -164,7 +165,7 @@ def _judge_records(records: DataFrame) -> DataFrame:
         .agg(F.collect_list(version).alias("versions"))
         .withColumn("best", F.array_max(F.transform("versions", rank))["version"])
         .withColumn("replica", F.explode("holders"))
-        .withColumn("own", F.get(F.filter("versions", lambda v: v["replica"] == F.col("replica")), 0))
+        .withColumn("own", F.get(held, 0))
         .select(
             "file",
             "replica",
@@ -196,7 +197,8 @@ def _leaves(file: io.BufferedReader, is_compressed: bool, range_bytes: int) -> I
     for offset, length, headers, is_sound in read_extents(file, is_compressed):
         digest = _digest(b"\x00", read_range(file, offset, length))
         names = map((headers or {}).get, ("warc-record-id", "warc-target-uri"))
-        yield _Node(0, offset, offset // range_bytes, digest, is_sound, length, bool(headers), *names)
+        parent = offset // range_bytes
+        yield _Node(0, offset, parent, digest, is_sound, length, bool(headers), *names)
 
 
 def _tree(leaves: list[_Node]) -> list[_Node]:

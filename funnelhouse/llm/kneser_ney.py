@@ -121,7 +121,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     requests = texts.mapInArrow(partial(_request, vocabulary=model.vocabulary, **layout), PARCELS)
     in_every_lane = F.explode(F.sequence("shard", F.lit(lanes * shards - 1), F.lit(shards)))
-    joined = deliver(requests.union(model.counts.withColumn("shard", in_every_lane)), lanes * shards)
+    counts = model.counts.withColumn("shard", in_every_lane)
+    joined = deliver(requests.union(counts), lanes * shards)
     replies = joined.mapInArrow(partial(_reply, lower=model.lower_orders, **layout), PARCELS)
     return total_by_key(replies, _REPLIES, lanes * shards, ["doc_id", "n_tokens", "cost"]).select(
         F.nullif("doc_id", F.lit(no_id)).alias("doc_id"),
@@ -163,10 +164,11 @@ def _count(
 
 
 def _merge(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Trigrams arrive by their last two tokens, which gives a(v w), and leave by their first two."""
+    """Trigrams arrive by their last two tokens, which gives a(v w), and leave by the first two."""
     for parcels in by_shard(batches):
         trigrams, counts = _COUNTS.fold(parcels, sum_by_key)
-        bigrams, places, before = np.unique(trigrams & _PAIR, return_inverse=True, return_counts=True)
+        endings = trigrams & _PAIR
+        bigrams, places, before = np.unique(endings, return_inverse=True, return_counts=True)
         yield _BIGRAMS.send(shard_of(bigrams, shards), bigrams, before)
         yield _TRIGRAMS.send(shard_of(trigrams >> 16, shards), trigrams, counts, before[places])
 

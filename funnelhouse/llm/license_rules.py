@@ -25,20 +25,21 @@ _VERSION_OF = (
     "(?<=version | v | v|license |gpl |gplv|apache |mpl |epl | by | sa | nc | nd "
     "|attribution |alike |commercial |derivatives |derivs )"
 )
+_GNU = f"{_UNDER}(?:gnu )?"
 _CC_BY = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Licences that are cited by name and version: SPDX stem, usage, versions and wording.
 _FAMILIES = (
-    ("AGPL", "copyleft", ("3.0",), f"{_UNDER}(?:gnu )?(?:affero general public license|agpl(?:v.)?)"),
+    ("AGPL", "copyleft", ("3.0",), f"{_GNU}(?:affero general public license|agpl(?:v.)?)"),
     (
         "LGPL",
         "copyleft",
         ("2.0", "2.1", "3.0"),
-        f"{_UNDER}(?:gnu )?(?:(?:lesser|library) general public license|lgpl(?:v.)?)",
+        f"{_GNU}(?:(?:lesser|library) general public license|lgpl(?:v.)?)",
     ),
-    ("GPL", "copyleft", ("2.0", "3.0"), f"{_UNDER}(?:gnu )?(?:general public license|gpl(?:v.)?)"),
+    ("GPL", "copyleft", ("2.0", "3.0"), f"{_GNU}(?:general public license|gpl(?:v.)?)"),
     ("Apache", "permissive", ("1.1", "2.0"), f"{_UNDER}apache (?:software )?(?:license|v?[12])"),
     ("MPL", "copyleft", ("1.1", "2.0"), f"{_UNDER}(?:mozilla public license|mpl)"),
     ("EPL", "copyleft", ("1.0", "2.0"), f"{_UNDER}(?:eclipse public license|epl)"),
@@ -63,7 +64,7 @@ KNOWN_SENTENCES = {
     "all_rights_reserved": "all rights reserved",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software",
     "isc_notice": "the above copyright notice and this permission notice appear in all copies",
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",

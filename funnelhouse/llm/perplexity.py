@@ -31,7 +31,9 @@ class Cutoff:
     prior_tokens: int = 30
 
 
-def classify_quality(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff()) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff()
+) -> DataFrame:
     """Per `doc_id`: `lang`, `n_tokens`, `perplexity`, the language's `max_perplexity`, and `kept`.
 
     `docs` has the column `lang` too, and `trusted_ids` names in `doc_id` those to learn from. All

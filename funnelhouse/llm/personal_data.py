@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelhouse.functions.columns import record
 from funnelhouse.llm.corpus import id_and_text, stored
@@ -21,14 +22,16 @@ from funnelhouse.llm.mentions import BASE_KINDS, CANDIDATE, find_mentions
 from funnelhouse.llm.words import text_blocks
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 
-_MENTIONS = "array<struct<start int, end int, kind string, instance string, patterns array<string>>>"
-_MENTION_FIELDS = {
-    "start": pa.int32(),
-    "end": pa.int32(),
-    "kind": pa.string(),
-    "instance": pa.string(),
-    "patterns": pa.list_(pa.string()),
-}
+_MENTION = pa.struct(
+    {
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "kind": pa.string(),
+        "instance": pa.string(),
+        "patterns": pa.list_(pa.string()),
+    }
+)
+_MENTIONS = pa.schema({"doc_id": pa.int64(), "mentions": pa.list_(_MENTION)})
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ def find_personal_data(
     Every row, repeated or without an id, gives one row. A null or empty text has no spans. Spans
     with one start are in the order of `BASE_KINDS`. Other columns are ignored.
     """
-    found = id_and_text(docs).mapInArrow(_extract, f"doc_id bigint, mentions {_MENTIONS}")
+    found = id_and_text(docs).mapInArrow(_extract, from_arrow_schema(_MENTIONS))
     rows = stored(found.withColumn("row", F.monotonically_increasing_id()))
     mentions = rows.select("row", F.inline("mentions"))
     known = known_instances(mentions, seeds, settings).select("instance")
@@ -120,5 +123,4 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every kind of mention holds a digit or an @.
         texts = pc.if_else(pc.match_substring_regex(block["text"], "[0-9@]"), block["text"], "")
         mentions = [find_mentions(text) if text else [] for text in texts.to_pylist()]
-        column = pa.array(mentions, pa.list_(pa.struct(_MENTION_FIELDS)))
-        yield pa.record_batch({"doc_id": block["doc_id"], "mentions": column})
+        yield pa.record_batch([block["doc_id"], mentions], schema=_MENTIONS)

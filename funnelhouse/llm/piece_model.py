@@ -36,6 +36,8 @@ _SPACE_MARK = "▁"
 _NEVER = np.iinfo(np.int32).max
 _MATRIX_CELLS = 1 << 18
 _UNKNOWN_PENALTY = 10
+# The first code points that take one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 # Field numbers and enumerations of the SentencePiece model file.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -110,7 +112,7 @@ class PieceModel:
         counts = (ending_here >= 0).astype(np.int64)
         unknown = np.flatnonzero(ending_here == self._unknown)
         if len(self._byte_ids):
-            counts[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], characters[unknown], "right")
+            counts[unknown] = np.searchsorted(_UTF8_STEPS, characters[unknown], "right")
             spelled = characters[unknown].tobytes().decode("utf-32-le").encode()
             ids = np.repeat(ending_here, counts)
             ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
@@ -161,7 +163,8 @@ class PieceModel:
         texts = to_strings(data, piece_bounds[bounds]).view(pa.binary())
         if not self._adds_prefix:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_prefix = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_prefix, texts)
 
 
 class _MergeHistories:
@@ -228,8 +231,8 @@ class _MergeHistories:
 
 
 def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    text = utf8_bytes(words)[0].tobytes().decode()
-    return np.frombuffer(text.encode("utf-32-le"), "<u4"), bounds_of(pc.utf8_length(words).to_numpy())
+    wide = utf8_bytes(words)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(words).to_numpy())
 
 
 def _equal_lengths(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -246,7 +249,8 @@ def _equal_lengths(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
 def _surface(piece: str, piece_type: int) -> bytes:
     if piece_type == _BYTE:
         return bytes([int(piece[1:-1], 16)])
-    return {_UNKNOWN: " ⁇ ", _CONTROL: ""}.get(piece_type, piece).replace(_SPACE_MARK, " ").encode()
+    shown = {_UNKNOWN: " ⁇ ", _CONTROL: ""}.get(piece_type, piece)
+    return shown.replace(_SPACE_MARK, " ").encode()
 
 
 def _message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

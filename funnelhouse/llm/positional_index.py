@@ -151,7 +151,8 @@ def _search(
         complete = missing[windows.first + windows.length] == missing[windows.first]
         for length in np.unique(windows.length[complete]):
             chosen = np.flatnonzero(complete & (windows.length == length))
-            for some in np.array_split(chosen, math.ceil(len(chosen) * length / _CANDIDATES_AT_ONCE)):
+            for part in portions(windows.length[chosen], _CANDIDATES_AT_ONCE):
+                some = chosen[part]
                 phrases = terms[windows.first[some, None] + np.arange(length)]
                 for rows, starts, ends in _occurrences(segment, phrases, slop):
                     items = windows.item[some[rows]]

@@ -44,17 +44,20 @@ def trusted_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licences that each document states, how they limit its use, and the evidence."""
     scanned = scan_licenses(read_table(spark, source_dir, "documents"))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+    listed = {name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")}
+    return scanned.withColumns(listed)
 
 
-def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = load_piece_model(spark, vocabulary_path(PIECE_MODEL, tokenizer_dir))
     return encode_pieces(read_table(spark, source_dir, "documents"), model)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document lies in runs of 13 words from the benchmark, and from which items."""
+    """How much of each document lies in runs of 13 words from benchmark items, and from which."""
     documents, benchmark = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
     return contamination(documents, benchmark, window=13, min_percent=5).select(
         "doc_id",
@@ -104,13 +107,15 @@ def _summarise_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's text without the blocks of lines that occur earlier in the corpus."""
-    shortened = remove_repeated_chunks(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, source_dir, "documents")
+    shortened = remove_repeated_chunks(documents.select("doc_id", "text"))
     return shortened.select("original.doc_id", *shortened.drop("original").columns)
 
 
 def document_perplexities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled as good, and whether it is kept."""
-    return classify_quality(read_table(spark, source_dir, "documents"), trusted_ids(spark, source_dir))
+    """Each document's perplexity under a model of the good ones, and whether it is kept."""
+    documents = read_table(spark, source_dir, "documents")
+    return classify_quality(documents, trusted_ids(spark, source_dir))
 
 
 def repetition_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -84,7 +84,9 @@ def write_token_files(
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Read `doc_id`, `token_ids` and `start`, the number of ids of all documents before it.
 
     With `wanted`, a frame with the column `doc_id`, only those documents' files are opened and
@@ -99,7 +101,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     else:
         stored = manifest.select("file", F.posexplode("doc_ids").alias("frame", "doc_id"))
         frames = stored.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "semi")
-        files = files.join(frames.groupBy("file").agg(F.collect_list("frame").alias("frames")), "file")
+        by_file = frames.groupBy("file").agg(F.collect_list("frame").alias("frames"))
+        files = files.join(by_file, "file")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -162,10 +165,13 @@ class _ByteLevelEncoder:
         word_bytes = pc.binary_length(words).to_numpy()
         encoded = []
         for part in portions(word_bytes, 1 << 13):
-            options = {"is_pretokenized": True, "add_special_tokens": False}
-            encoded += self._tokenizer.encode_batch_fast([words[part].to_pylist()], **options)[0].ids
+            [encoding] = self._tokenizer.encode_batch_fast(
+                [words[part].to_pylist()], is_pretokenized=True, add_special_tokens=False
+            )
+            encoded += encoding.ids
         ids = np.array(encoded, np.int32)
-        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(word_bytes)))
+        token_bounds = bounds_of(self._token_bytes[ids])
+        return to_lists(ids, np.searchsorted(token_bounds, bounds_of(word_bytes)))
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

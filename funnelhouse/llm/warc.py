@@ -108,7 +108,8 @@ def _parse(chunks: Iterator[bytes]) -> tuple[dict[str, str], bool, int]:
             break
     if not trailer.startswith(_BLANK_LINE):
         raise _NotARecord
-    return headers, not digest or _spells(declared, digest.digest()), len(trailer) - len(_BLANK_LINE)
+    is_sound = not digest or _spells(declared, digest.digest())
+    return headers, is_sound, len(trailer) - len(_BLANK_LINE)
 
 
 def _spells(declared: str, digest: bytes) -> bool:
