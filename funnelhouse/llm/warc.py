@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -91,10 +92,11 @@ def _parse(chunks: Iterator[bytes]) -> tuple[dict[str, str], bool, int]:
             raise _NotARecord
         head += chunk
     head, _, first_chunk = head.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
+    fields = [line.partition(":") for line in unfolded.split("\r\n")[1:]]
     headers = {name.lower(): value.strip() for name, _, value in fields}
-    length = headers.get("content-length", "")
-    if not (head.startswith(_WARC_MARK) and length.isdecimal() and len(length) < 20):
+    is_header = head.startswith(_WARC_MARK) and all(colon for _, colon, _ in fields)
+    if not (is_header and re.fullmatch("[0-9]{1,19}", length := headers.get("content-length", ""))):
         raise _NotARecord
 
     algorithm, _, declared = headers.get("warc-block-digest", "").lower().partition(":")
