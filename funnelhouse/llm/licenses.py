@@ -65,7 +65,8 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 def _normalise(sentence: Column) -> Column:
     """Plain words with a space on either side of each, and without denied grants."""
     words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), "[^a-z0-9]+", " ")
-    return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), _DENIAL, " ")
+    respelled = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(respelled, _DENIAL, " denied license ")
 
 
 def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
