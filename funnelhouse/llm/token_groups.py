@@ -13,10 +13,11 @@ Pairs are never emitted: an opened group yields one row per linked set.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.llm.arrays import find, from_lists, row_numbers, row_sums, to_lists
@@ -27,12 +28,19 @@ from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 
 # A group is meant to hold this many tokens or this many members, whichever comes first.
 GROUP_TOKENS, _GROUP_MEMBERS = 1 << 18, 512
+_HUBS_TRIED = 3
 _COLUMNS_AT_ONCE = 4096
 _LINKS = "key bigint, node bigint, root bigint, n_links bigint"
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    count_links: bool = True,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `min_percent` or more.
 
@@ -40,14 +48,18 @@ def similarity_classes(
     shingle. Returns `doc_id`, `n_shingles`, `component_id`, the smallest id that links lead to, and
     `n_links`, the number of other documents that it is linked with, exact copies included.
 
+    Counting links means opening every two qualifying groups, even in a crowd of near copies that
+    fills thousands. Without `count_links` there is no such column, and groups that are already
+    connected stay closed to each other. The components are the same.
+
     Every row gives one row, and a pair exactly at the threshold is linked. A null or blank text, or
     a row without an id, is linked with nothing. A repeated row is a copy like any other; rows that
     share an id may join their components. Other columns are ignored.
     """
     sets = stored(shingle_sets(docs, shingle_words, min_percent))
-    can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = sets.withColumn("digest", F.expr("if(n_shingles = 0 OR doc_id IS NULL, NULL, digest)"))
     distinct = stored(
-        sets.where(can_link)
+        sets.dropna(subset="digest")
         .groupBy("digest", F.col("n_shingles").alias("size"))
         .agg(
             F.min("doc_id").alias("node"),
@@ -56,36 +68,49 @@ def similarity_classes(
         )
         .withColumn("key", F.monotonically_increasing_id())
     )
-    members = stored(_members(distinct.where("shingles IS NOT NULL"), min_percent))
+    members = stored(_members(distinct.dropna(subset="shingles"), min_percent))
+    if count_links:
+        members = members.withColumn("hub", F.lit(None).cast("bigint"))
+    else:
+        members = stored(_with_hubs(members, min_percent, group_tokens))
     links = stored(_links(stored(_groups(members, group_tokens)), min_percent))
 
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    partners = links.groupBy("key").agg(F.sum("n_links").alias("partners"))
-    classes = distinct.join(partners, "key", "left").join(components, "node", "left").select(
-        "digest",
-        F.coalesce("component", "node").alias("component"),
-        (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
+    edges = links.select("node", "root").union(members.select("member.node", "hub"))
+    classes = (
+        distinct.join(links.groupBy("key").agg(F.sum("n_links").alias("partners")), "key", "left")
+        .join(connected_components(edges.toDF("a", "b")), "node", "left")
+        .select(
+            "digest",
+            F.coalesce("component", "node").alias("component"),
+            (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
+        )
     )
-    linked = join_skewed(sets.withColumn("digest", F.when(can_link, F.col("digest"))), classes, ["digest"], "left")
-    return linked.select(
+    classified = join_skewed(sets, classes, ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return classified if count_links else classified.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """Of each of the `similarity_classes`, the document with the smallest id, with all its columns.
 
-    Rows without an id stay. Rows that share an id go together, and if they stay, one of each text.
+    Rows without an id stay, and rows that share one go together. A repeated row stays once.
     """
-    classes = stored(similarity_classes(docs, shingle_words, min_percent))
+    classes = stored(similarity_classes(docs, shingle_words, min_percent, count_links=False))
     firsts = without_documents(docs, classes.where("component_id <> doc_id"))
-    repeated = classes.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1")
+    repeated = classes.groupBy("doc_id").count().where("count > 1")
     return firsts if repeated.isEmpty() else firsts.dropDuplicates(["doc_id", "text"])
 
 
+def _is_similar(overlap: Numbers, a: Numbers, b: Numbers, min_percent: int) -> Numbers:
+    return 100 * overlap >= min_percent * (a + b - overlap)
+
+
 def _members(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set as a `member` with the `tokens` that another set has too, and its `rarest` ones.
 
@@ -99,29 +124,54 @@ def _members(sets: DataFrame, min_percent: int) -> DataFrame:
     return (
         join_skewed(tokens, shared, ["token"])
         .groupBy("key")
-        .agg(by_rarity.alias("tokens"))
+        .agg(by_rarity.alias("tokens"), F.sum("count").alias("sharers"))
         .join(sets.drop("shingles"), "key")
         .where(spare >= 0)
         .select(
             F.struct("key", "node", "size", "copies", "tokens").alias("member"),
             F.slice("tokens", 1, (spare + 1).cast("int")).alias("rarest"),
-            F.array_min("tokens").alias("family"),
+            F.slice(F.sort_array("tokens"), 1, _HUBS_TRIED).alias("smallest"),
+            (F.col("sharers") / F.col("size")).alias("centrality"),
         )
     )
 
 
-def _groups(members: DataFrame, group_tokens: int) -> DataFrame:
-    """Partition by the smallest token hash, which similar sets tend to share; split large parts."""
+def _groups_filled(group_tokens: int) -> Column:
     weight = F.greatest("member.size", F.lit(group_tokens // _GROUP_MEMBERS))
-    parts = F.ceil(F.sum(weight) / group_tokens).alias("parts")
-    large = stored(members.groupBy("family").agg(parts).where("parts > 1"))
+    return F.ceil(F.sum(weight) / group_tokens).alias("parts")
+
+
+def _with_hubs(members: DataFrame, min_percent: int, group_tokens: int) -> DataFrame:
+    """Add `hub`: in a crowd too large for one group, its most central set, if that is a partner."""
+    bids = members.select("member", "centrality", F.explode("smallest").alias("token"))
+    central = F.max(F.struct("centrality", "member.node", "member.size", "member.tokens"))
+    crowds = bids.groupBy("token").agg(central.alias("hub"), _groups_filled(group_tokens))
+    overlap = F.size(F.array_intersect("member.tokens", "hub.tokens")).cast("bigint")
+    hubs = (
+        join_skewed(bids, broadcast_if_small(stored(crowds.where("parts > 1"))), ["token"])
+        .where(_is_similar(overlap, F.col("member.size"), F.col("hub.size"), min_percent))
+        .groupBy("member.key")
+        .agg(F.max(F.struct("hub.centrality", "hub.node"))["node"].alias("hub"))
+    )
+    return members.withColumn("key", F.col("member.key")).join(hubs, "key", "left")
+
+
+def _groups(members: DataFrame, group_tokens: int) -> DataFrame:
+    """Partition by hub, or else by the smallest token, which similar sets tend to share.
+
+    A family that is too large is split evenly. Groups with one `label` are known to be connected.
+    """
+    members = members.withColumn("family", F.coalesce("hub", F.get("smallest", 0)))
+    large = stored(members.groupBy("family").agg(_groups_filled(group_tokens)).where("parts > 1"))
     part = F.pmod(F.xxhash64("member.key"), F.coalesce("parts", F.lit(1)))
+    group = F.array_min("members.key")
     return (
         join_skewed(members, broadcast_if_small(large), ["family"], "left")
-        .groupBy(F.xxhash64("family", part).alias("group"))
+        .groupBy("family", "hub", part)
         .agg(F.collect_list("member").alias("members"), F.collect_list("rarest").alias("rarest"))
         .select(
-            "group",
+            group.alias("group"),
+            F.struct("hub", F.when(F.isnull("hub"), group).alias("group")).alias("label"),
             "members",
             F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union"),
             F.array_distinct(F.flatten("rarest")).alias("rarest"),
@@ -131,50 +181,53 @@ def _groups(members: DataFrame, group_tokens: int) -> DataFrame:
     )
 
 
-def _links(groups: DataFrame, min_percent: int) -> DataFrame:
-    """Open every group for its own members, and for the other sets that its bound lets through."""
-    cells = groups.select(F.explode("rarest").alias("token"), "group", "min_size", "max_size")
-    neighbours = (
-        cells.alias("a")
-        .join(cells.alias("b"), "token")
-        .where("a.group < b.group")
-        .where(f"100 * least(a.max_size, b.max_size) >= {min_percent} * greatest(a.min_size, b.min_size)")
-        .selectExpr("a.group AS asking", "b.group")
+def _neighbours(groups: DataFrame, min_percent: int) -> DataFrame:
+    """Every two groups of different labels that share a rare token and have fitting sizes.
+
+    A group first meets the other labels of a token, so those of one label are never paired.
+    """
+    described = ("label", "group", "min_size", "max_size")
+    cells = groups.select(F.explode("rarest").alias("token"), *described)
+    labels = cells.select("token", "label").distinct()
+    asking = cells.select("token", F.struct(*described).alias("a"))
+    asked = join_skewed(asking, labels, ["token"]).where("a.label < label")
+    smaller, larger = F.least("a.max_size", "max_size"), F.greatest("a.min_size", "min_size")
+    return (
+        join_skewed(asked, cells, ["token", "label"])
+        .where(100 * smaller >= min_percent * larger)
+        .selectExpr("a.group AS asking", "group")
         .distinct()
     )
+
+
+def _links(groups: DataFrame, min_percent: int) -> DataFrame:
+    """Open every group for its own members, and for the other sets that its bound lets through."""
     queries = groups.selectExpr("group AS asking", "members AS queries")
-    bounded = join_skewed(
-        join_skewed(neighbours, queries, ["asking"]),
-        groups.select("group", "union", "min_size"),
-        ["group"],
-    )
-    qualifying = bounded.mapInArrow(
-        partial(_qualify, min_percent=min_percent), bounded.select("group", "queries").schema
-    )
-    opened = join_skewed(qualifying, groups.select("group", "members"), ["group"]).unionByName(
-        groups.select("group", "members").where("size(members) > 1"), allowMissingColumns=True
+    asked = join_skewed(_neighbours(groups, min_percent), queries, ["asking"])
+    unions = groups.select("group", "union", "min_size")
+    qualifying = join_skewed(asked, unions, ["group"]).mapInArrow(
+        partial(_qualify, min_percent=min_percent), asked.select("group", "queries").schema
     )
-    return opened.mapInArrow(partial(_compare, min_percent=min_percent), _LINKS)
+    own = groups.where("size(members) > 1 AND label.hub IS NULL").select("group", "members")
+    opened = join_skewed(qualifying, groups.select("group", "members"), ["group"])
+    compare = partial(_compare, min_percent=min_percent)
+    return opened.unionByName(own, allowMissingColumns=True).mapInArrow(compare, _LINKS)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
 
-def _is_similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray, min_percent: int) -> np.ndarray:
-    return 100 * overlap >= min_percent * (a + b - overlap)
-
-
 def _qualify(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the queries that would be similar to the best set that the group could hold."""
     for row in _rows(batches):
         queries = row["queries"].flatten()
         tokens, bounds = from_lists(queries.field("tokens"))
         overlap = row_sums(find(row["union"].flatten().to_numpy(), tokens) >= 0, bounds)
-        best_size = np.maximum(overlap, row["min_size"][0].as_py())
-        passed = queries.filter(_is_similar(overlap, queries.field("size").to_numpy(), best_size, min_percent))
-        if len(passed):
-            yield pa.record_batch({"group": row["group"], "queries": to_lists(passed, np.array([0, len(passed)]))})
+        sizes = queries.field("size").to_numpy(), np.maximum(overlap, row["min_size"][0].as_py())
+        if len(passed := queries.filter(_is_similar(overlap, *sizes, min_percent))):
+            listed = to_lists(passed, np.array([0, len(passed)]))
+            yield pa.record_batch({"group": row["group"], "queries": listed})
 
 
 def _compare(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
@@ -187,12 +240,13 @@ def _compare(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa
             queries = members if is_own else row["queries"].flatten()
             sizes = queries.field("size").to_numpy()[:, None], members.field("size").to_numpy()
             linked = _is_similar(_overlaps(queries, members), *sizes, min_percent)
-            roots = _smallest_reached(linked, *(s.field("node").to_numpy() for s in (queries, members)))
+            nodes = (sets.field("node").to_numpy() for sets in (queries, members))
+            query_roots, member_roots = _smallest_reached(linked, *nodes)
             if is_own:
                 np.fill_diagonal(linked, False)
             else:
-                found.append(_link_rows(members, roots[1], linked.T, queries))
-            found.append(_link_rows(queries, roots[0], linked, members))
+                found.append(_link_rows(members, member_roots, linked.T, queries))
+            found.append(_link_rows(queries, query_roots, linked, members))
         yield pa.record_batch(list(np.hstack(found)), ["key", "node", "root", "n_links"])
 
 
@@ -206,7 +260,7 @@ def _link_rows(
 
 def _overlaps(queries: pa.StructArray, members: pa.StructArray) -> np.ndarray:
     """The size of every intersection, as a product of incidence matrices in strips of columns."""
-    tokens, bounds = from_lists(pa.concat_arrays([queries.field("tokens"), members.field("tokens")]))
+    tokens, bounds = from_lists(pa.concat_arrays([s.field("tokens") for s in (queries, members)]))
     distinct, columns = np.unique(tokens, return_inverse=True)
     rows = row_numbers(bounds)
     overlaps = np.zeros((len(queries), len(members)), np.int64)
