@@ -13,6 +13,7 @@ _LEVEL_DAYS = 28
 
 # 52 weeks, so that a day is compared with the same weekday of the year before.
 _YEAR_DAYS = 364
+_MAX_DAYS = _YEAR_DAYS - _LEVEL_DAYS
 
 # Contacts added to both sides of a ratio, which pull it towards 1 when volumes are low.
 _WEEKDAY_PRIOR = 7
@@ -24,44 +25,46 @@ def contact_volume_forecast(
 ) -> DataFrame:
     """The forecast and the actual contacts per lead source for `days` from `first_day`.
 
-    The forecast uses earlier days only. It is the source's daily mean of the last four weeks,
-    times the weekday's weight over the last year, times the change that the same weeks brought
-    a year ago.
+    The forecast uses all earlier days, and no others. It is the source's daily mean of the last
+    four weeks, times the weekday's weight in its whole history, times the change that the same
+    weeks brought in all earlier years.
     """
-    if not 0 < days <= _YEAR_DAYS:
-        raise ValueError(f"days must lie between 1 and {_YEAR_DAYS}")
-    counts = (
-        CallCenter(spark, source_dir)
-        .contacts()
-        .groupBy("source_table", day_of("dh_campaign_entry").alias("day"))
-        .agg(F.count("*").alias("actual"))
-    )
-    calendar = spark.range(-_YEAR_DAYS - _LEVEL_DAYS, days, numPartitions=1).select(
+    if not 0 < days <= _MAX_DAYS:
+        raise ValueError(f"days must lie between 1 and {_MAX_DAYS}")
+    contacts = CallCenter(spark, source_dir).contacts()
+    counted = contacts.select("source_table", day_of("dh_campaign_entry").alias("day"), F.lit(1))
+    horizon = spark.range(days, numPartitions=1).select(
         F.explode(F.lit(list(SOURCE_TABLES))).alias("source_table"),
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"),
-        F.col("id").alias("ahead"),
+        F.lit(0).alias("contacts"),
     )
 
-    level = _past_contacts(-_LEVEL_DAYS, _LEVEL_DAYS) / _LEVEL_DAYS
-    on_weekday = _past_contacts(-_YEAR_DAYS, _YEAR_DAYS, F.dayofweek("day"))
-    weekday = (7 * on_weekday + _WEEKDAY_PRIOR) / (
-        _past_contacts(-_YEAR_DAYS, _YEAR_DAYS) + _WEEKDAY_PRIOR
-    )
-    level_then = _past_contacts(-_YEAR_DAYS - _LEVEL_DAYS, _LEVEL_DAYS)
-    outcome_then = _past_contacts(-_YEAR_DAYS, days) * _LEVEL_DAYS / days
+    ahead = F.datediff("day", F.lit(first_day))
+    level = _past_contacts(ahead, ahead >= -_LEVEL_DAYS) / _LEVEL_DAYS
+    on_weekday = _past_contacts(ahead, F.lit(True), F.dayofweek("day"))
+    on_any_day = _past_contacts(ahead, F.lit(True))
+    weekday = (7 * on_weekday + _WEEKDAY_PRIOR) / (on_any_day + _WEEKDAY_PRIOR)
+
+    # Each year is counted from four weeks before its anniversary of `first_day`.
+    year = F.floor((ahead + _LEVEL_DAYS) / _YEAR_DAYS)
+    into_year = F.pmod(ahead + _LEVEL_DAYS, F.lit(_YEAR_DAYS))
     # A source that began during those weeks shows its start there, not a season.
-    was_running = _past_contacts(-_YEAR_DAYS - _LEVEL_DAYS, 7) > 0
-    season = F.when(was_running, (outcome_then + _SEASON_PRIOR) / (level_then + _SEASON_PRIOR))
+    was_running = F.min(into_year).over(Window.partitionBy("source_table", year)) < 7
+    level_then = _past_contacts(ahead, F.col("season_day") < _LEVEL_DAYS)
+    outcome_then = _past_contacts(ahead, (F.col("season_day") - _LEVEL_DAYS).between(0, days - 1))
+    season = (outcome_then * _LEVEL_DAYS / days + _SEASON_PRIOR) / (level_then + _SEASON_PRIOR)
     return (
-        calendar.join(counts, ["source_table", "day"], "left")
-        .fillna({"actual": 0})
-        .withColumn("forecast", level * weekday * season.otherwise(1.0))
-        .where("ahead >= 0")
-        .drop("ahead")
+        horizon.union(counted.where(ahead < days))
+        .groupBy("source_table", "day")
+        .agg(F.sum("contacts").alias("actual"))
+        .withColumn("season_day", F.when((year < 0) & was_running, into_year))
+        .withColumn("forecast", level * weekday * season)
+        .where(ahead >= 0)
+        .drop("season_day")
     )
 
 
-def _past_contacts(first: int, days: int, *alike: Column) -> Column:
-    """The source's contacts on `days` days from day number `first`, among days that are `alike`."""
-    in_range = F.col("ahead").between(first, first + days - 1)
-    return F.sum(F.when(in_range, F.col("actual"))).over(Window.partitionBy("source_table", *alike))
+def _past_contacts(ahead: Column, counts: Column, *alike: Column) -> Column:
+    """The source's contacts on the past days that count, among those that are `alike`."""
+    contacts = F.when((ahead < 0) & counts, F.col("actual")).otherwise(0)
+    return F.sum(contacts).over(Window.partitionBy("source_table", *alike))

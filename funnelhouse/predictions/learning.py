@@ -1,6 +1,7 @@
 """Fitting, storing and reloading linear models over categorical predictors."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,14 +12,27 @@ from pyspark.sql import functions as F
 
 from funnelhouse.sources.scratch import materialize, scratch_dir
 
-# Categories are hashed, so the model's size is fixed and unseen values need no special case.
-_HASHED_FEATURES = 2**13
-
 # The ridge penalty, in rows: it pulls rare categories towards the average and fades with volume.
 _PRIOR_ROWS = 5.0
 
-_MAX_ITERATIONS = 50
-_TOLERANCE = 1e-4
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations before it reached its tolerance."""
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    Categories are hashed into `hash_buckets`, so the model's size is fixed and unseen values need
+    no special case. Categories that share a bucket share a weight, so keep it well above their
+    number. The fit ends when it improves by less than `tolerance`. `max_iterations` only guards
+    against one that never does: reaching it is an error, and no model is saved.
+    """
+
+    hash_buckets: int = 2**13
+    tolerance: float = 1e-4
+    max_iterations: int = 10_000
 
 
 def tally_classes(training: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
@@ -36,6 +50,7 @@ def fit_and_store(
     predictors: Sequence[str],
     learner: LogisticRegression | LinearRegression,
     model_dir: str | None = None,
+    fitting: Fitting = Fitting(),
     preparation: Sequence[Estimator] = (),
 ) -> PipelineModel | None:
     """Fit the learner, save it to the new folder `model_dir`, and return the saved copy.
@@ -48,15 +63,18 @@ def fit_and_store(
     if not rows:
         return None
     hasher = FeatureHasher(
-        inputCols=list(predictors), outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=list(predictors), outputCol="features", numFeatures=fitting.hash_buckets
     )
     learner.setParams(
         weightCol="count",
         regParam=_PRIOR_ROWS / rows,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
+        maxIter=fitting.max_iterations,
+        tol=fitting.tolerance,
     )
+    model = Pipeline(stages=[*preparation, hasher, learner]).fit(training)
+    if model.stages[-1].summary.totalIterations >= fitting.max_iterations:
+        raise NotConvergedError(f"no convergence within {fitting.max_iterations} iterations")
     model_dir = model_dir or f"{scratch_dir(training.sparkSession)}/model"
-    Pipeline(stages=[*preparation, hasher, learner]).fit(training).save(model_dir)
+    model.save(model_dir)
     return PipelineModel.load(model_dir)

@@ -1,7 +1,8 @@
 """Predictions for single prospects and contacts.
 
 Each result carries the true outcome, where it is known, so that the model can be judged on rows
-that it has not learnt from. `model_dir` is a new folder in which to keep the fitted model.
+that it has not learnt from. `model_dir` is a new folder in which to keep the fitted model, and
+`fitting` says how it is fitted.
 """
 
 from collections.abc import Sequence
@@ -27,7 +28,7 @@ from funnelhouse.predictions.features import (
     creation_features,
     first_contact_features,
 )
-from funnelhouse.predictions.learning import fit_and_store, tally_classes, tally_means
+from funnelhouse.predictions.learning import Fitting, fit_and_store, tally_classes, tally_means
 from funnelhouse.sources.scratch import materialize
 
 DEFAULT_SPLIT = datetime(2024, 7, 1)
@@ -51,12 +52,13 @@ def _with_probability(
     predictors: Sequence[str],
     label: str,
     model_dir: str | None,
+    fitting: Fitting,
 ) -> DataFrame:
     """The rows not learnt from, with the `probability` of label 1; a half if nothing was learnt."""
     training, scored = _divide(examples, is_training)
     learner = LogisticRegression(labelCol=label, probabilityCol="chances", family="binomial")
     tallies = tally_classes(training, predictors, label)
-    model = fit_and_store(tallies, predictors, learner, model_dir)
+    model = fit_and_store(tallies, predictors, learner, model_dir, fitting)
     if model is None:
         return scored.withColumn("probability", F.lit(0.5))
     return model.transform(scored).withColumn("probability", vector_to_array("chances")[1])
@@ -67,6 +69,7 @@ def install_propensity(
     source_dir: str,
     split: datetime = DEFAULT_SPLIT,
     model_dir: str | None = None,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """For prospects created from `split` on, the chance at creation of ending installed."""
     staging = Staging.over(spark, source_dir)
@@ -77,7 +80,8 @@ def install_propensity(
         .join(creation_features(staging), "id_prospect")
     )
     predictors = (*PREMISES_FEATURES, *ROUTING_FEATURES)
-    scored = _with_probability(examples, _created_before(split), predictors, "installed", model_dir)
+    earlier = _created_before(split)
+    scored = _with_probability(examples, earlier, predictors, "installed", model_dir, fitting)
     return scored.select("id_prospect", "installed", "probability")
 
 
@@ -86,6 +90,7 @@ def lead_conversion_score(
     source_dir: str,
     split: datetime = DEFAULT_SPLIT,
     model_dir: str | None = None,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """For persons first dialled from `split` on, the chance of becoming a prospect."""
     staging = Staging.over(spark, source_dir)
@@ -101,7 +106,9 @@ def lead_conversion_score(
         .fillna({"converted": 0})
     )
     earlier = F.col("first_contact") < clock_time(split)
-    scored = _with_probability(examples, earlier, FIRST_CONTACT_FEATURES, "converted", model_dir)
+    scored = _with_probability(
+        examples, earlier, FIRST_CONTACT_FEATURES, "converted", model_dir, fitting
+    )
     return scored.select("id_easy_code", "first_contact", "converted", "probability")
 
 
@@ -110,6 +117,7 @@ def days_to_install_estimate(
     source_dir: str,
     split: datetime = DEFAULT_SPLIT,
     model_dir: str | None = None,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """For won prospects created from `split` on, the days from creation to installation.
 
@@ -128,7 +136,7 @@ def days_to_install_estimate(
     training, scored = _divide(examples, _created_before(split))
     learner = LinearRegression(labelCol="log_days", solver="l-bfgs")
     tallies = tally_means(training, PREMISES_FEATURES, "log_days")
-    model = fit_and_store(tallies, PREMISES_FEATURES, learner, model_dir)
+    model = fit_and_store(tallies, PREMISES_FEATURES, learner, model_dir, fitting)
     scored = model.transform(scored) if model else scored.withColumn("prediction", F.lit(0.0))
     return scored.selectExpr(
         "id_prospect", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days"
@@ -140,6 +148,7 @@ def missing_channel_estimate(
     source_dir: str,
     split: datetime = DEFAULT_SPLIT,
     model_dir: str | None = None,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """The likeliest channel of every prospect that is unattributed or created from `split` on."""
     staging = Staging.over(spark, source_dir)
@@ -154,7 +163,7 @@ def missing_channel_estimate(
     indexer = StringIndexer(inputCol="known_channel", outputCol="label", handleInvalid="keep")
     learner = LogisticRegression(probabilityCol="chances", family="multinomial")
     tallies = tally_classes(training, ROUTING_FEATURES, "known_channel")
-    model = fit_and_store(tallies, ROUTING_FEATURES, learner, model_dir, [indexer])
+    model = fit_and_store(tallies, ROUTING_FEATURES, learner, model_dir, fitting, [indexer])
 
     channel, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if model:

@@ -5,6 +5,7 @@ import pytest
 
 from funnelhouse.predictions import scores
 from funnelhouse.predictions.forecast import contact_volume_forecast
+from funnelhouse.predictions.learning import Fitting, NotConvergedError
 from funnelhouse.specifications import specification
 from tests.builders import CAMPAIGN_LISTS, acd, call, contact_profile, event
 from tests.comparison import connect, tuples
@@ -107,6 +108,22 @@ def test_forecast_ignores_the_days_that_it_predicts(spark, sources):
     assert (len(result), result.actual.sum(), set(result.forecast)) == (112, 2, {0.0})
 
 
+def test_forecast_learns_from_the_earliest_days_too(spark, sources):
+    recent = [call(1, f"2024-09-{day:02d}", 1) for day in range(3, 31)]
+    mondays = [call(1, "2021-01-04", 1)] * 35
+    for calls, on_monday, otherwise in ((recent, 1, 1), (recent + mondays, 4, 0.5)):
+        result = contact_volume_forecast(spark, sources(inbound_calls=calls))
+        by_day = result.where("source_table = 'I'").selectExpr("weekday(day) = 0", "forecast")
+        assert set(tuples(by_day)) == {(True, on_monday), (False, otherwise)}
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, small_dir, tmp_path):
+    hurried = Fitting(hash_buckets=256, max_iterations=2)
+    with pytest.raises(NotConvergedError):
+        scores.install_propensity(spark, small_dir, model_dir=f"{tmp_path}/model", fitting=hurried)
+    assert not (tmp_path / "model").exists()
+
+
 def test_scores_do_not_depend_on_the_outcomes_of_scored_prospects(spark, sources):
     events = [
         event("created", 1, "2024-01-01", ownership_channel="Shop"),
