@@ -1,14 +1,25 @@
-"""Preparing rows for sketch aggregates."""
+"""Aggregating by sketches that can be merged."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the number of partitions by the cluster's size, without a shuffle.
+_LANES = 1024
 
-    Every partition yields one sketch per group, and one task merges all of a group's sketches.
-    With a partition per input split, that task's work would grow with the table.
+
+def sketch_by(
+    rows: DataFrame, keys: Sequence[str], sketch: Column, merge: Callable[[str], Column]
+) -> DataFrame:
+    """Per group, its `count` of rows and its `sketch`, merged in two levels.
+
+    Every input partition yields a sketch per group. One task that merged them all would have ever
+    more to do as the table grows, so they are first merged in lanes.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism))
+    return (
+        rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        .groupBy(*keys, "_lane")
+        .agg(F.count("*").alias("count"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("count"), merge("sketch").alias("sketch"))
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.parsing import parse_load_stamp
 from funnelhouse.functions.times import clock_time, seconds_between
 from funnelhouse.operators.merging import union_all
-from funnelhouse.operators.sketches import for_sketching
+from funnelhouse.operators.projections import with_columns_once
+from funnelhouse.operators.sketches import sketch_by
 from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.schemas import CAMPAIGN_LISTS, FEEDS, SOURCE_SCHEMAS
 
@@ -18,8 +19,8 @@ DEFAULT_CHECK_TIME = datetime(2025, 1, 1, 6)
 # Tables that hold several separately loaded sources: the column that names them, and the names.
 _PARTS = {"opportunity_events": ("feed", FEEDS), "campaign_lists": ("list_name", CAMPAIGN_LISTS)}
 
-# The quantile sketch is off by at most 1 / accuracy in rank.
-_LAG_ACCURACY = 2_000
+# A KLL sketch of this size puts a percentile within about 0.02% of its rank.
+_LAG_SKETCH_SIZE = 2**14
 
 
 def source_freshness(
@@ -64,14 +65,13 @@ def approx_arrival_lag(
     # Load stamps are whole seconds, so this equals cutting the event time to its second.
     lag = F.ceil(seconds_between("event_datetime", parse_load_stamp("proctime")))
     fractions = [percentile / 100 for percentile in percentiles]
+    events = read_source(spark, source_dir, "opportunity_events")
+    lags = with_columns_once(events, lag=lag.cast("bigint")).dropna(subset="lag")
+    sketch = F.kll_sketch_agg_bigint("lag", _LAG_SKETCH_SIZE)
     return (
-        for_sketching(read_source(spark, source_dir, "opportunity_events"))
-        .select("feed", lag.cast("bigint").alias("lag"))
-        .groupBy("feed")
-        .agg(
-            F.count("lag").alias("events"),
-            F.percentile_approx("lag", fractions, _LAG_ACCURACY).alias("lag_seconds"),
-        )
+        sketch_by(lags, ["feed"], sketch, lambda s: F.kll_merge_agg_bigint(s, _LAG_SKETCH_SIZE))
+        .withColumnRenamed("count", "events")
+        .withColumn("lag_seconds", F.kll_sketch_get_quantile_bigint("sketch", F.lit(fractions)))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("feed", "events", F.inline(F.arrays_zip("percentile", "lag_seconds")))
         .select("feed", "percentile", "events", "lag_seconds")

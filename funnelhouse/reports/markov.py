@@ -1,25 +1,30 @@
 """The value of each channel as its removal effect in a Markov chain of contact journeys."""
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.staging import Staging
+from funnelhouse.operators.linear import solve_fixed_point
 from funnelhouse.operators.sequences import next_value, previous_value, scan
 from funnelhouse.sources.scratch import materialize
 
-# Channels come from the masters, so their number doesn't grow with the leads. The chain is solved
-# as a dense matrix, and the job refuses to go on beyond this size.
-MAX_CHANNELS = 2_000
+_CHANNELS_PER_TASK = 256
+_STEP, _COUNTS = ("channel_cdm", "after"), ("visits", "starts", "wins")
+_EFFECTS = "channel_cdm string, base_probability double, probability_without double"
 
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per channel: the chance that a journey ends in an installation, with it and without it.
 
-    A journey is one person's channels in time order. Spark counts the steps between channels;
-    the resulting small chain is then solved exactly.
+    A journey is one person's channels in time order. Channels come from the masters, so the table
+    of steps between them doesn't grow with the leads.
     """
     staging = Staging.over(spark, source_dir)
     touches = materialize(
@@ -33,18 +38,15 @@ def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFram
         .select(parse_id("id_easy_code").alias("id_easy_code"), F.lit(True).alias("won"))
         .distinct()
     )
-    channels = _steps_by_channel(touches, winners).take(MAX_CHANNELS + 1)
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels; check the masters")
     return (
         touches.groupBy("channel_cdm")
         .agg(F.count_distinct("id_easy_code").alias("journeys"))
-        .join(spark.createDataFrame(_removal_effects(channels)), "channel_cdm")
+        .join(_removal_effects(materialize(_step_counts(touches, winners))), "channel_cdm")
     )
 
 
-def _steps_by_channel(touches: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per channel its `visits`, the journeys it `starts` and `wins`, and its `onward` steps."""
+def _step_counts(touches: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per channel and the one `after` it, if any: `visits`, and journeys it `starts` and `wins`."""
     steps = scan(
         touches,
         ["id_easy_code"],
@@ -64,36 +66,42 @@ def _steps_by_channel(touches: DataFrame, winners: DataFrame) -> DataFrame:
             F.sum("starts").alias("starts"),
             F.count("won").alias("wins"),
         )
-        .groupBy("channel_cdm")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("visits", "starts", "wins")),
-            F.expr("collect_list(if(after IS NULL, NULL, struct(after, visits))) AS onward"),
-        )
     )
 
 
-def _removal_effects(channels: list[Row]) -> pa.Table:
-    """Solve the absorbing chain through its fundamental matrix (Kemeny and Snell, 1960).
+def _removal_effects(steps: DataFrame) -> DataFrame:
+    """Solve the absorbing chain on its sparse table of steps, for a share of the channels per task.
 
-    Removing a channel loses just the journeys that ever reach it and then go on to win, so one
-    matrix inverse serves all channels.
+    Removing a channel loses just the journeys that ever reach it and then go on to win (Kemeny and
+    Snell 1960). The share that reaches it is its visits per journey, over the visits to be expected
+    once there. Scaled by the roots of the visits, the chain suits `solve_fixed_point`, because as
+    many steps leave a channel as enter it.
     """
-    index = {row.channel_cdm: at for at, row in enumerate(channels)}
-    step = np.zeros((len(index), len(index)))
-    for at, row in enumerate(channels):
-        for after, count in row.onward:
-            step[at, index[after]] = count / row.visits
-    starts = np.array([row.starts for row in channels], dtype=float)
-    starts /= max(starts.sum(), 1)
+    tasks = math.ceil(steps.select("channel_cdm").distinct().count() / _CHANNELS_PER_TASK) or 1
+
+    def solve(table: pa.Table) -> pa.Table:
+        names = pc.unique(table["channel_cdm"]).sort()
+        here, there = (pc.index_in(table[c], names).fill_null(-1).to_numpy() for c in _STEP)
+        visits, starts, wins = (np.bincount(here, table[c].to_numpy()) for c in _COUNTS)
+        scale, onward = np.sqrt(visits), there >= 0
+        weights = table["visits"].to_numpy() / (scale[here] * scale[there])
+        solve_for = partial(solve_fixed_point, here[onward], there[onward], weights[onward])
 
-    expected_visits = np.linalg.inv(np.eye(len(index)) - step)
-    wins_from = expected_visits @ np.array([row.wins / row.visits for row in channels])
-    ever_reached = starts @ expected_visits / expected_visits.diagonal()
-    base = starts @ wins_from
-    return pa.table(
-        {
-            "channel_cdm": pa.array(list(index), pa.string()),
-            "base_probability": np.full(len(index), base),
-            "probability_without": np.maximum(base - ever_reached * wins_from, 0.0),
-        }
+        own = np.arange(table["task"][0].as_py(), len(names), tasks)
+        wins_from = (solve_for(wins / scale) / scale)[own]
+        revisits = np.array([solve_for(np.arange(len(names)) == at)[at] for at in own])
+        wins_left = np.maximum(wins.sum() - visits[own] / revisits * wins_from, 0)
+        return pa.table(
+            {
+                "channel_cdm": names.take(own),
+                "base_probability": np.full(len(own), wins.sum() / starts.sum()),
+                "probability_without": wins_left / starts.sum(),
+            }
+        )
+
+    return (
+        steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartition(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(solve, _EFFECTS)
     )

@@ -9,18 +9,17 @@ from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.contacts import HAS_CONTACT_CODE
 from funnelhouse.models.phones import phone_mentions
 from funnelhouse.operators.joins import broadcast_if_small
-from funnelhouse.operators.sketches import for_sketching
+from funnelhouse.operators.sketches import sketch_by
 from funnelhouse.sources.scratch import materialize
 
 # Sketches hold 2**14 entries, for a standard error below 1%.
 _SKETCH_BITS = 14
 
-# Campaigns are compared in this many blocks, so that their pairs spread over many tasks.
-_CAMPAIGN_BLOCKS = 8
+# Campaigns are compared in blocks of about this many, so that their pairs spread over many tasks.
+_CAMPAIGNS_PER_BLOCK = 32
 
-
-def _contacts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return for_sketching(CallCenter(spark, source_dir).contacts())
+# A summary that tracks this many numbers per one reported misses none that is frequent enough.
+_TRACKED_PER_FREQUENT_PHONE = 10
 
 
 def approx_contact_reach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,22 +27,29 @@ def approx_contact_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The totals merge the months' sketches, so the contacts are read and grouped only once.
     """
-    return (
-        _contacts(spark, source_dir)
+    contacts = (
+        CallCenter(spark, source_dir)
+        .contacts()
         .where(f"{HAS_CONTACT_CODE} AND dh_campaign_entry IS NOT NULL")
-        .groupBy("source_table", month_of("dh_campaign_entry").alias("month"))
-        .agg(
-            F.count("*").alias("contacts"),
-            F.hll_sketch_agg("id_easy_code", _SKETCH_BITS).alias("audience"),
-        )
+        .withColumn("month", month_of("dh_campaign_entry"))
+    )
+    audience = F.hll_sketch_agg("id_easy_code", _SKETCH_BITS)
+    reach = (
+        sketch_by(contacts, ["source_table", "month"], audience, F.hll_union_agg)
         .withColumn("month", F.date_format("month", "yyyy-MM"))
         .cube("source_table", "month")
         .agg(
-            F.sum("contacts").alias("contacts"),
-            F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("people"),
+            F.sum("count").alias("contacts"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people"),
         )
         .fillna("ALL")
     )
+    # A cube of no rows has no grand total, so one of zeros is added to it.
+    return (
+        reach.union(spark.sql("VALUES ('ALL', 'ALL', 0, 0)"))
+        .groupBy("source_table", "month")
+        .agg(*(F.sum(name).alias(name) for name in ("contacts", "people")))
+    )
 
 
 def approx_frequent_phones(spark: SparkSession, source_dir: str, one_in: int = 1_000) -> DataFrame:
@@ -52,9 +58,16 @@ def approx_frequent_phones(spark: SparkSession, source_dir: str, one_in: int = 1
     A frequent-items summary names candidates, among them every such number. A second pass counts
     just these, so the many rare numbers are never shuffled.
     """
-    phones = phone_mentions(_contacts(spark, source_dir)).select("phone")
-    summary = phones.freqItems(["phone"], support=1 / (one_in + 1))
-    candidates = materialize(summary.select(F.explode("phone_freqItems").alias("candidate")))
+    phones = phone_mentions(CallCenter(spark, source_dir).contacts()).select("phone")
+    tracked = _TRACKED_PER_FREQUENT_PHONE * one_in
+    summary = sketch_by(
+        phones,
+        [],
+        F.expr(f"approx_top_k_accumulate(phone, {tracked:d})"),
+        lambda sketch: F.expr(f"approx_top_k_combine({sketch}, {tracked:d})"),
+    )
+    frequent = f"explode(approx_top_k_estimate(sketch, {2 * one_in:d}).item) AS candidate"
+    candidates = materialize(summary.where("count > 0").selectExpr(frequent))
     counts = materialize(
         phones.join(broadcast_if_small(candidates), F.expr("phone = candidate"), "left")
         .groupBy("candidate")
@@ -73,20 +86,25 @@ def approx_campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Contacts are reduced to one sketch per campaign first; only the sketches are paired.
     """
-    audiences = materialize(
-        _contacts(spark, source_dir)
+    contacts = (
+        CallCenter(spark, source_dir)
+        .contacts()
         .where(F.expr(HAS_CONTACT_CODE) & not_blank("campaign_name"))
-        .groupBy(normalized("campaign_name").alias("campaign"))
-        .agg(F.theta_sketch_agg("id_easy_code", _SKETCH_BITS).alias("audience"))
+        .withColumn("campaign", normalized("campaign_name"))
+    )
+    audience = F.theta_sketch_agg("id_easy_code", _SKETCH_BITS)
+    audiences = materialize(
+        sketch_by(contacts, ["campaign"], audience, lambda s: F.theta_union_agg(s, _SKETCH_BITS))
     )
+    blocks = audiences.count() // _CAMPAIGNS_PER_BLOCK + 1
 
     def side(own: str, other: str) -> DataFrame:
         return audiences.selectExpr(
             f"campaign AS campaign_{own}",
-            f"audience AS audience_{own}",
-            f"pmod(hash(campaign), {_CAMPAIGN_BLOCKS}) AS block_{own}",
-            f"explode(sequence(0, {_CAMPAIGN_BLOCKS - 1})) AS block_{other}",
-        ).repartition(_CAMPAIGN_BLOCKS**2, "block_a", "block_b")
+            f"sketch AS audience_{own}",
+            f"pmod(hash(campaign), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
+        ).repartition(blocks**2, "block_a", "block_b")
 
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

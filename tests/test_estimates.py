@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import pytest
@@ -10,6 +11,7 @@ from funnelhouse.quality.freshness import approx_arrival_lag
 from funnelhouse.reports import reach
 from funnelhouse.reports.markov import markov_channel_attribution
 from funnelhouse.specifications import specification
+from tests.builders import CAMPAIGN_LISTS, acd, at, call, contact_profile, event
 from tests.comparison import assert_same_rows, connect, tuples
 
 
@@ -111,3 +113,32 @@ def test_removal_effects_equal_iterating_the_chain_without_each_channel(spark, t
         for name in steps.keys() - {"start"}
     ]
     assert_same_rows(tuples(markov_channel_attribution(spark, tangled_dir)), expected)
+
+
+def test_a_chain_with_thousands_of_channels_and_a_long_loop_is_solved(spark, sources):
+    lines = range(1_000, 3_100)
+    start = at("2024-01-01")
+    # Person 1 goes back and forth between two channels; everyone else uses one of their own.
+    calls = [call(1, start + timedelta(seconds=n), 1_000 + n % 2) for n in range(5_000)]
+    calls += [call(line, start, line) for line in lines[2:]]
+    won = [
+        event(feed, code, None, integrations=contact_profile(code))
+        for code in (1, 2_000, 3_000)
+        for feed in ("created", "installed")
+    ]
+    folder = sources(
+        opportunity_events=won,
+        inbound_calls=calls,
+        acd_master=[acd(line, str(line)) for line in lines],
+        campaign_lists=CAMPAIGN_LISTS,
+    )
+    journeys, needed = len(lines) - 1, (1_000, 1_001, 2_000, 3_000)
+    expected = [(str(n), 1, 3 / journeys, (3 - (n in needed)) / journeys) for n in lines]
+    assert_same_rows(tuples(markov_channel_attribution(spark, folder)), expected)
+
+
+def test_without_contacts_only_a_grand_total_of_zero_remains(spark, sources):
+    folder = sources()
+    assert tuples(reach.approx_contact_reach(spark, folder)) == [("ALL", "ALL", 0, 0)]
+    for query in (reach.approx_frequent_phones, approx_arrival_lag, markov_channel_attribution):
+        assert tuples(query(spark, folder)) == []
