@@ -1,5 +1,6 @@
 """Why prospects are lost."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,22 +13,23 @@ from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.ranking import first_per_key, top_per_key
 from funnelhouse.sources.scratch import materialize
 
-# Loss themes with the word beginnings that signal them, in plain upper case. The first match wins.
+# Loss themes with the whole words that signal them, in plain upper case. The first match wins.
 LOSS_THEMES = {
-    "DUPLICATE": ("DUPLICAD", "REPETID", "MERGED", "OVERLAP"),
-    "CANCELLED INTERNALLY": ("ANULAD", "CANCELAD"),
-    "ENTERED BY MISTAKE": ("ERROR", "EQUIVOC"),
+    "DUPLICATE": ("DUPLICADO", "REPETIDO", "MERGED", "OVERLAP"),
+    "CANCELLED INTERNALLY": ("ANULADO", "CANCELADO"),
+    "ENTERED BY MISTAKE": ("ERROR", "EQUIVOCACION", "EQUIVOCADO"),
     "CHOSE A COMPETITOR": ("OTRA OFERTA", "OTRA EMPRESA", "COMPETENCIA"),
     "PRICE": ("PRECIO", "CARO", "CUOTA", "PRESUPUESTO"),
-    "UNREACHABLE": ("NO LOCALIZ", "ILOCALIZ", "NO CONTEST", "NO RESPOND"),
-    "NOT INTERESTED": ("SIN INTERES", "NO INTERES", "NO LE INTERES"),
+    "UNREACHABLE": ("NO LOCALIZADO", "ILOCALIZABLE", "NO CONTESTA", "NO RESPONDE"),
+    "NOT INTERESTED": ("SIN INTERES", "NO INTERESA", "NO INTERESADO", "NO LE INTERESA"),
     "PREMISES NOT READY": ("OBRA", "REFORMA"),
     "OUTSIDE SERVICE AREA": ("FUERA DE ZONA", "SIN COBERTURA"),
 }
 UNEXPLAINED_THEME = "UNEXPLAINED"
 
-# Words that agree in this many first letters count as forms of one word.
-_STEM_LENGTH = 5
+# Spanish endings of number, and of gender on participles. What precedes one must be long enough
+# to be a word.
+_INFLECTION = r"(?:(?<=[A-Z]{2}[AI]D)[AO]S?|(?<=[A-Z]{3}[DLNR])ES|(?<=[A-Z]{3}[AEO])S)\b"
 
 
 def _stated_reason(reason: ColumnOrName) -> Column:
@@ -41,6 +43,10 @@ def _plain_words(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
 
 
+def _uninflected(words: ColumnOrName) -> Column:
+    return F.regexp_replace(words, _INFLECTION, "")
+
+
 def closing_reason_ranking(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
     """Each cost centre's most frequent reasons for losing prospects, with their shares."""
     # The centre is wrapped in a struct so that the unknown one joins with its own total.
@@ -68,13 +74,14 @@ def closing_reason_grouping(
     """Every distinct closing reason with its theme, its closures and the theme's closures.
 
     The theme comes from the keywords in the stated reason or, failing that, in the free text
-    after it. Reasons without any keyword form new themes: those with the same word stems, in any
-    order, case or accents, are grouped under their most common wording.
+    after it. Reasons without any keyword form new themes: those with the same words, in any order,
+    case, accents or inflection, are grouped under their most common wording.
     """
 
     def theme_in(words: Column) -> Column:
-        signals = {theme: rf"\b(?:{'|'.join(starts)})" for theme, starts in themes.items()}
-        return F.coalesce(*(F.when(words.rlike(sign), theme) for theme, sign in signals.items()))
+        signals = {theme: re.sub(_INFLECTION, "", "|".join(keys)) for theme, keys in themes.items()}
+        stems = _uninflected(words)
+        return F.coalesce(*(F.when(stems.rlike(rf"\b(?:{s})\b"), t) for t, s in signals.items()))
 
     whole_text = _plain_words("change_reason")
     wording = F.coalesce(
@@ -82,7 +89,7 @@ def closing_reason_grouping(
         F.nullif(whole_text, F.lit("")),
         F.lit(UNEXPLAINED_THEME),
     )
-    stems = F.transform(F.split("wording", " "), lambda word: F.substring(word, 1, _STEM_LENGTH))
+    stems = F.split(_uninflected("wording"), " ")
     reasons = materialize(
         Staging.over(spark, source_dir)
         .events.where((F.col("feed") == "closed") & not_blank("change_reason"))
