@@ -89,10 +89,12 @@ def lookback_coverage(
     """For each lookback in days, how many of the changes since `cutoff` the next load catches."""
     days = F.col("lookback_days")
     caught = F.col(f"new.{CHANGE_TIME}") > F.col("watermark") - F.make_dt_interval(days)
+    changes = _changes_with_watermark(Staging.over(spark, source_dir), cutoff)
+    # One row that is no change gives every lookback its row, even if nothing changed.
     return (
-        _changes_with_watermark(Staging.over(spark, source_dir), cutoff)
+        changes.unionByName(spark.range(1), allowMissingColumns=True)
         .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
         .groupBy("lookback_days")
-        .agg(F.count("*").alias("changes"), F.count_if(caught).alias("caught"))
+        .agg(F.count("new").alias("changes"), F.count_if(caught).alias("caught"))
         .withColumn("caught_share", ratio("caught", "changes"))
     )
