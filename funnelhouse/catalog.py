@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.models import histories, phones, queries
-from funnelhouse.plans import changes, ingestion, nightly, replays
-from funnelhouse.plans.facts import FACTS, STATE_FACT
+from funnelhouse.plans import changes, ingestion, nightly, replays, versions
+from funnelhouse.plans.facts import FACT_KEY, FACTS, STATE_FACT
 from funnelhouse.plans.warehouse import CONTROL_TABLE, Warehouse
 from funnelhouse.predictions import forecast, scores
 from funnelhouse.quality import event_audits, exclusions, freshness, key_checks, master_audits
@@ -43,7 +43,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 NAMED_FACTS = {fact.name: fact for fact in (*FACTS, STATE_FACT)}
-STORED_TABLES = (*NAMED_FACTS, CONTROL_TABLE, *nightly.CHECK_TABLES)
+
+# The tables of a warehouse, with their keys.
+STORED_TABLES = {
+    **dict.fromkeys(NAMED_FACTS, (FACT_KEY,)),
+    **nightly.CHECK_TABLES,
+    CONTROL_TABLE: ("table_name",),
+    versions.VERSIONS_TABLE: versions.VERSION_KEYS,
+}
 
 
 def register_views(
@@ -58,6 +65,7 @@ def register_views(
     """
     for name in names:
         if warehouse_dir and name in STORED_TABLES:
-            Warehouse(spark, warehouse_dir).table(name).read().createOrReplaceTempView(name)
+            table = Warehouse(spark, warehouse_dir).table(name, STORED_TABLES[name])
+            table.read().createOrReplaceTempView(name)
         elif source_dir and name in QUERIES:
             QUERIES[name](spark, source_dir).createOrReplaceTempView(name)

@@ -1,5 +1,9 @@
-"""Lenient readers for values that arrive as text. A bad value gives null and never fails a job."""
+"""Lenient readers for values that arrive as text. A bad value gives null and never fails a job.
 
+The `_sql` functions take and give SQL text, so that views in a catalog can use them too.
+"""
+
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,7 +14,7 @@ from funnelhouse.functions.columns import ColumnOrName, as_column
 # Spark's casts accept more than the sources allow (tabs, zones, bare years), so the shape is
 # checked first. That also spares the cast an exception for every bad value.
 _PLAIN_ID = r"^\d{1,18}\z"
-_DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
+_DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _LOAD_STAMP = r"^\d{12}[0-5]\d"
 _STAMP_UP_TO_DAY_28 = r"^\d{4}(0[1-9]|1[0-2])(0[1-9]|1\d|2[0-8])([01]\d|2[0-3])[0-5]\d[0-5]\d"
 _ISO_TIME = r"^ *\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
@@ -18,29 +22,39 @@ _ISO_TIME = r"^ *\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
 # Start and length of year, month, day, hour, minute and second in yyyyMMddHHmmss.
 _LOAD_STAMP_FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
 
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
-def parse_id(text: ColumnOrName) -> Column:
+def parse_id(text: str) -> Column:
     """Read a decimal number as a 64-bit id, rounding half away from zero.
 
     Outer spaces, a sign, leading zeros, a fraction and an exponent are allowed, so ' 12 ',
     '012', '12.0' and '1.2E1' are one id.
     """
-    text = as_column(text)
-    plain = F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint"))
-    return plain.when(text.rlike(_DECIMAL_NUMBER), _nearest_id(text))
+    return F.expr(id_sql(text))
 
 
-def _nearest_id(decimal_text: Column) -> Column:
-    return decimal_text.try_cast("decimal(19,0)").try_cast("bigint")
+def id_sql(text: str) -> str:
+    """`parse_id` as SQL. A double tells the size first, since huge exponents choke a decimal."""
+    size = f"abs(try_cast({text} AS double))"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_PLAIN_ID}' THEN try_cast({text} AS bigint) "
+        f"WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' AND {size} < 1e20 "
+        f"THEN if({size} < 0.1, 0, {_nearest_id(text)}) END"
+    )
 
 
-def drop_id_suffix(number: ColumnOrName, digits: int) -> Column:
+def _nearest_id(decimal_text: str) -> str:
+    return f"try_cast(try_cast({decimal_text} AS decimal(19,0)) AS bigint)"
+
+
+def shortened_id_sql(number: str, digits: int) -> str:
     """Divide a long whole number by 10**digits and read the result as an id.
 
     Moving the decimal point in text is exact. Dividing a 38-digit decimal would keep only six
     fraction digits and so turn ...4999999 into a half.
     """
-    return _nearest_id(F.concat(as_column(number).cast("string"), F.lit(f"E-{digits}")))
+    return _nearest_id(f"string({number}) || 'E-{digits}'")
 
 
 def parse_load_stamp(text: ColumnOrName) -> Column:
@@ -61,29 +75,42 @@ def is_stamped_before(text: ColumnOrName, cutoff: datetime) -> Column:
     return (text < f"{cutoff:%Y%m%d%H%M%S}") & readable
 
 
-def parse_iso_time(text: ColumnOrName) -> Column:
+def iso_time_sql(text: str) -> str:
     """Read an ISO date with an optional time after a space or 'T'."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return f"CASE WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast({text} AS timestamp_ntz) END"
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse JSON once, for any number of `json_text` calls; null if it is malformed.
+def _sealed(text: str, element_type: str) -> str:
+    """Parse JSON as the first element of an array whose second holds a hash of that JSON.
 
-    The text is read inside an envelope, because Spark would otherwise stop at the end of the
-    first value and overlook anything after it.
+    Spark stops at the end of the first value and overlooks anything after it. But the hash comes
+    second only if the text is exactly one value, since no text can contain its own hash.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
+    array = f"""concat('[', {text}, ',{{"seal":', xxhash64({text}), '}}]')"""
+    return f"from_json({array}, 'array<{element_type}>', {_STRICT_JSON})"
 
 
-def json_text(text: str, document: str, path: str) -> Column:
-    """The value at a dotted, case-sensitive path as text; null for JSON null or a missing path.
+def is_malformed_sql(text: str) -> str:
+    """Whether the text is neither null, blank nor one valid JSON value."""
+    seal = f"""concat('{{"seal":', xxhash64({text}), '}}')"""
+    is_valid = f"get({_sealed(text, 'string')}, 1) <=> {seal}"
+    return f"(trim({text}) <> '' AND NOT {is_valid}) IS TRUE"
 
-    `document` names the column that `parse_document` made from the column `text`. It would drop
-    a fraction's zeros and reorder an object's keys, so those rare values are read from the text.
+
+def document_sql(text: str, paths: Iterable[str]) -> str:
+    """Parse JSON once for `json_text_sql` on some dotted paths, which must begin differently."""
+
+    def field(path: str) -> str:
+        name, _, rest = path.partition(".")
+        return f"{name}: struct<{field(rest)}>" if rest else f"{name}: string"
+
+    return _sealed(text, f"struct<{', '.join(map(field, paths))}, seal: string>")
+
+
+def json_text_sql(text: str, document: str, path: str) -> str:
+    """The value at a case-sensitive path of the `document` parsed from `text`, as text.
+
+    It is null for JSON null, a missing path or a malformed text. Of a repeated key the last counts.
     """
-    value = f"try_variant_get({document}, '$[0].body.{path}')"
-    return F.expr(
-        f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BIGINT', 'VOID') "
-        f"THEN get_json_object({text}, '$.{path}') ELSE CAST({value} AS string) END"
-    )
+    is_valid = f"get({document}, 1).seal = string(xxhash64({text}))"
+    return f"if({is_valid}, get({document}, 0).{path}, NULL)"

@@ -32,6 +32,11 @@ def to_local_time(utc_time: ColumnOrName) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc_time)
 
 
+def local_time_sql(utc_time: str) -> str:
+    """`to_local_time` as SQL."""
+    return f"convert_timezone('UTC', '{LOCAL_ZONE}', {utc_time})"
+
+
 def known_time(time: ColumnOrName) -> Column:
     """The time, or null where it is a placeholder for "unknown"."""
     return F.when(F.year(time) > LAST_PLACEHOLDER_YEAR, as_column(time))

@@ -13,9 +13,11 @@ from funnelhouse.functions.parsing import parse_id
 from funnelhouse.functions.text import lacks, none_of, normalized, not_blank
 from funnelhouse.functions.times import interval
 from funnelhouse.models.leads import CALLBACK_CHANNEL, HAS_ORIGIN, LEAD_COLUMNS
-from funnelhouse.operators.joins import effective_lookup, join_skewed, thin_out
+from funnelhouse.operators.joins import effective_lookup, join_many_to_many, join_skewed
 from funnelhouse.operators.ranking import first_per_key
 from funnelhouse.operators.sequences import join_next
+from funnelhouse.session import run_together
+from funnelhouse.sources.scratch import materialize
 
 # The state columns that attribution reads.
 PROSPECT_COLUMNS = """
@@ -34,6 +36,9 @@ LEAD_RANKING = """
     company_name ds_campaign_type ds_origin campaign_name ds_business_model
 """.split()
 
+# A lead as a struct that sorts in that order.
+RANKED_LEAD = "struct(" + ", ".join(f"{c} IS NULL AS no_{c}, {c}" for c in LEAD_RANKING) + ")"
+
 # A lead can explain a prospect created up to this many days after it.
 ATTRIBUTION_DAYS = 100
 FIRST_ATTRIBUTED_YEAR = 2017
@@ -52,6 +57,9 @@ PROSPECT_SIDE = ["id_prospect", "opportunity_number", "dh_prospect_creation"]
 LEAD_SIDE = [name for name in LEAD_COLUMNS if name != "id_prospect"]
 _MATCH_COLUMNS = [*PROSPECT_SIDE, *LEAD_SIDE]
 
+# Leads compete with those that agree in these columns.
+_SLOT = ("criterion", "match_key", "entered")
+
 
 def _under_marketing_acd(prospects: DataFrame, acds: DataFrame, how: str) -> DataFrame:
     """Join recent prospects with the marketing ACDs that bore their ACD's name at creation."""
@@ -120,11 +128,12 @@ def earliest_lead_time() -> Column:
 def match_by_code(prospect_acds: DataFrame, leads: DataFrame) -> DataFrame:
     """All pairs of criterion 1. The limit is one-sided: any lead after the creation matches."""
     prospects = _with_numeric_code(prospect_acds.where(none_of("acd_code", UNMATCHED_ACD_CODES)))
-    pairs = join_skewed(
-        code_candidates(leads).drop("id_prospect"),
-        prospects.select(*PROSPECT_SIDE, "id_easy_code"),
-        ["id_easy_code"],
+    sides = run_together(
+        leads.sparkSession,
+        lambda: materialize(code_candidates(leads).drop("id_prospect")),
+        lambda: materialize(prospects.select(*PROSPECT_SIDE, "id_easy_code")),
     )
+    pairs = join_many_to_many(*sides, ["id_easy_code"])
     return pairs.where(F.col("dh_campaign_entry") >= earliest_lead_time()).select(*_MATCH_COLUMNS)
 
 
@@ -151,20 +160,24 @@ def contending_leads(leads: DataFrame) -> DataFrame:
     For criterion 1 that is the best `lead` of each contact code at each `entered` time; for
     criterion 2, the best of each prospect id.
     """
-    slot = ["criterion", "match_key", "entered"]
     entered = F.expr("if(criterion = 1, dh_campaign_entry, NULL)")
-    best = first_per_key(
-        keyed_candidates(leads).withColumn("entered", entered),
-        slot,
-        [F.asc_nulls_last(column) for column in LEAD_RANKING],
-    )
-    return best.select(*slot, F.struct(*LEAD_RANKING).alias("lead"))
+    return _best_of_each_slot(keyed_candidates(leads).withColumn("entered", entered))
+
+
+def best_contenders(contenders: DataFrame) -> DataFrame:
+    """The `contending_leads` of several deliveries together, from those of each."""
+    return _best_of_each_slot(contenders.select(*_SLOT, "lead.*"))
+
+
+def _best_of_each_slot(leads: DataFrame) -> DataFrame:
+    best = first_per_key(leads, _SLOT, [F.asc_nulls_last(column) for column in LEAD_RANKING])
+    return best.select(*_SLOT, F.struct(*LEAD_RANKING).alias("lead"))
 
 
-def contenders_for(prospects: DataFrame, contenders: DataFrame) -> DataFrame:
-    """At least the contenders that bear the code or the id of one of the stored prospects."""
+def match_keys(prospects: DataFrame) -> DataFrame:
+    """The values of `match_key` under which contenders can concern the prospects."""
     keys = F.explode(F.array(parse_id("id_easy_code"), "id_prospect")).alias("match_key")
-    return thin_out(contenders, prospects.select(keys))
+    return prospects.select(keys).distinct()
 
 
 def attribute_leads(prospects: DataFrame, acds: DataFrame, contenders: DataFrame) -> DataFrame:

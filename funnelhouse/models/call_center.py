@@ -1,45 +1,19 @@
-"""The call centre's side of a run, which any number of loads over the events can share."""
+"""The call centre's side of a run: the models that don't depend on lifecycle events."""
 
-from collections.abc import Callable, Collection, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from funnelhouse.models import attribution, campaigns, contacts, leads, masters
-from funnelhouse.models.state import ALL_STATE_COLUMNS
+from funnelhouse.models import attribution, campaigns, leads, masters
+from funnelhouse.models.contacts import as_contacts
 from funnelhouse.operators.merging import union_all
-from funnelhouse.sources.readers import read_source
+from funnelhouse.sources.readers import Sources
+from funnelhouse.sources.schemas import CAMPAIGN_SOURCES, LEAD_SOURCES
 from funnelhouse.sources.scratch import materialize
 
-_CONTACT_LAYOUTS = {
-    "inbound_calls": contacts.inbound_contacts,
-    "outbound_calls": contacts.outbound_contacts,
-    "dialer_contacts": contacts.dialer_contacts,
-    "web_forms": contacts.form_contacts,
-}
 
-
-class CallCenter:
-    """The models that don't depend on lifecycle events: masters, leads and campaign records.
-
-    `overrides` supplies raw sources that aren't to be read from `source_dir`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        overrides: Mapping[str, DataFrame] | None = None,
-    ):
-        self.spark = spark
-        self._source_dir = source_dir
-        self._sources = dict(overrides or {})
-
-    def source(self, name: str) -> DataFrame:
-        """A raw source. Its files are listed once, so all models of a run see the same rows."""
-        if name not in self._sources:
-            self._sources.setdefault(name, read_source(self.spark, self._source_dir, name))
-        return self._sources[name]
+class CallCenter(Sources):
+    """The raw sources of a run, with the masters, leads and campaign records made from them."""
 
     @cached_property
     def acds(self) -> DataFrame:
@@ -53,8 +27,7 @@ class CallCenter:
 
     def contacts(self, *layouts: str) -> DataFrame:
         """The contacts of the named lead sources, by default of all four."""
-        names = layouts or _CONTACT_LAYOUTS
-        return union_all(_CONTACT_LAYOUTS[name](self.source(name)) for name in names)
+        return union_all(as_contacts(self.source(name), name) for name in layouts or LEAD_SOURCES)
 
     def enrich(self, contact_rows: DataFrame) -> DataFrame:
         """Turn contacts, stored or streamed, into leads."""
@@ -71,32 +44,25 @@ class CallCenter:
         """The distinct leads usable for attribution."""
         return self.attributable_leads.distinct()
 
+    def contenders_among(self, contact_rows: DataFrame) -> DataFrame:
+        """The leads among some contacts that could win an attribution."""
+        return attribution.contending_leads(leads.attributable_leads(self.enrich(contact_rows)))
+
     @cached_property
     def contending_leads(self) -> DataFrame:
         """The leads that could win an attribution; stored on first use."""
-        return materialize(attribution.contending_leads(self.attributable_leads))
+        return materialize(self.contenders_among(self.contacts()))
 
     @property
-    def recorded_campaigns(self) -> DataFrame:
-        """The creating campaigns that profiles and the hand-kept list record."""
-        return campaigns.recorded_campaigns(
-            self.source("contact_profiles"), self.source("prospect_campaigns")
-        )
-
-    @cached_property
-    def stored_campaigns(self) -> DataFrame:
-        """The recorded campaigns; stored on first use."""
-        return materialize(self.recorded_campaigns)
+    def campaign_bids(self) -> DataFrame:
+        """Each prospect's best campaigns in the profiles and the hand-kept list."""
+        return campaigns.campaign_bids(*map(self.source, CAMPAIGN_SOURCES))
 
     def with_agent_campaign(self, bookings: DataFrame) -> DataFrame:
         """Add the default campaign of the agent in `booker_user`."""
         lists = self.source("campaign_lists")
         return campaigns.with_agent_campaign(bookings, self.source("call_agents"), lists)
 
-    def preparations(self, columns: Collection[str]) -> list[Callable[[], object]]:
-        """Jobs that store what these columns of the wide record need besides the events."""
-        if set(columns) <= set(ALL_STATE_COLUMNS):
-            return []
-        if "campaign_creation" not in columns:
-            return [lambda: self.contending_leads]
-        return [lambda: self.contending_leads, lambda: self.stored_campaigns]
+    def with_creating_campaign(self, prospects: DataFrame, bids: DataFrame) -> DataFrame:
+        """Add the campaign that created each prospect, given its `campaign_bids`."""
+        return campaigns.creating_campaigns(self.with_agent_campaign(prospects), bids)

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import record
-from funnelhouse.functions.parsing import parse_id, parse_iso_time
+from funnelhouse.functions.parsing import id_sql, iso_time_sql
 from funnelhouse.functions.times import newest_first
 from funnelhouse.operators.joins import broadcast_if_small
+from funnelhouse.operators.merging import union_all
+
+CREATION_COLUMNS = ("opportunity_number", "id_prospect", "campaign_creation", "dh_visit_crea")
 
 # Criteria drawn from the call-centre profiles.
 PROFILE_CRITERIA = ("related", "first", "second", "fourth")
@@ -30,10 +33,22 @@ EXCLUDED_AGENT_LINE = "866"
 UNIDENTIFIED_CAMPAIGN = "No Identificado"
 
 
-def _commercial(campaign: str) -> Column:
-    """The trimmed campaign, or null if it is blank or operational."""
-    name = F.trim(campaign)
-    return F.when(~name.isin("", *OPERATIONAL_CAMPAIGNS) & ~name.rlike(OPERATIONAL_PATTERN), name)
+def _commercial(campaign: str) -> str:
+    """SQL for the trimmed campaign, or null if it is blank or operational."""
+    name = f"trim({campaign})"
+    is_operational = f"{name} IN {OPERATIONAL_CAMPAIGNS} OR {name} RLIKE '{OPERATIONAL_PATTERN}'"
+    return f"if({name} = '' OR {is_operational}, NULL, {name})"
+
+
+TYPED_PROFILE = (
+    f"{id_sql('sidprospecto')} AS own_id",
+    f"{id_sql('srelacionadaprospectid')} AS related_id",
+    f"{iso_time_sql('dfechacreavisita')} AS dh_visit_crea",
+    f"{_commercial('scampanacreacionprospecto')} AS creating",
+    f"{_commercial('srscampanaoriginal')} AS original",
+    f"{_commercial('campania')} AS handling",
+    "srefercampanaorigen AS referring",
+)
 
 
 def _is_referral(campaign: str) -> Column:
@@ -51,21 +66,16 @@ def profile_campaigns(contact_profiles: DataFrame) -> DataFrame:
     A null time is later than any other. Each profile bids for its own prospect and for the
     related one, and a single grouping keeps the lowest bid for all four criteria.
     """
-    profiles = contact_profiles.select(
-        parse_id("sidprospecto").alias("own_id"),
-        parse_id("srelacionadaprospectid").alias("related_id"),
-        parse_iso_time("dfechacreavisita").alias("dh_visit_crea"),
-        _commercial("scampanacreacionprospecto").alias("creating"),
-        _commercial("srscampanaoriginal").alias("original"),
-        _commercial("campania").alias("handling"),
-        F.col("srefercampanaorigen").alias("referring"),
-    )
-    roles = profiles.selectExpr(
+    return lowest_bids(_profile_bids(contact_profiles))
+
+
+def _profile_bids(contact_profiles: DataFrame) -> DataFrame:
+    roles = contact_profiles.selectExpr(*TYPED_PROFILE).selectExpr(
         "*", "stack(2, true, own_id, false, related_id) AS (is_own, id_prospect)"
-    ).where("id_prospect IS NOT NULL")
+    )
 
     time, is_own, creating = F.col("dh_visit_crea"), F.col("is_own"), F.col("creating")
-    earliest, latest = F.struct(time.isNull(), time), newest_first(time)
+    earliest, latest = record(undated=time.isNull(), time=time), newest_first(time)
 
     def bid(applies: Column, rank: Column, campaign: Column) -> Column:
         fields = record(rank=rank, unnamed=campaign.isNull(), campaign=campaign, dh_visit_crea=time)
@@ -78,37 +88,29 @@ def profile_campaigns(contact_profiles: DataFrame) -> DataFrame:
         "second": bid(is_own & ~_is_referral("original"), earliest, F.col("original")),
         "fourth": bid(is_own & F.isnotnull("handling"), latest, F.col("handling")),
     }
-    lowest_bids = (F.min(name).dropFields("rank", "unnamed").alias(name) for name in bids)
-    return roles.withColumns(bids).groupBy("id_prospect").agg(*lowest_bids)
+    return roles.dropna(subset="id_prospect").withColumns(bids).select("id_prospect", *bids)
+
+
+def lowest_bids(bids: DataFrame) -> DataFrame:
+    """Per `id_prospect`, the least value of each other column. The result can be bid again."""
+    return bids.groupBy("id_prospect").agg(*(F.min(c).alias(c) for c in bids.columns[1:]))
 
 
 def criteria_rows(profile_choices: DataFrame) -> DataFrame:
     """`profile_campaigns` with one row per prospect and criterion that found a campaign."""
     return (
-        profile_choices.unpivot("id_prospect", PROFILE_CRITERIA, "criterion", "choice")
+        profile_choices.withColumns({c: F.col(c).dropFields("rank") for c in PROFILE_CRITERIA})
+        .unpivot("id_prospect", PROFILE_CRITERIA, "criterion", "choice")
         .where("choice IS NOT NULL")
-        .select("id_prospect", "criterion", "choice.*")
+        .select("id_prospect", "criterion", "choice.campaign", "choice.dh_visit_crea")
     )
 
 
-def recorded_campaigns(contact_profiles: DataFrame, prospect_campaigns: DataFrame) -> DataFrame:
-    """Per prospect the best `recorded_campaign` of the profiles and the hand-kept list.
-
-    `dh_visit_crea` is the first time that any profile criterion has, whichever gave the campaign.
-    """
-    listed = prospect_campaigns.groupBy(F.col("id_prospecto").alias("id_prospect")).agg(
-        F.min("campana_crea_real").alias("listed")
-    )
-    by_priority = ("related.campaign", "first.campaign", "second.campaign", "listed")
-    return (
-        profile_campaigns(contact_profiles)
-        .join(listed, "id_prospect", "full")
-        .select(
-            "id_prospect",
-            F.coalesce(*by_priority, "fourth.campaign").alias("recorded_campaign"),
-            F.coalesce(*(f"{c}.dh_visit_crea" for c in PROFILE_CRITERIA)).alias("dh_visit_crea"),
-        )
-    )
+def campaign_bids(contact_profiles: DataFrame, prospect_campaigns: DataFrame) -> DataFrame:
+    """`profile_campaigns`, with the least campaign that the hand-kept list has as `listed`."""
+    listed = prospect_campaigns.select("id_prospecto", "campana_crea_real")
+    bids = [_profile_bids(contact_profiles), listed.toDF("id_prospect", "listed")]
+    return lowest_bids(union_all(bids))
 
 
 def with_agent_campaign(
@@ -132,11 +134,18 @@ def with_agent_campaign(
     )
 
 
-def creating_campaigns(prospects: DataFrame, recorded: DataFrame) -> DataFrame:
+def creating_campaigns(prospects: DataFrame, bids: DataFrame) -> DataFrame:
     """Add `campaign_creation` and `dh_visit_crea` to prospects that have their agent's campaign.
 
     A recorded campaign comes first, then the default campaign of the agent who booked the visit.
+    `dh_visit_crea` is the first time that any profile criterion has, whichever gave the campaign.
     """
+    by_priority = ("related.campaign", "first.campaign", "second.campaign", "listed")
+    recorded = bids.select(
+        "id_prospect",
+        F.coalesce(*by_priority, "fourth.campaign").alias("recorded_campaign"),
+        F.coalesce(*(f"{c}.dh_visit_crea" for c in PROFILE_CRITERIA)).alias("dh_visit_crea"),
+    )
     campaign = F.coalesce("recorded_campaign", "campaign", F.lit(UNIDENTIFIED_CAMPAIGN))
     return (
         prospects.join(recorded, "id_prospect", "left")

@@ -1,11 +1,17 @@
 """The consolidated record: everything known about a prospect in one wide row."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from funnelhouse.models.attribution import attribute_leads
+from funnelhouse.models.call_center import CallCenter
+from funnelhouse.models.snapshots import reportable_prospects, snapshot_rows
 from funnelhouse.models.state import ALL_STATE_COLUMNS
 
 # Columns of the record, with the attribution and snapshot columns that they come from.
-_FROM_ATTRIBUTION = {
+FROM_ATTRIBUTION = {
     "source_cdm": "source_cdm",
     "channel_cdm": "channel_cdm",
     "source_esp": "source_esp",
@@ -17,7 +23,7 @@ _FROM_ATTRIBUTION = {
     "criteria": "criteria",
     "ds_business_model": "ds_business_model",
 }
-_FROM_SNAPSHOT = {
+FROM_SNAPSHOT = {
     "is_foto_criteria": "is_foto",
     "dh_foto_criteria": "dh_foto",
     "is_foto_criteria_online": "is_foto_online",
@@ -28,19 +34,56 @@ _FROM_SNAPSHOT = {
 
 CONSOLIDATED_COLUMNS = [
     *ALL_STATE_COLUMNS,
-    *_FROM_ATTRIBUTION,
+    *FROM_ATTRIBUTION,
     "campaign_creation",
-    *_FROM_SNAPSHOT,
+    *FROM_SNAPSHOT,
 ]
 
 
-def consolidate(prospects: DataFrame, attribution: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Widen the prospects by their attributed lead and their snapshot row.
+class Needs(NamedTuple):
+    """Which models, besides the state, some columns of the record come from."""
+
+    leads: bool
+    campaigns: bool
+    snapshot: bool
+
+    @classmethod
+    def of(cls, columns: Sequence[str]) -> "Needs":
+        """What these columns need."""
+        models = (FROM_ATTRIBUTION, ["campaign_creation"], FROM_SNAPSHOT)
+        return cls(*(not set(columns).isdisjoint(model) for model in models))
+
+    @property
+    def masters(self) -> list[str]:
+        """The masters and lists that those models read."""
+        read = {
+            "acd_master": self.leads or self.snapshot,
+            "origin_master": self.leads,
+            "campaign_lists": self.leads or self.campaigns,
+            "call_agents": self.campaigns,
+        }
+        return [name for name, is_read in read.items() if is_read]
+
+
+def consolidate(
+    state: DataFrame,
+    call_center: CallCenter,
+    columns: Sequence[str],
+    contenders: DataFrame | None,
+    bids: DataFrame | None,
+) -> DataFrame:
+    """Widen the stored state to `columns`, by the contending leads and campaign bids they need.
 
     Every side has at most one row per prospect, so none is lost or repeated, and the wide side
     is partitioned once for all joins.
     """
-    for side, columns in ((attribution, _FROM_ATTRIBUTION), (snapshot, _FROM_SNAPSHOT)):
-        renamed = (f"{source} AS {name}" for name, source in columns.items())
-        prospects = prospects.join(side.selectExpr("id_prospect", *renamed), "id_prospect", "left")
-    return prospects
+    needs, sides = Needs.of(columns), []
+    if needs.leads:
+        sides.append((attribute_leads(state, call_center.acds, contenders), FROM_ATTRIBUTION))
+    if needs.snapshot:
+        sides.append((snapshot_rows(reportable_prospects(state, call_center.acds)), FROM_SNAPSHOT))
+    wide = call_center.with_creating_campaign(state, bids) if needs.campaigns else state
+    for side, taken in sides:
+        renamed = (f"{source} AS {name}" for name, source in taken.items())
+        wide = wide.join(side.selectExpr("id_prospect", *renamed), "id_prospect", "left")
+    return wide.selectExpr(*columns)

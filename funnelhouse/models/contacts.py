@@ -12,9 +12,8 @@ find a master row, and so restate attributions that have already been reported.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from funnelhouse.functions.parsing import drop_id_suffix
+from funnelhouse.functions.parsing import shortened_id_sql
 
 CONTACT_COLUMNS = """
     source_table id_easy_code id_prospect campaign_name dh_campaign_entry first_phone_contact
@@ -51,15 +50,13 @@ _OPTIONAL_COLUMNS = {
 }
 
 
-def _as_contacts(rows: DataFrame, **expressions: str) -> DataFrame:
-    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items()}
-    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in (absent | expressions).items()))
+def _layout(**expressions: str) -> dict[str, str]:
+    return {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items()} | expressions
 
 
-def inbound_contacts(inbound_calls: DataFrame) -> DataFrame:
-    """Inbound calls as contacts, in a batch or a stream."""
-    return _as_contacts(
-        inbound_calls,
+# For each lead source, the SQL that gives each column of a contact.
+LAYOUTS = {
+    "inbound_calls": _layout(
         source_table="'I'",
         id_easy_code="id_easycode",
         id_prospect="idprospecto",
@@ -74,13 +71,9 @@ def inbound_contacts(inbound_calls: DataFrame) -> DataFrame:
         list_name="'calls'",
         list_key="bi_campana",
         origin_key=_REPORTED_ORIGIN,
-    )
-
-
-def outbound_contacts(outbound_calls: DataFrame) -> DataFrame:
-    """Outbound calls as contacts; they name their ACD instead of giving its id."""
-    return _as_contacts(
-        outbound_calls,
+    ),
+    # Outbound calls name their ACD instead of giving its id.
+    "outbound_calls": _layout(
         source_table="'O'",
         id_easy_code="id_easycode",
         campaign_name="bi_campana",
@@ -93,13 +86,8 @@ def outbound_contacts(outbound_calls: DataFrame) -> DataFrame:
         list_key="bi_campana",
         acd_name="upper(trim(ct_grupoacd))",
         origin_key="ct_origen",
-    )
-
-
-def dialer_contacts(dialer_rows: DataFrame) -> DataFrame:
-    """The dialer's contact totals as contacts."""
-    return _as_contacts(
-        dialer_rows,
+    ),
+    "dialer_contacts": _layout(
         source_table="'8'",
         id_easy_code="perfildirectorio",
         id_prospect="idprospecto",
@@ -116,20 +104,21 @@ def dialer_contacts(dialer_rows: DataFrame) -> DataFrame:
         list_key="campania",
         origin_key="upper(trim(desorigen))",
         dialled_number=f"if(campania = '{ABANDONED_CAMPAIGN}', tr_num_900, NULL)",
-    )
-
-
-def form_contacts(web_forms: DataFrame) -> DataFrame:
-    """Web forms as contacts; no campaign list and no ACD applies to them."""
-    code = drop_id_suffix(F.col("perfildirectorio"), FORM_SUFFIX_DIGITS)
-    return _as_contacts(
-        web_forms.withColumn("contact_code", code),
+    ),
+    # No campaign list and no ACD applies to web forms.
+    "web_forms": _layout(
         source_table="'J'",
-        id_easy_code="contact_code",
+        id_easy_code=shortened_id_sql("perfildirectorio", FORM_SUFFIX_DIGITS),
         campaign_name="descrct",
         dh_campaign_entry="fentradacampana",
         ds_origin="upper(trim(origeninternet))",
         screen_phone_number="tfnpantalla_e",
         third_criteria="fentradacampana",
         origin_key="upper(trim(origeninternet))",
-    )
+    ),
+}
+
+
+def as_contacts(rows: DataFrame, source: str) -> DataFrame:
+    """The rows of a lead source as contacts, in a batch or a stream."""
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in LAYOUTS[source].items()))

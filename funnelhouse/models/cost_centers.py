@@ -14,6 +14,7 @@ TELESALES_CENTER = "892"
 
 # The owner under which tele-sales creates prospects and sends offers.
 TELESALES_OWNER = "TLVANU"
+IS_BY_TELESALES = f"feed IN ('created', 'offer_sent') AND upper(owner_user) = '{TELESALES_OWNER}'"
 
 
 def _real_center() -> Column:
@@ -62,6 +63,12 @@ def last_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def decisive_updates(folded: DataFrame) -> DataFrame:
+    """The two updates in each row of `last_updates`: all that the past can still contribute."""
+    pairs = folded.selectExpr("id_prospect", "inline(array_compact(array(updated, prior)))")
+    return pairs.select("id_prospect", *EVENT_ORDER, "cost_center")
+
+
 def responsible_center(actual: Column, prior: Column, moved_by_process: Column) -> Column:
     """The actual centre, unless it is a placeholder and a real earlier one is known."""
     is_placeholder = (actual == PARKING_CENTER) | ((actual == TELESALES_CENTER) & moved_by_process)

@@ -1,19 +1,18 @@
 """Lifecycle events with their ids, JSON documents and times in typed form."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import (
-    is_stamped_before,
-    json_text,
-    parse_document,
-    parse_id,
+    document_sql,
+    id_sql,
+    is_malformed_sql,
+    json_text_sql,
     parse_load_stamp,
 )
-from funnelhouse.functions.times import to_local_time
+from funnelhouse.functions.times import local_time_sql
 from funnelhouse.operators.ranking import latest_per_key
 
 # Sorting by these columns puts events in order: by time, undated ones last, then by delivery id.
@@ -30,25 +29,31 @@ STATUS_OF_FEED = {
     "installed": "INSTALLED",
 }
 
-_DOCUMENTS = ("ownership", "integrations", "property_data")
-
-# Typed columns that come from JSON: the document and the path in it.
+# The JSON documents, each with the typed columns that come from it and their paths.
 _JSON_FIELDS = {
-    "owner_user": ("ownership", "ownerUserId"),
-    "cost_center": ("ownership", "costCenter"),
-    "id_easy_code": ("integrations", "altitudeContactProfile.id"),
-    "current_alarm_system": ("property_data", "existingAlarm.currentAlarmSystem"),
+    "ownership": {"owner_user": "ownerUserId", "cost_center": "costCenter"},
+    "integrations": {"id_easy_code": "altitudeContactProfile.id"},
+    "property_data": {"current_alarm_system": "existingAlarm.currentAlarmSystem"},
 }
 
-_TYPED_COLUMNS = (
+# Two select lists: the first adds to the raw columns, and the second types the result.
+PARSED_DOCUMENTS = [
+    f"{document_sql(name, fields.values())} AS parsed_{name}"
+    for name, fields in _JSON_FIELDS.items()
+]
+TYPED_COLUMNS = (
     "event_id",
     "feed",
     "opportunity_number",
     "number_integration_id",
-    "id_prospect",
+    f"{id_sql('number_integration_id')} AS id_prospect",
     "event_datetime",
     "event_datetime IS NULL AS undated",
-    *_JSON_FIELDS,
+    *(
+        f"{json_text_sql(name, f'parsed_{name}', path)} AS {column}"
+        for name, fields in _JSON_FIELDS.items()
+        for column, path in fields.items()
+    ),
     "opportunity_id AS id_opportunity",
     "unique_intender_id AS id_unique_intender",
     "status_name",
@@ -57,21 +62,22 @@ _TYPED_COLUMNS = (
     "segment",
     "segment_subtype",
     "zip_code",
-    "dh_prospect_creation",
+    f"coalesce({local_time_sql('lead_generation_datetime')}, creation_datetime)"
+    " AS dh_prospect_creation",
     "upper(campaign_standard) AS ds_origin",
     "upper(acd_description) AS ds_acd",
     "booker_user",
-    "dh_visit_appointment",
+    f"{local_time_sql('visit_appointment_date')} AS dh_visit_appointment",
     "end_construction_date AS dh_end_construction",
     "allocator_user",
     "installation_code",
     "installation_date AS dh_installation",
     "change_reason",
-    "bad_json",
-    "proctime",
-    "loaded_at",
 )
 
+# Further columns of typed events, which say how they were delivered and decide no state.
+DELIVERY_COLUMNS = ("bad_json", "proctime", "loaded_at")
+
 
 def parse_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw events row by row, in a batch or a stream. No row is dropped.
@@ -80,23 +86,12 @@ def parse_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     the opportunity's creation time where it stands in for a missing lead time. `keep` names
     further input columns to pass through.
     """
-    documents = {f"parsed_{name}": parse_document(name) for name in _DOCUMENTS}
-    malformed = " OR ".join(f"parsed_{name} IS NULL AND trim({name}) <> ''" for name in _DOCUMENTS)
-    created = F.coalesce(to_local_time("lead_generation_datetime"), "creation_datetime")
-    typed = {
-        **{n: json_text(doc, f"parsed_{doc}", path) for n, (doc, path) in _JSON_FIELDS.items()},
-        "bad_json": F.expr(f"({malformed}) IS TRUE"),
-        "id_prospect": parse_id("number_integration_id"),
-        "dh_prospect_creation": created,
-        "dh_visit_appointment": to_local_time("visit_appointment_date"),
-        "loaded_at": parse_load_stamp("proctime"),
-    }
-    return raw_events.withColumns(documents).withColumns(typed).selectExpr(*_TYPED_COLUMNS, *keep)
-
-
-def loaded_before(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The events that a run at `cutoff` would have seen; those without a load time come later."""
-    return events.where(is_stamped_before("proctime", cutoff))
+    bad_json = " OR ".join(map(is_malformed_sql, _JSON_FIELDS))
+    return (
+        raw_events.withColumn("loaded_at", parse_load_stamp("proctime"))
+        .selectExpr("*", *PARSED_DOCUMENTS, f"{bad_json} AS bad_json")
+        .selectExpr(*TYPED_COLUMNS, *DELIVERY_COLUMNS, *keep)
+    )
 
 
 def event_where(condition: str, fields: Sequence[str] = ()) -> Column:

@@ -5,16 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from funnelhouse.models.closures import IS_OPPORTUNITY_LINK
-from funnelhouse.operators.joins import is_small, join_skewed, thin_out
+from funnelhouse.operators.joins import thin_out
 from funnelhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The stored ids of some prospects and, if they are few, the numbers of their opportunities."""
+    """The stored ids of some prospects, and the numbers of their opportunities."""
 
     prospects: DataFrame
-    opportunities: DataFrame | None
+    opportunities: DataFrame
 
     def own_events(self, events: DataFrame) -> DataFrame:
         """At least the events that name one of the prospects."""
@@ -22,7 +22,7 @@ class Scope:
 
     def linked_events(self, events: DataFrame) -> DataFrame:
         """At least the events of the opportunities through which closures reach the prospects."""
-        return events if self.opportunities is None else thin_out(events, self.opportunities)
+        return thin_out(events, self.opportunities)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Of rows with one `id_prospect` each, exactly those of the prospects."""
@@ -31,17 +31,15 @@ class Scope:
 
 
 def affected_scope(events: DataFrame, arrived: DataFrame) -> Scope:
-    """The prospects whose state may depend on `arrived`, a part of `events`.
+    """At least the prospects whose state may depend on `arrived`, a part of `events`.
 
     Besides the prospect it names, a closure reaches those created on its opportunity. A creation
     in turn brings the closures of its opportunity into effect, whichever prospect they name.
     """
     links = events.where(IS_OPPORTUNITY_LINK)
-    reached = join_skewed(links, _opportunities_of(arrived), ["opportunity_number"], "semi")
+    reached = thin_out(links, _opportunities_of(arrived))
     ids = arrived.select("id_prospect").union(reached.select("id_prospect"))
     prospects = materialize(ids.where("id_prospect IS NOT NULL").distinct())
-    if not is_small(prospects):
-        return Scope(prospects, None)
     return Scope(prospects, materialize(_opportunities_of(thin_out(events, prospects))))
 
 

@@ -21,7 +21,7 @@ ASK_THE_ORIGIN = "SEGUN ORIGEN"
 
 # The marketing attributes. An ACD defers its channel and its source, with all that describes the
 # source, separately.
-_ATTRIBUTES = {
+ATTRIBUTES = {
     "source_esp": "defers_source",
     "source_cdm": "defers_source",
     "source_subcategory": "defers_source",
@@ -31,11 +31,18 @@ _ATTRIBUTES = {
 }
 
 # What a master period offers to a lead. Upper-casing it here spares doing so for every lead.
-_OFFERED = ("dt_start", "dt_end", *(f"upper({name}) AS {name}" for name in _ATTRIBUTES))
+_OFFERED = ("dt_start", "dt_end", *(f"upper({name}) AS {name}" for name in ATTRIBUTES))
 
 # Dialer campaigns count if they belong to this business line and aren't the assignment queue.
 DIALER_BUSINESS_LINE = "Contact Center"
 ASSIGNMENT_CAMPAIGN = "SP_AsignMkt"
+IS_MARKETING_CAMPAIGN = (
+    "list_name = 'calls' AND in_scope = 1 OR list_name = 'dialer' "
+    f"AND linea_de_negocio = '{DIALER_BUSINESS_LINE}' AND campana <> '{ASSIGNMENT_CAMPAIGN}'"
+)
+
+# 'X' marks an ACD without a service number. ACDs whose code starts with 6 never override.
+IS_OVERRIDING_LINE = "phone_number <> 'X' AND NOT startswith(acd_code, '6')"
 
 # Ids of ACDs whose leads never count for attribution.
 EXCLUDED_ACD_IDS = (26, 117, 504, 532, 600)
@@ -58,14 +65,13 @@ def enrich_contacts(
     leads = _with_attributes(_in_listed_campaigns(dated, campaign_lists), acds, origins)
     if "dialled_number" in contacts.columns:
         leads = _overridden_by_dialled_line(leads, acds)
-    return with_columns_once(leads.drop("day"), **{name: F.col(name) for name in _ATTRIBUTES})
+    return with_columns_once(leads.drop("day"), **{name: F.col(name) for name in ATTRIBUTES})
 
 
 def _in_listed_campaigns(contacts: DataFrame, campaign_lists: DataFrame) -> DataFrame:
-    marketing_campaigns = campaign_lists.where(
-        "list_name = 'calls' AND in_scope = 1 OR list_name = 'dialer' "
-        f"AND linea_de_negocio = '{DIALER_BUSINESS_LINE}' AND campana <> '{ASSIGNMENT_CAMPAIGN}'"
-    ).selectExpr("list_name", "campana", *VALIDITY)
+    marketing_campaigns = campaign_lists.where(IS_MARKETING_CAMPAIGN).selectExpr(
+        "list_name", "campana", *VALIDITY
+    )
     listed = F.expr("list_name = listing.list_name AND list_key = listing.campana")
     # Only the dialer's list is effective-dated.
     in_force = F.expr("list_name = 'calls'") | is_valid_at("listing", "day")
@@ -95,7 +101,7 @@ def _with_attributes(contacts: DataFrame, acds: DataFrame, origins: DataFrame) -
     unrouted = "coalesce(if(source_table = 'I', id_num_acd, acd.id_acd), 0) = 0"
     chosen = {
         name: F.expr(f"if({unrouted} OR acd.{defers}, origin.{name}, acd.{name})")
-        for name, defers in _ATTRIBUTES.items()
+        for name, defers in ATTRIBUTES.items()
     }
     chosen["id_num_acd"] = F.expr("coalesce(id_num_acd, acd.id_acd)")
     # No master records a business model yet.
@@ -105,12 +111,10 @@ def _with_attributes(contacts: DataFrame, acds: DataFrame, origins: DataFrame) -
 
 def _overridden_by_dialled_line(leads: DataFrame, acds: DataFrame) -> DataFrame:
     """Prefer the attributes of the ACD whose service number was dialled, where it has them."""
-    # 'X' marks an ACD without a service number. ACDs whose code starts with 6 never override.
-    lines = acds.where("phone_number <> 'X' AND NOT startswith(acd_code, '6')")
-    lines = lines.selectExpr("phone_number", *_OFFERED)
+    lines = acds.where(IS_OVERRIDING_LINE).selectExpr("phone_number", *_OFFERED)
     return (
         effective_lookup(leads, lines, "line", F.expr("line.phone_number = dialled_number"), "day")
-        .withColumns({name: F.expr(f"coalesce(line.{name}, {name})") for name in _ATTRIBUTES})
+        .withColumns({name: F.expr(f"coalesce(line.{name}, {name})") for name in ATTRIBUTES})
         .drop("line")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.parsing import parse_id
+from funnelhouse.functions.parsing import id_sql
 from funnelhouse.operators.merging import union_all
 
 ROUTING_COLUMNS = """
@@ -22,38 +22,34 @@ _SHARED_ATTRIBUTES = (
     "ds_tipologia_campana AS ds_campaign_type",
 )
 
+ACD_PERIOD = (
+    "'acd' AS kind",
+    f"{id_sql('idacd')} AS id_acd",
+    "nombre AS name",
+    "upper(trim(desacd)) AS acd_code",
+    "upper(tlf) AS phone_number",
+    "empresa AS company_name",
+    *_SHARED_ATTRIBUTES,
+    *VALIDITY,
+)
+ORIGIN_PERIOD = (
+    "'origin' AS kind",
+    "upper(trim(origen)) AS name",
+    "compania AS company_name",
+    *_SHARED_ATTRIBUTES,
+    *VALIDITY,
+)
+IS_USABLE_ORIGIN = "origen IS NOT NULL AND canal IS NOT NULL"
+
 
 def acd_periods(acd_master: DataFrame) -> DataFrame:
     """The periods of ACDs with a readable id. Repeated rows stay, and repeat their matches."""
-    return (
-        acd_master.withColumn("id_acd", parse_id("idacd"))
-        .where("id_acd IS NOT NULL")
-        .selectExpr(
-            "'acd' AS kind",
-            "id_acd",
-            "nombre AS name",
-            "upper(trim(desacd)) AS acd_code",
-            "upper(tlf) AS phone_number",
-            "empresa AS company_name",
-            *_SHARED_ATTRIBUTES,
-            *VALIDITY,
-        )
-    )
+    return acd_master.selectExpr(*ACD_PERIOD).where("id_acd IS NOT NULL")
 
 
 def origin_periods(origin_master: DataFrame) -> DataFrame:
     """The distinct periods of origins that have a name and a channel."""
-    return (
-        origin_master.dropna(subset=["origen", "canal"])
-        .selectExpr(
-            "'origin' AS kind",
-            "upper(trim(origen)) AS name",
-            "compania AS company_name",
-            *_SHARED_ATTRIBUTES,
-            *VALIDITY,
-        )
-        .distinct()
-    )
+    return origin_master.where(IS_USABLE_ORIGIN).selectExpr(*ORIGIN_PERIOD).distinct()
 
 
 def routing_periods(acds: DataFrame, origins: DataFrame) -> DataFrame:

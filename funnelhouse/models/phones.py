@@ -12,8 +12,12 @@ from funnelhouse.models.contacts import HAS_CONTACT_CODE, PHONE_COLUMNS
 from funnelhouse.models.leads import marketing_leads
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.graphs import connected_components
-from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.joins import join_many_to_many, join_skewed
+from funnelhouse.operators.merging import union_all
 from funnelhouse.operators.ranking import first_per_key, top_per_key
+from funnelhouse.operators.sequences import least_value, scan
+from funnelhouse.session import run_together
+from funnelhouse.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 9
 
@@ -71,15 +75,11 @@ def contact_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
-    """Pair prospects with leads of other codes, once per phone that ties them together.
-
-    A lead first finds the few other codes that use its numbers. Those are joined with prospects
-    by period as well, so that a code's whole history is never paired up.
-    """
+def _household_leads(call_center: CallCenter) -> DataFrame:
+    """Each dated lead once per `phone` and other person, `own_code`, who uses that number."""
     contacts = call_center.contacts()
     leads = attribution.code_candidates(marketing_leads(call_center.enrich(contacts)))
-    mentions = (
+    return (
         join_skewed(phone_mentions(leads), household_phones(contacts), ["phone"])
         .selectExpr(
             *_MATCHED_LEAD_COLUMNS,
@@ -87,25 +87,81 @@ def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
             f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria",
             "explode(codes) AS own_code",
         )
-        .where("id_easy_code IS DISTINCT FROM own_code")
+        .where("id_easy_code IS DISTINCT FROM own_code AND third_criteria IS NOT NULL")
         .withColumn("period", period_of("third_criteria", attribution.ATTRIBUTION_DAYS))
     )
+
+
+def _owners(prospects: DataFrame, acds: DataFrame) -> DataFrame:
+    """Each prospect twice: its window covers the start of one period and the end of the last."""
     created_in = period_of("dh_prospect_creation", attribution.ATTRIBUTION_DAYS)
-    owners = attribution.open_to_prospect_match(prospects, call_center.acds).select(
+    return attribution.open_to_prospect_match(prospects, acds).select(
         *attribution.PROSPECT_SIDE,
         parse_id("id_easy_code").alias("own_code"),
-        F.explode(F.array(created_in, created_in - 1)).alias("period"),
+        F.posexplode(F.array(created_in, created_in - 1)).alias("periods_back", "period"),
+    )
+
+
+def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
+    """Pair prospects with leads of other codes, once per phone that ties them together.
+
+    A lead first finds the few other codes that use its numbers. Those are joined with prospects
+    by period as well, so that a code's whole history is never paired up.
+    """
+    sides = run_together(
+        call_center.spark,
+        lambda: materialize(_household_leads(call_center)),
+        lambda: materialize(_owners(prospects, call_center.acds)),
     )
     in_window = F.col("third_criteria").between(
         attribution.earliest_lead_time(), F.col("dh_prospect_creation")
     )
     return (
-        join_skewed(mentions, owners, ["own_code", "period"])
+        join_many_to_many(*sides, ["own_code", "period"])
         .where(in_window)
         .select(*attribution.PROSPECT_SIDE, *_MATCHED_LEAD_COLUMNS, "phone", "criteria")
     )
 
 
+def attribute_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
+    """Each prospect's best lead among those of `match_by_phone`, found without forming pairs.
+
+    Leads and prospects share one timeline per code and period. In its own period a prospect takes
+    the best lead before its creation, and in the one before, the best from its window's start on.
+    """
+    is_own_period = F.col("periods_back") == 0
+    edge = F.when(is_own_period, F.col("dh_prospect_creation"))
+    # The turn puts a prospect on the far side of the leads that lie exactly on its window's edge.
+    probes = _owners(prospects, call_center.acds).withColumns(
+        {
+            "time": edge.otherwise(attribution.earliest_lead_time()),
+            "turn": F.when(is_own_period, 1).otherwise(-1),
+        }
+    )
+    offers = _household_leads(call_center).selectExpr(
+        "own_code",
+        "period",
+        "third_criteria AS time",
+        "0 AS turn",
+        f"struct(criteria, {attribution.RANKED_LEAD} AS lead) AS offer",
+    )
+    swept = scan(
+        materialize(union_all([probes.dropna(subset="own_code"), offers])),
+        ["own_code", "period"],
+        ["time", "turn"],
+        before=least_value("offer"),
+        after=least_value("offer", backward=True),
+    )
+    return (
+        swept.where("turn <> 0")
+        .groupBy(*attribution.PROSPECT_SIDE)
+        .agg(F.expr("min(if(turn = 1, before, after)) AS best"))
+        .dropna(subset="best")
+        .select(*attribution.PROSPECT_SIDE, "best.criteria", "best.lead.*")
+        .select(*attribution.ATTRIBUTION_COLUMNS)
+    )
+
+
 def lead_match_by_phone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prospects paired with the leads that a phone number, and not their code, ties to them.
 
@@ -123,6 +179,6 @@ def lead_attribution_with_phones(spark: SparkSession, source_dir: str) -> DataFr
     """First-touch attribution by all five criteria: phones explain what code and id leave open."""
     staging = Staging.over(spark, source_dir)
     state, attributed = staging.state_and_attribution()
-    by_phone = match_by_phone(state, staging.call_center).select(*attributed.columns)
-    order = map(F.asc_nulls_last, ["criteria", *attribution.LEAD_RANKING])
-    return first_per_key(attributed.union(by_phone), ["id_prospect"], list(order))
+    attributed = materialize(attributed)
+    unexplained = state.join(attributed, "id_prospect", "anti")
+    return attributed.unionByName(attribute_by_phone(unexplained, staging.call_center))

@@ -145,9 +145,7 @@ def agent_default_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_creation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The campaign that created each prospect, by the first of six criteria that names one."""
     prospects = Staging.over(spark, source_dir).with_creating_campaign("opportunity_number")
-    return prospects.select(
-        "opportunity_number", "id_prospect", "campaign_creation", "dh_visit_crea"
-    )
+    return prospects.select(*campaigns.CREATION_COLUMNS)
 
 
 def snapshot_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,49 +2,50 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.models import attribution, campaigns, snapshots
+from funnelhouse.models import attribution, snapshots
 from funnelhouse.models.call_center import CallCenter
-from funnelhouse.models.consolidation import CONSOLIDATED_COLUMNS, consolidate
-from funnelhouse.models.events import loaded_before, parse_events
+from funnelhouse.models.consolidation import CONSOLIDATED_COLUMNS, Needs, consolidate
+from funnelhouse.models.events import parse_events
 from funnelhouse.models.impact import Scope, affected_scope
 from funnelhouse.models.state import ALL_STATE_COLUMNS, prospect_state
 from funnelhouse.session import run_together
+from funnelhouse.sources.readers import Location
+from funnelhouse.sources.schemas import EVENTS
 from funnelhouse.sources.scratch import materialize
 
 
 class Staging:
-    """The prospect models over one set of typed events, for all prospects or those in `scope`."""
+    """The prospect models, derived from the raw sources, for all prospects or those in `scope`."""
 
-    def __init__(self, events: DataFrame, call_center: CallCenter, scope: Scope | None = None):
+    def __init__(self, call_center: CallCenter, scope: Scope | None = None):
         self.spark = call_center.spark
-        self.events = events
         self.call_center = call_center
         self._scope = scope
 
     @classmethod
-    def over(cls, spark: SparkSession, source_dir: str) -> "Staging":
-        """The models over all sources in a folder."""
-        call_center = CallCenter(spark, source_dir)
-        return cls(parse_events(call_center.source("opportunity_events")), call_center)
+    def over(cls, spark: SparkSession, location: Location) -> "Staging":
+        """The models over all sources in a folder, or in the named catalog tables."""
+        return cls(CallCenter(spark, location))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The typed lifecycle events."""
+        return parse_events(self.call_center.source(EVENTS))
 
     def as_loaded_before(self, cutoff: datetime) -> "Staging":
-        """The models over the events that had been loaded by `cutoff`; the rest is shared."""
-        return Staging(loaded_before(self.events, cutoff), self.call_center, self._scope)
+        """The models over the events that had been loaded by `cutoff`, and all other sources."""
+        return Staging(self.call_center.loaded_before(cutoff), self._scope)
 
     def affected_by(self, arrived: DataFrame) -> "Staging":
-        """The models for just the prospects whose state depends on some of the events.
+        """The models for at least the prospects whose state depends on some of the events.
 
-        The whole history is still searched. If the prospects are few enough to broadcast, only
-        their share of it is parsed and shuffled; else the state is folded whole and then narrowed.
+        The whole history is still searched, but only their share of it is parsed and shuffled.
         """
-        return Staging(self.events, self.call_center, affected_scope(self.events, arrived))
-
-    def in_scope(self, rows: DataFrame) -> DataFrame:
-        """Narrow rows with one `id_prospect` each to the prospects that the models cover."""
-        return self._scope.restrict(rows) if self._scope else rows
+        return Staging(self.call_center, affected_scope(self.events, arrived))
 
     def state(self, *columns: str) -> DataFrame:
         """The named state columns of every prospect, by default all of them."""
@@ -53,48 +54,34 @@ class Staging:
 
     def snapshot(self) -> DataFrame:
         """The prospects that count in visit reporting, with their flags and dates."""
-        return self._snapshot_of(self.state(*snapshots.PROSPECT_COLUMNS))
+        state = self.state(*snapshots.PROSPECT_COLUMNS)
+        return snapshots.snapshot_rows(snapshots.reportable_prospects(state, self.call_center.acds))
 
     def state_and_attribution(self) -> tuple[DataFrame, DataFrame]:
         """The stored state columns that attribution reads, and each prospect's attributed lead."""
-        state = self._stored_state(attribution.PROSPECT_COLUMNS, attribution.ATTRIBUTION_COLUMNS)
-        return state, self._attribution_of(state)
+        state, contenders = run_together(
+            self.spark,
+            lambda: materialize(self.state(*attribution.PROSPECT_COLUMNS)),
+            lambda: self.call_center.contending_leads,
+        )
+        return state, attribution.attribute_leads(state, self.call_center.acds, contenders)
 
     def record(self, columns: Sequence[str] = CONSOLIDATED_COLUMNS) -> DataFrame:
         """Columns of every prospect's wide record, from the events alone if that is enough."""
         from_state = [column for column in columns if column in ALL_STATE_COLUMNS]
         if len(from_state) == len(columns):
             return self.state(*columns)
+        needs = Needs.of(columns)
         model_inputs = [*attribution.PROSPECT_COLUMNS, *snapshots.PROSPECT_COLUMNS, "booker_user"]
-        state = prospects = self._stored_state([*from_state, *model_inputs], columns)
-        if "campaign_creation" in columns:
-            prospects = self._with_campaign(state, self.call_center.stored_campaigns)
-        wide = consolidate(prospects, self._attribution_of(state), self._snapshot_of(state))
-        return wide.selectExpr(*columns)
+        state, contenders, bids = run_together(
+            self.spark,
+            lambda: materialize(self.state(*from_state, *model_inputs)),
+            lambda: self.call_center.contending_leads if needs.leads else None,
+            lambda: materialize(self.call_center.campaign_bids) if needs.campaigns else None,
+        )
+        return consolidate(state, self.call_center, columns, contenders, bids)
 
     def with_creating_campaign(self, *columns: str) -> DataFrame:
         """The named state columns of every prospect, with the campaign that created it."""
         state = self.state(*columns, "id_prospect", "booker_user")
-        return self._with_campaign(state, self.call_center.recorded_campaigns)
-
-    def _with_campaign(self, state: DataFrame, recorded: DataFrame) -> DataFrame:
-        with_default = self.call_center.with_agent_campaign(state)
-        return campaigns.creating_campaigns(with_default, self.in_scope(recorded))
-
-    def _stored_state(self, state_columns: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-        """Store the state, and meanwhile whatever else the `wanted` columns need."""
-        state, *_ = run_together(
-            self.spark,
-            lambda: materialize(self.state(*state_columns)),
-            *self.call_center.preparations(wanted),
-        )
-        return state
-
-    def _attribution_of(self, state: DataFrame) -> DataFrame:
-        contenders = self.call_center.contending_leads
-        if self._scope:
-            contenders = attribution.contenders_for(state, contenders)
-        return attribution.attribute_leads(state, self.call_center.acds, contenders)
-
-    def _snapshot_of(self, state: DataFrame) -> DataFrame:
-        return snapshots.snapshot_rows(snapshots.reportable_prospects(state, self.call_center.acds))
+        return self.call_center.with_creating_campaign(state, self.call_center.campaign_bids)

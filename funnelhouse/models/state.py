@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import as_flag
 from funnelhouse.functions.times import to_local_time
-from funnelhouse.models.closures import prospect_closures
+from funnelhouse.models.closures import (
+    IS_DUE_TO_OPPORTUNITY,
+    IS_OPPORTUNITY_LINK,
+    prospect_closures,
+)
 from funnelhouse.models.cost_centers import (
-    TELESALES_OWNER,
+    IS_BY_TELESALES,
+    decisive_updates,
     last_updates,
     ownership_updates,
     responsible_center,
 )
-from funnelhouse.models.events import STATUS_OF_FEED, event_where
+from funnelhouse.models.events import DELIVERY_COLUMNS, STATUS_OF_FEED, event_where
 from funnelhouse.models.impact import Scope
 from funnelhouse.operators.projections import with_columns_once
+from funnelhouse.operators.ranking import latest_per_key
 
 LIFECYCLE_COLUMNS = """
     id_prospect opportunity_number prospect_status status_name dh_status closing_reason dh_closing
@@ -139,7 +145,7 @@ def prospect_state(
     `is_installed` may be chosen as well, and costs much less than the whole status.
 
     Only the feeds and fields behind the chosen columns are read, which Spark could not work out
-    if they were selected afterwards. Likewise a small `scope` keeps the events of all other
+    if they were selected afterwards. Likewise a `scope` keeps the events of all other
     prospects from being parsed and shuffled.
     """
     copied = {name: _FIRST_OF[name] for name in columns if name in _FIRST_OF}
@@ -154,6 +160,26 @@ def prospect_state(
     return (scope.restrict(state) if scope else state).selectExpr(*columns)
 
 
+def decisive_events(events: DataFrame) -> DataFrame:
+    """The few events per prospect that give the same state as all of them, whatever comes later.
+
+    These are two updates and otherwise the latest event of each feed, kept apart by everything
+    else that the state asks: the opportunity, the two flags, and whether a closure is dated.
+    """
+    staged = F.col("feed").isin(*STATUS_OF_FEED) & (F.col("feed") != "updated")
+    keyed = F.expr("id_prospect IS NOT NULL OR feed = 'closed' AND opportunity_number IS NOT NULL")
+    kind = {
+        "_opportunity": F.expr(f"if({IS_OPPORTUNITY_LINK}, opportunity_number, NULL)"),
+        "_flagged": F.expr(f"({IS_BY_TELESALES} OR {IS_DUE_TO_OPPORTUNITY}) IS TRUE"),
+        "_undated_closure": F.expr("feed = 'closed' AND undated"),
+    }
+    stages = events.drop(*DELIVERY_COLUMNS).where(staged & keyed).withColumns(kind)
+    latest = latest_per_key(stages, ["feed", "id_prospect", *kind], "event_datetime", "event_id")
+    updates = decisive_updates(last_updates(ownership_updates(events)))
+    updates = updates.withColumn("feed", F.lit("updated"))
+    return latest.drop(*kind).unionByName(updates, allowMissingColumns=True)
+
+
 def _latest_of_each_feed(events: DataFrame, links: DataFrame, sources: Iterable[str]) -> DataFrame:
     """Created prospects with a struct for each feed in `sources`, holding its latest event.
 
@@ -170,14 +196,13 @@ def _latest_of_each_feed(events: DataFrame, links: DataFrame, sources: Iterable[
     if needs_update_history:
         del fields["updated"]
 
-    by_telesales = f"feed IN ('created', 'offer_sent') AND upper(owner_user) = '{TELESALES_OWNER}'"
     latest = (
         events.where(F.col("feed").isin(*fields) & F.isnotnull("id_prospect"))
         .withColumns({feed: event_where(f"feed = '{feed}'", of) for feed, of in fields.items()})
         .groupBy("id_prospect")
         .agg(
             *(F.expr(f"max({feed}) AS {feed}") for feed in fields),
-            F.expr(f"bool_or({by_telesales}) AS by_telesales"),
+            F.expr(f"bool_or({IS_BY_TELESALES}) AS by_telesales"),
         )
         .where("created IS NOT NULL")
     )

@@ -1,5 +1,6 @@
 """Joins with effective-dated masters, with skewed keys, and within a span of time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,18 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.functions.times import day_of, interval, period_of
+from funnelhouse.sources.scratch import materialize
 
 # Session setting: the most bytes of stored data that may be sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.funnelhouse.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_BITMAP_WORDS = 1 << 20
+
+# A key is cut into cells of at least this many pairs, and a task gets about this many cells.
+_MIN_CELL_PAIRS = 20_000
+_CELLS_PER_TASK = 32
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame may be broadcast, going by the size of the files behind it."""
@@ -25,11 +33,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of `keys`, provided that this takes no shuffle.
+    """Drop rows that match none of `keys`, without shuffling the rows.
 
-    With too many keys to broadcast all rows stay, so use it only to save work.
+    Too many keys to broadcast are hashed into a bitmap of a fixed size instead. That lets some
+    other rows through as well, one in seven with ten million keys, so use it only to save work.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "semi") if is_small(keys) else rows
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})", f"1L << int({key_hash} & 63)"
+    alike = keys.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    bitmap = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_marked = F.expr(f"_word = {word} AND _bits & ({bit}) <> 0")
+    return rows.join(F.broadcast(bitmap), is_marked, "semi")
 
 
 def join_skewed(
@@ -49,6 +65,50 @@ def join_skewed(
     )
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner equi-join that spreads the pairs of a key which is frequent on both sides.
+
+    Adaptive execution goes by the bytes that enter a join, not by the pairs that leave it. So both
+    sides are counted first, and a key with too many pairs gets a grid: a left row falls into one
+    of its rows and is repeated across the columns, and a right row the other way round. Both sides
+    are read twice, so pass stored frames.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    sizes = materialize(
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(F.expr("double(count_if(is_left)) AS l"), F.expr("double(count_if(!is_left)) AS r"))
+        .where(f"l * r > {_MIN_CELL_PAIRS}")
+    )
+    if not (hot_pairs := sizes.agg(F.expr("sum(l * r)")).first()[0]):
+        return join_skewed(left, right, keys)
+
+    cell_pairs = max(_MIN_CELL_PAIRS, math.ceil(hot_pairs / (partitions * _CELLS_PER_TASK)))
+    grids = (
+        sizes.withColumn("cells", F.expr(f"ceil(l * r / {cell_pairs})"))
+        .where("cells > 1")
+        .withColumn("_rows", F.expr("least(cells, ceil(sqrt(cells * l / r)))"))
+        .selectExpr(*keys, "_rows", "ceil(cells / _rows) AS _columns")
+    )
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_skewed(rows, broadcast_if_small(grids), keys, "left")
+            .fillna(1, ["_rows", "_columns"])
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            )
+            # With an explicit number, adaptive execution won't put the small inputs together again.
+            .repartition(partitions, *keys, "_row", "_column")
+        )
+
+    cells = in_cells(left, "_row", "_column"), in_cells(right, "_column", "_row")
+    return cells[0].join(cells[1], [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, name: str, on: Column, how: str = "left"
 ) -> DataFrame:

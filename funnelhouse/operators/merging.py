@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.columns import all_of
+from funnelhouse.operators.joins import broadcast_if_small
 
 # Optional boolean column of a change set: true where the row deletes its key.
 REMOVED = "_removed"
@@ -47,22 +48,23 @@ def sync_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(values[f.name].cast(f.dataType).alias(f.name) for f in schema))
 
 
-def apply_changes(
-    rows: DataFrame, change_sets: Sequence[DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    """Apply change sets in order: each of their rows replaces, inserts or removes its key.
+def newest_of_each_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Lay frames over each other in order: a row survives unless a later one has its key.
 
-    However many there are, it takes one anti-join: a row survives unless a later set has its key.
+    However many there are, it takes one anti-join, which shuffles nothing if the later are small.
     """
-    if not change_sets:
-        return rows
-    layers = [frame.withColumn("_layer", F.lit(n)) for n, frame in enumerate([rows, *change_sets])]
+    if len(layers) == 1:
+        return layers[0]
+    layers = [frame.withColumn("_layer", F.lit(number)) for number, frame in enumerate(layers)]
     later = union_all(layers[1:]).select(F.struct(*keys, "_layer").alias("_later"))
-    superseded = all_of(F.col(key) == F.col(f"_later.{key}") for key in keys)
-    current = union_all(layers).join(later, superseded & F.expr("_layer < _later._layer"), "anti")
-    if REMOVED in current.columns:
-        current = current.where(f"{REMOVED} IS NOT TRUE")
-    return current.drop("_layer", REMOVED)
+    same_key = all_of(F.col(key) == F.col(f"_later.{key}") for key in keys)
+    superseded = same_key & F.expr("_layer < _later._layer")
+    return union_all(layers).join(broadcast_if_small(later), superseded, "anti").drop("_layer")
+
+
+def without_removals(rows: DataFrame) -> DataFrame:
+    """The rows that don't stand for the removal of their key."""
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
 
 
 def compare_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

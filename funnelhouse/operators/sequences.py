@@ -73,6 +73,11 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.max, lambda values, _: F.max(values), F.greatest)
 
 
+def least_value(value: ColumnOrName, backward: bool = False) -> Running:
+    """The least value before the row, or after it if `backward`; null if there is none."""
+    return Running(as_column(value), F.min, lambda values, _: F.min(values), F.least, backward)
+
+
 def sum_before(value: ColumnOrName) -> Running:
     """The sum of the values before the row; 0 if there are none."""
 

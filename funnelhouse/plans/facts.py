@@ -1,6 +1,6 @@
 """The fact tables, and the rule that picks the rows of an incremental load."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -62,6 +62,11 @@ FACTS = (VISIT_FACT, VISIT_CRITERIA_FACT)
 STATE_FACT = Fact("prospect_state", tuple(CURRENT_STATE_COLUMNS))
 
 
+def columns_of(facts: Iterable[Fact]) -> list[str]:
+    """Every column that one of the facts has, once."""
+    return list(dict.fromkeys(column for fact in facts for column in fact.columns))
+
+
 def watermark_of(rows: DataFrame) -> datetime:
     """The greatest change time among the rows."""
     return rows.agg(F.max(CHANGE_TIME)).first()[0] or NO_WATERMARK

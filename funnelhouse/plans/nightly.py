@@ -1,16 +1,18 @@
 """The complete run: check the sources, load both facts, test the result."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.models.staging import Staging
+from funnelhouse.operators.merging import DuplicateKeyError
 from funnelhouse.plans.facts import FACTS
 from funnelhouse.plans.warehouse import DEFAULT_TARGET, Warehouse
 from funnelhouse.quality.freshness import DEFAULT_CHECK_TIME, source_freshness
 from funnelhouse.quality.key_checks import check_models, source_tests
 from funnelhouse.session import run_together
-from funnelhouse.sources.scratch import materialize, scratch_dir, scratch_scope
+from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # The tables that hold the results of the latest run's checks, with their keys.
 CHECK_TABLES = {
@@ -40,13 +42,21 @@ def warehouse_run(
     def store(name: str, findings: DataFrame) -> None:
         warehouse.table(name, CHECK_TABLES[name]).replace(findings)
 
+    def load_and_test() -> None:
+        try:
+            warehouse.load_facts(staging, full_refresh=full_refresh)
+        except DuplicateKeyError:
+            store("model_tests", _test_models(warehouse))
+            raise
+        store("model_tests", _test_models(warehouse))
+
     try:
         with scratch_scope():
             run_together(
                 spark,
                 lambda: store("source_tests", source_tests(spark, source_dir)),
                 lambda: store("source_freshness", source_freshness(spark, source_dir, as_of)),
-                lambda: store("model_tests", _load_and_test(warehouse, staging, full_refresh)),
+                load_and_test,
             )
     finally:
         warehouse.control.close_pending()
@@ -63,16 +73,18 @@ def warehouse_run(
 
 
 def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load both facts into a scratch folder, then test their keys and the staging models'."""
-    return _load_and_test(Warehouse(spark, scratch_dir(spark)), Staging.over(spark, source_dir))
+    """Load both facts into a scratch folder, then test their keys and the staging models'.
+
+    A fact that is refused for repeated keys stays empty, and the tests show where they come from.
+    """
+    warehouse = Warehouse(spark, scratch_dir(spark))
+    with suppress(DuplicateKeyError), scratch_scope():
+        warehouse.load_facts(Staging.over(spark, source_dir))
+    return _test_models(warehouse)
 
 
-def _load_and_test(warehouse: Warehouse, staging: Staging, full_refresh: bool = False) -> DataFrame:
-    """Load both facts, and return the results of the key tests on them and on the state."""
-    _, state_keys = run_together(
-        warehouse.spark,
-        lambda: warehouse.load_facts(staging, full_refresh=full_refresh),
-        lambda: materialize(staging.state("id_prospect", "opportunity_number")),
-    )
-    facts = {fact.name: warehouse.table(fact.name).read() for fact in FACTS}
-    return check_models(state_keys, facts)
+def _test_models(warehouse: Warehouse) -> DataFrame:
+    """The results of the key tests on the whole stored state, and on both facts."""
+    state = warehouse.models.state()
+    facts = {fact.name: warehouse.table(fact.name).read_or_empty(state.schema) for fact in FACTS}
+    return check_models(state, facts)

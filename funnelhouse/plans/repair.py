@@ -1,40 +1,68 @@
-"""Keeping a stored fact exact, however late its events arrive."""
+"""Keeping stored facts exact, however late their rows arrive and whatever a master corrects."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from funnelhouse.models.staging import Staging
-from funnelhouse.operators.joins import join_skewed
-from funnelhouse.operators.merging import compare_by_key, sync_schema
-from funnelhouse.plans.facts import FACT_KEY, STATE_FACT, Fact, with_load_metadata
+from funnelhouse.models.stored import Changes, Position
+from funnelhouse.operators.merging import REMOVED, compare_by_key, sync_schema
+from funnelhouse.plans.facts import FACT_KEY, FACTS, Fact, columns_of, with_load_metadata
 from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.sources.scratch import materialize
-from funnelhouse.sources.tables import AppendTable
+from funnelhouse.sources.tables import KeyedTable
 
 
-def apply_new_events(
+def repair_facts(
     warehouse: Warehouse,
     staging: Staging,
-    fact: Fact = STATE_FACT,
+    facts: Sequence[Fact] = FACTS,
     labels: Mapping[str, Column] | None = None,
 ) -> None:
-    """Rebuild the prospects that new events have touched, without regard to any watermark.
+    """Make each fact equal to a full rebuild, without regard to any watermark.
 
-    New events are told by a ledger of received ids instead of by their time. Only rows that
-    really differ are written, with `labels` as further columns. The ledger is updated last, so
-    after a stop the next run takes up the same events again and finds nothing left to change.
+    A fact notes the position of the stored models at which it was last exact, and the prospects
+    touched since then are derived again. Only rows that really differ are written, with `labels`
+    as further columns. Facts at one position share the work.
     """
-    table = warehouse.table(fact.name)
-    ledger = AppendTable(warehouse.spark, f"{warehouse.location}/received_for_{fact.name}")
-    with warehouse.control.audited(fact.name, table):
-        arrived = staging.events.select("event_id", "feed", "id_prospect", "opportunity_number")
-        if ledger.exists():
-            arrived = materialize(join_skewed(arrived, ledger.read(), ["event_id"], "anti"))
-            staging = staging.affected_by(arrived)
-        rows = staging.record(fact.columns)
-        if table.exists():
-            stored = sync_schema(staging.in_scope(table.read()), rows.schema)
-            rows = compare_by_key(stored, rows, FACT_KEY).where("new IS NOT NULL").select("new.*")
-        table.merge(with_load_metadata(rows, labels))
-        ledger.append(arrived.select("event_id").distinct())
+    columns = columns_of(facts)
+
+    @cache
+    def changes_since(position: str) -> Changes | None:
+        warehouse.models.catch_up(staging.call_center, columns)
+        changes = warehouse.models.changes(staging.call_center, columns, json.loads(position))
+        if changes and len(facts) > 1:
+            return replace(changes, rows=materialize(changes.rows))
+        return changes
+
+    def repair(fact: Fact, table: KeyedTable) -> None:
+        if changes := changes_since(json.dumps(exact_at(fact, table), sort_keys=True)):
+            merge_changes(fact, table, changes, labels)
+
+    warehouse.load_each(facts, repair)
+
+
+def exact_at(fact: Fact, table: KeyedTable) -> Position | None:
+    """The position at which the table last held exactly this fact, if there was one."""
+    notes = table.version().notes
+    return notes["position"] if notes.get("columns") == list(fact.columns) else None
+
+
+def merge_changes(
+    fact: Fact, table: KeyedTable, changes: Changes, labels: Mapping[str, Column] | None = None
+) -> None:
+    """Write the rows that differ, and the new position, in one commit."""
+    rows = changes.rows.selectExpr(*fact.columns)
+    if table.exists():
+        stored = sync_schema(changes.restrict(table.read()), rows.schema)
+        rows = (
+            compare_by_key(stored, rows, FACT_KEY)
+            .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(REMOVED))
+            .select("row.*", REMOVED)
+        )
+    notes = {"position": changes.position, "columns": list(fact.columns)}
+    table.merge(with_load_metadata(rows, labels), notes=notes)

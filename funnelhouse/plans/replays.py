@@ -10,17 +10,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.staging import Staging
 from funnelhouse.models.state import COST_CENTER_COLUMNS, LIFECYCLE_COLUMNS
 from funnelhouse.operators.merging import DuplicateKeyError, union_all
 from funnelhouse.plans.facts import STATE_FACT, VISIT_CRITERIA_FACT, VISIT_FACT, Fact
-from funnelhouse.plans.repair import apply_new_events
+from funnelhouse.plans.repair import repair_facts
+from funnelhouse.plans.versions import record_versions, versions_table
 from funnelhouse.plans.warehouse import Warehouse
+from funnelhouse.sources.readers import next_deliveries
+from funnelhouse.sources.schemas import CAMPAIGN_SOURCES, LEAD_SOURCES, MASTERS
 from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # Default times of the replayed earlier runs.
 JULY_RUN = datetime(2024, 7, 1)
 OCTOBER_RUN = datetime(2024, 10, 1)
+NOVEMBER_RUN = datetime(2024, 11, 1)
 DECEMBER_RUN = datetime(2024, 12, 1)
 
 LOAD_RUN = "load_run"
@@ -47,9 +52,23 @@ def _replay(runs: Sequence[Staging], *versions: Fact) -> DataFrame:
     return warehouse.table(fact.name).read().selectExpr(*fact.columns, LOAD_RUN)
 
 
+def _replay_repairs(runs: Sequence[Staging], *facts: Fact) -> DataFrame:
+    """Repair the facts once per run, and return the first with the `load_run` of each row."""
+    spark = runs[0].spark
+    location = scratch_dir(spark)
+    for number, staging in enumerate(runs, start=1):
+        warehouse = Warehouse(spark, location)
+        with scratch_scope():
+            repair_facts(warehouse, staging, facts, {LOAD_RUN: F.lit(number)})
+    return warehouse.table(facts[0].name).read().selectExpr(*facts[0].columns, LOAD_RUN)
+
+
 def visit_fact_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide visit fact as its first load stores it: every prospect, even undated ones."""
-    return _replay(_runs(spark, source_dir, []), VISIT_FACT).drop(LOAD_RUN)
+    warehouse = Warehouse(spark, scratch_dir(spark))
+    with scratch_scope():
+        warehouse.load_facts(Staging.over(spark, source_dir), [VISIT_FACT])
+    return warehouse.table(VISIT_FACT.name).read().selectExpr(*VISIT_FACT.columns)
 
 
 def visit_fact_incremental_load(
@@ -93,12 +112,34 @@ def fact_late_arrival_repair(
     spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = (DECEMBER_RUN,)
 ) -> DataFrame:
     """The prospect state after loads driven by newly received events; it equals a full rebuild."""
+    return _replay_repairs(_runs(spark, source_dir, cutoffs), STATE_FACT)
+
+
+def fact_master_change_repair(
+    spark: SparkSession, source_dir: str, cutoff: datetime = OCTOBER_RUN
+) -> DataFrame:
+    """The visit fact after a repair for late leads and profiles and the masters' next delivery.
+
+    The first run has all events, but only the leads and profiles loaded before `cutoff`. No event
+    arrives for the second, so a watermark load would change nothing. Both facts are repaired.
+    """
+    earlier = CallCenter(spark, source_dir).loaded_before(cutoff, LEAD_SOURCES + CAMPAIGN_SOURCES)
+    later = CallCenter(spark, source_dir, next_deliveries(spark, source_dir, MASTERS))
+    return _replay_repairs([Staging(earlier), Staging(later)], VISIT_FACT, VISIT_CRITERIA_FACT)
+
+
+def snapshot_version_history(
+    spark: SparkSession,
+    source_dir: str,
+    cutoffs: Sequence[datetime] = (OCTOBER_RUN, NOVEMBER_RUN, DECEMBER_RUN),
+) -> DataFrame:
+    """Every version of the reportable visits over several runs, with the runs that it held for."""
     location = scratch_dir(spark)
     for number, staging in enumerate(_runs(spark, source_dir, cutoffs), start=1):
         warehouse = Warehouse(spark, location)
         with scratch_scope():
-            apply_new_events(warehouse, staging, STATE_FACT, {LOAD_RUN: F.lit(number)})
-    return warehouse.table(STATE_FACT.name).read().selectExpr(*STATE_FACT.columns, LOAD_RUN)
+            record_versions(warehouse, staging, number)
+    return versions_table(warehouse).read()
 
 
 def warehouse_run_restart(

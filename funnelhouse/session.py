@@ -9,6 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The streams never drop late rows, so their state has to live on disk, not on the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings; they only affect speed and memory.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,11 +29,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so a stage that needs one is faster left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streams never drop late rows, so their state has to live on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_DEFAULTS,
 }
 
 

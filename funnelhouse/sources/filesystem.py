@@ -1,9 +1,13 @@
 """The few file operations the library needs, on whatever file system Spark itself can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local file system renames over an existing file, so threads of one process take turns.
+_RENAMING = threading.Lock()
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -24,18 +28,48 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. Having no content, it appears at once on every kind of storage."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
     filesystem, path = _locate(spark, location)
-    filesystem.create(path, False).close()
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
 
+def create_marker(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Raises `FileExistsError` if it exists.
 
-def move_into(spark: SparkSession, location: str, folder: str) -> None:
-    """Move a file or folder into another folder, which is created if need be."""
-    filesystem, source = _locate(spark, location)
-    _, target = _locate(spark, folder)
-    if not (filesystem.mkdirs(target) and filesystem.rename(source, target)):
-        raise OSError(f"could not move {location} into {folder}")
+    Between processes that act in the same instant, this is as exclusive as the storage's rename.
+    """
+    filesystem, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    with _RENAMING:
+        if filesystem.exists(path) or not filesystem.rename(draft, path):
+            filesystem.delete(draft, False)
+            raise FileExistsError(location)
+
+
+def try_move(spark: SparkSession, location: str, new_location: str) -> bool:
+    """Move a file or folder to a new name, unless that lies on another file system."""
+    (filesystem, source), (other, target) = _locate(spark, location), _locate(spark, new_location)
+    return (
+        filesystem.getUri().equals(other.getUri())
+        and filesystem.mkdirs(target.getParent())
+        and filesystem.rename(source, target)
+    )
 
 
 class TemporaryFolder:

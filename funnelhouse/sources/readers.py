@@ -1,13 +1,186 @@
-"""Batch and streaming readers for the raw sources."""
+"""Batch and streaming readers for the raw sources, and telling which of their rows are new."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
+from typing import Any, NamedTuple, Self
+from urllib.parse import unquote
 
-from funnelhouse.sources.schemas import SOURCE_SCHEMAS
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from funnelhouse.functions.parsing import is_stamped_before
+from funnelhouse.operators.merging import sync_schema, union_all
+from funnelhouse.sources.filesystem import exists, list_names
+from funnelhouse.sources.schemas import EVENTS, FEED_SOURCES, MASTERS, SOURCE_SCHEMAS
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read `<source_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
+# A folder of `<source>.parquet` files or folders, or the name of each source's catalog table.
+Location = str | Mapping[str, str]
+
+# A master's folder may hold whole deliveries, as `delivery=<label>`. The greatest is in force.
+DELIVERY_PREFIX = "delivery="
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """The sources narrowed to their new rows, or None if there are none, and the next receipt.
+
+    If `is_whole`, what was received before no longer holds, and the news is everything.
+    """
+
+    news: "Sources | None"
+    is_whole: bool
+    receipt: Mapping[str, Any] | None
+
+
+class Sources:
+    """The raw sources as one run sees them. Files are listed once, so all models agree.
+
+    The lifecycle events are one table, or else one per feed, named as in `FEED_SOURCES`.
+    `overrides` supplies sources that aren't to be read from `location`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        overrides: Mapping[str, DataFrame] | None = None,
+    ):
+        self.spark = spark
+        self._location = location
+        self._overrides = dict(overrides or {})
+        self._cutoffs: dict[str, datetime] = {}
+        self._opened: dict[str, dict[str | None, DataFrame]] = {}
+
+    def source(self, name: str) -> DataFrame:
+        """A raw source with its declared columns."""
+        return self._overrides[name] if name in self._overrides else self._stored_rows(name)
+
+    def loaded_before(self, cutoff: datetime, names: Iterable[str] = (EVENTS,)) -> Self:
+        """The sources as a run at `cutoff` saw the named ones; rows without a stamp came later."""
+        return self._changed(cutoffs=dict.fromkeys(names, cutoff), overrides={})
+
+    def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
+        """For small sources, values that change with their rows, but not with order or stamps."""
+        hashed = [
+            self.source(name)
+            .drop("proctime")
+            .select(F.lit(name).alias("name"), F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
+            for name in names
+        ]
+        if not hashed:
+            return {}
+        total = F.sum_distinct(F.col("hash").cast("decimal(38,0)")).cast("string")
+        totals = union_all(hashed).groupBy("name").agg(total).collect()
+        return dict.fromkeys(names, "") | dict(totals)
+
+    def arrivals(self, names: Sequence[str], receipt: Mapping[str, Any] | None) -> Arrivals:
+        """What append-only sources have gained since an earlier call gave out `receipt`.
+
+        Only files that it doesn't list are opened. The news may repeat a few earlier rows. If a
+        listed file has changed or gone, or a source isn't made of files, all rows are news.
+        """
+        files = self._files(names)
+        cutoffs = {name: self._cutoffs.get(name, datetime.max).isoformat() for name in names}
+        current = None if files is None else {"files": files, "cutoffs": cutoffs}
+        if not (current and receipt and _extends(current, receipt)):
+            return Arrivals(self, True, current)
+        if current == receipt:
+            return Arrivals(None, False, current)
+
+        new = {path: size for path, (size, _) in files.items() if path not in receipt["files"]}
+        is_new_name = F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in new])
+        in_new_file = is_new_name & F.col("_metadata.file_size").isin(list(new.values()))
+
+        def news_of(name: str) -> DataFrame:
+            if (earlier := receipt["cutoffs"][name]) == cutoffs[name]:
+                return self._stored_rows(name, in_new_file)
+            seen = is_stamped_before("proctime", datetime.fromisoformat(earlier))
+            return self._stored_rows(name, in_new_file | F.isnull("proctime") | ~seen)
+
+        news = self._changed(cutoffs={}, overrides={name: news_of(name) for name in names})
+        return Arrivals(news, False, current)
+
+    def _changed(self, cutoffs: Mapping[str, datetime], overrides: Mapping[str, DataFrame]) -> Self:
+        other = type(self)(self.spark, self._location, {**self._overrides, **overrides})
+        other._cutoffs, other._opened = {**self._cutoffs, **cutoffs}, self._opened
+        return other
+
+    def _stored_rows(self, name: str, only: Column | None = None) -> DataFrame:
+        parts = []
+        for feed, rows in self._tables(name).items():
+            rows = rows if only is None else rows.where(only)
+            parts.append(rows.withColumn("feed", F.lit(feed)) if feed else rows)
+        rows = union_all(parts)
+        if not isinstance(self._location, str):
+            rows = sync_schema(rows, StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        if name in self._cutoffs:
+            rows = rows.where(is_stamped_before("proctime", self._cutoffs[name]))
+        return rows
+
+    def _tables(self, name: str) -> dict[str | None, DataFrame]:
+        """The stored tables behind a source, by the feed that each one holds, if just one."""
+        if name not in self._opened:
+            apart = name == EVENTS and self._has(FEED_SOURCES["created"])
+            names = FEED_SOURCES if apart else {None: name}
+            tables = {feed: self._open(stored, name) for feed, stored in names.items()}
+            self._opened.setdefault(name, tables)
+        return self._opened[name]
+
+    def _has(self, name: str) -> bool:
+        if isinstance(self._location, str):
+            return exists(self.spark, source_path(self._location, name))
+        return name in self._location
+
+    def _open(self, name: str, declared_as: str) -> DataFrame:
+        if not isinstance(self._location, str):
+            self.spark.catalog.refreshTable(self._location[name])
+            return self.spark.table(self._location[name])
+        path = source_path(self._location, name)
+        entries = list_names(self.spark, path) if name in MASTERS else []
+        if deliveries := [entry for entry in entries if entry.startswith(DELIVERY_PREFIX)]:
+            path = f"{path}/{deliveries[-1]}"
+        return self.spark.read.schema(SOURCE_SCHEMAS[declared_as]).parquet(path)
+
+    def _files(self, names: Sequence[str]) -> dict[str, list[int]] | None:
+        """The size and time of every file behind the sources; None if they aren't plain files."""
+        if self._overrides.keys() & set(names):
+            return None
+        tables = [rows for name in names for rows in self._tables(name).values()]
+        try:
+            paths = [p for rows in tables for p in rows.select("_metadata.file_size").inputFiles()]
+        except AnalysisException:
+            return None
+        if not paths:
+            return {}
+        listing = self.spark.read.format("binaryFile").load(list(map(unquote, paths)))
+        files = listing.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+        return {path: [size, time] for path, size, time in files.collect()}
+
+
+def _extends(current: Mapping[str, Any], receipt: Mapping[str, Any]) -> bool:
+    same_files = all(current["files"].get(path) == file for path, file in receipt["files"].items())
+    return same_files and all(current["cutoffs"][n] >= at for n, at in receipt["cutoffs"].items())
+
+
+def read_source(spark: SparkSession, location: Location, name: str) -> DataFrame:
+    """Read one source with its declared schema."""
+    return Sources(spark, location).source(name)
+
+
+def next_deliveries(
+    spark: SparkSession, source_dir: str, names: Iterable[str]
+) -> dict[str, DataFrame]:
+    """The coming deliveries of some masters, which `masters_next` holds under a `master_name`."""
+    coming = spark.read.parquet(source_path(source_dir, "masters_next"))
+    return {
+        name: sync_schema(
+            coming.where(F.col("master_name") == name), StructType.fromDDL(SOURCE_SCHEMAS[name])
+        )
+        for name in names
+    }
 
 
 def stream_source(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
@@ -16,6 +189,13 @@ def stream_source(spark: SparkSession, landing_dir: str, name: str) -> DataFrame
     return reader.parquet(source_path(landing_dir, name), recursiveFileLookup=True)
 
 
+def stream_new_paths(spark: SparkSession, landing_dir: str, names: Iterable[str]) -> DataFrame:
+    """A stream with the `path` of each file that arrives for the sources; none is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    any_of_them = source_path(landing_dir, "{" + ",".join(names) + "}")
+    return reader.load(any_of_them, recursiveFileLookup=True).select("path")
+
+
 def source_path(source_dir: str, name: str) -> str:
     """Where a source lies in a folder of sources."""
     return f"{source_dir}/{name}.parquet"

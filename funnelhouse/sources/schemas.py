@@ -3,6 +3,18 @@
 FEEDS = ("created", "booked", "assigned", "updated", "offer_sent", "installed", "closed")
 CAMPAIGN_LISTS = ("calls", "dialer", "desks")
 
+EVENTS = "opportunity_events"
+# The tables that can stand in for `EVENTS`. Each may lack `feed` and the other feeds' columns.
+FEED_SOURCES = {feed: f"{feed}_events" for feed in FEEDS}
+
+# Sources that only gain rows, like the events.
+LEAD_SOURCES = ("inbound_calls", "outbound_calls", "dialer_contacts", "web_forms")
+CAMPAIGN_SOURCES = ("contact_profiles", "prospect_campaigns")
+
+# Sources that are delivered whole.
+LEAD_MASTERS = ("acd_master", "origin_master", "campaign_lists")
+MASTERS = (*LEAD_MASTERS, "call_agents")
+
 SOURCE_SCHEMAS = {
     # The seven lifecycle feeds in one table. Times are UTC.
     "opportunity_events": """

@@ -1,153 +1,231 @@
 """Parquet tables whose writes are all or nothing.
 
-Plain Parquet has no MERGE, and overwriting a folder in place would expose half-written data.
-Here every write goes to a new folder under `<table>/data` and counts only once an empty marker
-of the same name exists under `<table>/commits`. A stopped job therefore leaves the table as it
-was. Nothing is ever changed or removed, and a table has one writer at a time.
+Plain Parquet has no MERGE, and overwriting a folder in place would expose half-written data. Here
+every write goes to a new folder under `<table>/data`, and counts once the table's next version
+under `<table>/commits` lists it. A stopped job therefore leaves the table as it was, and of two
+writers that start from one version only the first succeeds. Nothing is ever changed or removed.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from funnelhouse.operators.merging import REMOVED, apply_changes, require_unique, sync_schema
-from funnelhouse.sources.filesystem import create_marker, list_names
-from funnelhouse.sources.scratch import materialize
+from funnelhouse.operators.merging import (
+    REMOVED,
+    newest_of_each_key,
+    require_unique,
+    sync_schema,
+    without_removals,
+)
+from funnelhouse.sources.filesystem import create_marker, exists, list_names, read_text, try_move
+from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
-_FULL, _CHANGES, _APPENDED = "full", "changes", "appended"
+# A folder is rewritten together with the later ones once they hold this share of its rows.
+_REWRITE_SHARE = 0.25
 
+Notes = Mapping[str, Any]
 
-class Commit(NamedTuple):
-    """One write. `batch` names the stream batch that made it, and is empty for other writes."""
 
-    number: str
-    kind: str
-    batch: str
-    attempt: str
+class ConflictingWriteError(RuntimeError):
+    """Another job, or a stream with another checkpoint, has written the table."""
 
-    @property
-    def name(self) -> str:
-        """The name of the write's folder and of its marker."""
-        return "-".join(self)
 
-    def is_of(self, batch_id: int | None) -> bool:
-        """Whether the given stream batch made this write."""
-        return batch_id is not None and self.batch == str(batch_id)
+class Batch(NamedTuple):
+    """A batch of a streaming query. A query with a new checkpoint is another `stream`."""
+
+    stream: str
+    number: int
+
+
+class Version(NamedTuple):
+    """A table's `folders`, oldest first, and the `notes` that its writers left for each other."""
+
+    number: int
+    folders: Sequence[str]
+    schema: Mapping[str, Any] | None
+    notes: Notes
 
 
 class _Table:
-    """The folders and markers that both kinds of table are made of."""
+    """The folders and versions that both kinds of table are made of.
+
+    Beyond `max_folders` the newest ones are merged, reaching back only as far as is worth it. So
+    a row is rewritten a few times in all, and small writes never cause a large one.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, max_folders: int = 8):
         self.spark = spark
         self.location = location
-        self._written: dict[Commit, DataFrame] = {}
-
-    def commits(self) -> list[Commit]:
-        """The completed writes, oldest first."""
-        names = list_names(self.spark, f"{self.location}/commits")
-        return [Commit(*name.split("-")) for name in names]
+        self.max_folders = max_folders
+        self._version = Version(0, [], None, {})
+
+    def version(self) -> Version:
+        """The newest version, or number 0. Numbers have no gaps, so a few probes find it."""
+        number, step = self._version.number, 1
+        while step:
+            is_there = exists(self.spark, self._marker(number + step))
+            number, step = (number + step, step * 2) if is_there else (number, step // 2)
+        if number != self._version.number:
+            self._version = Version(**json.loads(read_text(self.spark, self._marker(number))))
+        return self._version
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.commits())
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this stream batch has been written, so that a replay must not write it again."""
-        return batch_id is not None and any(commit.is_of(batch_id) for commit in self.commits())
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.location}/data/{commit.name}"
-
-    def _stage(
-        self, rows: DataFrame, kind: str, batch_id: int | None, partition_by: str | None = None
-    ) -> Commit:
-        batch = "" if batch_id is None else str(batch_id)
-        commit = Commit(f"{len(self.commits()):08d}", kind, batch, uuid.uuid4().hex)
-        rows.write.parquet(self._folder(commit), partitionBy=partition_by)
-        self._written[commit] = self.spark.read.schema(rows.schema).parquet(self._folder(commit))
-        return commit
-
-    def _rows_of(self, commit: Commit) -> DataFrame:
-        if commit not in self._written:
-            self._written[commit] = self.spark.read.parquet(self._folder(commit))
-        return self._written[commit]
-
-    def _publish(self, commit: Commit) -> None:
-        create_marker(self.spark, f"{self.location}/commits/{commit.name}")
-        if commit.kind != _CHANGES:
-            self._written = {commit: self._rows_of(commit)}
-
-    def _existing_commits(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
+        return self.version().number > 0
+
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this batch has been written, so that its replay must not be.
+
+        Raises `ConflictingWriteError` if the batch does not follow on from those in the table.
+        """
+        if batch is None or (noted := self.version().notes.get("batch")) is None:
+            return False
+        last = Batch(*noted)
+        if batch.stream != last.stream or batch.number < last.number:
+            raise ConflictingWriteError(f"{self.location} is at {last}, so it cannot take {batch}")
+        return batch == last
+
+    def rows_added_to(self, folders: Sequence[str]) -> DataFrame | None:
+        """At least the rows written since the table had these folders; None if that is all rows."""
+        version = self._existing_version()
+        if version.folders[0] not in folders:
+            return None
+        return self._read(version, [name for name in version.folders if name not in folders])
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded and abandoned writes, for a retention job to clear.
+
+        Call it while no load is running: a write under way looks like an abandoned one.
+        """
+        names = set(list_names(self.spark, f"{self.location}/data")) - set(self.version().folders)
+        return [self.path_of(name) for name in sorted(names)]
+
+    def path_of(self, folder: str) -> str:
+        """Where one of a version's folders lies."""
+        return f"{self.location}/data/{folder}"
+
+    def _marker(self, number: int) -> str:
+        return f"{self.location}/commits/{number:08d}.json"
+
+    def _existing_version(self) -> Version:
+        if not (version := self.version()).number:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return commits
+        return version
+
+    def _read(self, version: Version, folders: Sequence[str], *more: StructField) -> DataFrame:
+        schema = StructType([*StructType.fromJson(version.schema), *more])
+        if not folders:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.path_of, folders))
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self.path_of(folder), partitionBy=partition_by)
+        return folder
+
+    def _merged(self, version: Version, first: int) -> DataFrame:
+        """Rows that can take the place of the version's folders from `first` on."""
+        raise NotImplementedError
+
+    def _with_room(self, version: Version) -> Sequence[str]:
+        """The version's folders, made few enough for one more."""
+        if len(version.folders) <= self.max_folders:
+            return version.folders
+        sizes = [self._read(version, [folder]).count() for folder in version.folders]
+        first = len(sizes) - 2
+        while first and sum(sizes[first:]) >= _REWRITE_SHARE * sizes[first - 1]:
+            first -= 1
+        return [*version.folders[:first], self._write(self._merged(version, first))]
+
+    def _publish(self, base: Version, folders: list[str], schema: StructType, notes: Notes) -> None:
+        version = Version(base.number + 1, folders, schema.jsonValue(), notes)
+        try:
+            create_marker(self.spark, self._marker(version.number), json.dumps(version._asdict()))
+        except FileExistsError as error:
+            raise ConflictingWriteError(f"{self.location} was written by another job") from error
 
 
 class AppendTable(_Table):
-    """A table that only gains rows."""
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add the rows, once per `batch_id`, and return them as stored."""
-        for commit in self.commits():
-            if commit.is_of(batch_id):
-                return self._rows_of(commit)
-        commit = self._stage(rows, _APPENDED, batch_id)
-        self._publish(commit)
-        return self._rows_of(commit)
-
-    def read(self, without_batch: int | None = None) -> DataFrame:
-        """All rows appended so far, optionally except those of one stream batch."""
-        commits = self._existing_commits()
-        newest = self._rows_of(commits[-1])
-        folders = [self._folder(commit) for commit in commits if not commit.is_of(without_batch)]
-        if not folders:
-            return newest.limit(0)
-        return self.spark.read.schema(newest.schema).parquet(*folders)
+    """A table that only gains rows. `tidy` may condense or sort those of folders being merged."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, location)
+        self.tidy = tidy
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        start_over: bool = False,
+        notes: Notes | None = None,
+    ) -> DataFrame:
+        """Add the rows, once per `batch`, and return them as stored.
+
+        With `start_over` they replace all earlier ones.
+        """
+        if not self.has_batch(batch):
+            base = self.version()
+            folders = [*([] if start_over else self._with_room(base)), self._write(rows)]
+            self._publish(base, folders, rows.schema, _next_notes(base, notes, batch, start_over))
+        return self._read(self.version(), self.version().folders[-1:])
+
+    def read(self, without_batch: Batch | None = None) -> DataFrame:
+        """All rows appended so far, optionally except those of the newest batch."""
+        version = self._existing_version()
+        return self._read(version, version.folders[: -1 if self.has_batch(without_batch) else None])
+
+    def _merged(self, version: Version, first: int) -> DataFrame:
+        return self.tidy(self._read(version, version.folders[first:]))
 
 
 class KeyedTable(_Table):
     """A table with one row per key, kept current by merges.
 
     A merge writes only the changed rows, so its cost follows the size of the change and not of
-    the table. Readers lay those change sets over the last full copy. A new full copy is written
-    when the columns change, or when `max_change_sets` have piled up.
+    the table. Readers lay those change sets over the first folder.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_change_sets: int = 8
+        self, spark: SparkSession, location: str, keys: Sequence[str], max_folders: int = 8
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_folders)
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes don't affect the returned frame."""
-        full, *change_sets = map(self._rows_of, self._live_commits())
-        return apply_changes(full, change_sets, self.keys)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table as of a version, or of now; later writes don't affect the returned frame."""
+        return self._merged(version or self._existing_version(), 0)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table, or no rows of the given schema before its first write."""
-        if self.exists():
-            return self.read()
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.read() if self.exists() else _no_rows(self.spark, schema)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole table, optionally with one folder per value of a column."""
-        self._publish(self._stage(rows, _FULL, None, partition_by))
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, base: Version | None = None
+    ) -> None:
+        """Make `rows` the whole table, optionally with one folder per value of a column.
+
+        Rows that were derived from a version of the table name it as their `base`.
+        """
+        notes, base = (base.notes, base) if base else ({}, self.version())
+        self._publish(base, [self._write(rows, partition_by)], rows.schema, notes)
 
     def merge(
         self,
         rows: DataFrame,
-        batch_id: int | None = None,
+        batch: Batch | None = None,
         check_keys: bool = True,
         start_over: bool = False,
+        notes: Notes | None = None,
     ) -> None:
         """Replace the stored row of each key in every column, or insert it.
 
@@ -155,50 +233,56 @@ class KeyedTable(_Table):
         `rows`: new ones are null in untouched rows and missing ones disappear. A row whose optional
         `REMOVED` column is true deletes its key. Rows with a null key are always inserted.
 
-        Raises `DuplicateKeyError`, before anything enters the table, if a key is repeated.
+        Raises `DuplicateKeyError`, before any file enters the table, if a key is repeated.
         Callers whose rows come straight from a grouping by the key may skip that check.
         """
-        if self.has_batch(batch_id):
+        if self.has_batch(batch):
             return
-        if start_over or not self.exists():
-            commit = self._stage(_without_removals(rows), _FULL, batch_id)
-            staged = self._rows_of(commit)
-        elif self._accepts_change_set(rows):
-            commit = self._stage(rows, _CHANGES, batch_id)
-            staged = self._rows_of(commit)
-        else:
-            commit, staged = None, materialize(rows)
-        if check_keys:
-            require_unique(staged, self.keys)
-        self._publish(commit or self._stage_full_copy(staged, batch_id))
+        base, schema = self.version(), rows.drop(REMOVED).schema
+        if start_over := start_over or not base.number:
+            rows = without_removals(rows)
+        with scratch_scope():
+            draft = f"{scratch_dir(self.spark)}/rows"
+            rows.write.parquet(draft)
+            rows = self.spark.read.schema(rows.schema).parquet(draft)
+            if check_keys:
+                require_unique(rows, self.keys)
+            if start_over:
+                folders = [self._take_in(draft, rows)]
+            elif schema.simpleString() != StructType.fromJson(base.schema).simpleString():
+                layers = [sync_schema(self.read(base), schema), rows]
+                folders = [self._write(without_removals(newest_of_each_key(layers, self.keys)))]
+            elif not rows.isEmpty():
+                folders = [*self._with_room(base), self._take_in(draft, rows)]
+            elif _next_notes(base, notes) != base.notes:
+                folders = list(base.folders)
+            else:
+                return
+        self._publish(base, folders, schema, _next_notes(base, notes, batch, start_over))
 
     def compact(self) -> None:
-        """Write a new full copy now, which spares later readers the join with the change sets."""
-        self.replace(self.read())
+        """Bring the table into one folder, which spares readers the join with the change sets."""
+        if len((version := self.version()).folders) > 1:
+            self.replace(self.read(version), base=version)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and abandoned writes, for a retention job to clear.
-
-        Call it while no load is running: a write under way looks like an abandoned one.
-        """
-        live = {commit.name for commit in self._live_commits()} if self.exists() else set()
-        names = list_names(self.spark, f"{self.location}/data")
-        return [f"{self.location}/data/{name}" for name in names if name not in live]
+    def _take_in(self, draft: str, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        return folder if try_move(self.spark, draft, self.path_of(folder)) else self._write(rows)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._existing_commits()
-        last_full = max(at for at, commit in enumerate(commits) if commit.kind == _FULL)
-        return commits[last_full:]
+    def _merged(self, version: Version, first: int) -> DataFrame:
+        removal = [StructField(REMOVED, BooleanType())] if len(version.folders) > 1 else []
+        layers = [self._read(version, [folder], *removal) for folder in version.folders[first:]]
+        newest = newest_of_each_key(layers, self.keys)
+        return newest if first else without_removals(newest)
 
-    def _accepts_change_set(self, rows: DataFrame) -> bool:
-        full, *change_sets = self._live_commits()
-        same_columns = self._rows_of(full).dtypes == rows.drop(REMOVED).dtypes
-        return same_columns and len(change_sets) < self.max_change_sets
 
-    def _stage_full_copy(self, changes: DataFrame, batch_id: int | None) -> Commit:
-        stored = sync_schema(self.read(), changes.drop(REMOVED).schema)
-        return self._stage(apply_changes(stored, [changes], self.keys), _FULL, batch_id)
+def _next_notes(
+    base: Version, notes: Notes | None, batch: Batch | None = None, start_over: bool = False
+) -> Notes:
+    kept = {} if start_over else base.notes
+    return {**kept, **(notes or {}), **({"batch": batch} if batch else {})}
 
 
-def _without_removals(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)

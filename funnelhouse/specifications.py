@@ -4,7 +4,8 @@ Each lies in the `sql` folder beside its query's code. They are written to be ob
 not fast: they sort whole groups and form all pairs where the Spark jobs may not.
 
 A statement can read another by its file name. Reading `<name>_before_<yyyymmdd>` gives that
-statement's result over only the events loaded before the date.
+statement's result over only the events loaded before the date. The endings `_with_next_masters` and
+`_with_leads_before_<yyyymmdd>` change the masters, or the leads and profiles, in the same way.
 """
 
 import re
@@ -12,8 +13,10 @@ from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
+from funnelhouse.sources.schemas import CAMPAIGN_SOURCES, LEAD_SOURCES, MASTERS, SOURCE_SCHEMAS
+
 _READ_TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-_AT_CUTOFF = re.compile(r"(\w+)_before_(\d{8})")
+_VARIANT = re.compile(r"(\w+?)_(before|with_leads_before|with_next_masters)_?(\d{8})?")
 
 
 @cache
@@ -32,6 +35,20 @@ def specification(name: str) -> str:
     return _assemble(name, _statements())
 
 
+def _changed_inputs(variant: str, day: str | None) -> dict[str, str]:
+    """The statements that stand in for some inputs of a variant."""
+    cutoff = f"strptime('{day}', '%Y%m%d')"
+    if variant == "before":
+        events = _statements()["typed_events"]
+        return {"typed_events": f"SELECT * FROM ({events}) WHERE loaded_at < {cutoff}"}
+    if variant == "with_leads_before":
+        stamp = "try_strptime(regexp_extract(proctime, '^[0-9]{14}'), '%Y%m%d%H%M%S')"
+        names = (*LEAD_SOURCES, *CAMPAIGN_SOURCES)
+        return {name: f"SELECT * FROM main.{name} WHERE {stamp} < {cutoff}" for name in names}
+    columns = {name: re.sub(r"(\w) \w+", r"\1", SOURCE_SCHEMAS[name]) for name in MASTERS}
+    return {n: f"SELECT {columns[n]} FROM masters_next WHERE master_name = '{n}'" for n in MASTERS}
+
+
 def _assemble(name: str, statements: Mapping[str, str]) -> str:
     steps: dict[str, str] = {}
 
@@ -42,12 +59,9 @@ def _assemble(name: str, statements: Mapping[str, str]) -> str:
             for needed in _READ_TABLE.findall(statements[table]):
                 add(needed)
             steps[table] = statements[table]
-        elif cutoff := _AT_CUTOFF.fullmatch(table):
-            earlier_events = (
-                f"SELECT * FROM ({statements['typed_events']}) "
-                f"WHERE loaded_at < strptime('{cutoff[2]}', '%Y%m%d')"
-            )
-            steps[table] = _assemble(cutoff[1], {**statements, "typed_events": earlier_events})
+        elif variant := _VARIANT.fullmatch(table):
+            inputs = _changed_inputs(variant[2], variant[3])
+            steps[table] = _assemble(variant[1], {**statements, **inputs})
 
     if name not in statements:
         raise KeyError(name)

@@ -1,16 +1,18 @@
 """Alerts on booked visits that nobody was assigned to in time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.functions.times import interval
+from funnelhouse.functions.times import clock_time, interval
 from funnelhouse.models.events import parse_events
 from funnelhouse.models.histories import IS_PLACED
-from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.joins import join_skewed, thin_out
 from funnelhouse.operators.merging import REMOVED
 from funnelhouse.sources.scratch import materialize
-from funnelhouse.sources.tables import AppendTable, KeyedTable
+from funnelhouse.sources.tables import AppendTable, Batch, KeyedTable
 from funnelhouse.streaming.replay import replay
 from funnelhouse.streaming.sinks import for_each_batch
 
@@ -29,33 +31,42 @@ def watch_assignments(raw_events: DataFrame, output_dir: str) -> DataStreamWrite
 
     The clock is the latest event time seen in any feed. An unassigned visit waits in a table of
     its own until the clock passes its deadline. An assignment that was in time but arrives late
-    withdraws the alert.
+    withdraws the alert. Of the past, only the clock, first bookings and assignments are kept.
     """
     spark = raw_events.sparkSession
-    history = AppendTable(spark, f"{output_dir}/event_times")
+    history = AppendTable(spark, f"{output_dir}/visit_times", _visit_times)
     waiting = KeyedTable(spark, f"{output_dir}/waiting_visits", ["id_prospect"])
     alerts = alerts_table(spark, output_dir)
 
-    def reassess(batch: DataFrame, batch_id: int) -> None:
-        touched = _bookings_and_assignments(history.append(batch, batch_id))
-        touched = touched.select("id_prospect").distinct()
-        events = history.read()
-        visits = visit_deadlines(join_skewed(events, touched, ["id_prospect"], "semi"))
+    def reassess(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(rows)
+        before = history.version().notes.get("clock", datetime.min.isoformat())
+        newest = arrived.agg(F.max("event_datetime")).first()[0] or datetime.min
+        clock = max(datetime.fromisoformat(before), newest)
+        news = history.append(_visit_times(arrived), batch, notes={"clock": clock.isoformat()})
+
+        touched = news.select("id_prospect").distinct()
+        visits = visit_deadlines(thin_out(history.read(), touched)).join(touched, "id_prospect")
         if waiting.exists():
             visits = visits.unionByName(waiting.read().join(touched, "id_prospect", "anti"))
-        clock = events.agg(F.max("event_datetime")).scalar()
-        visits = materialize(visits.withColumn("due", F.col("deadline") < clock))
+        visits = materialize(visits.withColumn("due", F.col("deadline") < clock_time(clock)))
 
         withdrawn = F.expr(f"NOT (due AND {_NOT_ASSIGNED_IN_TIME})")
-        alerts.merge(visits.withColumn(REMOVED, withdrawn).drop("due"), batch_id, check_keys=False)
+        alerts.merge(visits.withColumn(REMOVED, withdrawn).drop("due"), batch, check_keys=False)
         waiting.replace(visits.where(f"NOT due AND {_NOT_ASSIGNED_IN_TIME}").drop("due"))
 
     times = parse_events(raw_events).select("id_prospect", "feed", "event_datetime")
     return for_each_batch(times.where(IS_PLACED), output_dir, reassess)
 
 
-def _bookings_and_assignments(events: DataFrame) -> DataFrame:
-    return events.where("feed IN ('booked', 'assigned')")
+def _visit_times(events: DataFrame) -> DataFrame:
+    """Each prospect's first booking, and the distinct times of its assignments."""
+    return (
+        events.where("feed IN ('booked', 'assigned')")
+        .groupBy("id_prospect", "feed", F.expr("if(feed = 'assigned', event_datetime, NULL)"))
+        .agg(F.min("event_datetime").alias("event_datetime"))
+        .select("id_prospect", "feed", "event_datetime")
+    )
 
 
 def visit_deadlines(events: DataFrame) -> DataFrame:
@@ -70,7 +81,7 @@ def visit_deadlines(events: DataFrame) -> DataFrame:
         "min(event_datetime) FILTER (WHERE feed = 'assigned' AND event_datetime >= booked_at)"
     )
     return (
-        join_skewed(_bookings_and_assignments(events), bookings, ["id_prospect"])
+        join_skewed(events, bookings, ["id_prospect"])
         .groupBy("id_prospect", "booked_at", "deadline")
         .agg(first_assignment.alias("assigned_at"))
     )

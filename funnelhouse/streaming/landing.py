@@ -9,7 +9,7 @@ from funnelhouse.models.events import parse_events
 from funnelhouse.operators.merging import union_all
 from funnelhouse.plans.ingestion import INGESTED_COLUMNS
 from funnelhouse.sources.scratch import materialize
-from funnelhouse.sources.tables import AppendTable, KeyedTable
+from funnelhouse.sources.tables import AppendTable, Batch, KeyedTable
 from funnelhouse.streaming.replay import ONE_RESTART, replay
 from funnelhouse.streaming.sinks import for_each_batch, publish_updates
 
@@ -36,10 +36,10 @@ def land_events(raw_events: DataFrame, output_dir: str) -> DataStreamWriter:
         .dropDuplicates(["event_id"])
     )
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        accepted.append(arrived.where("raw IS NULL").drop("raw"), batch_id)
-        quarantine.append(arrived.where("raw IS NOT NULL"), batch_id)
+    def route(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(rows)
+        accepted.append(arrived.where("raw IS NULL").drop("raw"), batch)
+        quarantine.append(arrived.where("raw IS NOT NULL"), batch)
 
     return for_each_batch(events, output_dir, route)
 

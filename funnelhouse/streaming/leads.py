@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelhouse.functions.parsing import parse_id
 from funnelhouse.models.attribution import earliest_lead_time
 from funnelhouse.models.call_center import CallCenter
-from funnelhouse.models.contacts import HAS_CONTACT_CODE, inbound_contacts
+from funnelhouse.models.contacts import HAS_CONTACT_CODE, as_contacts
 from funnelhouse.models.events import parse_events
 from funnelhouse.models.leads import LEAD_COLUMNS
-from funnelhouse.operators.joins import join_skewed
+from funnelhouse.operators.joins import join_many_to_many, thin_out
 from funnelhouse.operators.projections import with_columns_once
-from funnelhouse.sources.tables import AppendTable
+from funnelhouse.session import run_together
+from funnelhouse.sources.scratch import materialize
+from funnelhouse.sources.tables import AppendTable, Batch
 from funnelhouse.streaming.replay import ONE_RESTART, replay
-from funnelhouse.streaming.sinks import append_batch, for_each_batch, resumable_writer
+from funnelhouse.streaming.sinks import for_each_batch, resumable_writer
 
 LEADS_TABLE = "inbound_leads"
 MATCHES_TABLE = "lead_matches"
@@ -24,16 +26,17 @@ MATCHES_TABLE = "lead_matches"
 _MATCH_COLUMNS = "event_id dh_campaign_entry id_prospect id_easy_code dh_prospect_creation".split()
 
 
-def enrich_inbound(calls: DataFrame, output_dir: str, call_center: CallCenter) -> DataStreamWriter:
+def enrich_inbound(calls: DataFrame, output_dir: str, source_dir: str) -> DataStreamWriter:
     """Append inbound calls as leads, by the master rows valid on the day of each call."""
-    leads = call_center.enrich(inbound_contacts(calls)).select(*LEAD_COLUMNS)
+    call_center = CallCenter(calls.sparkSession, source_dir)
+    leads = call_center.enrich(as_contacts(calls, "inbound_calls")).select(*LEAD_COLUMNS)
     writer = resumable_writer(leads, output_dir)
     return writer.format("parquet").option("path", f"{output_dir}/{LEADS_TABLE}")
 
 
 def stream_lead_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the inbound calls through `enrich_inbound`, and return the stored leads."""
-    job = partial(enrich_inbound, call_center=CallCenter(spark, source_dir))
+    job = partial(enrich_inbound, source_dir=source_dir)
     output_dir = replay(spark, source_dir, ["inbound_calls"], job, ONE_RESTART)
     return spark.read.parquet(f"{output_dir}/{LEADS_TABLE}")
 
@@ -42,31 +45,45 @@ def match_calls(raw_events: DataFrame, calls: DataFrame, output_dir: str) -> Dat
     """Append each pair of a created event and a call of its code at most 100 days older, once.
 
     Later calls match without limit, so neither side can ever be forgotten. A stream-stream join
-    would hold all calls of a hot code in one state partition. Here both sides are kept in a
-    table instead, and each batch's news is joined with it by a join that can split hot codes.
+    would hold all calls of a hot code in one state partition. Here each side is kept in a table
+    of its own, sorted by code, and a batch's news meets the other side in a join that spreads them.
     """
     spark = raw_events.sparkSession
     creations = with_columns_once(
         parse_events(raw_events).where("feed = 'created'"), id_easy_code=parse_id("id_easy_code")
     ).select("event_id", "id_prospect", "dh_prospect_creation", "id_easy_code")
-    call_times = inbound_contacts(calls).select("id_easy_code", "dh_campaign_entry")
+    call_times = as_contacts(calls, "inbound_calls").select("id_easy_code", "dh_campaign_entry")
     both_sides = creations.dropna().unionByName(call_times.dropna(), allowMissingColumns=True)
-    history = AppendTable(spark, f"{output_dir}/match_history")
+    known_creations = AppendTable(spark, f"{output_dir}/known_creations", _by_code)
+    known_calls = AppendTable(spark, f"{output_dir}/known_calls", _by_code)
     matches = AppendTable(spark, f"{output_dir}/{MATCHES_TABLE}")
 
-    def match_news(batch: DataFrame, batch_id: int) -> None:
-        news = append_batch(history, batch, batch_id)
-        earlier = history.read(without_batch=batch_id)
-        matches.append(_pairs(news, history.read()).union(_pairs(earlier, news)), batch_id)
+    def match_news(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(rows)
+        created = _by_code(arrived.where("event_id IS NOT NULL").drop("dh_campaign_entry"))
+        called = _by_code(arrived.where("event_id IS NULL").select(*call_times.columns))
+        created, called = known_creations.append(created, batch), known_calls.append(called, batch)
+        with_new_creation, with_new_call = run_together(
+            spark,
+            lambda: _pairs(created, known_calls.read()),
+            lambda: _pairs(called, known_creations.read(without_batch=batch)),
+        )
+        matches.append(with_new_creation.union(with_new_call), batch)
 
     return for_each_batch(both_sides.where(HAS_CONTACT_CODE).distinct(), output_dir, match_news)
 
 
-def _pairs(creations_from: DataFrame, calls_from: DataFrame) -> DataFrame:
-    creations = creations_from.where("event_id IS NOT NULL").drop("dh_campaign_entry")
-    calls = calls_from.where("event_id IS NULL").select("id_easy_code", "dh_campaign_entry")
+def _by_code(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("id_easy_code")
+
+
+def _pairs(news: DataFrame, other_side: DataFrame) -> DataFrame:
+    """The matches of new rows. The range of their codes lets the scan skip the others' files."""
+    codes = news.select("id_easy_code")
+    lowest, highest = codes.agg(F.min("id_easy_code"), F.max("id_easy_code")).first()
+    in_range = other_side.where(F.col("id_easy_code").between(lowest, highest))
     return (
-        join_skewed(calls, creations, ["id_easy_code"])
+        join_many_to_many(news, materialize(thin_out(in_range, codes.distinct())), codes.columns)
         .where(F.col("dh_campaign_entry") >= earliest_lead_time())
         .select(*_MATCH_COLUMNS)
     )

@@ -1,5 +1,6 @@
 """Keeping each prospect's status, cost centre and fact row current from streamed events."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.call_center import CallCenter
-from funnelhouse.models.cost_centers import last_updates, ownership_updates
-from funnelhouse.models.events import STATUS_OF_FEED, parse_events
+from funnelhouse.models.consolidation import Needs
+from funnelhouse.models.contacts import as_contacts
+from funnelhouse.models.cost_centers import decisive_updates, last_updates, ownership_updates
+from funnelhouse.models.events import DELIVERY_COLUMNS, STATUS_OF_FEED, parse_events
 from funnelhouse.models.histories import first_times, status_of_rank, status_rank
-from funnelhouse.models.staging import Staging
-from funnelhouse.plans.facts import FACT_KEY, VISIT_CRITERIA_FACT, Fact, with_load_metadata
-from funnelhouse.sources.tables import AppendTable, KeyedTable
-from funnelhouse.streaming.replay import ONE_RESTART, replay
+from funnelhouse.models.stored import StoredModels
+from funnelhouse.operators.joins import thin_out
+from funnelhouse.operators.merging import union_all
+from funnelhouse.plans.facts import FACT_KEY, VISIT_CRITERIA_FACT, Fact
+from funnelhouse.plans.repair import exact_at, merge_changes
+from funnelhouse.sources.readers import (
+    next_deliveries,
+    read_source,
+    stream_new_paths,
+    stream_source,
+)
+from funnelhouse.sources.schemas import CAMPAIGN_SOURCES, EVENTS, LEAD_MASTERS, LEAD_SOURCES
+from funnelhouse.sources.scratch import materialize, scratch_dir, scratch_scope
+from funnelhouse.sources.tables import Batch, KeyedTable
+from funnelhouse.streaming.replay import ONE_RESTART, Landing, deliveries_by_load_time, replay
 from funnelhouse.streaming.sinks import for_each_batch, publish_updates
 
 STATUS_TABLE = "lifecycle_status"
@@ -62,13 +76,12 @@ def track_cost_center(raw_events: DataFrame, output_dir: str) -> DataStreamWrite
     """
     table = prospect_table(raw_events.sparkSession, output_dir, UPDATES_TABLE)
 
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
-        updates = batch
+    def fold_in(rows: DataFrame, batch: Batch) -> None:
+        updates = materialize(rows)
         if table.exists():
-            touched = table.read().join(batch.select("id_prospect").distinct(), "id_prospect")
-            kept = touched.selectExpr("id_prospect", "inline(array_compact(array(updated, prior)))")
-            updates = kept.select(*batch.columns).unionByName(batch)
-        table.merge(last_updates(updates), batch_id, check_keys=False)
+            touched = thin_out(table.read(), updates.select("id_prospect").distinct())
+            updates = decisive_updates(touched).unionByName(updates)
+        table.merge(last_updates(updates), batch, check_keys=False)
 
     return for_each_batch(ownership_updates(parse_events(raw_events)), output_dir, fold_in)
 
@@ -89,34 +102,72 @@ def stream_cost_center(spark: SparkSession, source_dir: str) -> DataFrame:
 def maintain_fact(
     raw_events: DataFrame,
     output_dir: str,
-    call_center: CallCenter,
+    source_dir: str,
     fact: Fact = VISIT_CRITERIA_FACT,
+    raw_leads: Mapping[str, DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """Keep a fact equal to a full rebuild from the events received so far.
+    """Keep a fact equal to a full rebuild from all that has been delivered so far.
 
-    Each batch joins the stored event history, and the prospects that it can affect are rebuilt
-    from there and merged. Leads and campaign records are prepared once, as they are at the start.
+    Each batch is folded into the stored models, together with the new files and changed masters in
+    `source_dir`, and the fact's rows that differ are merged. Any new file there starts a batch, so
+    no event is needed for it. `raw_leads` may give all four lead sources of that folder as streams.
     """
-    spark = raw_events.sparkSession
-    history = AppendTable(spark, f"{output_dir}/event_history")
+    spark, needs = raw_events.sparkSession, Needs.of(fact.columns)
+    models = StoredModels(spark, f"{output_dir}/models")
     table = prospect_table(spark, output_dir, fact.name)
-    for prepare in call_center.preparations(fact.columns):
-        prepare()
+    streams = {"events": parse_events(raw_events).drop(*DELIVERY_COLUMNS)}
+    if raw_leads:
+        streams["contacts"] = union_all(as_contacts(raw_leads[n], n) for n in LEAD_SOURCES)
+    inputs = [rows.select(F.struct("*").alias(kind)) for kind, rows in streams.items()]
+    if needs.masters:
+        watched = [*needs.masters, *CAMPAIGN_SOURCES, *(() if raw_leads else LEAD_SOURCES)]
+        inputs.append(stream_new_paths(spark, source_dir, watched))
 
-    def rebuild_affected(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch, batch_id)
-        staging = Staging(history.read(), call_center)
-        if table.exists():
-            staging = staging.affected_by(arrived)
-        table.merge(with_load_metadata(staging.record(fact.columns)), batch_id)
+    def take_in(rows: DataFrame, _batch: Batch) -> None:
+        arrived = materialize(rows)
+        news = {kind: arrived.dropna(subset=kind).select(f"{kind}.*") for kind in streams}
+        call_center = CallCenter(spark, source_dir)
+        models.catch_up(call_center, fact.columns, **news)
+        if changes := models.changes(call_center, fact.columns, exact_at(fact, table)):
+            merge_changes(fact, table, changes)
 
-    events = parse_events(raw_events).drop("bad_json", "proctime", "loaded_at")
-    return for_each_batch(events, output_dir, rebuild_affected)
+    return for_each_batch(union_all(inputs), output_dir, take_in)
 
 
 def stream_visit_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the events through `maintain_fact`, and return the visit-criteria fact."""
-    job = partial(maintain_fact, call_center=CallCenter(spark, source_dir))
-    output_dir = replay(spark, source_dir, ["opportunity_events"], job, ONE_RESTART)
+    job = partial(maintain_fact, source_dir=source_dir)
+    return _criteria_fact(spark, replay(spark, source_dir, [EVENTS], job, ONE_RESTART))
+
+
+def stream_fact_live_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliver masters, events and leads to a running `maintain_fact`, and return its fact.
+
+    After the sources' earlier rows come the masters' next delivery, then the remaining events, and
+    last the remaining leads. The job is never restarted.
+    """
+    streamed, output_dir = [EVENTS, *LEAD_SOURCES], scratch_dir(spark)
+    earlier, later = deliveries_by_load_time(spark, source_dir, streamed, ONE_RESTART)
+    deliveries = [
+        {**earlier, **{name: read_source(spark, source_dir, name) for name in LEAD_MASTERS}},
+        next_deliveries(spark, source_dir, LEAD_MASTERS),
+        {EVENTS: later[EVENTS]},
+        {name: later[name] for name in LEAD_SOURCES},
+    ]
+    with scratch_scope():
+        landing = Landing(spark, deliveries)
+        next(steps := landing.deliver())
+        raw = {name: stream_source(spark, landing.folder, name) for name in streamed}
+        query = maintain_fact(raw[EVENTS], output_dir, landing.folder, raw_leads=raw).start()
+        try:
+            query.processAllAvailable()
+            for _ in steps:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return _criteria_fact(spark, output_dir)
+
+
+def _criteria_fact(spark: SparkSession, output_dir: str) -> DataFrame:
     stored = prospect_table(spark, output_dir, VISIT_CRITERIA_FACT.name).read()
     return stored.selectExpr(*VISIT_CRITERIA_FACT.columns)

@@ -1,23 +1,26 @@
 """Running a streaming job over stored sources, in the order in which they were once loaded."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.functions.parsing import is_stamped_before
 from funnelhouse.session import run_together
-from funnelhouse.sources.filesystem import move_into
-from funnelhouse.sources.readers import read_source, source_path, stream_source
+from funnelhouse.sources.filesystem import try_move
+from funnelhouse.sources.readers import DELIVERY_PREFIX, read_source, source_path, stream_source
 from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # Default load times at which a replay stops its job and starts it again.
 ONE_RESTART = (datetime(2024, 10, 1),)
 TWO_RESTARTS = (datetime(2024, 1, 1), *ONE_RESTART)
 
+# Rows that arrive together, by source.
+Delivery = Mapping[str, DataFrame]
+
 
 def replay(
     spark: SparkSession,
@@ -32,24 +35,49 @@ def replay(
     last one with all the rest. The job works off each delivery and then stops.
     """
     output_dir = scratch_dir(spark)
-    deliveries = range(len(restarts) + 1)
     with scratch_scope():
-        packed_dir, landing_dir = scratch_dir(spark), scratch_dir(spark)
-
-        def pack(name: str, delivery: int) -> None:
-            rows = read_source(spark, source_dir, name).where(_delivery_of(restarts) == delivery)
-            rows.write.parquet(f"{packed_dir}/{name}/{delivery}")
-
-        run_together(spark, *(partial(pack, name, n) for name in names for n in deliveries))
-        for delivery in deliveries:
-            for name in names:
-                move_into(spark, f"{packed_dir}/{name}/{delivery}", source_path(landing_dir, name))
-            streams = (stream_source(spark, landing_dir, name) for name in names)
+        landing = Landing(spark, deliveries_by_load_time(spark, source_dir, names, restarts))
+        for _ in landing.deliver():
+            streams = (stream_source(spark, landing.folder, name) for name in names)
             job(*streams, output_dir).trigger(availableNow=True).start().awaitTermination()
     return output_dir
 
 
-def _delivery_of(restarts: Sequence[datetime]) -> Column:
-    """The number of a row's delivery. Rows without a load time come with the last one."""
-    before = (F.when(is_stamped_before("proctime", time), n) for n, time in enumerate(restarts))
-    return F.coalesce(*before, F.lit(len(restarts)))
+def deliveries_by_load_time(
+    spark: SparkSession, source_dir: str, names: Sequence[str], times: Sequence[datetime]
+) -> list[Delivery]:
+    """The sources' rows loaded before each of the times, and last the rest, stamped or not."""
+    before = (F.when(is_stamped_before("proctime", time), n) for n, time in enumerate(times))
+    number = F.coalesce(*before, F.lit(len(times)))
+    sources = {name: read_source(spark, source_dir, name) for name in names}
+    return [
+        {name: rows.where(number == n) for name, rows in sources.items()}
+        for n in range(len(times) + 1)
+    ]
+
+
+class Landing:
+    """A scratch `folder` of sources, in which deliveries written beforehand appear one by one."""
+
+    def __init__(self, spark: SparkSession, deliveries: Sequence[Delivery]):
+        self._spark, self._deliveries = spark, deliveries
+        self._waiting, self.folder = scratch_dir(spark), scratch_dir(spark)
+        writes = (
+            partial(rows.write.parquet, self._path(self._waiting, name, number))
+            for number, delivery in enumerate(deliveries)
+            for name, rows in delivery.items()
+        )
+        run_together(spark, *writes)
+
+    def deliver(self) -> Iterator[None]:
+        """Make the next delivery at each step."""
+        for number, delivery in enumerate(self._deliveries):
+            for name in delivery:
+                paths = (self._path(top, name, number) for top in (self._waiting, self.folder))
+                if not try_move(self._spark, *paths):
+                    raise OSError(f"could not deliver {name} to {self.folder}")
+            yield
+
+    @staticmethod
+    def _path(folder: str, name: str, number: int) -> str:
+        return f"{source_path(folder, name)}/{DELIVERY_PREFIX}{number:04d}"

@@ -9,7 +9,7 @@ from funnelhouse.models.contacts import ABANDONED_CAMPAIGN, HAS_CONTACT_CODE
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.merging import REMOVED
 from funnelhouse.operators.spans import merge_spans
-from funnelhouse.sources.tables import KeyedTable
+from funnelhouse.sources.tables import Batch, KeyedTable
 from funnelhouse.streaming.replay import replay
 from funnelhouse.streaming.sinks import for_each_batch
 
@@ -41,17 +41,17 @@ def track_sessions(dialer_rows: DataFrame, output_dir: str) -> DataStreamWriter:
         quiet = interval(minutes=QUIET_MINUTES)
         return merge_spans(spans, "id_easy_code", quiet, ["contacts", "abandoned"])
 
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
+    def fold_in(arrived: DataFrame, batch: Batch) -> None:
         if table.exists():
-            nearby = _within_reach(table.read(), batch)
+            nearby = _within_reach(table.read(), arrived)
             changes = (
-                sessions_of(nearby.unionByName(batch))
+                sessions_of(nearby.unionByName(arrived))
                 .join(nearby.select(*table.keys), table.keys, "full")
                 .withColumn(REMOVED, F.isnull("end"))
             )
         else:
-            changes = sessions_of(batch)
-        table.merge(changes, batch_id, check_keys=False)
+            changes = sessions_of(arrived)
+        table.merge(changes, batch, check_keys=False)
 
     return for_each_batch(instants, output_dir, fold_in)
 

@@ -1,45 +1,46 @@
 """How the streaming jobs write."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from funnelhouse.session import STATE_STORE_DEFAULTS
+from funnelhouse.sources.filesystem import read_text
 from funnelhouse.sources.scratch import scratch_scope
-from funnelhouse.sources.tables import AppendTable, KeyedTable
+from funnelhouse.sources.tables import Batch, KeyedTable
 
 
 def resumable_writer(stream: DataFrame, output_dir: str) -> DataStreamWriter:
-    """A writer that keeps its progress and state beside its output."""
+    """A writer that keeps its progress and state beside its output.
+
+    A session that has not chosen a state store is given the one that keeps state on disk.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_STORE_DEFAULTS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
 
 
 def for_each_batch(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, Batch], None]
 ) -> DataStreamWriter:
-    """Hand every batch and its id to `handle`, which must tolerate seeing the last one again."""
+    """Hand the rows of every batch to `handle`, which must tolerate seeing the last one again."""
 
-    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+    def handle_and_tidy_up(rows: DataFrame, number: int) -> None:
+        query = json.loads(read_text(stream.sparkSession, f"{output_dir}/checkpoint/metadata"))
         with scratch_scope():
-            handle(batch, batch_id)
+            handle(rows, Batch(query["id"], number))
 
     return resumable_writer(stream, output_dir).foreachBatch(handle_and_tidy_up)
 
 
-def append_batch(table: AppendTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append the batch of a stateful stream once, and return its rows as stored.
-
-    A replayed batch isn't written again, but must still be computed to restore the state.
-    """
-    if table.has_batch(batch_id):
-        batch.write.format("noop").mode("append").save()
-    return table.append(batch, batch_id)
-
-
 def publish_updates(aggregate: DataFrame, output_dir: str, table: KeyedTable) -> DataStreamWriter:
     """After every batch, merge the changed groups of a streaming aggregate into a table."""
 
-    def publish(changed: DataFrame, _batch_id: int) -> None:
+    def publish(changed: DataFrame, _batch: Batch) -> None:
         table.merge(changed, check_keys=False)
 
     return for_each_batch(aggregate, output_dir, publish).outputMode("update")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from funnelhouse.sources.filesystem import create_marker
 from funnelhouse.sources.readers import source_path
-from funnelhouse.sources.schemas import SOURCE_SCHEMAS
+from funnelhouse.sources.schemas import MASTERS, SOURCE_SCHEMAS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -45,18 +45,29 @@ def frame(spark, ddl, rows):
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
-def write_sources(folder, tables):
+def write_sources(folder, tables, next_masters=None):
     assert set(tables) <= set(SOURCE_SCHEMAS)
     for name, ddl in SOURCE_SCHEMAS.items():
         pq.write_table(arrow_table(ddl, tables.get(name, [])), source_path(str(folder), name))
+    coming = [
+        arrow_table(f"master_name string, {SOURCE_SCHEMAS[name]}", _named(name, next_masters or {}))
+        for name in MASTERS
+    ]
+    stacked = pa.concat_tables(coming, promote_options="default")
+    pq.write_table(stacked, source_path(str(folder), "masters_next"))
     return str(folder)
 
 
-def deliver(folder, name, rows):
-    """Add one more file to a source that is read as a stream."""
-    source = Path(source_path(str(folder), name))
-    source.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), source / f"{uuid.uuid4()}.parquet")
+def _named(master, deliveries):
+    return [{"master_name": master, **row} for row in deliveries.get(master, [])]
+
+
+def deliver(folder, name, rows, subfolder=""):
+    """Add one more file to a source that is a folder."""
+    source = Path(source_path(str(folder), name), subfolder)
+    source.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), source / "_unfinished")
+    (source / "_unfinished").rename(source / f"{uuid.uuid4()}.parquet")
 
 
 def event(feed, prospect, time, center=None, owner=None, loaded="20240101000000", **columns):
@@ -80,6 +91,13 @@ def contact_profile(code):
     return json.dumps({"altitudeContactProfile": {"id": code}})
 
 
+def prospect(number, code=None, time="2024-06-01 12:00", **columns):
+    """The created event of a prospect that counts everywhere, unless `columns` say otherwise."""
+    usual = {"center": "101", "owner": "ana", "acd_description": "restd 1"}
+    usual |= {"campaign_standard": "web", "integrations": contact_profile(code)}
+    return event("created", number, time, **usual | columns)
+
+
 def _period(label, start, end):
     attributes = ("medio", "medio_cdm", "canal", "canal_cdm", "ds_tipologia_campana")
     return {"fecha_inicio": start, "fecha_fin": end, **dict.fromkeys(attributes, label)}
@@ -122,10 +140,10 @@ class Stop(BaseException):
 
 
 def _stopping(table_name, error, commits):
-    def commit_or_stop(spark, location):
+    def commit_or_stop(spark, location, text):
         stops = Path(location).parents[1].name.startswith(table_name)
         if commits or not stops:
-            create_marker(spark, location)
+            create_marker(spark, location, text)
         if stops:
             raise error
 

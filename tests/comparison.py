@@ -14,7 +14,7 @@ from funnelhouse.specifications import specification
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with every source as a view."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in (*SOURCE_SCHEMAS, "masters_next"):
         connection.read_parquet(source_path(source_dir, name)).create_view(name)
     return connection
 
@@ -24,6 +24,13 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """The value of one column, or the values of several, by a key that must be unique."""
+    rows = tuples(frame.select(key, *columns))
+    assert len(rows) == len({row[0] for row in rows})
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+
+
 def _without_floats(row: tuple) -> tuple:
     return tuple("<float>" if isinstance(value, float) else value for value in row)
 
@@ -47,8 +54,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_meets_specification(frame: DataFrame, name: str, source_dir: str) -> None:
-    """The frame has the columns and rows that the named statement gives over the sources."""
+    """The frame has the columns and the rows, some at least, that the named statement gives."""
     with connect(source_dir) as connection:
         expected = connection.sql(specification(name))
         assert frame.columns == expected.columns
-        assert_same_rows(tuples(frame), expected.fetchall())
+        assert (rows := tuples(frame)), "an empty result proves nothing"
+        assert_same_rows(rows, expected.fetchall())

@@ -7,14 +7,22 @@ import pytest
 from funnelhouse.operators.sequences import MIN_SLICE_ROWS_SETTING
 from funnelhouse.session import build_session, session_settings
 from tests.builders import write_sources
-from tests.tangled import tangled_sources
+from tests.tangled import NEXT_MASTERS, tangled_sources
+
+
+def sample_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes of its own, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
@@ -26,22 +34,22 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def tangled_dir(tmp_path_factory):
-    return write_sources(tmp_path_factory.mktemp("tangled"), tangled_sources())
+    return write_sources(tmp_path_factory.mktemp("tangled"), tangled_sources(), NEXT_MASTERS)
 
 
 @pytest.fixture

@@ -184,6 +184,14 @@ _MASTERS = {
     ],
 }
 
+# The masters' next delivery withdraws, corrects and adds rows.
+NEXT_MASTERS = {
+    "acd_master": [acd(1, "cinema", end="2024-03-10"), *_MASTERS["acd_master"][3:], acd(77, "new")],
+    "origin_master": [origin("shop", "street"), *_MASTERS["origin_master"][2:]],
+    "campaign_lists": _MASTERS["campaign_lists"][1:-1],
+    "call_agents": [{"matricula": "bo", "campania_actual": "north", "ln": "1"}],
+}
+
 
 def tangled_sources(seed=1):
     """Rows for every source, the same for the same seed."""

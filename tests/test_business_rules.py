@@ -5,23 +5,10 @@ from decimal import Decimal
 from funnelhouse.models import phones, queries
 from funnelhouse.quality.exclusions import snapshot_exclusions
 from funnelhouse.quality.master_audits import master_fix_restatement
-from funnelhouse.reports.losses import closing_reason_grouping
+from funnelhouse.reports.losses import LOSS_THEMES, closing_reason_grouping
 from funnelhouse.reports.sales import snapshot_visit_totals
-from tests.builders import CAMPAIGN_LISTS, acd, at, call, contact_profile, event, origin
-from tests.comparison import tuples
-
-
-def by_key(frame, key, *columns):
-    rows = tuples(frame.select(key, *columns))
-    assert len(rows) == len({row[0] for row in rows})
-    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
-
-
-def prospect(number, code=None, time="2024-06-01 12:00", **columns):
-    """The created event of a prospect that counts everywhere, unless `columns` say otherwise."""
-    usual = {"center": "101", "owner": "ana", "acd_description": "restd 1"}
-    usual |= {"campaign_standard": "web", "integrations": contact_profile(code)}
-    return event("created", number, time, **usual | columns)
+from tests.builders import CAMPAIGN_LISTS, acd, at, call, event, origin, prospect
+from tests.comparison import by_key, tuples
 
 
 def test_closures_attach_by_opportunity(spark, sources):
@@ -229,3 +216,15 @@ def test_closing_reasons_are_grouped_by_meaning_and_by_spelling(spark, sources):
     events = [event("closed", 1, None, change_reason=reason) for reason in [*expected, " ", None]]
     result = closing_reason_grouping(spark, sources(opportunity_events=events * 2))
     assert by_key(result, "change_reason", "theme", "theme_closures") == expected
+
+
+def test_words_that_only_begin_alike_are_no_theme(spark, sources):
+    apart = ["Cliente interesado", "Cliente internado", "Contrato vigente", "Contrario vigente"]
+    apart += ["Instalada", "Instalador", "Otros: hablar con Carolina", "Obrador", "Da la cara"]
+    alike = {"clientes interesadas": apart[0], "Instaladores": apart[5], "Precios": "Muy caro"}
+    reasons = [*apart, *alike, "Muy caro"]
+    events = [event("closed", 1, None, change_reason=reason) for reason in reasons]
+    result = closing_reason_grouping(spark, sources(opportunity_events=events))
+    themes = by_key(result, "change_reason", "theme")
+    assert len({themes[reason] for reason in apart} - set(LOSS_THEMES)) == len(apart)
+    assert all(themes[reason] == themes[other] for reason, other in alike.items())

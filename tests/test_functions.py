@@ -20,8 +20,9 @@ def assert_maps(spark, function, kind, expected):
 def test_ids_are_decimal_numbers_rounded_half_away_from_zero(spark):
     readable = {"12": 12, " 12 ": 12, "0012": 12, "+12.4": 12, "12.5": 13, "-12.5": -13, ".5": 1}
     readable |= {"12.": 12, "1.2E1": 12, "125e-1": 13, str(2**63 - 1): 2**63 - 1}
+    readable |= {"1e-10000": 0, "-1e-99999999999": 0, "0e10000": 0, f"0.{'0' * 10_000}7e10001": 7}
     unreadable = ["", " ", "12\t", "12\n", "1 2", "1,2", "0x1F", "NaN", "1e", "١٢", None]
-    too_large = [str(2**63), f"{2**63 - 1}.5", "1e40", "1e999999999"]
+    too_large = [str(2**63), f"{2**63 - 1}.5", "1e40", "1e999999999", "1e2147483647"]
     assert_maps(spark, parsing.parse_id, "string", readable | dict.fromkeys(unreadable + too_large))
 
 
@@ -34,7 +35,8 @@ def test_long_profile_numbers_are_shortened_exactly(spark):
         Decimal(0): 0,
         None: None,
     }
-    assert_maps(spark, lambda value: parsing.drop_id_suffix(value, 13), "decimal(38,0)", expected)
+    shortened = F.expr(parsing.shortened_id_sql("value", 13))
+    assert_maps(spark, lambda _: shortened, "decimal(38,0)", expected)
 
 
 def test_load_stamps_must_be_real_times(spark):
@@ -55,7 +57,7 @@ def test_iso_times_may_lack_the_time_of_day(spark):
     readable = ["2024-03-10", "2024-03-10T02:30:00", "2024-03-10 02:30:00.250"]
     unreadable = ["2024", "2024-02-30 10:00:00", "10/03/2024", "now", "", None]
     expected = {value: at(value) for value in readable} | dict.fromkeys(unreadable)
-    assert_maps(spark, parsing.parse_iso_time, "string", expected)
+    assert_maps(spark, lambda value: F.expr(parsing.iso_time_sql(value)), "string", expected)
 
 
 def test_json_values_and_malformed_documents(spark):
@@ -68,6 +70,15 @@ def test_json_values_and_malformed_documents(spark):
         '{"costCenter": null}': (None, False),
         '{"costcenter": "1"}': (None, False),
         '[{"costCenter": "1"}]': (None, False),
+        '{"costCenter":"101","ownerUserId":"ana","note":1,"note":2}': ("101", False),
+        '{"costCenter": "1", "costCenter": "2", "seal": []}': ("2", False),
+        "5": (None, False),
+        "null": (None, False),
+        '{"costCenter":"101"},"x":1': (None, True),
+        '{"costCenter":"101"}}] junk': (None, True),
+        '{"costCenter":"101"},{"seal":0}] junk': (None, True),
+        '{"costCenter": "1", "size": NaN}': (None, True),
+        '{"costCenter": "1", "note": "line\nbreak"}': (None, True),
         "  ": (None, False),
         None: (None, False),
         '{"costCenter": "1", "own': (None, True),

@@ -3,15 +3,18 @@
 import pytest
 
 from funnelhouse.cli import main
+from funnelhouse.models import state
 from funnelhouse.models.staging import Staging
 from funnelhouse.plans.control import INTERRUPTED_MESSAGE, LoadControl
 from funnelhouse.plans.facts import STATE_FACT, Fact
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
-from funnelhouse.plans.nightly import CHECK_TABLES
-from funnelhouse.plans.repair import apply_new_events
-from funnelhouse.plans.replays import load_failure_audit
+from funnelhouse.plans.nightly import CHECK_TABLES, model_tests
+from funnelhouse.plans.repair import repair_facts
+from funnelhouse.plans.replays import load_failure_audit, visit_fact_full_load
 from funnelhouse.plans.warehouse import Warehouse
-from tests.builders import Stop, event, stopping_before_commit
+from funnelhouse.sources.schemas import EVENTS
+from funnelhouse.sources.tables import KeyedTable
+from tests.builders import Stop, deliver, event, stopping_before_commit
 from tests.comparison import tuples
 
 STATUS_FACT = Fact("statuses", ("id_prospect", "prospect_status", "dh_last_modification"))
@@ -31,7 +34,7 @@ def statuses(warehouse, name=STATUS_FACT.name):
 
 
 def test_control_rows_finish_once_and_only_from_pending(spark, tmp_path):
-    control = LoadControl(spark, str(tmp_path), "night's run")
+    control = LoadControl(KeyedTable(spark, str(tmp_path), ["table_name"]), "night's run")
     control.succeed("before any start", 1)
     for name in ("good", "bad", "abandoned"):
         control.start(name)
@@ -98,19 +101,42 @@ def test_one_failed_fact_does_not_keep_the_other_from_loading(spark, staged, tmp
     assert (rows["unwritable"].status, rows["statuses"].status) == ("KO", "OK")
 
 
-def test_a_repair_stopped_before_its_ledger_is_repeated_harmlessly(spark, staged, tmp_path):
-    known = [event("created", n, "2024-06-01", opportunity_number="OP-1") for n in (1, 2)]
-    late = [event("closed", 2, "2020-01-01", opportunity_number="OP-1")]
-    first, second = staged(known), staged(known + late)
-    warehouse = Warehouse(spark, str(tmp_path))
-    apply_new_events(warehouse, first)
-    with stopping_before_commit("received_for"), pytest.raises(Stop):
-        apply_new_events(warehouse, second)
-    repaired = sorted(tuples(warehouse.table(STATE_FACT.name).read()))
+@pytest.mark.parametrize("stopped_at", ["folded_state", STATE_FACT.name])
+def test_a_stopped_repair_is_repeated_harmlessly(spark, tmp_path, stopped_at):
+    def repair():
+        repair_facts(warehouse, Staging.over(spark, str(tmp_path)), [STATE_FACT])
+        return sorted(tuples(warehouse.table(STATE_FACT.name).read()))
 
-    apply_new_events(warehouse, second)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    known = [event("created", n, "2024-06-01", opportunity_number="OP-1") for n in (1, 2)]
+    deliver(tmp_path, EVENTS, known)
+    repair()
+    deliver(tmp_path, EVENTS, [event("closed", 2, "2020-01-01", opportunity_number="OP-1")])
+    with stopping_before_commit(stopped_at), pytest.raises(Stop):
+        repair()
+    assert repair() == repair()
     assert statuses(warehouse, STATE_FACT.name) == {1: "CLOSED", 2: "CLOSED"}
-    assert sorted(tuples(warehouse.table(STATE_FACT.name).read())) == repaired
+
+
+def test_a_fan_out_inside_the_models_fails_their_tests(spark, sources, monkeypatch):
+    def doubled(updates, last_updates=state.last_updates):
+        return last_updates(updates).union(last_updates(updates))
+
+    monkeypatch.setattr(state, "last_updates", doubled)
+    folder = sources(opportunity_events=[event("created", 1, None), event("updated", 1, None)])
+    results = tuples(model_tests(spark, folder))
+    assert len(results) == 10
+    assert {row[:4] for row in results if not row[4]} == {
+        ("prospect_cost_center", "id_prospect", "unique", 1),
+        ("prospect_current_state", "id_prospect", "unique", 1),
+        ("prospect_current_state", "opportunity_number", "unique", 1),
+    }
+
+
+def test_the_first_load_stores_the_fact_with_three_stamps(spark, sources):
+    returned = visit_fact_full_load(spark, sources(opportunity_events=[event("created", 1, None)]))
+    stamps = ["int_cre_ts", "int_tec_chg_from_ts", "int_cre_usr"]
+    assert spark.read.parquet(*returned.inputFiles()).columns == [*returned.columns, *stamps]
 
 
 def test_merges_with_repeated_keys_are_refused_and_recorded(spark, sources):

@@ -3,15 +3,22 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse.models import queries
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators import sequences
-from funnelhouse.operators.joins import broadcast_if_small, join_skewed
+from funnelhouse.operators.joins import (
+    MAX_BROADCAST_BYTES_SETTING,
+    broadcast_if_small,
+    join_many_to_many,
+    join_skewed,
+    thin_out,
+)
 from funnelhouse.operators.sequences import join_next, previous_value, scan
-from funnelhouse.sources.scratch import materialize
 from funnelhouse.session import session_settings
+from funnelhouse.sources.scratch import materialize
 from tests.comparison import assert_same_rows, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,6 +53,29 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark, threshold):
+    left, right = (
+        spark.range(3_100).selectExpr("if(id < 3000, 0, nullif(id, 3000)) AS key", f"id AS {side}")
+        for side in ("a", "b")
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        pairs = join_many_to_many(left, right, ["key"])
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(a * b)"))
+        _, counts, sums = zip(*tasks.collect())
+    assert sum(counts) == 9_000_099 and max(counts) < sum(counts) / 4
+    assert sum(sums) == sum(range(3_000)) ** 2 + sum(n * n for n in range(3_001, 3_100))
+
+
+def test_rows_are_thinned_out_without_a_shuffle_however_many_keys_there_are(spark):
+    keys = spark.range(-500, 100_000, 100).selectExpr("int(id) AS id")
+    with session_settings(spark, {**NO_AUTOMATIC_BROADCAST, MAX_BROADCAST_BYTES_SETTING: "-1"}):
+        thinned = thin_out(spark.range(-500, 100_000), keys)
+        kept = {key for (key,) in tuples(thinned)}
+    assert kept >= set(range(-500, 100_000, 100)) and len(kept) < 1_050
+    assert "SortMergeJoin" not in plan_of(thinned)
+
+
 def test_a_broadcast_depends_on_the_size(spark):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         for size, expected in ((1_000, True), (100_000_000, False)):

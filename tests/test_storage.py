@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelhouse.operators.merging import DuplicateKeyError
 from funnelhouse.session import run_together
 from funnelhouse.sources.scratch import checkpoint_root, scratch_dir, scratch_scope
-from funnelhouse.sources.tables import AppendTable, KeyedTable
+from funnelhouse.sources.tables import AppendTable, Batch, ConflictingWriteError, KeyedTable
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 
@@ -19,7 +19,7 @@ DDL = "key int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_folders=2)
     table.merge(frame(spark, DDL, [(1, "a"), (2, "b"), (None, "c")]))
     return table
 
@@ -38,14 +38,14 @@ def test_merges_replace_insert_and_remove_across_a_compaction(spark, table):
 
     table.merge(frame(spark, DDL, [(2, "g")]))
     assert_same_rows(stored(table), [*expected, (2, "g")])
-    assert [commit.kind for commit in table.commits()] == ["full", "changes", "changes", "full"]
+    assert (table.version().number, len(table.version().folders)) == (4, 2)
     assert len(table.unused_folders()) == 3
     assert_same_rows(tuples(earlier_view), [(1, "a"), (2, "b"), (None, "c")])
 
     table.merge(frame(spark, DDL, [(2, "h")]))
     table.compact()
     assert_same_rows(stored(table), [*expected, (2, "h")])
-    assert len(table.unused_folders()) == 5
+    assert len(table.unused_folders()) == 6
 
 
 def test_the_table_follows_added_and_dropped_columns(spark, table):
@@ -54,24 +54,55 @@ def test_the_table_follows_added_and_dropped_columns(spark, table):
     assert_same_rows(stored(table), [(1, None), (2, 5), (None, None)])
 
 
-def test_a_refused_or_broken_merge_changes_nothing(spark, table):
-    before = stored(table)
+def test_a_refused_broken_or_empty_merge_leaves_no_file(spark, table):
+    before, files = stored(table), set(Path(table.location).rglob("*"))
     with pytest.raises(DuplicateKeyError) as refusal:
         table.merge(frame(spark, DDL, [(1, "x"), (1, "x"), (4, "y"), (None, "z"), (None, "z")]))
     assert refusal.value.duplicates == 1
     breaking = F.when(F.col("id") == 7, F.raise_error("broken task")).otherwise("x")
     with pytest.raises(Exception, match="broken task"):
         table.merge(spark.range(8).select(F.expr("int(id) AS key"), breaking.alias("value")))
+    table.merge(frame(spark, DDL, []))
     assert_same_rows(stored(table), before)
+    assert set(Path(table.location).rglob("*")) == files
 
 
 def test_a_replayed_batch_is_written_once(spark, table, tmp_path):
     log = AppendTable(spark, f"{tmp_path}/log")
     for value in ("first attempt", "second attempt"):
-        table.merge(frame(spark, DDL, [(1, value)]), batch_id=0)
-        assert tuples(log.append(frame(spark, DDL, [(1, value)]), 0)) == [(1, "first attempt")]
+        table.merge(frame(spark, DDL, [(1, value)]), Batch("query", 0))
+        appended = log.append(frame(spark, DDL, [(1, value)]), Batch("query", 0))
+        assert tuples(appended) == [(1, "first attempt")]
     assert (1, "first attempt") in stored(table)
-    assert (log.read().count(), log.read(without_batch=0).count()) == (1, 0)
+    assert (log.read().count(), log.read(without_batch=Batch("query", 0)).count()) == (1, 0)
+
+
+def test_a_stream_whose_checkpoint_was_reset_cannot_write(spark, table):
+    table.merge(frame(spark, DDL, [(1, "x")]), Batch("query", 3))
+    for batch in (Batch("new query", 0), Batch("new query", 4), Batch("query", 2)):
+        with pytest.raises(ConflictingWriteError):
+            table.merge(frame(spark, DDL, [(1, "y")]), batch)
+
+
+def test_the_second_of_two_writers_gets_an_error(spark, table, monkeypatch):
+    def let_another_job_write(*_):
+        rival = KeyedTable(spark, table.location, table.keys)
+        rival.merge(frame(spark, DDL, [(1, "rival")]), check_keys=False)
+
+    monkeypatch.setattr("funnelhouse.sources.tables.require_unique", let_another_job_write)
+    with pytest.raises(ConflictingWriteError):
+        table.merge(frame(spark, DDL, [(2, "too late")]))
+    assert_same_rows(stored(table), [(1, "rival"), (2, "b"), (None, "c")])
+
+
+def test_tiny_merges_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(spark.range(1_000).selectExpr("int(id) AS key", "'old' AS value"))
+    [base] = table.version().folders
+    for key in range(12):
+        table.merge(frame(spark, f"{DDL}, _removed boolean", [(key, "new", key == 0)]))
+    assert table.version().folders[0] == base and len(table.version().folders) < 9
+    assert sorted(stored(table)) == [(key, "new" if key < 12 else "old") for key in range(1, 1_000)]
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):

@@ -5,11 +5,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from funnelhouse.models.call_center import CallCenter
+from funnelhouse.session import STATE_STORE_DEFAULTS
 from funnelhouse.sources.readers import stream_source
+from funnelhouse.sources.schemas import SOURCE_SCHEMAS
 from funnelhouse.sources.tables import AppendTable
 from funnelhouse.streaming import alerts, landing, leads, prospects, sessions
 from tests.builders import (
+    CAMPAIGN_LISTS,
+    acd,
     at,
     call,
     contact_profile,
@@ -119,7 +122,7 @@ def test_calls_and_prospects_match_once_whichever_comes_first(spark, advance, ou
 
 
 def test_events_that_precede_their_creation_reach_the_fact(spark, advance, output_dir, sources):
-    job = partial(prospects.maintain_fact, call_center=CallCenter(spark, sources()))
+    job = partial(prospects.maintain_fact, source_dir=sources())
     closure = event("closed", None, "2020-01-01", opportunity_number="OP-1")
     advance(job, opportunity_events=[event("booked", 1, None), closure])
     crash = stopping_before_commit("visit_criteria_fact", OSError())
@@ -127,3 +130,32 @@ def test_events_that_precede_their_creation_reach_the_fact(spark, advance, outpu
 
     fact = prospects.prospect_table(spark, output_dir, "visit_criteria_fact").read()
     assert tuples(fact.select("prospect_status", "dh_closing")) == [("BOOKED", at("2020-01-01"))]
+
+
+def test_a_lead_delivered_after_the_start_reaches_the_fact(spark, tmp_path, output_dir):
+    routing = {"acd_description": "RESTD 1", "integrations": contact_profile(7)}
+    first = {"opportunity_events": [event("created", 1, "2024-06-01", **routing)]}
+    first |= {"acd_master": [acd(1, "tv")], "campaign_lists": CAMPAIGN_LISTS}
+    for name in SOURCE_SCHEMAS:
+        deliver(tmp_path, name, first.get(name, []))
+    events = stream_source(spark, str(tmp_path), "opportunity_events")
+    fact = prospects.prospect_table(spark, output_dir, "visit_criteria_fact")
+
+    query = prospects.maintain_fact(events, output_dir, str(tmp_path)).start()
+    try:
+        query.processAllAvailable()
+        assert tuples(fact.read().select("channel_cdm")) == [(None,)]
+        deliver(tmp_path, "inbound_calls", [call(7, "2024-05-01", 1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(fact.read().select("channel_cdm")) == [("TV",)]
+
+
+def test_a_session_without_the_librarys_settings_keeps_state_on_disk(spark, tmp_path, output_dir):
+    plain = spark.newSession()
+    for name in STATE_STORE_DEFAULTS:
+        plain.conf.unset(name)
+    deliver(tmp_path, "opportunity_events", [])
+    landing.land_events(stream_source(plain, str(tmp_path), "opportunity_events"), output_dir)
+    assert "RocksDB" in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
