@@ -9,14 +9,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.catalog import NAMED_FACTS, QUERIES, register_views
-from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.staging import Staging
+from funnelhouse.plans.deployment import deploy
 from funnelhouse.plans.ingestion import events_ingest, ingest_report
 from funnelhouse.plans.nightly import warehouse_run
-from funnelhouse.plans.repair import apply_new_events
-from funnelhouse.plans.warehouse import DEFAULT_TARGET, Warehouse
+from funnelhouse.plans.repair import repair_facts
+from funnelhouse.plans.versions import record_versions
+from funnelhouse.plans.warehouse import CONTROL_TABLE, DEFAULT_TARGET, Warehouse
 from funnelhouse.session import build_session
 from funnelhouse.sources.readers import stream_source
+from funnelhouse.sources.schemas import FEED_SOURCES, SOURCE_SCHEMAS
 from funnelhouse.streaming import alerts, landing, leads, prospects, sessions
 
 # Each streaming job with the sources that it reads as streams.
@@ -31,7 +33,7 @@ _STREAM_JOBS = {
     "match-calls": (leads.match_calls, ["opportunity_events", "inbound_calls"]),
     "track-sessions": (sessions.track_sessions, ["dialer_contacts"]),
 }
-_JOBS_WITH_STATIC_SOURCES = (prospects.maintain_fact, leads.enrich_inbound)
+_JOBS_WITH_OTHER_SOURCES = (prospects.maintain_fact, leads.enrich_inbound)
 
 # How a query parameter is read from text, by the type of its default. Durations are in days.
 _PARAMETER_READERS = {
@@ -61,10 +63,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.target)
-    apply_new_events(warehouse, Staging.over(spark, options.sources), NAMED_FACTS[options.fact])
+    facts = [NAMED_FACTS[name] for name in options.facts]
+    repair_facts(warehouse, Staging.over(spark, options.sources), facts)
     return warehouse.control.read()
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse, options.target)
+    record_versions(warehouse, Staging.over(spark, options.sources), options.run)
+    return warehouse.control.read()
+
+
+def _deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    usual = {name: f"{options.raw}.{name}" for name in (*SOURCE_SCHEMAS, *FEED_SOURCES.values())}
+    tables = {name: table for name, table in usual.items() if spark.catalog.tableExists(table)}
+    tables |= dict(options.source)
+    deploy(spark, tables, options.staging, options.main, options.warehouse, options.target)
+    return spark.table(f"{options.main}.{CONTROL_TABLE}")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     events_ingest(spark, options.sources, options.warehouse)
     return ingest_report(spark, options.warehouse).read()
@@ -73,9 +90,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, names = _STREAM_JOBS[options.job]
     streams = [stream_source(spark, options.sources, name) for name in names]
-    static = [CallCenter(spark, options.sources)] if job in _JOBS_WITH_STATIC_SOURCES else []
+    others = [options.sources] if job in _JOBS_WITH_OTHER_SOURCES else []
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = job(*streams, f"{options.warehouse}/{job.__name__}", *static)
+    writer = job(*streams, f"{options.warehouse}/{job.__name__}", *others)
     writer.trigger(**trigger).start().awaitTermination()
 
 
@@ -113,9 +130,19 @@ def _parser() -> argparse.ArgumentParser:
     run = writing_command("run", _run, "check the sources and bring both facts up to date")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to judge freshness at")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the facts from scratch")
-    repair = writing_command("repair", _repair, "apply new events to one fact, however old")
-    repair.add_argument("fact", choices=NAMED_FACTS)
-    for command in (run, repair):
+    repair = writing_command("repair", _repair, "make facts exact, however late their rows came")
+    repair.add_argument("facts", nargs="+", choices=NAMED_FACTS)
+    versions = writing_command("versions", _versions, "add a run to the history of visits")
+    versions.add_argument("run", type=int, help="the run's number, such as 20250131")
+
+    publish = commands.add_parser("deploy", help="load from and publish to the catalog")
+    publish.add_argument("--raw", required=True, help="namespace of the sources")
+    publish.add_argument("--source", help="a source with another table name", **_ASSIGNMENTS)
+    publish.add_argument("--staging", required=True, help="namespace for the views")
+    publish.add_argument("--main", required=True, help="namespace for the tables")
+    publish.add_argument("--warehouse", required=True, help="folder of the tables' files")
+    publish.set_defaults(action=_deploy, output=None)
+    for command in (run, repair, versions, publish):
         command.add_argument("--target", default=DEFAULT_TARGET, help="name for the control table")
     writing_command("ingest", _ingest, "store the lifecycle feeds as typed events")
     stream = writing_command("stream", _stream, "run a streaming job on arriving source files")

@@ -1,0 +1,46 @@
+WITH events AS ({typed_events:sql}),
+stages AS (
+    SELECT id_prospect,
+        max(struct({order:sql}, cost_center, opportunity_number, ownership_subchannel))
+            FILTER (WHERE feed = 'created') AS created,
+        max(struct({order:sql}, cost_center)) FILTER (WHERE feed = 'assigned') AS assigned,
+        bool_or({centers.IS_BY_TELESALES:sql}) AS by_telesales
+    FROM events
+    WHERE feed IN ('created', 'assigned', 'offer_sent') AND id_prospect IS NOT NULL
+    GROUP BY id_prospect
+),
+ranked_updates AS (
+    SELECT *, row_number() OVER (PARTITION BY id_prospect, is_real ORDER BY change DESC) AS place
+    FROM (
+        SELECT DISTINCT id_prospect, struct({order:sql}, cost_center) AS change,
+            (cost_center NOT IN ({centers.PARKING_CENTER}, {centers.TELESALES_CENTER})) IS TRUE
+                AS is_real
+        FROM events WHERE feed = 'updated' AND id_prospect IS NOT NULL
+    )
+),
+updates AS (
+    SELECT id_prospect, max(change) AS updated,
+        if(max_by(is_real, change),
+            max(change) FILTER (WHERE is_real AND place = 2),
+            max(change) FILTER (WHERE is_real)) AS prior
+    FROM ranked_updates WHERE place <= 2 GROUP BY id_prospect
+),
+overlapped AS (
+    SELECT DISTINCT id_prospect, true AS due_to_opp
+    FROM events
+    WHERE feed = 'created' AND opportunity_number IN (
+        SELECT DISTINCT opportunity_number FROM events WHERE {closures.IS_DUE_TO_OPPORTUNITY:sql})
+)
+SELECT created.opportunity_number, id_prospect, created.ownership_subchannel,
+    coalesce(created.cost_center, assigned.cost_center, updated.cost_center) AS actual_cost_center,
+    updated.cost_center AS previous_cost_center,
+    if(by_telesales, 1, 0) AS is_tlvanu_flg,
+    if(due_to_opp, 1, 0) AS is_due_to_opp_flg,
+    if(actual_cost_center = {centers.PARKING_CENTER}
+            OR actual_cost_center = {centers.TELESALES_CENTER} AND (by_telesales OR due_to_opp),
+        coalesce(prior.cost_center, actual_cost_center),
+        actual_cost_center) AS cost_center
+FROM stages
+LEFT JOIN updates USING (id_prospect)
+LEFT JOIN overlapped USING (id_prospect)
+WHERE created IS NOT NULL
