@@ -60,14 +60,15 @@ def approx_frequent_phones(spark: SparkSession, source_dir: str, one_in: int = 1
     """
     phones = phone_mentions(CallCenter(spark, source_dir).contacts()).select("phone")
     tracked = _TRACKED_PER_FREQUENT_PHONE * one_in
+    # Without a key an empty partition would yield an empty summary, which Spark cannot merge.
     summary = sketch_by(
-        phones,
-        [],
+        phones.withColumn("all", F.lit(True)),
+        ["all"],
         F.expr(f"approx_top_k_accumulate(phone, {tracked:d})"),
         lambda sketch: F.expr(f"approx_top_k_combine({sketch}, {tracked:d})"),
     )
     frequent = f"explode(approx_top_k_estimate(sketch, {2 * one_in:d}).item) AS candidate"
-    candidates = materialize(summary.where("count > 0").selectExpr(frequent))
+    candidates = materialize(summary.selectExpr(frequent))
     counts = materialize(
         phones.join(broadcast_if_small(candidates), F.expr("phone = candidate"), "left")
         .groupBy("candidate")
