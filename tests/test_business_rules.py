@@ -7,6 +7,7 @@ from funnelhouse.quality.exclusions import snapshot_exclusions
 from funnelhouse.quality.master_audits import master_fix_restatement
 from funnelhouse.reports.losses import LOSS_THEMES, closing_reason_grouping
 from funnelhouse.reports.sales import snapshot_visit_totals
+from funnelhouse.sources.readers import source_path
 from tests.builders import CAMPAIGN_LISTS, acd, at, call, event, origin, prospect
 from tests.comparison import by_key, tuples
 
@@ -228,3 +229,15 @@ def test_words_that_only_begin_alike_are_no_theme(spark, sources):
     themes = by_key(result, "change_reason", "theme")
     assert len({themes[reason] for reason in apart} - set(LOSS_THEMES)) == len(apart)
     assert all(themes[reason] == themes[other] for reason, other in alike.items())
+
+
+def test_keyword_themes_mostly_agree_with_those_chosen_by_hand(spark, sources, medium_dir):
+    names = "DUPLICATE CANCELLED MISTAKE COMPETITOR PRICE UNREACHABLE NO_INTEREST CONSTRUCTION"
+    name_of = dict(zip(LOSS_THEMES, [*names.split(), "OUT_OF_AREA"], strict=True))
+    labelled = spark.read.parquet(source_path(medium_dir, "closing_reason_reviews"))
+    chosen = tuples(labelled.select("change_reason", "theme").dropna())
+    events = [event("closed", 1, None, change_reason=reason) for reason, _ in chosen]
+    result = closing_reason_grouping(spark, sources(opportunity_events=events))
+    themes = by_key(result.where(result.theme.isin(*LOSS_THEMES)), "change_reason", "theme")
+    agree = [name_of[themes[reason]] == theme for reason, theme in chosen if reason in themes]
+    assert len(agree) > 0.25 * len(chosen) and sum(agree) > 0.8 * len(agree)
