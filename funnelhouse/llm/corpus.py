@@ -11,7 +11,11 @@ from funnelhouse.session import session_settings
 from funnelhouse.sources.readers import source_path
 from funnelhouse.sources.scratch import materialize
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A job frees its shuffle files when it ends, and hands texts to Python in small batches.
+LEAN_JOB = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,7 +36,7 @@ def text_bytes(rows: DataFrame) -> int:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and free the shuffles behind them at once."""
-    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, LEAN_JOB):
         return materialize(rows)
 
 

@@ -209,7 +209,7 @@ def _links(groups: DataFrame, min_percent: int) -> DataFrame:
         partial(_qualify, min_percent=min_percent), asked.select("group", "queries").schema
     )
     own = groups.where("size(members) > 1 AND label.hub IS NULL").select("group", "members")
-    opened = join_skewed(qualifying, groups.select("group", "members"), ["group"])
+    opened = join_skewed(stored(qualifying), groups.select("group", "members"), ["group"])
     compare = partial(_compare, min_percent=min_percent)
     return opened.unionByName(own, allowMissingColumns=True).mapInArrow(compare, _LINKS)
 
