@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.arrays import find, row_numbers, row_sums, run_bounds, sum_by_key
+from funnelhouse.llm.arrays import bounds_of, find, row_numbers, row_sums, run_bounds, sum_by_key
 from funnelhouse.llm.corpus import id_and_text, share, stored, text_bytes
 from funnelhouse.llm.shards import (
     PARCELS,
@@ -54,7 +54,10 @@ MAX_VOCABULARY = _IDS - _FIRST_WORD
 
 # Costs travel as whole multiples of this, so their sums don't depend on the order of adding.
 _NATS_PER_UNIT = 2.0**-16
-_TRAINING_BYTES_PER_SHARD, _SCORED_BYTES_PER_TASK = 8 << 20, 256 << 20
+_TRAINING_BYTES_PER_SHARD = 8 << 20
+_TOKENS_PER_TASK, _LOAD_SAMPLE = 16_000_000, 0.01
+# Ids that differ only in this many low bits go to the same tasks, and so share their parcels.
+_NEIGHBOUR_BITS = 10
 
 _COUNTS = Channel(0, width=2, compressed=True)
 _BIGRAMS = Channel(1, width=2, compressed=True)
@@ -110,27 +113,44 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Rows that share an id, or have none, are scored together as one document. A null or empty text
     is just the end mark. Other columns are ignored.
 
-    A corpus far larger than the model is dealt into lanes, each with a copy of the shards. That
-    bounds the work of a task, also where one pair of words is very frequent.
+    A shard with more to do than suits one task, be it for a large corpus or for one very frequent
+    pair of words, is copied to several tasks that share its documents.
     """
     no_id = np.iinfo(np.int64).min
     texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(no_id)))
-    shards = model.shards
-    lanes = max(1, math.ceil(text_bytes(texts) / (shards * _SCORED_BYTES_PER_TASK)))
-    layout = {"shards": shards, "lanes": lanes}
-
-    requests = texts.mapInArrow(partial(_request, vocabulary=model.vocabulary, **layout), PARCELS)
-    in_every_lane = F.explode(F.sequence("shard", F.lit(lanes * shards - 1), F.lit(shards)))
-    counts = model.counts.withColumn("shard", in_every_lane)
-    joined = deliver(requests.union(counts), lanes * shards)
-    replies = joined.mapInArrow(partial(_reply, lower=model.lower_orders, **layout), PARCELS)
-    return total_by_key(replies, _REPLIES, lanes * shards, ["doc_id", "n_tokens", "cost"]).select(
+    first_tasks = _plan_tasks(texts, model)
+    tasks = int(first_tasks[-1])
+
+    request = partial(_request, vocabulary=model.vocabulary, first_tasks=first_tasks)
+    first, end = (F.get(F.lit(first_tasks.tolist()), F.col("shard") + step) for step in (0, 1))
+    counts = model.counts.withColumn("shard", F.explode(F.sequence(first, end - 1)))
+    joined = deliver(texts.mapInArrow(request, PARCELS).union(counts), tasks)
+    replies = joined.mapInArrow(partial(_reply, lower=model.lower_orders, tasks=tasks), PARCELS)
+    return total_by_key(replies, _REPLIES, tasks, ["doc_id", "n_tokens", "cost"]).select(
         F.nullif("doc_id", F.lit(no_id)).alias("doc_id"),
         "n_tokens",
         (F.col("cost") * _NATS_PER_UNIT / F.col("n_tokens")).alias("cross_entropy"),
     )
 
 
+def _plan_tasks(texts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The bounds of each shard's tasks. A sample tells their load; no score depends on it."""
+    vocabulary, shards = model.vocabulary, model.shards
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = np.zeros(shards, np.int64)
+        for block in text_blocks(batches):
+            trigrams, _ = _trigrams(block["text"], vocabulary.value)
+            tokens += np.bincount(shard_of(trigrams >> 16, shards), minlength=shards)
+        yield pa.record_batch({"shard": np.arange(shards), "tokens": tokens})
+
+    sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(tally, "shard bigint, tokens bigint")
+    tasks = np.ones(shards, np.int64)
+    for shard, tokens in sampled.groupBy("shard").sum("tokens").collect():
+        tasks[shard] += int(tokens / _LOAD_SAMPLE / _TOKENS_PER_TASK)
+    return bounds_of(tasks)
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(block["text"], _TOKEN_BYTES)
@@ -255,23 +275,21 @@ class _Shard:
         return np.rint(nats / _NATS_PER_UNIT).astype(np.int64)[places]
 
 
-def _in_lane(doc_ids: np.ndarray, keys: np.ndarray, shards: int, lanes: int) -> np.ndarray:
-    """The keys' shards in their documents' lanes. Neighbouring ids share a lane, and so parcels."""
-    lane = shard_of(doc_ids >> 12, lanes).astype(np.min_scalar_type(lanes * shards))
-    return lane * shards + shard_of(keys, shards)
-
-
 def _request(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int, lanes: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, first_tasks: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    copies = np.diff(first_tasks)
     for block in text_blocks(batches):
         trigrams, counts = _trigrams(block["text"], vocabulary.value)
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), counts)
-        yield _REQUESTS.send(_in_lane(doc_ids, trigrams >> 16, shards, lanes), doc_ids, trigrams)
+        doc_ids, shards = block["doc_id"].to_numpy(), shard_of(trigrams >> 16, len(copies))
+        salts = np.repeat(shard_of(doc_ids >> _NEIGHBOUR_BITS, 1 << 31), counts)
+        tasks = first_tasks[shards] + salts % copies[shards]
+        narrow = tasks.astype(np.min_scalar_type(first_tasks[-1]))
+        yield _REQUESTS.send(narrow, np.repeat(doc_ids, counts), trigrams)
 
 
 def _reply(
-    batches: Iterable[pa.RecordBatch], lower: Broadcast, shards: int, lanes: int
+    batches: Iterable[pa.RecordBatch], lower: Broadcast, tasks: int
 ) -> Iterator[pa.RecordBatch]:
     for received in by_shard(batches):
         counts, shard = [], None
@@ -285,4 +303,5 @@ def _reply(
             doc_ids = doc_ids[bounds[:-1]]
             n_tokens = row_sums(trigrams & _TOKEN != _BEGIN, bounds)
             costs = row_sums(shard.costs(trigrams), bounds)
-            yield _REPLIES.send(_in_lane(doc_ids, doc_ids, shards, lanes), doc_ids, n_tokens, costs)
+            homes = shard_of(doc_ids >> _NEIGHBOUR_BITS, tasks)
+            yield _REPLIES.send(homes, doc_ids, n_tokens, costs)

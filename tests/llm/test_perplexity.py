@@ -84,8 +84,9 @@ def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(spark, mon
     for doc_id, text in rows:
         costs[doc_id] += textbook.costs(text)
     model = train_model(documents(spark, training), vocabulary_size=400)
-    for task_bytes in (1 << 28, 4_000 // model.shards):
-        monkeypatch.setattr(kneser_ney, "_SCORED_BYTES_PER_TASK", task_bytes)
+    monkeypatch.setattr(kneser_ney, "_LOAD_SAMPLE", 1.0)
+    for task_tokens in (1_000_000, 50):
+        monkeypatch.setattr(kneser_ney, "_TOKENS_PER_TASK", task_tokens)
         scores = tuples(score_texts(documents(spark, rows), model))
         assert {doc_id: (n, nats) for doc_id, n, nats in scores} == {
             doc_id: (len(own), pytest.approx(sum(own) / len(own), abs=1e-4))
