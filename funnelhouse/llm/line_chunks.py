@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import record
 from funnelhouse.llm.corpus import stored
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 from funnelhouse.operators.projections import with_columns_once
@@ -41,10 +42,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     A null text stays null and an empty one empty. Rows without an id count as last. Among rows
     that share an id a hash decides, so of a repeated row exactly one keeps its text.
     """
-    rows = docs.select(F.struct("*").alias("original")).withColumns(
-        {"text": F.col("original.text").cast("string"), "key": F.xxhash64("original.doc_id")}
+    rows = docs.selectExpr(
+        "struct(*) AS original", "string(text) AS text", "xxhash64(doc_id, text) AS key"
     )
-    rows = rows.withColumn("key", F.xxhash64("key", "text"))
     suspects = stored(_suspects(_with_chunks(rows, chunking)))
     marked = stored(
         join_skewed(rows.drop("text"), broadcast_if_small(suspects), ["key"], "left").withColumn(
@@ -125,12 +125,12 @@ def _suspects(chunked: DataFrame) -> DataFrame:
 
 def _repeats(chunked: DataFrame) -> DataFrame:
     """The suspect chunks whose very bytes occur earlier, with their `lines` and `bytes`."""
-    doc_id = F.col("original.doc_id")
-    position = F.struct(doc_id.isNull().alias("has_no_id"), doc_id, "key", "row", "place")
+    suspects = F.transform("suspects", lambda at: record(place=at, chunk=F.get("chunks", at)))
+    position = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "key", "row", "place")
     chunks = stored(
-        chunked.withColumn("place", F.explode("suspects")).select(
-            F.get("chunks", "place").alias("chunk"), position.alias("position")
-        )
+        chunked.select("original.doc_id", "key", "row", suspects.alias("suspects"))
+        .select("doc_id", "key", "row", F.inline("suspects"))
+        .select("chunk", position.alias("position"))
     )
     firsts = chunks.groupBy("chunk").agg(F.min("position").alias("first"))
     return (
