@@ -2,7 +2,7 @@
 
 import os
 import posixpath
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 def _locate(location: str) -> tuple[FileSystem, str]:
     if not urlsplit(location).scheme:
         return FileSystem.from_uri(os.path.abspath(location))
-    return FileSystem.from_uri(location.replace(" ", "%20"))
+    return FileSystem.from_uri(quote(location, safe=":/@"))
 
 
 def open_file(location: str) -> pa.NativeFile:
