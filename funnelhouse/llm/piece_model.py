@@ -7,11 +7,13 @@ each word's best last piece, which is the backpointer.
 In a unigram model the best path has the highest sum of piece scores. The scores of a BPE model
 are merge priorities, whose sum means nothing. But a path is the BPE encoding exactly if no merge
 would ever cross the border between two of its neighbouring pieces. Steps that break this rule are
-barred, which leaves one path. Both kinds of model thus give the ids of the SentencePiece library.
+barred, which leaves one path. Both kinds of model thus give the ids of the SentencePiece library,
+unless two unigram paths differ by no more than its rounding error.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +52,7 @@ _UNIGRAM, _BPE = 1, 2
 class PieceModel:
     """Encodes and decodes with the unigram or BPE model given as the bytes of its file.
 
-    Raises `ValueError` for other kinds of model, for user-defined or unused pieces, and for
-    pieces that reach from one word into the next.
+    Raises `ValueError` for other kinds of model, and for user-defined or unused pieces.
     """
 
     def __init__(self, model_file: bytes):
@@ -67,8 +68,6 @@ class PieceModel:
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
             raise ValueError("only unigram and BPE models with ordinary pieces are supported")
-        if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
-            raise ValueError("the model has pieces that span several words")
 
         self._adds_prefix = bool(normalizer.get(_DUMMY_PREFIX, True))
         rewrites_text = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, True)
@@ -80,6 +79,7 @@ class PieceModel:
         self._scores = np.zeros_like(scores) if self._merges else scores.copy()
         self._scores[self._unknown] = self._scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
         self._index_pieces(pieces)
+        self._can_cut = _safe_cuts(pieces, only_before_spaces=not len(self._byte_ids))
 
     def _index_pieces(self, pieces: dict[str, int]) -> None:
         keys = np.zeros(len(pieces), np.uint64)
@@ -94,13 +94,13 @@ class PieceModel:
         self._longest = max(map(len, pieces))
 
     def words(self, texts: pa.Array) -> Words:
-        """Normalise the texts as the model asks, and cut them before every run of spaces."""
+        """Normalise the texts as the model asks, and cut them where no piece can reach across."""
         if self._normalizer:
             texts = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
         elif self._adds_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
-        return cut_words(spaced, lambda data: (data[1:] == ord(" ")) & (data[:-1] != ord(" ")))
+        return cut_words(spaced, lambda data: self._can_cut[data[:-1], data[1:]])
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The piece ids of each word."""
@@ -188,7 +188,7 @@ class _MergeHistories:
             for step in range(len(piece)):
                 self._first[id_, step] = pieces.get(symbols[0], -1)
                 self._last[id_, step] = pieces.get(symbols[-1], -1)
-                options = [rank_of.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+                options = [rank_of.get(a + b, _NEVER) for a, b in pairwise(symbols)]
                 if (rank := min(options, default=_NEVER)) == _NEVER:
                     break
                 self._ranks[id_, step], at = rank, options.index(rank)
@@ -230,6 +230,20 @@ class _MergeHistories:
         return apart
 
 
+def _safe_cuts(pieces: Iterable[str], only_before_spaces: bool) -> np.ndarray:
+    """For every two bytes, whether they belong to different characters and no piece joins them.
+
+    A model without pieces for bytes joins unknown characters too, so only spaces are safe for it.
+    """
+    second = np.arange(256)
+    begins = second == ord(" ") if only_before_spaces else second & 0xC0 != 0x80
+    can_cut = np.tile(begins, (256, 1))
+    for piece in pieces:
+        for pair in pairwise(piece.replace(_SPACE_MARK, " ").encode()):
+            can_cut[pair] = False
+    return can_cut
+
+
 def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = utf8_bytes(words)[0].tobytes().decode().encode("utf-32-le")
     return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(words).to_numpy())
@@ -240,7 +254,7 @@ def _equal_lengths(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
     order = np.argsort(np.diff(bounds))
     lengths = np.diff(bounds)[order]
     runs = run_bounds(lengths)
-    for first, last in zip(runs, runs[1:]):
+    for first, last in pairwise(runs):
         for part in portions(lengths[first:last], _MATRIX_CELLS):
             rows = order[first:last][part]
             yield rows, ranges(bounds[rows], lengths[first:last][part]).reshape(len(rows), -1)

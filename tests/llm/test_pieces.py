@@ -62,7 +62,7 @@ def test_bpe_ids_and_decoded_texts_equal_the_librarys(bpe, texts):
 def test_unigram_ids_equal_the_librarys_with_ties_and_unknown_characters(squeezes_spaces):
     chance = random.Random(3)
     spellings = ("".join(p) for n in range(1, 5) for p in itertools.product("abc", repeat=n))
-    pieces = ["▁", *(mark + text for text in spellings for mark in ("", "▁"))]
+    pieces = ["▁", *(mark + text for text in spellings for mark in ("", "▁", "c▁"))]
     scores = {p: -chance.randint(1, 6) for p in pieces if len(p) == 1 or chance.random() < 0.5}
     model_file = unigram_file(scores, squeezes_spaces)
     texts = ["".join(chance.choices("aaabbbccc  xñ", k=chance.randrange(40))) for _ in range(400)]
@@ -70,10 +70,9 @@ def test_unigram_ids_equal_the_librarys_with_ties_and_unknown_characters(squeeze
     assert encode(PieceModel(model_file), texts, max_bytes=0).to_pylist() == expected
 
 
-@pytest.mark.parametrize(("piece", "model_type"), [("a▁b", 1), ("a", 3)])
-def test_a_model_that_cannot_be_searched_word_by_word_is_refused(piece, model_type):
-    with pytest.raises(ValueError, match="model"):
-        PieceModel(unigram_file({piece: -1}, model_type=model_type))
+def test_a_model_of_whole_words_is_refused():
+    with pytest.raises(ValueError, match="unigram and BPE"):
+        PieceModel(unigram_file({"a": -1}, model_type=3))
 
 
 def test_odd_rows_and_very_long_texts_make_an_exact_round_trip(spark, bpe):
