@@ -37,7 +37,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """Keep each chunk where it first occurs, by `doc_id` and place, and remove it elsewhere.
 
     Returns one row per input row: the struct `original` with all its columns, whatever their
-    names, the new `text`, `n_chunks`, `n_removed_chunks` and `n_removed_lines`.
+    names, the new `text`, `n_removed_chunks` and `n_removed_lines`.
 
     A null text stays null and an empty one empty. Rows without an id count as last. Among rows
     that share an id a hash decides, so of a repeated row exactly one keeps its text.
@@ -51,17 +51,22 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
             "row", F.monotonically_increasing_id()
         )
     ).withColumn("text", F.col("original.text").cast("string"))
-    repeats = _repeats(_with_chunks(marked.where("suspects IS NOT NULL"), chunking))
-    removals = stored(_long_runs(repeats, chunking))
+    touched = marked.where("suspects IS NOT NULL")
+    untouched = marked.where("suspects IS NULL").select("original", "text")
+    removals = stored(_long_runs(_repeats(_with_chunks(touched, chunking)), chunking))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda place: F.get("chunks", place)), "\n")
-    return _with_chunks(marked.join(broadcast_if_small(removals), "row", "left"), chunking).select(
-        "original",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(shortened).alias("text"),
-        F.zeroifnull(F.array_size("chunks")).alias("n_chunks"),
-        F.zeroifnull(F.array_size("removed")).alias("n_removed_chunks"),
-        F.zeroifnull("n_removed_lines").alias("n_removed_lines"),
+    return (
+        _with_chunks(touched.join(broadcast_if_small(removals), "row", "left"), chunking)
+        .select(
+            "original",
+            F.coalesce(shortened, "text").alias("text"),
+            F.array_size("removed").alias("n_removed_chunks"),
+            "n_removed_lines",
+        )
+        .unionByName(untouched, allowMissingColumns=True)
+        .fillna(0, ["n_removed_chunks", "n_removed_lines"])
     )
 
 
