@@ -19,7 +19,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,10 +26,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelhouse.llm.arrays import bounds_of, from_lists, portions, to_lists
-from funnelhouse.llm.corpus import id_and_text, share
+from funnelhouse.llm.corpus import LEAN_JOB, id_and_text, share
 from funnelhouse.llm.files import create_file, open_file, read_bytes
-from funnelhouse.llm.words import WordMemo, byte_classes, cut_words, text_blocks
+from funnelhouse.llm.words import (
+    WordMemo,
+    byte_classes,
+    cut_words,
+    text_blocks,
+    to_strings,
+    utf8_bytes,
+)
 from funnelhouse.operators.joins import broadcast_if_small
+from funnelhouse.session import session_settings
 from funnelhouse.sources.filesystem import qualified
 
 # Constants of the Zstandard seekable format.
@@ -41,6 +48,7 @@ _FRAME_HEADER, _ENTRY, _FOOTER = "<II", "<III", "<IBI"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 _MANIFEST = "part int, sequence int, file string, n_tokens bigint, doc_ids array<bigint>"
 _BATCH_BYTES = 4 << 20
+_WORDS_PER_STRING = 200
 
 _VISIBLE_ASCII = byte_classes(rb"[!-~]").astype(bool)
 # ASCII letters and digits, and the first bytes of characters that are never white space.
@@ -81,7 +89,8 @@ def write_token_files(
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     manifest = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _MANIFEST)
-    manifest.write.parquet(f"{folder}/manifest")
+    with session_settings(spark, LEAN_JOB):
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(
@@ -100,7 +109,8 @@ def read_token_files(
         files = files.withColumn("frames", F.lit(None).cast("array<int>"))
     else:
         stored = manifest.select("file", F.posexplode("doc_ids").alias("frame", "doc_id"))
-        frames = stored.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "semi")
+        ids = wanted.select("doc_id").distinct()
+        frames = stored.join(broadcast_if_small(ids), "doc_id", "semi")
         by_file = frames.groupBy("file").agg(F.collect_list("frame").alias("frames"))
         files = files.join(by_file, "file")
 
@@ -162,16 +172,15 @@ class _ByteLevelEncoder:
             yield from zip(block["part"].to_pylist(), block["doc_id"].to_pylist(), documents)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        word_bytes = pc.binary_length(words).to_numpy()
+        """Words are strung together wherever the tokenizer is sure to cut them apart again."""
+        data, bounds = utf8_bytes(words)
+        can_join = np.concatenate([[False], _safe_cuts(data), [False]])[bounds]
+        can_join[::_WORDS_PER_STRING] = False
         encoded = []
-        for part in portions(word_bytes, 1 << 13):
-            [encoding] = self._tokenizer.encode_batch_fast(
-                [words[part].to_pylist()], is_pretokenized=True, add_special_tokens=False
-            )
-            encoded += encoding.ids
+        for text in to_strings(data, bounds[~can_join]).to_pylist():
+            encoded += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         ids = np.array(encoded, np.int32)
-        token_bounds = bounds_of(self._token_bytes[ids])
-        return to_lists(ids, np.searchsorted(token_bounds, bounds_of(word_bytes)))
+        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
