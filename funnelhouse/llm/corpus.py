@@ -42,7 +42,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is not among the unwanted ones; null counts as an id of its own."""
-    ids = stored(unwanted.select("doc_id"))
+    ids = stored(unwanted.select("doc_id").distinct())
     return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
 
 
