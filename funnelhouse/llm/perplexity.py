@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ratio
 from funnelhouse.llm.corpus import id_and_text, stored, without_documents
 from funnelhouse.llm.kneser_ney import score_texts, train_model
 from funnelhouse.operators.joins import broadcast_if_small
@@ -98,25 +97,14 @@ def _held_out_scores(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 
 def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Per `language`, the `median` cross-entropy and the `limit`, from a histogram of all rows."""
+    """Per `language`, the `median` cross-entropy and the `limit`.
+
+    An exact percentile counts each distinct value, and rounding leaves only so many of them.
+    """
     step = F.ceil(F.col("cross_entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT
-    histogram = scored.groupBy(F.col("lang").alias("language"), step.alias("step")).agg(
-        F.count("*").alias("all"), F.count("is_trusted").alias("trusted")
-    )
-    language = Window.partitionBy("language")
-    shares = {
-        rows: ratio(F.sum(rows).over(language.orderBy("step")), F.sum(rows).over(language))
-        for rows in ("all", "trusted")
-    }
-
-    def quantile(rows: str, share: float) -> Column:
-        return F.min(F.when(F.col(rows) >= share, F.col("step")))
-
-    lower, upper = quantile("all", 0.25), quantile("all", 0.75)
-    fence = upper + cutoff.spreads * (upper - lower)
-    limit = F.greatest(fence, quantile("trusted", cutoff.trusted_quantile))
-    return (
-        histogram.withColumns(shares)
-        .groupBy("language")
-        .agg(quantile("all", 0.5).alias("median"), limit.alias("limit"))
+    lower, median, upper = (F.percentile(step, share) for share in (0.25, 0.5, 0.75))
+    trusted = F.percentile(F.when(F.col("is_trusted"), step), cutoff.trusted_quantile)
+    return scored.groupBy(F.col("lang").alias("language")).agg(
+        median.alias("median"),
+        F.greatest(upper + cutoff.spreads * (upper - lower), trusted).alias("limit"),
     )
