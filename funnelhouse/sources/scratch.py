@@ -49,12 +49,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and cut their lineage.
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute the rows once, now, and cut their lineage. By default they go to a scratch folder.
 
     A Parquet table is used instead of `checkpoint()` so that later steps read only the columns
     they need, and Spark knows the true size when it chooses how to join.
     """
-    location = f"{scratch_dir(rows.sparkSession)}/rows"
+    location = location or f"{scratch_dir(rows.sparkSession)}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
