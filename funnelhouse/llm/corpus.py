@@ -34,10 +34,10 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared scratch folder, and free the shuffles behind them at once."""
+def stored(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """`materialize` the rows, and free the shuffles behind them at once."""
     with session_settings(rows.sparkSession, LEAN_JOB):
-        return materialize(rows)
+        return materialize(rows, location)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ from funnelhouse.llm.shards import (
     total_by_key,
 )
 from funnelhouse.llm.words import byte_classes, split_words, text_blocks
+from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
 # A token is a run of letters, of digits, of punctuation, or of line breaks.
 _TOKEN_BYTES = byte_classes(rb"[A-Za-z\x80-\xFF]", rb"[0-9]", rb"[!-~]", rb"\n")
@@ -80,7 +81,7 @@ class LanguageModel:
 
 
 def train_model(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> LanguageModel:
-    """Count all n-grams of the texts. They are read three times, so pass a stored frame.
+    """Count all n-grams of all the texts.
 
     The vocabulary is the most frequent tokens among those seen twice or more; ties go by text.
     All other tokens are counted under their shape, such as lower case or digits, and share its
@@ -88,22 +89,22 @@ def train_model(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> La
     """
     if vocabulary_size > MAX_VOCABULARY:
         raise ValueError(f"the vocabulary can hold {MAX_VOCABULARY} tokens at most")
-    spark, texts = trusted.sparkSession, id_and_text(trusted)
-    tokens = texts.mapInArrow(_count_tokens, "token string, n bigint")
-    tokens = stored(tokens.groupBy("token").agg(F.sum("n").alias("n")))
-    frequent = tokens.where("n > 1").orderBy(F.desc("n"), "token").limit(vocabulary_size)
-    words = frequent.toArrow()["token"].combine_chunks()
-    vocabulary = share(spark, words)
-
-    shards = shard_count(spark, text_bytes(texts), _TRAINING_BYTES_PER_SHARD)
-    counted = texts.mapInArrow(partial(_count, vocabulary=vocabulary, shards=shards), PARCELS)
-    counts = stored(deliver(counted, shards).mapInArrow(partial(_merge, shards=shards), PARCELS))
+    spark = trusted.sparkSession
+    folder = scratch_dir(spark)
+    with scratch_scope():
+        texts = stored(id_and_text(trusted))
+        words, rare_tokens = _choose_vocabulary(texts, vocabulary_size)
+        vocabulary = share(spark, words)
+        shards = shard_count(spark, text_bytes(texts), _TRAINING_BYTES_PER_SHARD)
+        counted = texts.mapInArrow(partial(_count, vocabulary=vocabulary, shards=shards), PARCELS)
+        merged = deliver(counted, shards).mapInArrow(partial(_merge, shards=shards), PARCELS)
+        counts = stored(merged, f"{folder}/counts")
 
     partial_sums = counts.mapInArrow(_summarise, "cell bigint, value bigint")
     cells = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     statistics = np.zeros((_TRIGRAM_COUNTS + 1, _IDS), np.int64)
     statistics.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    lower_orders = _LowerOrders(statistics, len(words), rare_tokens=tokens.count() - len(words))
+    lower_orders = _LowerOrders(statistics, len(words), rare_tokens)
     return LanguageModel(counts, shards, vocabulary, share(spark, lower_orders))
 
 
@@ -151,6 +152,15 @@ def _plan_tasks(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     return bounds_of(tasks)
 
 
+def _choose_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
+    """The vocabulary, most frequent token first, and the number of distinct tokens outside it."""
+    tokens = texts.mapInArrow(_count_tokens, "token string, n bigint")
+    tokens = stored(tokens.groupBy("token").agg(F.sum("n").alias("n")))
+    frequent = tokens.where("n > 1").orderBy(F.desc("n"), "token").limit(size)
+    words = frequent.toArrow()["token"].combine_chunks()
+    return words, tokens.count() - len(words)
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(block["text"], _TOKEN_BYTES)

@@ -44,7 +44,7 @@ def classify_quality(
     kept, and so is one whose other half has no trusted text; its perplexity is null. Other columns
     are ignored.
     """
-    trusted_ids = stored(trusted_ids.select(F.col("doc_id").cast("bigint")).dropna())
+    trusted_ids = stored(trusted_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct())
     described = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("lang").cast("string"),
@@ -89,10 +89,10 @@ def _held_out_scores(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     for scored_half in (0, 1):
         with scratch_scope():
             others = texts.where(half != scored_half)
-            trusted = stored(others.join(broadcast_if_small(trusted_ids), "doc_id", "semi"))
-            if not trusted.isEmpty():
-                scores = score_texts(texts.where(half == scored_half), train_model(trusted))
-                stored(scores).write.parquet(f"{location}/{scored_half}")
+            model = train_model(others.join(broadcast_if_small(trusted_ids), "doc_id", "semi"))
+            if not model.counts.isEmpty():
+                scores = score_texts(texts.where(half == scored_half), model)
+                stored(scores, f"{location}/{scored_half}")
     return docs.sparkSession.read.schema(_SCORES).parquet(location, recursiveFileLookup=True)
 
 
