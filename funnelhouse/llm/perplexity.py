@@ -1,5 +1,6 @@
 """A quality classifier: documents that a model of trusted text finds outlandish are rejected."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,15 +18,16 @@ _STEPS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class Cutoff:
-    """How each language's quantiles of cross-entropy, the logarithm of perplexity, set its limit.
+    """How each language's quantiles of perplexity set its limit.
 
-    The limit lies `spreads` interquartile ranges above the upper quartile of all the language's
-    documents, so a clean corpus loses next to nothing. It is never below `trusted_quantile` of the
-    language's trusted documents. A few tokens say little, so before the comparison a document is
-    blended with `prior_tokens` tokens of median cost.
+    The limit is `factor` times the `quantile` of all the language's documents, so a clean corpus
+    loses next to nothing, and a crowd of copies hardly moves it. It is never below the
+    `trusted_quantile` of the language's trusted documents. A few tokens say little, so before the
+    comparison a document is blended with `prior_tokens` tokens of median cost.
     """
 
-    spreads: float = 3.0
+    quantile: float = 0.75
+    factor: float = 8.0
     trusted_quantile: float = 0.95
     prior_tokens: int = 30
 
@@ -102,9 +104,9 @@ def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
     An exact percentile counts each distinct value, and rounding leaves only so many of them.
     """
     step = F.ceil(F.col("cross_entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT
-    lower, median, upper = (F.percentile(step, share) for share in (0.25, 0.5, 0.75))
+    usual = F.percentile(step, cutoff.quantile)
     trusted = F.percentile(F.when(F.col("is_trusted"), step), cutoff.trusted_quantile)
     return scored.groupBy(F.col("lang").alias("language")).agg(
-        median.alias("median"),
-        F.greatest(upper + cutoff.spreads * (upper - lower), trusted).alias("limit"),
+        F.median(step).alias("median"),
+        F.greatest(usual + math.log(cutoff.factor), trusted).alias("limit"),
     )

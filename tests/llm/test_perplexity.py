@@ -100,9 +100,10 @@ def test_each_language_has_its_own_limit_and_odd_rows_have_a_verdict(spark):
 
     orderly = [(n, sentences(n, 300), "en") for n in range(120)]
     free_order = [(n, shuffled(sentences(n, 300, "ijklmnop")), None) for n in range(120, 160)]
-    kept = [*orderly, *free_order, orderly[0], (None, sentences(0, 600_000), "en")]
+    crowd = [(n, f"{sentences(300, 300)} {sentences(n, 3)}", "en") for n in range(300, 370)]
+    kept = [*orderly, *free_order, *crowd, orderly[0], (None, sentences(0, 600_000), "en")]
     junk = [(200, shuffled(sentences(200, 300)), "en"), (201, None, "en"), (202, " \n", "xx")]
-    trusted = frame(spark, "doc_id bigint", [(n,) for n in [*range(150), 0, 999, None]])
+    trusted = frame(spark, "doc_id bigint", zip([*range(150), *range(300, 999), 0, None]))
     result = keep_fluent(documents(spark, kept + junk), trusted)
     assert_same_rows(tuples(result), tuples(documents(spark, kept)))
 
