@@ -13,20 +13,11 @@ from funnelhouse.llm.kneser_ney import score_texts, train_model
 from funnelhouse.llm.perplexity import classify_quality, keep_fluent
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
-from tests.llm.corpora import documents, with_odd_rows
+from tests.llm.corpora import documents, sentences, with_odd_rows
 
 SHAPES = (str.islower, str.istitle, str.isupper, str.isdigit, bool)
 
 
-def sentences(seed, n_words, letters="abcdefgh"):
-    """Made-up prose in which each word depends on the one before."""
-    chance, words, word = random.Random(seed), [], 0
-    for _ in range(n_words):
-        word = (3 * word + int(chance.paretovariate(0.7))) % 500
-        words.append("".join(letters[int(d)] for d in f"{word:o}") + "." * (word % 9 == 0))
-    return " ".join(words)
-
-
 class TextbookModel:
     def __init__(self, texts, size):
         seen = Counter(token for text in texts for token in self.tokens(text))

@@ -1,5 +1,6 @@
 """Every address, card, phone number and identifier in these tests is made up."""
 
+import hashlib
 import re
 
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from funnelhouse.llm.mentions import BASE_KINDS, find_mentions
 from funnelhouse.llm.personal_data import Bootstrap, find_personal_data
+from funnelhouse.llm.queries import personal_data_spans
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpora import documents, with_odd_rows
@@ -86,3 +88,13 @@ def test_copies_add_no_evidence_but_given_seeds_do(spark):
     assert identifiers(spark, texts) == set()
     seeds = frame(spark, "instance string", [(code,) for code in known])
     assert identifiers(spark, texts, seeds) == {*known, "K-77777"}
+
+
+def test_personal_data_is_counted_and_digested(spark, small_dir, sample_rows):
+    found = {row[0]: row[1:] for row in tuples(personal_data_spans(spark, small_dir))}
+    for doc_id, text in sample_rows:
+        *counts, digest, spans = found[doc_id]
+        base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_base_spans(text))
+        assert counts == [base.count(kind) for kind in ("email", "ip", "card", "phone")]
+        assert digest == hashlib.sha256(base.encode()).hexdigest()
+        assert ",".join(span for span in spans.split(",") if "identifier" not in span) == base

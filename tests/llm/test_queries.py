@@ -1,29 +1,16 @@
 """The whole-corpus reports and the pipeline."""
 
-import hashlib
-import struct
-import zlib
-
 import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from funnelhouse.llm import queries
-from funnelhouse.llm.corpus import read_table
 from funnelhouse.sources.readers import source_path
 from funnelhouse.specifications import specification
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
-from tests.llm.corpora import documents, tokenizer_file
-from tests.llm.test_perplexity import sentences
-from tests.llm.test_personal_data import plain_base_spans
-from tests.llm.test_token_files import expected_rows
-
-
-@pytest.fixture
-def sample_rows(spark, small_dir):
-    return tuples(read_table(spark, small_dir, "documents").select("doc_id", "text"))
+from tests.llm.corpora import documents, sentences, tokenizer_file
 
 
 @pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicate_classes])
@@ -36,24 +23,6 @@ def test_a_report_equals_its_statement(spark, medium_dir, query):
         assert_same_rows(tuples(result), expected.fetchall())
 
 
-def test_personal_data_is_counted_and_digested(spark, small_dir, sample_rows):
-    found = {row[0]: row[1:] for row in tuples(queries.personal_data_spans(spark, small_dir))}
-    for doc_id, text in sample_rows:
-        *counts, digest, spans = found[doc_id]
-        base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_base_spans(text))
-        assert counts == [base.count(kind) for kind in ("email", "ip", "card", "phone")]
-        assert digest == hashlib.sha256(base.encode()).hexdigest()
-        assert ",".join(span for span in spans.split(",") if "identifier" not in span) == base
-
-
-def test_token_files_are_summarised_from_what_was_read_back(spark, small_dir, sample_rows):
-    expected = [
-        (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
-        for doc_id, start, ids in expected_rows(sample_rows)
-    ]
-    assert_same_rows(tuples(queries.token_file_contents(spark, small_dir)), expected)
-
-
 def write_corpus(spark, folder, rows, items):
     tables = {
         "documents": documents(spark, rows),

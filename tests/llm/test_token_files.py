@@ -2,6 +2,8 @@
 
 import io
 import random
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from funnelhouse.llm.queries import BYTE_TOKENIZER
+from funnelhouse.llm.queries import BYTE_TOKENIZER, token_file_contents
 from funnelhouse.llm.token_files import read_token_files, write_token_files
 from tests.builders import frame
 from tests.comparison import tuples
@@ -81,3 +83,11 @@ def test_a_tokenizer_that_rewrites_the_text_is_refused(spark, tmp_path):
     lower_casing = tokenizer_file("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
         write_token_files(documents(spark, ["a"]), str(tmp_path), lower_casing, END_ID)
+
+
+def test_token_files_are_summarised_from_what_was_read_back(spark, small_dir, sample_rows):
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        for doc_id, start, ids in expected_rows(sample_rows)
+    ]
+    assert_same_rows(tuples(token_file_contents(spark, small_dir)), expected)
