@@ -9,6 +9,7 @@ known instances is trusted, and its other instances become known in turn (Agicht
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,14 +37,15 @@ _MENTIONS = pa.schema({"doc_id": pa.int64(), "mentions": pa.list_(_MENTION)})
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and how many steps from a seed an instance may lie.
+    """When a pattern is trusted, and optionally how many steps from a seed an instance may lie.
 
-    Every further generation finds more, but drifts further from what the seeds mean.
+    Without `generations` the search goes on until it finds nothing new. Confidence fades with each
+    step, so it doesn't drift far from what the seeds mean.
     """
 
     min_confidence: float = 0.8
     min_support: int = 5
-    generations: int = 3
+    generations: int | None = None
 
 
 def find_personal_data(
@@ -91,7 +93,7 @@ def known_instances(mentions: DataFrame, seeds: DataFrame | None, settings: Boot
         certain = certain.union(seeds.select(F.lower("instance")))
     known = stored(certain.distinct().withColumn("confidence", F.lit(1).cast("decimal(7,6)")))
 
-    for _ in range(settings.generations):
+    for _ in islice(count(), settings.generations):
         # Decimals add up to the same sum in any order, so a retried task decides alike.
         confidence = (F.sum("confidence") / (F.count("*") + 1)).cast("decimal(7,6)")
         trusted = stored(
