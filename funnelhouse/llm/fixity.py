@@ -90,7 +90,7 @@ def audit_trees(trees: DataFrame) -> DataFrame:
     - 'corrupt': the record contradicts its own block digest;
     - 'altered': more replicas agree on another sound version of the record;
     - 'disputed': as many replicas agree on another sound version, so none is named as good;
-    - 'moved': the record is intact, but at another offset.
+    - 'moved': the record is intact, but not at the offset of most replicas; in a tie, the greatest.
     """
     roots = trees.where(F.col("level") == ROOT_LEVEL)
     replicas = [row.replica for row in roots.select("replica").distinct().collect()]
