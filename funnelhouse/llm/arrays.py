@@ -9,6 +9,8 @@ import zstandard
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# Among two-byte values, the mark for one that is stored apart.
+_WIDE = 0xFFFF
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -85,11 +87,36 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def compress(values: np.ndarray) -> bytes:
     """Pack integers with their bytes grouped by significance, so that unused ones cost nothing."""
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(_to_planes(values, "<i8"), 1)
 
 
 def decompress(packed: bytes) -> np.ndarray:
     """The inverse of `compress`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")
+    return _from_planes(zstandard.decompress(packed), "<i8")
+
+
+def compress_mostly_small(values: np.ndarray) -> bytes:
+    """Like `compress`, but values that need more than two bytes are set apart from the others."""
+    is_wide = (values < 0) | (values >= _WIDE)
+    small = zstandard.compress(_to_planes(np.where(is_wide, _WIDE, values), "<u2"), 1)
+    wide = compress(values[is_wide]) if is_wide.any() else b""
+    return len(small).to_bytes(4) + small + wide
+
+
+def decompress_mostly_small(packed: bytes) -> np.ndarray:
+    """The inverse of `compress_mostly_small`."""
+    end = 4 + int.from_bytes(packed[:4])
+    values = _from_planes(zstandard.decompress(packed[4:end]), "<u2").astype(np.int64)
+    if end < len(packed):
+        values[values == _WIDE] = decompress(packed[end:])
+    return values
+
+
+def _to_planes(values: np.ndarray, dtype: str) -> bytes:
+    typed = np.ascontiguousarray(values, dtype)
+    return typed.view(np.uint8).reshape(-1, typed.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes, dtype: str) -> np.ndarray:
+    by_plane = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.frombuffer(by_plane.T.tobytes(), dtype)

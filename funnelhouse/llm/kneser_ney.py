@@ -2,33 +2,33 @@
 
     p3(w | u v) = (c(u v w) - D3) / c(u v .) + backoff(u v) * p2(w | v)
     p2(w | v)   = (a(v w) - D2) / a(v .)     + backoff(v)   * p1(w)
-    p1(w)       = (a(w) - D1) / a(.)         + backoff()    / vocabulary size
+    p1(w)       = (a(w) - D1) / a(.)         + backoff()    / (vocabulary size + 1)
 
 Here `c` counts occurrences and `a` counts the distinct tokens seen just before. Each order has
 three discounts, for counts of 1, 2 and more, and a backoff weight is the mass that they free.
+Unseen tokens count as one more word, which their shapes divide as they divide the vocabulary.
 
-No bigram or trigram is pruned. Their counts are sharded, and only the tables with one entry per
-token are broadcast. A shard holds, for its pairs (u, v), both a(u v) and every trigram u v w with
-its a(v w). Since
+No token, bigram or trigram is pruned, so the model grows with its texts. A trigram's shard follows
+its middle token. If that is one of the most frequent, the pair (u, v) decides instead, which splits
+the hot token, and its own statistics are broadcast. A text's probability is the product of
 
-    sum of log p3(w | u v)  =  sum of log p2(v | u)  +  sum of log (p3(w | u v) / p2(w | v)),
+    p1(v)  *  p2(v | u) / p1(v)  *  p3(w | u v) / p2(w | v)
 
-each token of a text is scored by one visit to one shard.
+over its trigrams. For a rare `u` the second factor is taken one trigram earlier, where `u` stands in
+the middle. Each token of a text is thus scored by one visit to one shard.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.arrays import bounds_of, find, row_numbers, row_sums, run_bounds, sum_by_key
+from funnelhouse.llm.arrays import bounds_of, find, row_sums, run_bounds
 from funnelhouse.llm.corpus import id_and_text, share, stored, text_bytes
 from funnelhouse.llm.shards import (
     PARCELS,
@@ -39,73 +39,78 @@ from funnelhouse.llm.shards import (
     shard_of,
     total_by_key,
 )
-from funnelhouse.llm.words import byte_classes, split_words, text_blocks
+from funnelhouse.llm.trigrams import (
+    BEGIN,
+    FREQUENT_IDS,
+    MAX_FREQUENT,
+    SHAPE_BITS,
+    SHAPES,
+    gram_key,
+    shapes_of,
+    tokenize,
+    trigrams_of,
+)
+from funnelhouse.llm.words import text_blocks
+from funnelhouse.operators.merging import union_all
 from funnelhouse.sources.scratch import scratch_dir, scratch_scope
 
-# A token is a run of letters, of digits, of punctuation, or of line breaks.
-_TOKEN_BYTES = byte_classes(rb"[A-Za-z\x80-\xFF]", rb"[0-9]", rb"[!-~]", rb"\n")
-# A token outside the vocabulary stands for the first of these shapes that it has, or for "other".
-_SHAPES = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_digit")
-_BEGIN, _END, _FIRST_SHAPE = 0, 1, 2
-_FIRST_WORD = _FIRST_SHAPE + len(_SHAPES) + 1
-
-# An n-gram is one integer with 16 bits per token, the last token lowest.
-_IDS, _TOKEN, _PAIR = 1 << 16, (1 << 16) - 1, (1 << 32) - 1
-MAX_VOCABULARY = _IDS - _FIRST_WORD
-
 # Costs travel as whole multiples of this, so their sums don't depend on the order of adding.
 _NATS_PER_UNIT = 2.0**-16
-_TRAINING_BYTES_PER_SHARD = 8 << 20
+_TRAINING_BYTES_PER_SHARD = 5 << 20
 _TOKENS_PER_TASK, _LOAD_SAMPLE = 16_000_000, 0.01
+# The shards are visited in this many turns, so that only one turn's shuffle is on disk at a time.
+_TURNS = 2
 # Ids that differ only in this many low bits go to the same tasks, and so share their parcels.
 _NEIGHBOUR_BITS = 10
 
-_COUNTS = Channel(0, width=2, compressed=True)
-_BIGRAMS = Channel(1, width=2, compressed=True)
-_TRIGRAMS = Channel(2, width=3, compressed=True)
-_REQUESTS = Channel(3, width=2, compressed=True)
-_REPLIES = Channel(4, width=3, compressed=True)
+_COUNTS = Channel(0, width=4, compressed=True)  # u, v, w, c(u v w)
+_BIGRAMS = Channel(1, width=3, compressed=True)  # a frequent u, v, a(u v)
+_TRIGRAMS = Channel(2, width=6, compressed=True)  # u, v, w, c(u v w), a(v w), a(w) of a rare w
+_REQUESTS = Channel(3, width=4, compressed=True)  # document, u, v, w
+_REPLIES = Channel(4, width=3, compressed=True)  # document, tokens, cost
+_STATISTICS = Channel(5, width=2, compressed=True)  # cell of the matrix below, value
 
-# Rows of the matrix of statistics, whose columns are tokens or, in the last two rows, counts.
-_CONTEXT_TOTAL, _FOLLOWERS, _PREDECESSORS, _BIGRAM_COUNTS, _TRIGRAM_COUNTS = 0, slice(1, 4), 4, 5, 6
+# Rows of the matrix of statistics. Its columns are frequent tokens, then counts, then shapes.
+_CONTEXT_TOTAL, _FOLLOWERS, _PREDECESSORS = 0, slice(1, 4), 4
+_RARE_UNIGRAM_COUNTS, _BIGRAM_COUNTS, _TRIGRAM_COUNTS = 5, 6, 7
+_RARE_SHAPES = 8
+_MATRIX = _RARE_SHAPES + 1, FREQUENT_IDS
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored parcels of n-gram `counts`, and the shared `vocabulary` and `lower_orders`."""
+    """The stored parcels of n-gram `counts`, and the shared `frequent` tokens and `summary`."""
 
     counts: DataFrame
     shards: int
-    vocabulary: Broadcast
-    lower_orders: Broadcast
+    frequent: Broadcast
+    summary: Broadcast
 
 
-def train_model(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> LanguageModel:
-    """Count all n-grams of all the texts.
+def train_model(trusted: DataFrame, frequent_tokens: int = MAX_FREQUENT) -> LanguageModel:
+    """Count all tokens and n-grams of all the texts. Without any text the model is uniform.
 
-    The vocabulary is the most frequent tokens among those seen twice or more; ties go by text.
-    All other tokens are counted under their shape, such as lower case or digits, and share its
-    probability evenly. Without any text the model is uniform.
+    `frequent_tokens` bounds what is broadcast. It changes where counts lie, but no score.
     """
-    if vocabulary_size > MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary can hold {MAX_VOCABULARY} tokens at most")
+    if frequent_tokens > MAX_FREQUENT:
+        raise ValueError(f"at most {MAX_FREQUENT} tokens can be broadcast")
     spark = trusted.sparkSession
     folder = scratch_dir(spark)
     with scratch_scope():
         texts = stored(id_and_text(trusted))
-        words, rare_tokens = _choose_vocabulary(texts, vocabulary_size)
-        vocabulary = share(spark, words)
+        words = _most_frequent(texts, frequent_tokens)
+        frequent = share(spark, words)
         shards = shard_count(spark, text_bytes(texts), _TRAINING_BYTES_PER_SHARD)
-        counted = texts.mapInArrow(partial(_count, vocabulary=vocabulary, shards=shards), PARCELS)
+        counted = texts.mapInArrow(partial(_count, frequent=frequent, shards=shards), PARCELS)
         merged = deliver(counted, shards).mapInArrow(partial(_merge, shards=shards), PARCELS)
-        counts = stored(merged, f"{folder}/counts")
+        parcels = stored(merged, f"{folder}/counts")
 
-    partial_sums = counts.mapInArrow(_summarise, "cell bigint, value bigint")
-    cells = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    statistics = np.zeros((_TRIGRAM_COUNTS + 1, _IDS), np.int64)
-    statistics.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    lower_orders = _LowerOrders(statistics, len(words), rare_tokens)
-    return LanguageModel(counts, shards, vocabulary, share(spark, lower_orders))
+    is_statistic = F.col("channel") == _STATISTICS.number
+    cells = total_by_key(parcels.where(is_statistic), _STATISTICS, shards, ["at", "n"]).toArrow()
+    statistics = np.zeros(_MATRIX, np.int64)
+    statistics.flat[cells["at"].to_numpy()] = cells["n"].to_numpy()
+    summary = share(spark, _Summary(statistics, words))
+    return LanguageModel(parcels.where(~is_statistic), shards, frequent, summary)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -119,187 +124,254 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     no_id = np.iinfo(np.int64).min
     texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(no_id)))
-    first_tasks = _plan_tasks(texts, model)
-    tasks = int(first_tasks[-1])
+    copies, turns = _plan_copies(texts, model), np.arange(model.shards) % _TURNS
+    costs = [stored(_costs(texts, model, copies * (turns == turn))) for turn in np.unique(turns)]
+    return (
+        union_all(costs)
+        .groupBy(F.nullif("doc_id", F.lit(no_id)).alias("doc_id"))
+        .agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            (F.sum("cost") * _NATS_PER_UNIT / F.sum("n_tokens")).alias("cross_entropy"),
+        )
+    )
 
-    request = partial(_request, vocabulary=model.vocabulary, first_tasks=first_tasks)
+
+def _costs(texts: DataFrame, model: LanguageModel, copies: np.ndarray) -> DataFrame:
+    """Each document's tokens and cost in the shards that have any copies."""
+    first_tasks = bounds_of(copies)
+    tasks = int(first_tasks[-1])
+    request = partial(_request, frequent=model.frequent, first_tasks=first_tasks)
     first, end = (F.get(F.lit(first_tasks.tolist()), F.col("shard") + step) for step in (0, 1))
-    counts = model.counts.withColumn("shard", F.explode(F.sequence(first, end - 1)))
+    counts = model.counts.where(first < end)
+    counts = counts.withColumn("shard", F.explode(F.sequence(first, end - 1)))
     joined = deliver(texts.mapInArrow(request, PARCELS).union(counts), tasks)
-    replies = joined.mapInArrow(partial(_reply, lower=model.lower_orders, tasks=tasks), PARCELS)
-    return total_by_key(replies, _REPLIES, tasks, ["doc_id", "n_tokens", "cost"]).select(
-        F.nullif("doc_id", F.lit(no_id)).alias("doc_id"),
-        "n_tokens",
-        (F.col("cost") * _NATS_PER_UNIT / F.col("n_tokens")).alias("cross_entropy"),
-    )
+    replies = joined.mapInArrow(partial(_reply, summary=model.summary, tasks=tasks), PARCELS)
+    return total_by_key(replies, _REPLIES, tasks, ["doc_id", "n_tokens", "cost"])
+
+
+def _home(tokens: np.ndarray, before: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each token: its own if it is rare, or else that of its pair."""
+    return shard_of(np.where(tokens < 0, tokens, gram_key(before, tokens)), shards)
 
 
-def _plan_tasks(texts: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The bounds of each shard's tasks. A sample tells their load; no score depends on it."""
-    vocabulary, shards = model.vocabulary, model.shards
+def _plan_copies(texts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The number of tasks for each shard. A sample tells their load; no score depends on it."""
+    frequent, shards = model.frequent, model.shards
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.zeros(shards, np.int64)
         for block in text_blocks(batches):
-            trigrams, _ = _trigrams(block["text"], vocabulary.value)
-            tokens += np.bincount(shard_of(trigrams >> 16, shards), minlength=shards)
+            (u, v, _), _ = trigrams_of(block["text"], frequent.value)
+            tokens += np.bincount(_home(v, u, shards), minlength=shards)
         yield pa.record_batch({"shard": np.arange(shards), "tokens": tokens})
 
     sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(tally, "shard bigint, tokens bigint")
-    tasks = np.ones(shards, np.int64)
+    copies = np.ones(shards, np.int64)
     for shard, tokens in sampled.groupBy("shard").sum("tokens").collect():
-        tasks[shard] += int(tokens / _LOAD_SAMPLE / _TOKENS_PER_TASK)
-    return bounds_of(tasks)
+        copies[shard] += int(tokens / _LOAD_SAMPLE / _TOKENS_PER_TASK)
+    return copies
 
 
-def _choose_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
-    """The vocabulary, most frequent token first, and the number of distinct tokens outside it."""
+def _most_frequent(texts: DataFrame, size: int) -> pa.Array:
     tokens = texts.mapInArrow(_count_tokens, "token string, n bigint")
-    tokens = stored(tokens.groupBy("token").agg(F.sum("n").alias("n")))
-    frequent = tokens.where("n > 1").orderBy(F.desc("n"), "token").limit(size)
-    words = frequent.toArrow()["token"].combine_chunks()
-    return words, tokens.count() - len(words)
+    tokens = tokens.groupBy("token").agg(F.sum("n").alias("n"))
+    top = stored(tokens.orderBy(F.desc("n"), "token").limit(size)).toArrow()
+    return top.sort_by([("n", "descending"), ("token", "ascending")])["token"].combine_chunks()
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        words = split_words(block["text"], _TOKEN_BYTES)
+        words = tokenize(block["text"])
         yield pa.record_batch({"token": words.distinct, "n": np.bincount(words.codes)})
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of `begin begin tokens... end begin` for each text, and how many each has."""
-    words = split_words(texts, _TOKEN_BYTES)
-    places = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()
-    rare = words.distinct.filter(places < 0)
-    shapes = [pc.call_function(shape, [rare]).to_numpy(zero_copy_only=False) for shape in _SHAPES]
-    ids = places + _FIRST_WORD
-    ids[places < 0] = _FIRST_SHAPE + np.select(shapes, range(len(shapes)), len(shapes))
-
-    ends = words.bounds[1:] + 3 * np.arange(len(texts)) + 2
-    padded = np.full(ends[-1] + 2, _BEGIN, np.int64)
-    padded[np.arange(len(words.codes)) + 3 * row_numbers(words.bounds) + 2] = ids[words.codes]
-    padded[ends] = _END
-    trigrams = padded[:-2] << 32 | padded[1:-1] << 16 | padded[2:]
-    return trigrams[padded[:-2] != _END], np.diff(words.bounds) + 2
+def _add_up(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct trigrams with their totals, ordered by frequent tokens so that they pack well."""
+    keys = gram_key(u, v, w)
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    distinct = [tokens[order[bounds[:-1]]] for tokens in (u, v, w)]
+    first, middle, last = (np.maximum(tokens, 0) for tokens in distinct)
+    packing = np.argsort(middle << 32 | last << 16 | first)
+    return [column[packing] for column in (*distinct, row_sums(counts[order], bounds))]
 
 
 def _count(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int
+    batches: Iterable[pa.RecordBatch], frequent: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        trigrams, _ = _trigrams(block["text"], vocabulary.value)
-        trigrams, counts = np.unique(trigrams[trigrams & _TOKEN != _BEGIN], return_counts=True)
-        yield _COUNTS.send(shard_of(trigrams & _PAIR, shards), trigrams, counts)
+        (u, v, w), _ = trigrams_of(block["text"], frequent.value)
+        real = w != BEGIN
+        u, v, w, counts = _add_up(u[real], v[real], w[real], np.ones(real.sum(), np.int64))
+        yield _COUNTS.send(_home(w, v, shards), u, v, w, counts)
 
 
 def _merge(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Trigrams arrive by their last two tokens, which gives a(v w), and leave by the first two."""
+    """Trigrams arrive by their last token, which gives a(v w) and a(w), and leave by the middle."""
     for parcels in by_shard(batches):
-        trigrams, counts = _COUNTS.fold(parcels, sum_by_key)
-        endings = trigrams & _PAIR
-        bigrams, places, before = np.unique(endings, return_inverse=True, return_counts=True)
-        yield _BIGRAMS.send(shard_of(bigrams, shards), bigrams, before)
-        yield _TRIGRAMS.send(shard_of(trigrams >> 16, shards), trigrams, counts, before[places])
-
-
-def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    statistics = np.zeros((_TRIGRAM_COUNTS + 1, _IDS), np.int64)
-    for parcels in (parcels for shard in by_shard(batches) for parcels in shard):
-        if _TRIGRAMS.carries(parcels):
-            np.add.at(statistics[_TRIGRAM_COUNTS], np.minimum(_TRIGRAMS.read(parcels)[1], 5), 1)
-        else:
-            bigrams, counts = _BIGRAMS.read(parcels)
-            np.add.at(statistics[_CONTEXT_TOTAL], bigrams >> 16, counts)
-            np.add.at(statistics[_FOLLOWERS], (np.minimum(counts, 3) - 1, bigrams >> 16), 1)
-            np.add.at(statistics[_PREDECESSORS], bigrams & _TOKEN, 1)
-            np.add.at(statistics[_BIGRAM_COUNTS], np.minimum(counts, 5), 1)
-    cells = np.flatnonzero(statistics)
-    yield pa.record_batch({"cell": cells, "value": statistics.flat[cells]})
-
-
-def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """What is taken off a count of 0, 1, 2 and more; fixed values if too little was counted."""
-    n, k = counts_of_counts[1:5], np.arange(1, 4)
-    if n.all():
-        estimated = k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
-        if (estimated > 0).all():
-            return np.append(0, estimated)
-    return np.array([0, 0.5, 1, 1.5])
-
-
-class _LowerOrders:
-    """The part of the model that has one entry per token, and the discounts."""
-
-    def __init__(self, statistics: np.ndarray, words: int, rare_tokens: int):
-        self.trigram_discounts = _discounts(statistics[_TRIGRAM_COUNTS])
-        self._bigram_discounts = _discounts(statistics[_BIGRAM_COUNTS])
-        self.rare_token_cost = math.log(rare_tokens + 1)
-
-        before = statistics[_PREDECESSORS]
-        capped = np.minimum(before, 5)
-        taken = _discounts(np.bincount(capped, minlength=5))[np.minimum(before, 3)]
-        kept = (before - taken) / max(before.sum(), 1)
-        self._unigrams = kept + (1 - kept.sum()) / (_FIRST_WORD + words - 1)
+        u, v, w, counts = _COUNTS.fold(parcels, _add_up)
+        _, examples, ending, before = np.unique_all(gram_key(v, w))
+        left, right = v[examples], w[examples]
+        rare, rare_before = np.unique(right[right < 0], return_counts=True)
+
+        bigrams = [column[left >= 0] for column in (left, right, before)]
+        yield _BIGRAMS.send(_home(bigrams[1], bigrams[0], shards), *bigrams)
+        before_last = np.append(rare_before, 0)[find(rare, right)][ending]
+        yield _TRIGRAMS.send(_home(v, u, shards), u, v, w, counts, before[ending], before_last)
+
+        statistics = np.zeros(_MATRIX, np.int64)
+        np.add.at(statistics[_CONTEXT_TOTAL], bigrams[0], bigrams[2])
+        np.add.at(statistics[_FOLLOWERS], (np.minimum(bigrams[2], 3) - 1, bigrams[0]), 1)
+        np.add.at(statistics[_PREDECESSORS], right[right >= 0], 1)
+        np.add.at(statistics[_RARE_UNIGRAM_COUNTS], np.minimum(rare_before, 5), 1)
+        np.add.at(statistics[_BIGRAM_COUNTS], np.minimum(before, 5), 1)
+        np.add.at(statistics[_TRIGRAM_COUNTS], np.minimum(counts, 5), 1)
+        np.add.at(statistics[_RARE_SHAPES], rare & SHAPE_BITS, 1)
+        cells = np.flatnonzero(statistics)
+        yield _STATISTICS.send(shard_of(cells >> 12, shards), cells, statistics.flat[cells])
+
+
+class _Discounts:
+    """What is taken off a count of 1, 2 and more; fixed values if too little was counted."""
+
+    def __init__(self, counts_of_counts: np.ndarray):
+        self._taken = np.array([0, 0.5, 1, 1.5])
+        n, k = counts_of_counts[1:5], np.arange(1, 4)
+        if n.all():
+            estimated = k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
+            if (estimated > 0).all():
+                self._taken[1:] = estimated
+
+    def taken(self, counts: np.ndarray) -> np.ndarray:
+        """The discount of each count."""
+        return self._taken[np.minimum(counts, 3)]
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """Each count less its discount."""
+        return counts - self.taken(counts)
+
+
+class _Summary:
+    """The part of the model whose size is fixed: discounts, and the frequent tokens' statistics."""
+
+    def __init__(self, statistics: np.ndarray, frequent: pa.Array):
+        self.before = statistics[_PREDECESSORS].copy()
+        unigram_counts = np.bincount(np.minimum(self.before, 5), minlength=6)
+        unigram_counts += statistics[_RARE_UNIGRAM_COUNTS, :6]
+        self._unigrams = _Discounts(unigram_counts)
+        self.bigrams = _Discounts(statistics[_BIGRAM_COUNTS])
+        self.trigrams = _Discounts(statistics[_TRIGRAM_COUNTS])
+
+        shapes = np.bincount(shapes_of(frequent), minlength=SHAPES)
+        shapes += statistics[_RARE_SHAPES, :SHAPES]
+        total = statistics[_BIGRAM_COUNTS].sum()
+        freed = self._unigrams.taken(np.arange(6)) @ unigram_counts / total if total else 1
+        # Besides the tokens there are the end mark and the unseen word.
+        self._total, self._floor = max(total, 1), freed / (shapes.sum() + 2)
+        self.unseen_by_shape = self._floor * (shapes + 1) / (shapes + 1).sum()
 
         totals = statistics[_CONTEXT_TOTAL]
-        self._totals = np.maximum(totals, 1)
-        freed = self._bigram_discounts[1:] @ statistics[_FOLLOWERS]
-        self._backoffs = np.where(totals > 0, freed / self._totals, 1)
+        self.totals = np.maximum(totals, 1)
+        freed = self.bigrams.taken(np.arange(1, 4)) @ statistics[_FOLLOWERS]
+        self.backoffs = np.where(totals > 0, freed / self.totals, 1)
+
+    def unigram_probability(self, before: np.ndarray) -> np.ndarray:
+        """p1 of tokens, given their a(w)."""
+        return self._unigrams.kept(before) / self._total + self._floor
+
+
+class _Tokens:
+    """p1, a(v .) and the backoff weight of the frequent tokens, a shard's rare ones, and unseen ones.
+
+    A shard has all trigrams around its rare tokens, which is enough to work these out.
+    """
 
-    def bigram_probability(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """p2 of bigrams, given their a(v w)."""
-        context = bigrams >> 16
-        kept = (counts - self._bigram_discounts[np.minimum(counts, 3)]) / self._totals[context]
-        return kept + self._backoffs[context] * self._unigrams[bigrams & _TOKEN]
+    def __init__(self, summary: _Summary, v: np.ndarray, before: np.ndarray, examples: np.ndarray):
+        """Take each trigram's middle token and a(v w), and the place of one trigram per (u, v)."""
+        is_rare, middles = v < 0, v[examples]
+        self._rare, own, totals = np.unique(v[is_rare], return_inverse=True, return_counts=True)
+        predecessors = np.unique(middles[middles < 0], return_counts=True)[1]
+        # A bigram is the end of a(v w) trigrams, and each of them brings its part of the discount.
+        freed = np.bincount(own, summary.bigrams.taken(before[is_rare]) / before[is_rare])
+        seen = summary.unigram_probability(np.concatenate([summary.before, predecessors]))
+        self.probabilities = np.concatenate([seen, summary.unseen_by_shape])
+        self.totals = np.concatenate([summary.totals, totals, np.ones(SHAPES)])
+        self.backoffs = np.concatenate([summary.backoffs, freed / totals, np.ones(SHAPES)])
+
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Where the tokens stand in the three arrays."""
+        places, rare = tokens.copy(), tokens[tokens < 0]
+        found = find(self._rare, rare)
+        places[tokens < 0] = np.where(found < 0, (rare & SHAPE_BITS) - SHAPES, FREQUENT_IDS + found)
+        return places
 
 
 class _Shard:
-    """One shard's counts as sorted arrays. Each value array ends with the entry for "not seen"."""
+    """One shard's n-grams as sorted keys. Each value array ends with the entry for "not seen".
 
-    def __init__(self, parcels: list[pa.RecordBatch], lower: _LowerOrders):
-        self._lower = lower
-        self._bigrams, before = sum_by_key(*_BIGRAMS.read(*filter(_BIGRAMS.carries, parcels)))
-        self._before = np.append(before, 0)
+    An n-gram's gain is its discounted share of its context, over its probability one order lower.
+    """
 
-        self._trigrams, counts, before = sum_by_key(
-            *_TRIGRAMS.read(*filter(_TRIGRAMS.carries, parcels))
+    def __init__(self, parcels: list[pa.RecordBatch], summary: _Summary):
+        u, v, w, counts, before, before_last = _TRIGRAMS.read(*filter(_TRIGRAMS.carries, parcels))
+        self._contexts, examples, context, _ = np.unique_all(gram_key(u, v))
+        self._tokens = tokens = _Tokens(summary, v, before, examples)
+        totals = np.bincount(context, counts)
+        self._backoffs = np.append(np.bincount(context, summary.trigrams.taken(counts)) / totals, 1)
+
+        before_last[w >= 0] = summary.before[w[w >= 0]]
+        last, middle = summary.unigram_probability(before_last), tokens.places(v)
+        ending_gains = summary.bigrams.kept(before) / tokens.totals[middle] / last
+        gains = summary.trigrams.kept(counts) / totals[context]
+        gains /= last * (tokens.backoffs[middle] + ending_gains)
+        self._trigrams, self._trigram_gains = self._table(gram_key(u, v, w), gains)
+
+        left, right, before = _BIGRAMS.read(*filter(_BIGRAMS.carries, parcels))
+        gains = summary.bigrams.kept(before) / tokens.totals[left]
+        gains /= tokens.probabilities[tokens.places(right)]
+        self._bigrams, self._bigram_gains = self._table(
+            np.concatenate([gram_key(left, right), gram_key(v[v < 0], w[v < 0])]),
+            np.concatenate([gains, ending_gains[v < 0]]),
         )
-        bounds = run_bounds(self._trigrams >> 16)
-        self._contexts, context = self._trigrams[bounds[:-1]] >> 16, row_numbers(bounds)
-        totals, taken = row_sums(counts, bounds), lower.trigram_discounts[np.minimum(counts, 3)]
-        self._backoffs = np.append(np.bincount(context, taken) / totals, 1)
-        bigram = lower.bigram_probability(self._trigrams & _PAIR, before)
-        self._gains = np.append((counts - taken) / totals[context] / bigram, 0)
-
-    def costs(self, trigrams: np.ndarray) -> np.ndarray:
-        """Per trigram u v w, minus the logarithm of p2(v | u) * p3(w | u v) / p2(w | v)."""
-        distinct, places = np.unique(trigrams, return_inverse=True)
-        pairs = distinct >> 16
-        middle = pairs & _TOKEN
-        bigram = self._lower.bigram_probability(pairs, self._before[find(self._bigrams, pairs)])
-        backoff = self._backoffs[find(self._contexts, pairs)]
-        ratio = backoff + self._gains[find(self._trigrams, distinct)]
-        nats = -np.log(np.where(middle == _BEGIN, 1, bigram) * ratio)
-        nats[(middle >= _FIRST_SHAPE) & (middle < _FIRST_WORD)] += self._lower.rare_token_cost
-        return np.rint(nats / _NATS_PER_UNIT).astype(np.int64)[places]
+
+    @staticmethod
+    def _table(keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, examples = np.unique(keys, return_index=True)
+        return keys, np.append(gains[examples], 0)
+
+    def costs(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """Minus the logarithm of each trigram's factors in the probability of its text."""
+        tokens, middle, pairs = self._tokens, self._tokens.places(v), gram_key(u, v)
+        distinct, pair = np.unique(pairs, return_inverse=True)
+        factors = self._backoffs[find(self._contexts, distinct)][pair]
+        factors += self._trigram_gains[find(self._trigrams, gram_key(pairs, w))]
+
+        gains = self._bigram_gains[find(self._bigrams, distinct)][pair]
+        entering = np.where(u < 0, 1, tokens.backoffs[np.maximum(u, 0)] + gains)
+        factors *= np.where(v == BEGIN, 1, tokens.probabilities[middle] * entering)
+        rare = np.flatnonzero(v < 0)
+        gains = self._bigram_gains[find(self._bigrams, gram_key(v[rare], w[rare]))]
+        factors[rare] *= tokens.backoffs[middle[rare]] + gains
+        return np.rint(-np.log(factors) / _NATS_PER_UNIT).astype(np.int64)
 
 
 def _request(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, first_tasks: np.ndarray
+    batches: Iterable[pa.RecordBatch], frequent: Broadcast, first_tasks: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     copies = np.diff(first_tasks)
     for block in text_blocks(batches):
-        trigrams, counts = _trigrams(block["text"], vocabulary.value)
-        doc_ids, shards = block["doc_id"].to_numpy(), shard_of(trigrams >> 16, len(copies))
-        salts = np.repeat(shard_of(doc_ids >> _NEIGHBOUR_BITS, 1 << 31), counts)
+        (u, v, w), counts = trigrams_of(block["text"], frequent.value)
+        doc_ids, shards = block["doc_id"].to_numpy(), _home(v, u, len(copies))
+        due = np.flatnonzero(copies[shards])
+        rows, shards = np.repeat(np.arange(len(doc_ids)), counts)[due], shards[due]
+        salts = shard_of(doc_ids >> _NEIGHBOUR_BITS, 1 << 31)[rows]
         tasks = first_tasks[shards] + salts % copies[shards]
         narrow = tasks.astype(np.min_scalar_type(first_tasks[-1]))
-        yield _REQUESTS.send(narrow, np.repeat(doc_ids, counts), trigrams)
+        yield _REQUESTS.send(narrow, doc_ids[rows], u[due], v[due], w[due])
 
 
 def _reply(
-    batches: Iterable[pa.RecordBatch], lower: Broadcast, tasks: int
+    batches: Iterable[pa.RecordBatch], summary: Broadcast, tasks: int
 ) -> Iterator[pa.RecordBatch]:
     for received in by_shard(batches):
         counts, shard = [], None
@@ -307,11 +379,10 @@ def _reply(
             if not _REQUESTS.carries(parcels):
                 counts.append(parcels)
                 continue
-            shard = shard or _Shard(counts, lower.value)
-            doc_ids, trigrams = _REQUESTS.read(parcels)
+            shard = shard or _Shard(counts, summary.value)
+            doc_ids, u, v, w = _REQUESTS.read(parcels)
             bounds = run_bounds(doc_ids)
             doc_ids = doc_ids[bounds[:-1]]
-            n_tokens = row_sums(trigrams & _TOKEN != _BEGIN, bounds)
-            costs = row_sums(shard.costs(trigrams), bounds)
+            n_tokens, costs = row_sums(w != BEGIN, bounds), row_sums(shard.costs(u, v, w), bounds)
             homes = shard_of(doc_ids >> _NEIGHBOUR_BITS, tasks)
             yield _REPLIES.send(homes, doc_ids, n_tokens, costs)

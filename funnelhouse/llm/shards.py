@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.llm.arrays import (
-    compress,
-    decompress,
+    compress_mostly_small,
+    decompress_mostly_small,
     portions,
     run_bounds,
     scramble,
@@ -60,7 +60,8 @@ class Channel(NamedTuple):
     def _pack(self, values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
         values = values.astype(np.int64, copy=False)
         if self.compressed:
-            return pa.array([compress(values[a:b]) for a, b in pairwise(bounds)], pa.binary())
+            packed = [compress_mostly_small(values[a:b]) for a, b in pairwise(bounds)]
+            return pa.array(packed, pa.binary())
         return to_strings(values.view(np.uint8), 8 * bounds).view(pa.binary())
 
     def carries(self, parcels: pa.RecordBatch) -> bool:
@@ -74,7 +75,7 @@ class Channel(NamedTuple):
             for at, column in enumerate(columns):
                 packed = pc.list_element(parcels["columns"], at)
                 if self.compressed:
-                    column.extend(map(decompress, packed.to_pylist()))
+                    column.extend(map(decompress_mostly_small, packed.to_pylist()))
                 else:
                     column.append(utf8_bytes(packed)[0].view(np.int64))
         return [np.concatenate(column) for column in columns]

@@ -11,6 +11,7 @@ from funnelhouse.llm import kneser_ney
 from funnelhouse.llm.corpus import read_table
 from funnelhouse.llm.kneser_ney import score_texts, train_model
 from funnelhouse.llm.perplexity import classify_quality, keep_fluent
+from funnelhouse.llm.trigrams import MAX_FREQUENT
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpora import documents, sentences, with_odd_rows
@@ -18,12 +19,14 @@ from tests.llm.corpora import documents, sentences, with_odd_rows
 SHAPES = (str.islower, str.istitle, str.isupper, str.isdigit, bool)
 
 
+def shape_of(token):
+    return next(shape for shape in SHAPES if shape(token))
+
+
 class TextbookModel:
-    def __init__(self, texts, size):
-        seen = Counter(token for text in texts for token in self.tokens(text))
-        ranked = sorted((t for t in seen if seen[t] > 1), key=lambda t: (-seen[t], t.encode()))
-        self.words = set(ranked[:size])
-        self.rare_cost = math.log(len(seen) - len(self.words) + 1)
+    def __init__(self, texts):
+        self.words = {token for text in texts for token in self.tokens(text)}
+        self.shapes = Counter([*map(shape_of, self.words), *SHAPES])
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in (2, 1, 0):
@@ -39,15 +42,13 @@ class TextbookModel:
         return re.findall(r"[A-Za-z\x80-\U0010FFFF]+|[0-9]+|[!-/:-@\[-`{-~]+|\n+", text or "")
 
     def trigrams(self, text):
-        known = (
-            token if token in self.words else next(shape for shape in SHAPES if shape(token))
-            for token in self.tokens(text)
-        )
+        known = (token if token in self.words else shape_of(token) for token in self.tokens(text))
         padded = ["<s>", "<s>", *known, "</s>"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, context, word):
-        uniform = 1 / (len(self.words) + len(SHAPES) + 1)
+        share = self.shapes[word] / self.shapes.total() if word in SHAPES else 1
+        uniform = share / (len(self.words) + 2)
         lower = self.probability(context[1:], word) if context else uniform
         if not (counts := self.followers.get(context)):
             return lower
@@ -57,13 +58,13 @@ class TextbookModel:
 
     def costs(self, text):
         for *context, word in self.trigrams(text):
-            chance = self.probability(tuple(context), word)
-            yield self.rare_cost * (word in SHAPES) - math.log(chance)
+            yield -math.log(self.probability(tuple(context), word))
 
 
-def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [0, 30, MAX_FREQUENT])
+def test_scores_equal_a_textbook_model_whatever_is_broadcast(spark, monkeypatch, frequent):
     training = [sentences(seed, 70) for seed in range(40)] + ["Title UPPER 12 ?! é\n", None]
-    textbook = TextbookModel(training, 400)
+    textbook = TextbookModel(training)
     assert all(min(discounts[1:]) > 0 for discounts in textbook.discounts.values())
     for context in [("<s>", "<s>"), textbook.trigrams(training[0])[5][:2], ("never", "seen")]:
         outcomes = [*textbook.words, *SHAPES, "</s>"]
@@ -74,7 +75,7 @@ def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(spark, mon
     costs = defaultdict(list)
     for doc_id, text in rows:
         costs[doc_id] += textbook.costs(text)
-    model = train_model(documents(spark, training), vocabulary_size=400)
+    model = train_model(documents(spark, training), frequent_tokens=frequent)
     monkeypatch.setattr(kneser_ney, "_LOAD_SAMPLE", 1.0)
     for task_tokens in (1_000_000, 50):
         monkeypatch.setattr(kneser_ney, "_TOKENS_PER_TASK", task_tokens)
@@ -85,6 +86,18 @@ def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(spark, mon
         }
 
 
+def test_tokens_beyond_those_broadcast_are_learnt_too(spark):
+    def counting(numbers):
+        return " ".join(map(str, numbers))
+
+    last = 2 * MAX_FREQUENT
+    model = train_model(documents(spark, [counting(range(last))] * 3))
+    seen, unseen = range(99_000, 99_100), range(last, last + 100)
+    texts = documents(spark, [counting(seen), counting(reversed(seen)), counting(unseen)])
+    in_order, out_of_order, new = (row[2] for row in sorted(tuples(score_texts(texts, model))))
+    assert in_order + 5 < out_of_order < new
+
+
 def test_each_language_has_its_own_limit_and_odd_rows_have_a_verdict(spark):
     def shuffled(text):
         return " ".join(random.Random(1).sample(text.split(), len(text.split())))
