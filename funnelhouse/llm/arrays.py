@@ -57,6 +57,14 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [keys[order[bounds[:-1]]], *(row_sums(column[order], bounds) for column in columns)]
 
 
+def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in ascending order of key, and each key's number among them."""
+    order = np.argsort(keys)
+    bounds, groups = run_bounds(keys[order]), np.empty(len(keys), np.int64)
+    groups[order] = row_numbers(bounds)
+    return order[bounds[:-1]], groups
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted key stands among the sorted ones; -1 if it is absent."""
     if not len(sorted_keys):
@@ -114,9 +122,9 @@ def decompress_mostly_small(packed: bytes) -> np.ndarray:
 
 def _to_planes(values: np.ndarray, dtype: str) -> bytes:
     typed = np.ascontiguousarray(values, dtype)
-    return typed.view(np.uint8).reshape(-1, typed.itemsize).T.tobytes()
+    return typed.view(np.uint8).reshape(-1, typed.itemsize).T.copy().tobytes()
 
 
 def _from_planes(planes: bytes, dtype: str) -> np.ndarray:
     by_plane = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.frombuffer(by_plane.T.tobytes(), dtype)
+    return np.column_stack(by_plane).ravel().view(dtype)

@@ -14,8 +14,8 @@ the hot token, and its own statistics are broadcast. A text's probability is the
 
     p1(v)  *  p2(v | u) / p1(v)  *  p3(w | u v) / p2(w | v)
 
-over its trigrams. For a rare `u` the second factor is taken one trigram earlier, where `u` stands in
-the middle. Each token of a text is thus scored by one visit to one shard.
+over its trigrams. For a rare `u` the second factor is taken one trigram earlier, where `u` stands
+in the middle. Each token of a text is thus scored by one visit to one shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.arrays import bounds_of, find, row_sums, run_bounds
+from funnelhouse.llm.arrays import bounds_of, find, group_keys, row_sums, run_bounds
 from funnelhouse.llm.corpus import id_and_text, share, stored, text_bytes
 from funnelhouse.llm.shards import (
     PARCELS,
@@ -186,7 +186,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _add_up(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct trigrams with their totals, ordered by frequent tokens so that they pack well."""
+    """The distinct trigrams with their totals, ordered by frequent tokens to pack well."""
     keys = gram_key(u, v, w)
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
@@ -210,8 +210,8 @@ def _merge(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.Record
     """Trigrams arrive by their last token, which gives a(v w) and a(w), and leave by the middle."""
     for parcels in by_shard(batches):
         u, v, w, counts = _COUNTS.fold(parcels, _add_up)
-        _, examples, ending, before = np.unique_all(gram_key(v, w))
-        left, right = v[examples], w[examples]
+        examples, ending = group_keys(gram_key(v, w))
+        left, right, before = v[examples], w[examples], np.bincount(ending)
         rare, rare_before = np.unique(right[right < 0], return_counts=True)
 
         bigrams = [column[left >= 0] for column in (left, right, before)]
@@ -281,7 +281,7 @@ class _Summary:
 
 
 class _Tokens:
-    """p1, a(v .) and the backoff weight of the frequent tokens, a shard's rare ones, and unseen ones.
+    """p1, a(v .) and the backoff weight of frequent tokens, a shard's rare ones, and unseen ones.
 
     A shard has all trigrams around its rare tokens, which is enough to work these out.
     """
@@ -306,51 +306,57 @@ class _Tokens:
         return places
 
 
+class _Table:
+    """A value per key, and one for absent keys. Keys are sought in order, which suits the cache."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, absent: float):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], np.append(values[order], absent)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        order, values = np.argsort(keys), np.empty(len(keys))
+        values[order] = self._values[find(self._keys, keys[order])]
+        return values
+
+
 class _Shard:
-    """One shard's n-grams as sorted keys. Each value array ends with the entry for "not seen".
+    """One shard's backoff weights and gains.
 
     An n-gram's gain is its discounted share of its context, over its probability one order lower.
     """
 
     def __init__(self, parcels: list[pa.RecordBatch], summary: _Summary):
         u, v, w, counts, before, before_last = _TRIGRAMS.read(*filter(_TRIGRAMS.carries, parcels))
-        self._contexts, examples, context, _ = np.unique_all(gram_key(u, v))
+        examples, context = group_keys(gram_key(u, v))
         self._tokens = tokens = _Tokens(summary, v, before, examples)
         totals = np.bincount(context, counts)
-        self._backoffs = np.append(np.bincount(context, summary.trigrams.taken(counts)) / totals, 1)
+        freed = np.bincount(context, summary.trigrams.taken(counts))
+        self._backoffs = _Table(gram_key(u[examples], v[examples]), freed / totals, absent=1)
 
         before_last[w >= 0] = summary.before[w[w >= 0]]
         last, middle = summary.unigram_probability(before_last), tokens.places(v)
         ending_gains = summary.bigrams.kept(before) / tokens.totals[middle] / last
         gains = summary.trigrams.kept(counts) / totals[context]
         gains /= last * (tokens.backoffs[middle] + ending_gains)
-        self._trigrams, self._trigram_gains = self._table(gram_key(u, v, w), gains)
+        self._trigram_gains = _Table(gram_key(u, v, w), gains, absent=0)
 
         left, right, before = _BIGRAMS.read(*filter(_BIGRAMS.carries, parcels))
         gains = summary.bigrams.kept(before) / tokens.totals[left]
         gains /= tokens.probabilities[tokens.places(right)]
-        self._bigrams, self._bigram_gains = self._table(
+        self._bigram_gains = _Table(
             np.concatenate([gram_key(left, right), gram_key(v[v < 0], w[v < 0])]),
             np.concatenate([gains, ending_gains[v < 0]]),
+            absent=0,
         )
 
-    @staticmethod
-    def _table(keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, examples = np.unique(keys, return_index=True)
-        return keys, np.append(gains[examples], 0)
-
     def costs(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         """Minus the logarithm of each trigram's factors in the probability of its text."""
         tokens, middle, pairs = self._tokens, self._tokens.places(v), gram_key(u, v)
-        distinct, pair = np.unique(pairs, return_inverse=True)
-        factors = self._backoffs[find(self._contexts, distinct)][pair]
-        factors += self._trigram_gains[find(self._trigrams, gram_key(pairs, w))]
-
-        gains = self._bigram_gains[find(self._bigrams, distinct)][pair]
-        entering = np.where(u < 0, 1, tokens.backoffs[np.maximum(u, 0)] + gains)
+        factors = self._backoffs[pairs] + self._trigram_gains[gram_key(pairs, w)]
+        entering = np.where(u < 0, 1, tokens.backoffs[np.maximum(u, 0)] + self._bigram_gains[pairs])
         factors *= np.where(v == BEGIN, 1, tokens.probabilities[middle] * entering)
         rare = np.flatnonzero(v < 0)
-        gains = self._bigram_gains[find(self._bigrams, gram_key(v[rare], w[rare]))]
+        gains = self._bigram_gains[gram_key(v[rare], w[rare])]
         factors[rare] *= tokens.backoffs[middle[rare]] + gains
         return np.rint(-np.log(factors) / _NATS_PER_UNIT).astype(np.int64)
 

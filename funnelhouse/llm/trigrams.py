@@ -27,7 +27,7 @@ def tokenize(texts: pa.Array) -> Words:
 
 
 def shapes_of(tokens: pa.Array) -> np.ndarray:
-    """Number each token as lower case, title case, upper case, digits or other: the first to fit."""
+    """The first shape that fits each token: lower, title or upper case, digits, or other."""
     fits = [pc.call_function(f, [tokens]).to_numpy(zero_copy_only=False) for f in _SHAPE_TESTS]
     return np.select(fits, range(len(fits)), len(fits))
 
