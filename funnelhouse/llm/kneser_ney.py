@@ -187,13 +187,11 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _add_up(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The distinct trigrams with their totals, ordered by frequent tokens to pack well."""
-    keys = gram_key(u, v, w)
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    distinct = [tokens[order[bounds[:-1]]] for tokens in (u, v, w)]
-    first, middle, last = (np.maximum(tokens, 0) for tokens in distinct)
-    packing = np.argsort(middle << 32 | last << 16 | first)
-    return [column[packing] for column in (*distinct, row_sums(counts[order], bounds))]
+    examples, groups = group_keys(gram_key(u, v, w))
+    packing = np.maximum(v, 0) << 32 | np.maximum(w, 0) << 16 | np.maximum(u, 0)
+    examples = examples[np.argsort(packing[examples])]
+    totals = np.bincount(groups, counts).astype(np.int64)[groups[examples]]
+    return [u[examples], v[examples], w[examples], totals]
 
 
 def _count(
@@ -217,6 +215,7 @@ def _merge(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         bigrams = [column[left >= 0] for column in (left, right, before)]
         yield _BIGRAMS.send(_home(bigrams[1], bigrams[0], shards), *bigrams)
         before_last = np.append(rare_before, 0)[find(rare, right)][ending]
+        del examples, left
         yield _TRIGRAMS.send(_home(v, u, shards), u, v, w, counts, before[ending], before_last)
 
         statistics = np.zeros(_MATRIX, np.int64)
@@ -332,12 +331,14 @@ class _Shard:
         totals = np.bincount(context, counts)
         freed = np.bincount(context, summary.trigrams.taken(counts))
         self._backoffs = _Table(gram_key(u[examples], v[examples]), freed / totals, absent=1)
+        gains = summary.trigrams.kept(counts) / totals[context]
+        del examples, context, totals, freed, counts
 
         before_last[w >= 0] = summary.before[w[w >= 0]]
         last, middle = summary.unigram_probability(before_last), tokens.places(v)
         ending_gains = summary.bigrams.kept(before) / tokens.totals[middle] / last
-        gains = summary.trigrams.kept(counts) / totals[context]
         gains /= last * (tokens.backoffs[middle] + ending_gains)
+        del before, before_last, last, middle
         self._trigram_gains = _Table(gram_key(u, v, w), gains, absent=0)
 
         left, right, before = _BIGRAMS.read(*filter(_BIGRAMS.carries, parcels))
