@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from funnelhouse.functions.parsing import is_stamped_before
 from funnelhouse.operators.merging import sync_schema, union_all
 from funnelhouse.sources.filesystem import exists, list_names
-from funnelhouse.sources.schemas import EVENTS, FEED_SOURCES, MASTERS, SOURCE_SCHEMAS
+from funnelhouse.sources.schemas import ALL_SCHEMAS, EVENTS, FEED_SOURCES, MASTERS
 
 # A folder of `<source>.parquet` files or folders, or the name of each source's catalog table.
 Location = str | Mapping[str, str]
@@ -115,7 +115,7 @@ class Sources:
             parts.append(rows.withColumn("feed", F.lit(feed)) if feed else rows)
         rows = union_all(parts)
         if not isinstance(self._location, str):
-            rows = sync_schema(rows, StructType.fromDDL(SOURCE_SCHEMAS[name]))
+            rows = sync_schema(rows, StructType.fromDDL(ALL_SCHEMAS[name]))
         if name in self._cutoffs:
             rows = rows.where(is_stamped_before("proctime", self._cutoffs[name]))
         return rows
@@ -142,7 +142,7 @@ class Sources:
         entries = list_names(self.spark, path) if name in MASTERS else []
         if deliveries := [entry for entry in entries if entry.startswith(DELIVERY_PREFIX)]:
             path = f"{path}/{deliveries[-1]}"
-        return self.spark.read.schema(SOURCE_SCHEMAS[declared_as]).parquet(path)
+        return self.spark.read.schema(ALL_SCHEMAS[declared_as]).parquet(path)
 
     def _files(self, names: Sequence[str]) -> dict[str, list[int]] | None:
         """The size and time of every file behind the sources; None if they aren't plain files."""
@@ -177,7 +177,7 @@ def next_deliveries(
     coming = spark.read.parquet(source_path(source_dir, "masters_next"))
     return {
         name: sync_schema(
-            coming.where(F.col("master_name") == name), StructType.fromDDL(SOURCE_SCHEMAS[name])
+            coming.where(F.col("master_name") == name), StructType.fromDDL(ALL_SCHEMAS[name])
         )
         for name in names
     }
@@ -185,7 +185,7 @@ def next_deliveries(
 
 def stream_source(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Read the files that arrive anywhere under `<landing_dir>/<name>.parquet` as a stream."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = spark.readStream.schema(ALL_SCHEMAS[name])
     return reader.parquet(source_path(landing_dir, name), recursiveFileLookup=True)
 
 

@@ -78,3 +78,13 @@ SOURCE_SCHEMAS = {
     "call_agents": "matricula string, campania_actual string, ln string, proctime string",
     "staff_users": "matricula string, usr_matricula_responsable string, proctime string",
 }
+
+# Sources that single jobs read. The warehouse is loaded and checked without them.
+OPTIONAL_SCHEMAS = {
+    "prospect_phones": "id_prospecto bigint, telefono string, proctime string",
+    "closing_reason_reviews": """
+        change_reason string, theme string, reviewed_at timestamp_ntz, proctime string
+    """,
+}
+
+ALL_SCHEMAS = SOURCE_SCHEMAS | OPTIONAL_SCHEMAS

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from funnelhouse.sources.filesystem import create_marker
 from funnelhouse.sources.readers import source_path
-from funnelhouse.sources.schemas import MASTERS, SOURCE_SCHEMAS
+from funnelhouse.sources.schemas import ALL_SCHEMAS, MASTERS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -46,11 +46,11 @@ def frame(spark, ddl, rows):
 
 
 def write_sources(folder, tables, next_masters=None):
-    assert set(tables) <= set(SOURCE_SCHEMAS)
-    for name, ddl in SOURCE_SCHEMAS.items():
+    assert set(tables) <= set(ALL_SCHEMAS)
+    for name, ddl in ALL_SCHEMAS.items():
         pq.write_table(arrow_table(ddl, tables.get(name, [])), source_path(str(folder), name))
     coming = [
-        arrow_table(f"master_name string, {SOURCE_SCHEMAS[name]}", _named(name, next_masters or {}))
+        arrow_table(f"master_name string, {ALL_SCHEMAS[name]}", _named(name, next_masters or {}))
         for name in MASTERS
     ]
     stacked = pa.concat_tables(coming, promote_options="default")
@@ -66,7 +66,7 @@ def deliver(folder, name, rows, subfolder=""):
     """Add one more file to a source that is a folder."""
     source = Path(source_path(str(folder), name), subfolder)
     source.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), source / "_unfinished")
+    pq.write_table(arrow_table(ALL_SCHEMAS[name], rows), source / "_unfinished")
     (source / "_unfinished").rename(source / f"{uuid.uuid4()}.parquet")
 
 

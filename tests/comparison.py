@@ -7,14 +7,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from funnelhouse.sources.readers import source_path
-from funnelhouse.sources.schemas import SOURCE_SCHEMAS
+from funnelhouse.sources.schemas import ALL_SCHEMAS
 from funnelhouse.specifications import specification
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with every source as a view."""
     connection = duckdb.connect()
-    for name in (*SOURCE_SCHEMAS, "masters_next"):
+    for name in (*ALL_SCHEMAS, "masters_next"):
         connection.read_parquet(source_path(source_dir, name)).create_view(name)
     return connection
 
