@@ -1,6 +1,6 @@
 """Phone numbers as evidence of who is who: households, and leads matched by phone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.parsing import parse_id
@@ -12,11 +12,12 @@ from funnelhouse.models.contacts import HAS_CONTACT_CODE, PHONE_COLUMNS
 from funnelhouse.models.leads import marketing_leads
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.graphs import connected_components
-from funnelhouse.operators.joins import join_many_to_many, join_skewed
+from funnelhouse.operators.joins import broadcast_if_small, join_many_to_many, join_skewed
 from funnelhouse.operators.merging import union_all
 from funnelhouse.operators.ranking import first_per_key, top_per_key
 from funnelhouse.operators.sequences import least_value, scan
 from funnelhouse.session import run_together
+from funnelhouse.sources.readers import read_source
 from funnelhouse.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 9
@@ -24,6 +25,9 @@ MIN_PHONE_DIGITS = 9
 # A number seen with more contact codes than this is a switchboard, and identifies nobody.
 MAX_HOUSEHOLD_CODES = 10
 
+# A number given by more prospects than this is a dealer's, and identifies nobody either.
+MAX_HOUSEHOLD_PROSPECTS = 10
+
 # The displayed, first and second phone are attribution criteria 3, 4 and 5.
 _FIRST_PHONE_CRITERION = 3
 
@@ -36,19 +40,23 @@ def phone_mentions(contacts: DataFrame) -> DataFrame:
     return contacts.select("*", phones).where("phone <> ''")
 
 
+def _is_real_number() -> Column:
+    return (F.length("phone") >= MIN_PHONE_DIGITS) & F.col("phone").rlike("[1-9]")
+
+
+def _phone_uses(contacts: DataFrame) -> DataFrame:
+    """Each real number once per contact code that it was seen with."""
+    mentions = phone_mentions(contacts.where(HAS_CONTACT_CODE))
+    return mentions.where(_is_real_number()).select("phone", "id_easy_code").distinct()
+
+
 def household_phones(contacts: DataFrame) -> DataFrame:
     """The real, private numbers, each with the `codes` of the persons who use it.
 
     Switchboards are recognised from their first few codes, so their rows never meet in one task.
     """
-    uses = (
-        phone_mentions(contacts.where(HAS_CONTACT_CODE))
-        .where((F.length("phone") >= MIN_PHONE_DIGITS) & F.col("phone").rlike("[1-9]"))
-        .select("phone", "id_easy_code")
-        .distinct()
-    )
     return (
-        top_per_key(uses, ["phone"], ["id_easy_code"], MAX_HOUSEHOLD_CODES + 1)
+        top_per_key(_phone_uses(contacts), ["phone"], ["id_easy_code"], MAX_HOUSEHOLD_CODES + 1)
         .groupBy("phone")
         .agg(F.collect_list("id_easy_code").alias("codes"))
         .where(F.size("codes") <= MAX_HOUSEHOLD_CODES)
@@ -75,23 +83,30 @@ def contact_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def _household_leads(call_center: CallCenter) -> DataFrame:
-    """Each dated lead once per `phone` and other person, `own_code`, who uses that number."""
-    contacts = call_center.contacts()
-    leads = attribution.code_candidates(marketing_leads(call_center.enrich(contacts)))
+def _lead_phones(call_center: CallCenter) -> DataFrame:
+    """Each dated lead once per `phone` that it shows, with that phone's `criteria`."""
+    leads = attribution.code_candidates(marketing_leads(call_center.enrich(call_center.contacts())))
     return (
-        join_skewed(phone_mentions(leads), household_phones(contacts), ["phone"])
+        phone_mentions(leads.where("third_criteria IS NOT NULL"))
         .selectExpr(
             *_MATCHED_LEAD_COLUMNS,
             "phone",
             f"'CRITERIA ' || (phone_place + {_FIRST_PHONE_CRITERION}) AS criteria",
-            "explode(codes) AS own_code",
         )
-        .where("id_easy_code IS DISTINCT FROM own_code AND third_criteria IS NOT NULL")
         .withColumn("period", period_of("third_criteria", attribution.ATTRIBUTION_DAYS))
     )
 
 
+def _household_leads(call_center: CallCenter) -> DataFrame:
+    """Each dated lead once per `phone` and other person, `own_code`, who uses that number."""
+    return (
+        join_skewed(_lead_phones(call_center), household_phones(call_center.contacts()), ["phone"])
+        .withColumn("own_code", F.explode("codes"))
+        .drop("codes")
+        .where("id_easy_code IS DISTINCT FROM own_code")
+    )
+
+
 def _owners(prospects: DataFrame, acds: DataFrame) -> DataFrame:
     """Each prospect twice: its window covers the start of one period and the end of the last."""
     created_in = period_of("dh_prospect_creation", attribution.ATTRIBUTION_DAYS)
@@ -113,16 +128,53 @@ def match_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
         lambda: materialize(_household_leads(call_center)),
         lambda: materialize(_owners(prospects, call_center.acds)),
     )
+    return _pairs_in_window(*sides, "own_code")
+
+
+def _pairs_in_window(leads: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     in_window = F.col("third_criteria").between(
         attribution.earliest_lead_time(), F.col("dh_prospect_creation")
     )
     return (
-        join_many_to_many(*sides, ["own_code", "period"])
+        join_many_to_many(leads, owners, [key, "period"])
         .where(in_window)
         .select(*attribution.PROSPECT_SIDE, *_MATCHED_LEAD_COLUMNS, "phone", "criteria")
     )
 
 
+def _private_given_phones(given: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each prospect's real numbers, less those of switchboards and dealers."""
+    numbers = materialize(
+        given.select(
+            F.col("id_prospecto").alias("id_prospect"), digits_only("telefono").alias("phone")
+        )
+        .where((F.col("id_prospect") != 0) & _is_real_number())
+        .distinct()
+    )
+    limits = (numbers, MAX_HOUSEHOLD_PROSPECTS), (_phone_uses(contacts), MAX_HOUSEHOLD_CODES)
+    crowded = [uses.groupBy("phone").count().where(f"count > {most}") for uses, most in limits]
+    shared = materialize(union_all(crowded).select("phone"))
+    return materialize(join_skewed(numbers, broadcast_if_small(shared), ["phone"], "anti"))
+
+
+def match_by_given_phone(
+    prospects: DataFrame, given: DataFrame, call_center: CallCenter
+) -> DataFrame:
+    """Pair prospects with leads, once per place where a lead shows one of their `given` numbers."""
+    numbers = _private_given_phones(given, call_center.contacts())
+    owners = join_skewed(numbers, _owners(prospects, call_center.acds), ["id_prospect"])
+    sides = run_together(
+        call_center.spark,
+        lambda: materialize(_lead_phones(call_center).where(_is_real_number())),
+        lambda: materialize(owners),
+    )
+    return _pairs_in_window(*sides, "phone")
+
+
+def _under_best_criterion(pairs: DataFrame) -> DataFrame:
+    return first_per_key(pairs, ["id_prospect", *_MATCHED_LEAD_COLUMNS], ["criteria", "phone"])
+
+
 def attribute_by_phone(prospects: DataFrame, call_center: CallCenter) -> DataFrame:
     """Each prospect's best lead among those of `match_by_phone`, found without forming pairs.
 
@@ -172,7 +224,20 @@ def lead_match_by_phone(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staging = Staging.over(spark, source_dir)
     pairs = match_by_phone(staging.state(*attribution.PROSPECT_COLUMNS), staging.call_center)
-    return first_per_key(pairs, ["id_prospect", *_MATCHED_LEAD_COLUMNS], ["criteria", "phone"])
+    return _under_best_criterion(pairs)
+
+
+def lead_match_by_given_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prospects paired with the leads that show a number which they gave at their creation.
+
+    The numbers come from `prospect_phones` and contact codes needn't agree, so this also reaches
+    prospects that have no code. Placeholders, switchboards and dealers' numbers match nothing.
+    The window, the criteria and the columns are those of `lead_match_by_phone`.
+    """
+    staging = Staging.over(spark, source_dir)
+    prospects = staging.state(*attribution.PROSPECT_COLUMNS)
+    given = read_source(spark, source_dir, "prospect_phones")
+    return _under_best_criterion(match_by_given_phone(prospects, given, staging.call_center))
 
 
 def lead_attribution_with_phones(spark: SparkSession, source_dir: str) -> DataFrame:

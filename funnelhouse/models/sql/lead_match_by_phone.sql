@@ -1,20 +1,8 @@
-WITH mentions AS (
-    SELECT * EXCLUDE (id_prospect, phones),
-        regexp_replace(unnest(phones), '[^0-9]', '', 'g') AS phone,
-        unnest(['CRITERIA 3', 'CRITERIA 4', 'CRITERIA 5']) AS criteria
-    FROM leads_with_phones
-    WHERE if(id_num_acd IS NULL, ds_origin NOT IN ('', ' '),
-            id_num_acd NOT IN (26, 117, 504, 532, 600))
-        AND campaign_name <> 'SP_RunScript' AND NOT contains(channel_cdm, 'RELL')
-        AND 5 = len([x
-            FOR x IN [source_cdm, channel_cdm, source_esp, company_name, ds_campaign_type]
-            IF trim(x, ' ') <> ''])
-)
 SELECT p.id_prospect, p.opportunity_number, p.dh_prospect_creation, m.* EXCLUDE (phone, criteria),
     first(m.phone ORDER BY criteria, m.phone) AS phone, min(criteria) AS criteria
 FROM prospect_codes p
 JOIN household_phones h ON h.id_easy_code = p.code
-JOIN mentions m ON m.phone = h.phone AND m.id_easy_code IS DISTINCT FROM p.code
+JOIN lead_phone_mentions m ON m.phone = h.phone AND m.id_easy_code IS DISTINCT FROM p.code
 WHERE p.id_prospect IN (SELECT id_prospect FROM opportunity_acds)
     AND p.dh_prospect_creation BETWEEN third_criteria AND third_criteria + INTERVAL 100 DAYS
 GROUP BY ALL

@@ -211,6 +211,9 @@ def tangled_sources(seed=1):
         prospect = draw.maybe(draw.hot(130))
         return {"id_prospecto": prospect, "campana_crea_real": draw.choice(_CAMPAIGNS)}
 
+    def given_phone(_):
+        return {"id_prospecto": draw.maybe(draw.hot(130)), "telefono": draw.phone()}
+
     def agent(_):
         desk, line = draw.choice(["north", "south", "east", None]), draw.choice(["1", "1", "866"])
         return {"matricula": draw.choice(_USERS), "campania_actual": desk, "ln": draw.maybe(line)}
@@ -225,5 +228,6 @@ def tangled_sources(seed=1):
         "call_agents": draw.rows(20, agent),
         "staff_users": draw.rows(16, report),
         **_lead_sources(draw),
+        "prospect_phones": draw.rows(200, given_phone),
         **_MASTERS,
     }

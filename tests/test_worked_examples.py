@@ -281,6 +281,44 @@ def test_phones_explain_only_what_is_open_and_include_both_ends_of_the_window(ex
     )
 
 
+def test_a_given_phone_matches_without_a_code_and_at_both_ends_of_the_window(expect):
+    given = [(1, "+999 000001"), (1, "999000001"), (2, "999000002"), (3, "999000003"), (4, "999")]
+    expect(
+        "lead_match_by_given_phone",
+        [(1, "999000001", "TV", "CRITERIA 3"), (2, "999000002", "TV", "CRITERIA 4")],
+        "id_prospect phone channel_cdm criteria",
+        opportunity_events=[prospect(n) for n in (1, 2, 3, 4)],
+        prospect_phones=[*given, (None, "999000001"), (4, None), (4, "000000000")],
+        inbound_calls=[
+            call(7, "2024-02-22 11:59:59", 2, tfnpantalla="999000001"),
+            call(7, "2024-02-22 12:00", 1, tfnpantalla="999-000001"),
+            call(0, "2024-06-01 12:00", 1, tfncontacto1="999000002", tfncontacto2="999000002"),
+            call(8, "2024-06-01 12:00:01", 1, tfnpantalla="999000003"),
+            call(9, "2024-05-01", 1, tfnpantalla="999", tfncontacto1="000000000"),
+        ],
+        **TWO_LINES,
+    )
+
+
+def test_a_given_phone_of_eleven_prospects_or_eleven_codes_identifies_nobody(expect):
+    family, dealer, office, switchboard = (f"99900000{n}" for n in range(4))
+    givers = {family: range(1, 11), dealer: range(11, 22), office: [22], switchboard: [23]}
+    callers = {family: [1], dealer: [1], office: range(1, 11), switchboard: range(1, 12)}
+    expect(
+        "lead_match_by_given_phone",
+        [(n, phone) for phone in (family, office) for n in givers[phone]],
+        "id_prospect phone",
+        opportunity_events=[prospect(n) for n in range(1, 24)],
+        prospect_phones=[(n, phone) for phone in givers for n in givers[phone]] * 2,
+        inbound_calls=[
+            call(code, "2024-05-01" if code == 1 else "2023-05-01", 1, tfnpantalla=phone)
+            for phone in callers
+            for code in callers[phone]
+        ],
+        **TWO_LINES,
+    )
+
+
 def test_a_lookback_must_reach_strictly_below_a_change(expect):
     known = [event("created", 1, "2024-08-31"), event("created", 2, "2024-07-01")]
     late = event("booked", 2, "2024-08-01", loaded="20241001000000")
