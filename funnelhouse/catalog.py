@@ -9,7 +9,7 @@ from funnelhouse.models import histories, phones, queries
 from funnelhouse.plans import changes, ingestion, nightly, replays, versions
 from funnelhouse.plans.facts import FACT_KEY, FACTS, STATE_FACT
 from funnelhouse.plans.warehouse import CONTROL_TABLE, Warehouse
-from funnelhouse.predictions import forecast, scores
+from funnelhouse.predictions import forecast, scores, themes
 from funnelhouse.quality import event_audits, exclusions, freshness, key_checks, master_audits
 from funnelhouse.reports import (
     channels,
@@ -29,7 +29,7 @@ _QUERY_MODULES = (
     *(key_checks, freshness, master_audits, event_audits, exclusions),
     *(lifecycle, channels, multi_touch, markov, sales, losses, relations, reach),
     *(landing, prospects, leads, sessions, alerts),
-    *(scores, forecast),
+    *(scores, forecast, themes),
 )
 
 # A query is a public function of those modules that takes a session and a folder of sources.

@@ -32,3 +32,9 @@ def lacks(text: ColumnOrName, fragments: Iterable[str]) -> Column:
 def digits_only(text: ColumnOrName) -> Column:
     """The text without anything but the digits 0-9; leading zeros stay."""
     return F.regexp_replace(text, "[^0-9]+", "")
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """Upper-case words without accents, separated by single spaces."""
+    unaccented = F.translate(F.upper(text), "ÁÀÉÈÍÏÓÒÚÜÑÇ", "AAEEIIOOUUNC")
+    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))

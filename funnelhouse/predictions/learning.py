@@ -1,14 +1,15 @@
-"""Fitting, storing and reloading linear models over categorical predictors."""
+"""Fitting, storing and reloading linear models over categorical predictors or sets of terms."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from funnelhouse.sources.scratch import materialize, scratch_dir
 
@@ -45,6 +46,14 @@ def tally_means(training: DataFrame, predictors: Sequence[str], label: str) -> D
     return training.groupBy(*predictors).agg(F.avg(label).alias(label), F.count("*").alias("count"))
 
 
+def _hasher(rows: DataFrame, predictors: Sequence[str], buckets: int) -> FeatureHasher | HashingTF:
+    """Predictors are either columns of categories, or one column that lists each row's terms."""
+    if isinstance(rows.schema[predictors[0]].dataType, ArrayType):
+        (terms,) = predictors
+        return HashingTF(inputCol=terms, outputCol="features", numFeatures=buckets, binary=True)
+    return FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=buckets)
+
+
 def fit_and_store(
     tallies: DataFrame,
     predictors: Sequence[str],
@@ -62,9 +71,7 @@ def fit_and_store(
     rows = training.agg(F.sum("count")).first()[0]
     if not rows:
         return None
-    hasher = FeatureHasher(
-        inputCols=list(predictors), outputCol="features", numFeatures=fitting.hash_buckets
-    )
+    hasher = _hasher(training, predictors, fitting.hash_buckets)
     learner.setParams(
         weightCol="count",
         regParam=_PRIOR_ROWS / rows,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName, ratio
-from funnelhouse.functions.text import normalized, not_blank
+from funnelhouse.functions.text import normalized, not_blank, plain_words
 from funnelhouse.models.staging import Staging
 from funnelhouse.operators.joins import join_skewed
 from funnelhouse.operators.ranking import first_per_key, top_per_key
@@ -37,12 +37,6 @@ def _stated_reason(reason: ColumnOrName) -> Column:
     return normalized(F.substring_index(reason, ":", 1))
 
 
-def _plain_words(text: ColumnOrName) -> Column:
-    """Upper-case words without accents, separated by single spaces."""
-    unaccented = F.translate(F.upper(text), "ÁÀÉÈÍÏÓÒÚÜÑÇ", "AAEEIIOOUUNC")
-    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
-
-
 def _uninflected(words: ColumnOrName) -> Column:
     return F.regexp_replace(words, _INFLECTION, "")
 
@@ -83,9 +77,9 @@ def closing_reason_grouping(
         stems = _uninflected(words)
         return F.coalesce(*(F.when(stems.rlike(rf"\b(?:{s})\b"), t) for t, s in signals.items()))
 
-    whole_text = _plain_words("change_reason")
+    whole_text = plain_words("change_reason")
     wording = F.coalesce(
-        F.nullif(_plain_words(_stated_reason("change_reason")), F.lit("")),
+        F.nullif(plain_words(_stated_reason("change_reason")), F.lit("")),
         F.nullif(whole_text, F.lit("")),
         F.lit(UNEXPLAINED_THEME),
     )
