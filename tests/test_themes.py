@@ -25,7 +25,7 @@ def test_later_labels_are_foreseen_from_earlier_ones(spark, medium_dir):
     later = labelled.where("reviewed_at >= '2024-07-01' AND theme IS NOT NULL")
     judged = assign_themes(later.withColumnRenamed("theme", "chosen"), model)
     agree = [theme == chosen for theme, chosen in tuples(judged.select("theme", "chosen"))]
-    assert len(agree) > 1000 and sum(agree) > 0.75 * len(agree)
+    assert len(agree) > 1000 and sum(agree) > 0.9 * len(agree)
 
 
 def test_themes_outlast_typing_errors_long_notes_and_a_wrong_label(spark, sources, tmp_path):
