@@ -1,15 +1,15 @@
 """Removing blocks of lines that a corpus repeats, such as footers, menus and quoted paragraphs.
 
-Texts are cut into chunks of whole lines wherever a rolling hash over the last few line hashes says
-so. A boundary thus depends only on the lines just before it, and a block is cut alike wherever it
-stands. Chunks are counted by their hash, and only those whose hash repeats are compared byte by
-byte, so a collision costs time but never text.
+Texts are covered with overlapping chunks of whole lines: from each line, forwards and backwards,
+the fewest lines that are worth removing. A chunk thus depends on its own lines only, and a repeated
+block is covered by repeated chunks wherever it stands. Chunks are counted by their hash, and only
+those whose hash repeats are compared byte by byte, so a collision costs time but never text.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import record
@@ -20,21 +20,20 @@ from funnelhouse.operators.projections import with_columns_once
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end, and how much must repeat before it is removed.
+    """How much must repeat before it is removed.
 
-    The hash rolls over `window` lines and ends a chunk after one line in `mean_lines`. A line of
-    `paragraph_bytes` is a paragraph that was not wrapped, and makes a chunk of its own. A run of
-    repeated chunks is removed if it has `min_lines` non-blank lines, or is as long as a paragraph.
+    A block is removed if it has `min_lines` non-blank lines, or if these have `paragraph_bytes`
+    together, as a paragraph that was not wrapped has by itself.
     """
 
-    window: int = 2
-    mean_lines: int = 3
     paragraph_bytes: int = 200
     min_lines: int = 2
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Keep each chunk where it first occurs, by `doc_id` and place, and remove it elsewhere.
+    """Remove the lines of every chunk that occurs earlier, by `doc_id` and place.
+
+    Blank lines next to a removed line go with it. Any other line stays where it first occurs.
 
     Returns one row per input row: the struct `original` with all its columns, whatever their
     names, the new `text`, `n_removed_chunks` and `n_removed_lines`.
@@ -53,17 +52,23 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     ).withColumn("text", F.col("original.text").cast("string"))
     touched = marked.where("suspects IS NOT NULL")
     untouched = marked.where("suspects IS NULL").select("original", "text")
-    removals = stored(_long_runs(_repeats(_with_chunks(touched, chunking)), chunking))
+    removals = stored(_removals(_repeats(_with_chunks(touched, chunking))))
+
+    def with_blanks(number: Column) -> Column:
+        before = F.coalesce(F.get("filled", number - 1), F.lit(-1))
+        after = F.coalesce(F.get("filled", number + 1), F.size("lines"))
+        return F.sequence(before + 1, after - 1)
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda place: F.get("chunks", place)), "\n")
+    gone = F.flatten(F.transform("removed", with_blanks))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    lined = _with_lines(touched.join(broadcast_if_small(removals), "row", "left"))
     return (
-        _with_chunks(touched.join(broadcast_if_small(removals), "row", "left"), chunking)
+        with_columns_once(lined, kept=kept)
         .select(
             "original",
-            F.coalesce(shortened, "text").alias("text"),
-            F.array_size("removed").alias("n_removed_chunks"),
-            "n_removed_lines",
+            F.coalesce(_joined(F.col("kept")), "text").alias("text"),
+            "n_removed_chunks",
+            (F.size("lines") - F.array_size("kept")).cast("bigint").alias("n_removed_lines"),
         )
         .unionByName(untouched, allowMissingColumns=True)
         .fillna(0, ["n_removed_chunks", "n_removed_lines"])
@@ -88,32 +93,49 @@ def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
 
 
-def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add `chunks`, which give the text when they are joined by line breaks."""
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """Add `lines`, and as `filled` the places of those that are not blank."""
     rows = with_columns_once(rows, lines=F.split("text", "\n"))
-    rows = with_columns_once(rows, line_hashes=F.transform("lines", lambda line: F.xxhash64(line)))
+    places = F.transform("lines", lambda line, at: F.when(line.rlike(r"\S"), at))
+    return with_columns_once(rows, filled=F.array_compact(places))
 
-    def ends_chunk(at: Column) -> Column:
-        recent = (
-            _rotate(F.zeroifnull(F.get("line_hashes", at - back)), back)
-            for back in range(chunking.window)
-        )
-        by_hash = F.pmod(reduce(Column.bitwiseXOR, recent), F.lit(chunking.mean_lines)) == 0
-        longest = F.greatest(*(F.octet_length(F.get("lines", at + step)) for step in (0, 1)))
-        return by_hash | (longest >= chunking.paragraph_bytes) | (at == F.size("lines") - 1)
 
-    def chunk(last: Column, number: Column) -> Column:
-        before = F.coalesce(F.get("last_lines", number - 1), F.lit(-1))
-        lines = F.transform(F.sequence(before + 1, last), lambda at: F.get("lines", at))
-        return F.array_join(lines, "\n")
+def _joined(places: Column) -> Column:
+    return F.array_join(F.transform(places, lambda at: F.get("lines", at)), "\n")
+
+
+def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
+    """Add `chunks` in the text's order, and `spans`: their `first` and `last` among `filled`."""
+    most = max(chunking.min_lines, 1)
+
+    def shortest(number: Column, step: int) -> Column:
+        """A line's span in one direction, packed into an integer, which Spark can hash."""
+        totals = accumulate(F.get("sizes", number + step * more) for more in range(most))
+        options = (
+            F.when(
+                total >= (chunking.paragraph_bytes if more < most - 1 else 0),
+                (number + min(step * more, 0)).cast("bigint") * most + more,
+            )
+            for more, total in enumerate(totals)
+        )
+        return F.coalesce(*options)
 
-    places = F.transform("line_hashes", lambda _, at: at)
-    rows = with_columns_once(rows, last_lines=F.filter(places, ends_chunk))
-    return with_columns_once(rows, chunks=F.transform("last_lines", chunk))
+    def unpack(packed: Column) -> Column:
+        first = (packed / most).cast("int")
+        return record(first=first, last=first + (packed % most).cast("int"))
 
+    def chunk(span: Column) -> Column:
+        return _joined(F.sequence(F.get("filled", span["first"]), F.get("filled", span["last"])))
 
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    sizes = F.transform("filled", lambda at: F.octet_length(F.get("lines", at)))
+    rows = with_columns_once(_with_lines(rows), sizes=sizes)
+    both_ways = F.array_union(
+        F.transform("sizes", lambda _, number: shortest(number, 1)),
+        F.transform("sizes", lambda _, number: shortest(number, -1)),
+    )
+    spans = F.transform(F.sort_array(F.array_compact(both_ways)), unpack)
+    rows = with_columns_once(rows, spans=spans)
+    return with_columns_once(rows, chunks=F.transform("spans", chunk))
 
 
 def _suspects(chunked: DataFrame) -> DataFrame:
@@ -129,46 +151,28 @@ def _suspects(chunked: DataFrame) -> DataFrame:
 
 
 def _repeats(chunked: DataFrame) -> DataFrame:
-    """The suspect chunks whose very bytes occur earlier, with their `lines` and `bytes`."""
-    suspects = F.transform("suspects", lambda at: record(place=at, chunk=F.get("chunks", at)))
+    """The `row` and `span` of the suspect chunks whose very bytes occur earlier."""
+    suspects = F.transform(
+        "suspects", lambda at: record(place=at, chunk=F.get("chunks", at), span=F.get("spans", at))
+    )
     position = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "key", "row", "place")
     chunks = stored(
         chunked.select("original.doc_id", "key", "row", suspects.alias("suspects"))
         .select("doc_id", "key", "row", F.inline("suspects"))
-        .select("chunk", position.alias("position"))
+        .select("chunk", "span", position.alias("position"))
     )
     firsts = chunks.groupBy("chunk").agg(F.min("position").alias("first"))
     return (
         join_skewed(chunks, firsts, ["chunk"])
         .where("position <> first")
-        .select(
-            "position.row",
-            "position.place",
-            (F.regexp_count("chunk", F.lit("\n")) + 1).alias("lines"),
-            F.regexp_count("chunk", F.lit(r"\S[^\n]*+")).alias("filled_lines"),
-            F.octet_length("chunk").alias("bytes"),
-        )
+        .select("position.row", "span")
     )
 
 
-def _long_runs(repeats: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per `row`, the chunks to be `removed`: a short line that repeats by itself is left alone."""
-    run = F.col("place") - F.row_number().over(Window.partitionBy("row").orderBy("place"))
-    is_long = (F.sum("filled_lines") >= chunking.min_lines) | (
-        F.sum("bytes") >= chunking.paragraph_bytes
-    )
-    return (
-        repeats.withColumn("run", run)
-        .groupBy("row", "run")
-        .agg(
-            F.collect_list("place").alias("places"),
-            F.sum("lines").alias("lines"),
-            is_long.alias("is_long"),
-        )
-        .where("is_long")
-        .groupBy("row")
-        .agg(
-            F.flatten(F.collect_list("places")).alias("removed"),
-            F.sum("lines").alias("n_removed_lines"),
-        )
+def _removals(repeats: DataFrame) -> DataFrame:
+    """Per `row`, its `n_removed_chunks`, and as `removed` their lines' numbers among `filled`."""
+    covered = F.flatten(F.collect_list(F.sequence("span.first", "span.last")))
+    return repeats.groupBy("row").agg(
+        F.array_distinct(covered).alias("removed"),
+        F.count("*").cast("int").alias("n_removed_chunks"),
     )

@@ -1,13 +1,12 @@
 """Repeated blocks of lines go wherever they stand, and nothing else does."""
 
 import random
-from itertools import groupby
+from itertools import combinations_with_replacement
 
-from pyspark.sql import functions as F
+import pytest
 
 from funnelhouse.llm import line_chunks
 from funnelhouse.llm.line_chunks import Chunking, dedup_lines, remove_repeated_chunks
-from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -16,35 +15,25 @@ def lines(name, count):
     return [f"{name} line {number}" for number in range(count)]
 
 
-def new_texts(docs):
-    return dict(tuples(remove_repeated_chunks(docs).select("original.doc_id", "text")))
+def new_texts(docs, rule=Chunking()):
+    return dict(tuples(remove_repeated_chunks(docs, rule).select("original.doc_id", "text")))
 
 
-def brute_force(spark, texts, rule=Chunking()):
-    """Walk through the corpus in order, remembering every chunk."""
-    all_lines = frame(spark, "line string", [(x,) for text in texts for x in text.split("\n")])
-    hash_of = dict(tuples(all_lines.select("line", F.xxhash64("line"))))
+def brute_force(texts, rule=Chunking()):
+    """Walk through the corpus in order, remembering every block of lines of any length."""
     seen = set()
     for text in texts:
-        own, chunks = text.split("\n"), [[]]
-        for at, line in enumerate(own):
-            chunks[-1].append(line)
-            earlier = hash_of[own[at - 1]] % 2**64 if at else 0
-            rolled = (hash_of[line] ^ (earlier << 1 | earlier >> 63) ^ 2**63) % 2**64 - 2**63
-            longest = max(len(near.encode()) for near in own[at : at + 2])
-            if rolled % rule.mean_lines == 0 or longest >= rule.paragraph_bytes:
-                chunks.append([])
-        marked = []
-        for chunk in map("\n".join, filter(None, chunks)):
-            marked.append((chunk in seen, chunk))
-            seen.add(chunk)
-        kept = []
-        for repeats, run in groupby(marked, lambda pair: pair[0]):
-            run = [chunk for _, chunk in run]
-            filled = sum(bool(line.strip()) for chunk in run for line in chunk.split("\n"))
-            is_long = filled >= rule.min_lines or len("".join(run).encode()) >= rule.paragraph_bytes
-            kept += [] if repeats and is_long else run
-        yield "\n".join(kept)
+        own, gone = text.split("\n"), set()
+        filled = [at for at, line in enumerate(own) if line.strip()]
+        fences = [-1, *filled, len(own)]
+        for first, last in combinations_with_replacement(range(len(filled)), 2):
+            block = tuple(own[filled[first] : filled[last] + 1])
+            size = sum(len(line.encode()) for line in block if line.strip())
+            is_long = last - first + 1 >= rule.min_lines or size >= rule.paragraph_bytes
+            if is_long and block in seen:
+                gone.update(range(fences[first] + 1, fences[last + 2]))
+            seen.add(block)
+        yield "\n".join(line for at, line in enumerate(own) if at not in gone)
 
 
 def tangled_texts():
@@ -56,10 +45,23 @@ def tangled_texts():
     ]
 
 
-def test_the_result_equals_a_walk_through_the_corpus(spark):
+@pytest.mark.parametrize("rule", [Chunking(), Chunking(paragraph_bytes=44, min_lines=4)])
+def test_the_result_equals_a_walk_through_the_corpus(spark, rule):
     texts = tangled_texts()
-    expected = dict(enumerate(brute_force(spark, texts)))
-    assert new_texts(documents(spark, texts)) == expected != dict(enumerate(texts))
+    expected = dict(enumerate(brute_force(texts, rule)))
+    assert new_texts(documents(spark, texts), rule) == expected != dict(enumerate(texts))
+
+
+def test_short_blocks_between_differing_neighbours_go_from_every_later_document(spark):
+    blocks = [lines(f"block {size}", size) for size in range(2, 9)]
+    blocks.append(["Heading", prose(1, 80), "Signature"])
+    texts, expected = [], []
+    for block in blocks:
+        for copy in range(12):
+            before, after = f"before {len(texts)}", f"after {len(texts)}"
+            texts.append("\n".join([before, *block, after]))
+            expected.append(f"{before}\n{after}" if copy else texts[-1])
+    assert new_texts(documents(spark, texts)) == dict(enumerate(expected))
 
 
 def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
@@ -68,7 +70,7 @@ def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
 
     monkeypatch.setattr(line_chunks, "_suspects", every_chunk)
     texts = tangled_texts()
-    assert new_texts(documents(spark, texts)) == dict(enumerate(brute_force(spark, texts)))
+    assert new_texts(documents(spark, texts)) == dict(enumerate(brute_force(texts)))
 
 
 def test_a_shifted_block_goes_even_from_a_very_long_text(spark):
@@ -78,7 +80,7 @@ def test_a_shifted_block_goes_even_from_a_very_long_text(spark):
     assert set(footer) <= set(texts[0].split("\n"))
     for number in (1, 2):
         left = set(texts[number].split("\n"))
-        assert set(own[number]) <= left and len(left & set(footer)) < 12
+        assert set(own[number]) <= left and not left & set(footer)
 
 
 def test_odd_rows_keep_their_columns_and_a_repeated_row_stays_once(spark):
