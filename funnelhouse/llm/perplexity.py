@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.llm.corpus import id_and_text, stored, without_documents
@@ -20,10 +20,11 @@ _STEPS_PER_NAT = 1000
 class Cutoff:
     """How each language's quantiles of perplexity set its limit.
 
-    The limit is `factor` times the `quantile` of all the language's documents, so a clean corpus
-    loses next to nothing, and a crowd of copies hardly moves it. It is never below the
-    `trusted_quantile` of the language's trusted documents. A few tokens say little, so before the
-    comparison a document is blended with `prior_tokens` tokens of median cost.
+    The limit is `factor` times the `quantile` of the language's trusted documents, and never below
+    their `trusted_quantile`. Each distinct text counts once, and no amount of untrusted junk moves
+    it. Only a language without any scored trusted document goes by all its distinct texts instead.
+    A few tokens say little, so before the comparison a document is blended with `prior_tokens`
+    tokens of the same texts' median cost.
     """
 
     quantile: float = 0.75
@@ -51,6 +52,7 @@ def classify_quality(
         F.col("doc_id").cast("bigint"),
         F.col("lang").cast("string"),
         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_text"),
+        F.xxhash64("text").alias("text_hash"),
     )
     nats = F.sum(F.col("cross_entropy") * F.col("n_tokens"))
     scored = stored(
@@ -58,7 +60,7 @@ def classify_quality(
         .unionByName(trusted_ids.withColumn("is_trusted", F.lit(True)), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            F.min("lang").alias("lang"),
+            *(F.min(name).alias(name) for name in ("lang", "text_hash")),
             *(F.max(flag).alias(flag) for flag in ("has_text", "is_trusted")),
             F.sum("n_tokens").alias("n_tokens"),
             (nats / F.sum("n_tokens")).alias("cross_entropy"),
@@ -104,9 +106,18 @@ def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
     An exact percentile counts each distinct value, and rounding leaves only so many of them.
     """
     step = F.ceil(F.col("cross_entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT
-    usual = F.percentile(step, cutoff.quantile)
-    trusted = F.percentile(F.when(F.col("is_trusted"), step), cutoff.trusted_quantile)
-    return scored.groupBy(F.col("lang").alias("language")).agg(
-        F.median(step).alias("median"),
-        F.greatest(usual + math.log(cutoff.factor), trusted).alias("limit"),
+    texts = scored.groupBy("lang", "text_hash", step.alias("step")).agg(
+        F.max("is_trusted").alias("is_trusted")
+    )
+
+    def quantile(fraction: float) -> Column:
+        return F.coalesce(trusted_quantile(fraction), F.percentile("step", fraction))
+
+    def trusted_quantile(fraction: float) -> Column:
+        return F.percentile(F.when(F.col("is_trusted"), F.col("step")), fraction)
+
+    limit = quantile(cutoff.quantile) + math.log(cutoff.factor)
+    return texts.groupBy(F.col("lang").alias("language")).agg(
+        quantile(0.5).alias("median"),
+        F.greatest(limit, trusted_quantile(cutoff.trusted_quantile)).alias("limit"),
     )

@@ -98,10 +98,23 @@ def test_tokens_beyond_those_broadcast_are_learnt_too(spark):
     assert in_order + 5 < out_of_order < new
 
 
-def test_each_language_has_its_own_limit_and_odd_rows_have_a_verdict(spark):
-    def shuffled(text):
-        return " ".join(random.Random(1).sample(text.split(), len(text.split())))
+def shuffled(text):
+    return " ".join(random.Random(1).sample(text.split(), len(text.split())))
+
+
+def test_junk_that_holds_a_third_of_a_language_is_rejected(spark):
+    # The junk is made up for the test: prose whose words are shuffled.
+    junk_seeds = {"copies": [500] * 30, "varied": range(500, 530), "unlabelled": [500] * 30}
+    languages = [lang for lang in junk_seeds for _ in range(60)]
+    good = [(n, sentences(n, 300), lang) for n, lang in enumerate(languages)]
+    sources = [(seed, lang) for lang, seeds in junk_seeds.items() for seed in [*seeds, 600]]
+    junk = [(n, shuffled(sentences(s, 300)), lang) for n, (s, lang) in enumerate(sources, 1000)]
+    trusted = frame(spark, "doc_id bigint", zip(range(120)))
+    kept = keep_fluent(documents(spark, good + junk), trusted).select("doc_id")
+    assert sorted(tuples(kept)) == [row[:1] for row in good]
 
+
+def test_each_language_has_its_own_limit_and_odd_rows_have_a_verdict(spark):
     orderly = [(n, sentences(n, 300), "en") for n in range(120)]
     free_order = [(n, shuffled(sentences(n, 300, "ijklmnop")), None) for n in range(120, 160)]
     crowd = [(n, f"{sentences(300, 300)} {sentences(n, 3)}", "en") for n in range(300, 370)]
