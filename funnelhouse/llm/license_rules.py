@@ -87,10 +87,13 @@ KNOWN_SENTENCES = {
     **{f"version_{v}": _version_pattern(v) for _, _, versions, _ in _FAMILIES for v in versions},
 }
 
-# A sentence is looked up only if, in lower case, it holds one of these.
+# A sentence is looked up only if it holds one of these, in lower case or normalised. Spaces keep a
+# short name from matching inside other words. Versions and "or later" have no cue of their own: in
+# a sentence without legal wording they say nothing about a licence.
 LEGAL_CUES = (
     *("licen", "right", "permission", "distribut", "warrant", "domain", "released", "available"),
     *("commons", "cc0", "cc by", "cc-by", "gpl", "endorse", "advertising", "misrepresent"),
+    *(" apache ", " mit ", " expat ", " isc ", " bsd ", " mpl ", " epl "),
 )
 
 

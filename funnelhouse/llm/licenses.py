@@ -40,9 +40,17 @@ def scan_licenses(
     Every row, repeated or without an id, gives one row. A null or empty text has no licences and
     the usage 'none'. Other columns are ignored.
     """
+    # A cue's first word stands in the text as it is, so most sentences need not be normalised.
+    stems = list(dict.fromkeys(cue.strip().partition(" ")[0] for cue in cues))
+    any_cue = "|".join(map(re.escape, cues))
+
+    def is_legal(sentence: Column) -> Column:
+        is_cued = _has_cue(sentence, cues) | _normalise(sentence).rlike(any_cue)
+        return _has_cue(sentence, stems) & is_cued
+
     lowered = id_and_text(docs).withColumn("text", F.lower("text"))
-    legal = F.filter(F.split("text", _SENTENCE_END), lambda sentence: _has_cue(sentence, cues))
-    normalised = F.when(_has_cue(F.col("text"), cues), F.transform(legal, _normalise))
+    legal = F.filter(F.split("text", _SENTENCE_END), is_legal)
+    normalised = F.when(_has_cue(F.col("text"), stems), F.transform(legal, _normalise))
     rows = with_columns_once(lowered, legal=F.coalesce(normalised, F.array()))
     identified = F.flatten(F.transform("legal", lambda sentence: _identify(sentence, sentences)))
     rows = with_columns_once(rows, sentence_ids=identified)

@@ -76,6 +76,29 @@ def test_sentences_in_the_right_order_name_the_licence(spark):
     assert dict(zip(CASES, (row[1:] for row in found))) == CASES
 
 
+def test_the_cues_lose_no_licence_that_a_sentence_names(spark):
+    named = {
+        "Provided under Apache 2.0.": "Apache-2.0",
+        "Published under MIT.": "MIT",
+        "Published under\n(Expat)": "MIT",
+        "Provided under ISC.": "ISC",
+        "Provided under BSD-3-Clause.": "BSD-3-Clause",
+        "Provided under the simplified BSD.": "BSD-2-Clause",
+        "This file is subject to the MPL 2.0.": "MPL-2.0",
+        "Governed by the EPL-1.0.": "EPL-1.0",
+        "Photo: CC\nBY 4.0": "CC-BY-4.0",
+    }
+    docs = documents(spark, [*named, *CASES])
+    found = sorted(findings(scan_licenses(docs)))
+    assert dict(zip(named, (row[1] for row in found))) == named
+    assert found == sorted(findings(scan_licenses(docs, cues=[""])))
+
+
+def test_a_version_in_an_unrelated_sentence_is_not_that_of_the_licence(spark):
+    docs = documents(spark, ["Distributed under the GPL. Submit a simple reply on version 3."])
+    assert findings(scan_licenses(docs)) == [(0, "GPL", "copyleft")]
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
     rows = with_odd_rows([prose(1, 300_000) + ". " * 50_000 + "Released under the MIT License."])
     expected = [
