@@ -3,13 +3,18 @@
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import accumulate
 
 # Kinds that are known by their form alone, in the order in which spans with one start are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
 # A code that only its context can expose, and a number that is known to be harmless.
 CANDIDATE, HARMLESS = "identifier", "harmless"
+# A number so short that it stands for other things elsewhere. Only its own context can expose it.
+SHORT_NUMBER = "number"
+
+# What a given seed can be equal to.
+TOKEN = r"\w++(?:[./-]\w++)*+"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -18,25 +23,25 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CODE = re.compile(r"(?<![\w./-])(?=[A-Za-z_./-]*+[0-9])[A-Za-z0-9]++(?:[_./-][A-Za-z0-9]++)*+")
-# Dates, spans of years, decimals and version numbers.
+# Dates, spans of years, decimals, version numbers, ordinals and hours.
 _HARMLESS = re.compile(
     r"\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{2,4}|(?:19|20)\d\d[-/](?:19|20)?\d\d"
-    r"|\d+\.\d+|v?\d\d?\.\d+\.\d+"
+    r"|\d+\.\d+|v?\d\d?\.\d+\.\d+|\d{1,3}(?:st|nd|rd|th)|\d\d?[ap]m"
 )
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS = 64
-_MIN_CODE_CHARS, _MIN_CODE_DIGITS = 6, 4
+_LONG_NUMBER_CHARS, _LONG_NUMBER_DIGITS = 6, 4
 
 
-def find_mentions(text: str) -> list[dict]:
+def find_mentions(text: str, seeds: Collection[str] = ()) -> list[dict]:
     """`start`, `end`, `kind`, `instance` and `patterns` of every mention, ordered by start.
 
-    Base spans of one kind are leftmost and don't overlap. Candidates are codes of letters and
-    digits that touch no base span.
+    Base spans of one kind are leftmost and don't overlap. Other mentions touch no base span.
+    They are codes of any length with a digit, and any tokens that in lower case are among `seeds`.
     """
     base = sorted(_base_spans(text), key=lambda span: span[0])
-    spans = sorted([*base, *_codes(text, base)], key=lambda span: span[0])
+    spans = sorted([*base, *_codes(text, base, seeds)], key=lambda span: span[0])
     return [
         {
             "start": start,
@@ -74,13 +79,26 @@ def _emails(text: str) -> Iterator[tuple[int, int, str]]:
             yield start, domain.end(), "email"
 
 
-def _codes(text: str, base: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
+def _codes(
+    text: str, base: list[tuple[int, int, str]], seeds: Collection[str]
+) -> Iterator[tuple[int, int, str]]:
     starts = [start for start, _, _ in base]
     reach = list(accumulate((end for _, end, _ in base), max, initial=0))
-    for match in _CODE.finditer(text):
-        is_long = len(match[0]) >= _MIN_CODE_CHARS and len(_digits(match[0])) >= _MIN_CODE_DIGITS
-        if is_long and reach[bisect_left(starts, match.end())] <= match.start():
-            yield *match.span(), HARMLESS if _HARMLESS.fullmatch(match[0]) else CANDIDATE
+    kinds = {match.span(): _code_kind(match[0]) for match in _CODE.finditer(text)}
+    if seeds:
+        given = {m.start(): m.end() for m in re.finditer(TOKEN, text) if m[0].lower() in seeds}
+        kinds = {span: kind for span, kind in kinds.items() if span[0] not in given}
+        kinds |= dict.fromkeys(given.items(), CANDIDATE)
+    for (start, end), kind in kinds.items():
+        if reach[bisect_left(starts, end)] <= start:
+            yield start, end, kind
+
+
+def _code_kind(code: str) -> str:
+    if _HARMLESS.fullmatch(code):
+        return HARMLESS
+    is_long = len(code) >= _LONG_NUMBER_CHARS and len(_digits(code)) >= _LONG_NUMBER_DIGITS
+    return CANDIDATE if is_long or _WORD.search(code) else SHORT_NUMBER
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelhouse.functions.columns import record
 from funnelhouse.llm.corpus import id_and_text, stored
-from funnelhouse.llm.mentions import BASE_KINDS, CANDIDATE, find_mentions
+from funnelhouse.llm.mentions import BASE_KINDS, CANDIDATE, SHORT_NUMBER, TOKEN, find_mentions
 from funnelhouse.llm.words import text_blocks
 from funnelhouse.operators.joins import broadcast_if_small, join_skewed
 
@@ -54,18 +54,34 @@ def find_personal_data(
     """Return `doc_id` and `spans`: `kind`, `start` and `end` (exclusive, in code points), by start.
 
     The kind is one of `BASE_KINDS`, or 'identifier' for what the bootstrapping adds. `seeds` may
-    name further known identifiers in a column `instance`, such as some customer numbers.
+    name further known identifiers in a column `instance`, such as some customer numbers or user
+    names. Each is found wherever it stands as one token: letters and digits, joined by `_./-`.
+
+    A trusted pattern exposes codes of any length that hold a digit, and they are then reported
+    everywhere. A short plain number is reported only where it stands in such a pattern. A word
+    without a digit cannot be told from prose, and is reported only if it is a seed.
 
     Every row, repeated or without an id, gives one row. A null or empty text has no spans. Spans
     with one start are in the order of `BASE_KINDS`. Other columns are ignored.
     """
-    found = id_and_text(docs).mapInArrow(_extract, from_arrow_schema(_MENTIONS))
+    texts = _with_own_seeds(id_and_text(docs), seeds)
+    found = texts.mapInArrow(_extract, from_arrow_schema(_MENTIONS))
     rows = stored(found.withColumn("row", F.monotonically_increasing_id()))
     mentions = rows.select("row", F.inline("mentions"))
-    known = known_instances(mentions, seeds, settings).select("instance")
+    is_short = F.col("kind") == SHORT_NUMBER
+    known, trusted = learn_from_seeds(mentions.where(~is_short), seeds, settings)
+    numbers = (
+        mentions.where(is_short)
+        .select("row", "start", "end", F.explode("patterns").alias("pattern"))
+        .join(broadcast_if_small(trusted), "pattern", "semi")
+        .select("row", "start", "end", F.lit(CANDIDATE).alias("kind"))
+        .distinct()
+    )
     exposed = (
         mentions.where(F.col("kind") == CANDIDATE)
-        .join(broadcast_if_small(known), "instance", "semi")
+        .join(broadcast_if_small(known.select("instance")), "instance", "semi")
+        .select(numbers.columns)
+        .union(numbers)
         .groupBy("row")
         .agg(F.collect_list(_in_order(F.struct("start", "end", "kind"))).alias("exposed"))
     )
@@ -77,8 +93,10 @@ def find_personal_data(
     return rows.join(exposed, "row", "left").select("doc_id", spans.alias("spans"))
 
 
-def known_instances(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
-    """The seeds and all that they lead to, as `instance` and `confidence`.
+def learn_from_seeds(
+    mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds and all they lead to, as `instance` and `confidence`, and each trusted `pattern`.
 
     A seed has confidence 1. A pattern's is the mean over its instances, where unknown ones count
     as 0 and one more unknown is assumed. A new instance takes that of its best trusted pattern.
@@ -92,6 +110,7 @@ def known_instances(mentions: DataFrame, seeds: DataFrame | None, settings: Boot
     if seeds is not None:
         certain = certain.union(seeds.select(F.lower("instance")))
     known = stored(certain.distinct().withColumn("confidence", F.lit(1).cast("decimal(7,6)")))
+    trusted = edges.limit(0)
 
     for _ in islice(count(), settings.generations):
         # Decimals add up to the same sum in any order, so a retried task decides alike.
@@ -112,7 +131,24 @@ def known_instances(mentions: DataFrame, seeds: DataFrame | None, settings: Boot
         if discovered.isEmpty():
             break
         known = known.unionByName(discovered)
-    return known
+    return known, trusted.select("pattern")
+
+
+def _with_own_seeds(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Add the `seeds` that stand in each text, so that no task needs the whole list."""
+    if seeds is None:
+        return texts.withColumn("seeds", F.lit(None).cast("array<string>"))
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN.replace(r"\w", r"[\p{L}\p{N}_]")), 0)
+    lowered = F.array_distinct(F.transform(tokens, lambda token: F.lower(token)))
+    wanted = stored(seeds.select(F.lower("instance").alias("instance")))
+    own = stored(
+        keyed.select("key", F.explode(lowered).alias("instance"))
+        .join(broadcast_if_small(wanted), "instance", "semi")
+        .groupBy("key")
+        .agg(F.collect_set("instance").alias("seeds"))
+    )
+    return join_skewed(keyed, broadcast_if_small(own), ["key"], "left").drop("key")
 
 
 def _in_order(mention: Column) -> Column:
@@ -122,7 +158,11 @@ def _in_order(mention: Column) -> Column:
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        # Every kind of mention holds a digit or an @.
-        texts = pc.if_else(pc.match_substring_regex(block["text"], "[0-9@]"), block["text"], "")
-        mentions = [find_mentions(text) if text else [] for text in texts.to_pylist()]
+        # Every mention but a given seed holds a digit or an @.
+        may_hold = pc.match_substring_regex(block["text"], "[0-9@]")
+        texts = pc.if_else(pc.or_(may_hold, block["seeds"].is_valid()), block["text"], "")
+        mentions = [
+            find_mentions(text, set(seeds or ())) if text else []
+            for text, seeds in zip(texts.to_pylist(), block["seeds"].to_pylist())
+        ]
         yield pa.record_batch([block["doc_id"], mentions], schema=_MENTIONS)

@@ -90,6 +90,23 @@ def test_copies_add_no_evidence_but_given_seeds_do(spark):
     assert identifiers(spark, texts, seeds) == {*known, "K-77777"}
 
 
+def test_short_codes_in_a_trusted_pattern_and_seeds_of_any_form_are_found(spark):
+    expected = {
+        "Please reach jdoe42": ["jdoe42"],
+        "Please reach AB-123": ["AB-123"],
+        "Please reach 417": ["417"],
+        "Please reach out": [],
+        "Please reach 3rd": [],
+        "Then jdoe42 read 417 pages on mp3": ["jdoe42"],
+        "Written by José_M, x7 and 88, not by José": ["José_M", "x7", "88"],
+        "Ask jdoe.": ["jdoe"],
+    }
+    texts = [*expected, *(f"Please reach user{n}@example.com" for n in range(90))]
+    seeds = frame(spark, "instance string", zip(["josé_m", "X7", "88", "jdoe"]))
+    found = dict(spans_by_row(find_personal_data(documents(spark, texts), seeds)))
+    assert {t: [t[a:b] for _, a, b in found[n]] for n, t in enumerate(expected)} == expected
+
+
 def test_personal_data_is_counted_and_digested(spark, small_dir, sample_rows):
     found = {row[0]: row[1:] for row in tuples(personal_data_spans(spark, small_dir))}
     for doc_id, text in sample_rows:
