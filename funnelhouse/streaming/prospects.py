@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelhouse.functions.times import to_local_time
 from funnelhouse.models.call_center import CallCenter
 from funnelhouse.models.consolidation import Needs
-from funnelhouse.models.contacts import as_contacts
+from funnelhouse.models.contacts import CALL_DETAILS, as_contacts
 from funnelhouse.models.cost_centers import decisive_updates, last_updates, ownership_updates
-from funnelhouse.models.events import DELIVERY_COLUMNS, STATUS_OF_FEED, parse_events
+from funnelhouse.models.events import STATUS_OF_FEED, parse_events
 from funnelhouse.models.histories import first_times, status_of_rank, status_rank
+from funnelhouse.models.state import state_inputs
 from funnelhouse.models.stored import StoredModels
 from funnelhouse.operators.joins import thin_out
 from funnelhouse.operators.merging import union_all
@@ -115,17 +116,20 @@ def maintain_fact(
     spark, needs = raw_events.sparkSession, Needs.of(fact.columns)
     models = StoredModels(spark, f"{output_dir}/models")
     table = prospect_table(spark, output_dir, fact.name)
-    streams = {"events": parse_events(raw_events).drop(*DELIVERY_COLUMNS)}
+    inputs, carried = [raw_events], ["contacts"] if raw_leads else []
     if raw_leads:
-        streams["contacts"] = union_all(as_contacts(raw_leads[n], n) for n in LEAD_SOURCES)
-    inputs = [rows.select(F.struct("*").alias(kind)) for kind, rows in streams.items()]
+        contacts = union_all(as_contacts(raw_leads[name], name) for name in LEAD_SOURCES)
+        inputs.append(contacts.drop(*CALL_DETAILS).select(F.struct("*").alias("contacts")))
     if needs.masters:
         watched = [*needs.masters, *CAMPAIGN_SOURCES, *(() if raw_leads else LEAD_SOURCES)]
         inputs.append(stream_new_paths(spark, source_dir, watched))
 
     def take_in(rows: DataFrame, _batch: Batch) -> None:
-        arrived = materialize(rows)
-        news = {kind: arrived.dropna(subset=kind).select(f"{kind}.*") for kind in streams}
+        # A later delivery is a few files, whose tasks would parse and store it all alone.
+        spread = rows.hint("rebalance") if table.exists() else rows
+        arrived = materialize(state_inputs(parse_events(spread, carried), carried))
+        news = {kind: arrived.dropna(subset=kind).select(f"{kind}.*") for kind in carried}
+        news["events"] = arrived.dropna(subset="feed").drop(*carried)
         call_center = CallCenter(spark, source_dir)
         models.catch_up(call_center, fact.columns, **news)
         if changes := models.changes(call_center, fact.columns, exact_at(fact, table)):
