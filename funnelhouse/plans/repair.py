@@ -3,7 +3,6 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,33 +29,47 @@ def repair_facts(
     as further columns. Facts at one position share the work.
     """
     columns = columns_of(facts)
-
-    @cache
-    def changes_since(position: str) -> Changes | None:
-        warehouse.models.catch_up(staging.call_center, columns)
-        changes = warehouse.models.changes(staging.call_center, columns, json.loads(position))
-        if changes and len(facts) > 1:
-            return replace(changes, rows=materialize(changes.rows))
-        return changes
+    shared: dict[str, Changes | None] = {}
 
     def repair(fact: Fact, table: KeyedTable) -> None:
-        if changes := changes_since(json.dumps(exact_at(fact, table), sort_keys=True)):
+        position = exact_at(fact, table)
+        since = json.dumps(position, sort_keys=True)
+        # A new table with every column is itself the stored record that the other facts need.
+        holds_record = not table.exists() and set(fact.columns) == set(columns)
+        if since in shared:
+            changes = shared[since]
+        else:
+            warehouse.models.catch_up(staging.call_center, columns)
+            changes = warehouse.models.changes(staging.call_center, columns, position)
+            if changes and len(facts) > 1 and not holds_record:
+                rows = changes.rows.selectExpr(*changes.open_columns(columns))
+                changes = replace(changes, rows=materialize(rows))
+            shared[since] = changes
+        if changes:
             merge_changes(fact, table, changes, labels)
+            if holds_record:
+                shared[since] = replace(changes, rows=table.read())
 
     warehouse.load_each(facts, repair)
 
 
 def exact_at(fact: Fact, table: KeyedTable) -> Position | None:
     """The position at which the table last held exactly this fact, if there was one."""
-    notes = table.version().notes
-    return notes["position"] if notes.get("columns") == list(fact.columns) else None
+    version = table.version()
+    if version.notes.get("columns") != list(fact.columns):
+        return None
+    stored = {field["name"] for field in version.schema["fields"]}
+    return version.notes["position"] if stored.issuperset(fact.columns) else None
 
 
 def merge_changes(
     fact: Fact, table: KeyedTable, changes: Changes, labels: Mapping[str, Column] | None = None
 ) -> None:
-    """Write the rows that differ, and the new position, in one commit."""
-    rows = changes.rows.selectExpr(*fact.columns)
+    """Write the rows that differ, and the new position, in one commit.
+
+    Columns that cannot have changed are neither shuffled nor compared, but fetched for those rows.
+    """
+    rows = changes.rows.selectExpr(*changes.open_columns(fact.columns))
     if table.exists():
         stored = sync_schema(changes.restrict(table.read()), rows.schema)
         rows = (
@@ -64,5 +77,6 @@ def merge_changes(
             .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(REMOVED))
             .select("row.*", REMOVED)
         )
+        rows = changes.widen(rows).selectExpr(*fact.columns, REMOVED)
     notes = {"position": changes.position, "columns": list(fact.columns)}
     table.merge(with_load_metadata(rows, labels), notes=notes)
