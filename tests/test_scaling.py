@@ -135,3 +135,16 @@ def test_a_scan_copes_with_as_many_slices_as_a_large_cluster_needs(spark, tiny_s
     rows = spark.range(160_000).selectExpr("1 AS key", "id")
     scanned = scan(rows, ["key"], ["id"], earlier=sequences.sum_before(F.lit(1)))
     assert scanned.where("earlier = id").count() == 160_000
+
+
+def test_contending_leads_are_stored_without_being_shuffled(spark, tangled_dir):
+    sources = Staging.over(spark, tangled_dir).call_center
+    plan = plan_of(sources.contenders_among(sources.contacts()))
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_an_as_of_join_takes_the_least_of_entries_that_tie(spark, tiny_slices):
+    probes = spark.range(3).selectExpr("1 AS key", "id AS time")
+    entries = spark.range(300).selectExpr("1 AS key", "id % 3 AS time", "id AS found")
+    joined = join_next(probes, entries, "key", "time", "found")
+    assert sorted(tuples(joined)) == [(1, 0, 0), (1, 1, 1), (1, 2, 2)]
